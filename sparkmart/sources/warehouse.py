@@ -1,0 +1,96 @@
+"""One consistent state of the star schema, and the joins that queries start from."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sparkmart.schema import CALENDAR, FACT, FEED, ROLES, STAR, Table
+from sparkmart.sources.publishing import Snapshot, StoredTable
+
+# Dimensions of fixed size come first, so their filters thin the lines before any shuffle.
+JOIN_ORDER = ("order_date", "ship_date", "location", "product", "customer")
+
+_DATE_ROLE_COLUMNS = {
+    "order_date": (
+        "int(calendar_year) AS calendar_year",
+        "int(calendar_quarter) AS calendar_quarter",
+        "int(calendar_month) AS calendar_month",
+        "month_name",
+        "is_weekend",
+    ),
+    "ship_date": (),
+}
+
+
+class Warehouse:
+    """The five tables, each opened on first use.
+
+    ``summaries`` holds totals per role that a batch of reports has computed ahead to share.
+    """
+
+    def __init__(
+        self, read: Callable[[Table], DataFrame], summaries: Mapping[str, DataFrame] | None = None
+    ):
+        self.table = cache(read)
+        self.summaries = summaries or {}
+
+    @classmethod
+    def stored(cls, spark: SparkSession, tables: Mapping[str, StoredTable]) -> Warehouse:
+        tables = dict(tables)
+        return cls(lambda table: tables[table.name].read(spark))
+
+    @property
+    def fact(self) -> DataFrame:
+        return self.table(FACT)
+
+    def replacing(self, table: Table, rows: DataFrame) -> Warehouse:
+        """The same warehouse with other rows, usually a selection, in place of one table."""
+        return Warehouse(lambda wanted: rows if wanted is table else self.table(wanted))
+
+    def dimension(self, role: str) -> DataFrame:
+        """A dimension with its key named as in the fact; a calendar day is named after its role."""
+        rows = self.table(ROLES[role])
+        if ROLES[role] is not CALENDAR:
+            return rows
+        return rows.selectExpr(
+            f"date_key AS {role}_key", f"full_date AS {role}", *_DATE_ROLE_COLUMNS[role]
+        )
+
+    def lines(self, *roles: str) -> DataFrame:
+        """The fact lines whose keys are found for the given roles (default: all), with attributes.
+
+        There are no join hints, because customers and products grow with the data: Spark broadcasts
+        a dimension while its files are small, and otherwise shuffles and splits the hot keys.
+        """
+        lines = self.fact
+        for role in sorted(roles or ROLES, key=JOIN_ORDER.index):
+            lines = lines.join(self.dimension(role), f"{role}_key")
+        return lines
+
+    def flat_feed(self) -> DataFrame:
+        """The fully resolved lines in the feed's shape, led by their ``sales_key``."""
+        lines = self.lines().withColumnRenamed("source_row_id", "row_id")
+        return lines.select(FACT.key, *FEED.columns)
+
+
+WarehouseSource = str | Warehouse
+
+
+def locate_star(spark: SparkSession, source: str) -> dict[str, StoredTable]:
+    """The five tables of a published target, or else of a folder of ``<table>.parquet``."""
+    published = Snapshot(spark, source).tables
+    return {
+        table.name: published.get(table.name)
+        or StoredTable(table.ddl, [f"{source}/{table.name}.parquet"])
+        for table in STAR
+    }
+
+
+def open_warehouse(spark: SparkSession, source: WarehouseSource) -> Warehouse:
+    """Open a warehouse by path; one that is already open is passed through."""
+    if isinstance(source, Warehouse):
+        return source
+    return Warehouse.stored(spark, locate_star(spark, source))
