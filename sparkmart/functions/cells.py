@@ -117,6 +117,11 @@ def as_decimal(cell: str) -> str:
         END AS decimal(38,20))"""
 
 
+def is_whole(number: str) -> str:
+    """The number has no fraction. Compared with a bare ``floor`` it would lose its last place."""
+    return f"({number} = CAST(floor({number}) AS decimal(38,20)))"
+
+
 def to_amount(number: str) -> str:
     """Rounded half to even to 4 places; null from 1e10 up."""
     return f"try_cast(bround({number}, 4) AS decimal(14,4))"

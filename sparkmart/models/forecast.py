@@ -22,6 +22,8 @@ _SHARE_HALF_LIFE_MONTHS = 18
 # Ridge penalties that keep a short history from being read as a steep trend or a strong season.
 _TREND_PENALTY = 0.5
 _SEASON_PENALTY = 0.2
+# A month within about 10 percent of the curve is never treated as a freak.
+_ORDINARY_MISS = 0.1
 
 
 def _inputs(months: np.ndarray) -> np.ndarray:
@@ -43,7 +45,7 @@ def fit_curve(sales: dict[int, float], months: np.ndarray) -> np.ndarray:
         weighted = inputs.T * weights
         effects = np.linalg.solve(weighted @ inputs + penalty, weighted @ logs)
         misses = np.abs(logs - inputs @ effects) + 1e-9
-        weights = np.minimum(1, 2 * np.median(misses) / misses)
+        weights = np.minimum(1, max(2 * np.median(misses), _ORDINARY_MISS) / misses)
     return np.exp(_inputs(months) @ effects)
 
 

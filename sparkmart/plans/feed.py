@@ -19,13 +19,13 @@ from sparkmart.sources.tables import TableSource, open_feed, table_path
 
 PROFILES = {
     "summary": profile.feed_summary,
-    "columns": profile.columns,
+    "columns": profile.column_profile,
     "key_repetition": profile.key_repetition,
     "mapping_conflicts": profile.mapping_conflicts,
     "order_consistency": profile.order_consistency,
-    "domains": profile.domains,
-    "whitespace": profile.whitespace,
-    "numbers": profile.numbers,
+    "domains": profile.value_domains,
+    "whitespace": profile.padded_values,
+    "numbers": profile.number_profile,
     "edge_rows": profile.edge_rows,
 }
 

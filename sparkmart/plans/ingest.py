@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from sparkmart.operators.extracts import ACCEPTED, extract_rows, inspect_extract
 from sparkmart.schema import EXTRACTS
 from sparkmart.session import run_together
 from sparkmart.sources.publishing import Publication
-from sparkmart.sources.tables import TableSource, open_table
+from sparkmart.sources.tables import TableSource, open_table, small_frame
 
 
 def read_extract_folder(
@@ -25,6 +26,10 @@ def read_extract_folder(
     texts = delivered.selectExpr(
         "substring_index(path, '/', -1) AS file_name", "string(content) AS csv_text"
     )
+    # Spark lists files of zero bytes but gives no row for them; they must be refused, not missed.
+    listed = ((unquote(uri.rpartition("/")[2]), "") for uri in delivered.inputFiles())
+    as_empty = small_frame(spark, listed, "file_name string, csv_text string")
+    texts = texts.union(as_empty.join(texts, "file_name", "left_anti"))
     if announced is None:
         return texts.selectExpr("file_name", "bigint(NULL) AS declared_rows", "csv_text")
     return texts.join(announced, "file_name", "left").select(*EXTRACTS.columns)
