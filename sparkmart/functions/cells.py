@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 # The code points with the Unicode White_Space property.
 WHITE_SPACE = (
     *range(0x0009, 0x000E),
@@ -17,10 +19,16 @@ WHITE_SPACE = (
     0x3000,
 )
 
+# Forms that need no trimming and that an ordinary cast reads right. A cast rounds half up, so an
+# amount that ends in an exact half of the fourth place is not plain.
+PLAIN_TEXT = r"(?!\p{IsWhite_Space})(?>[^\x00]+)(?<!\p{IsWhite_Space})"
+PLAIN_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+PLAIN_AMOUNT = r"-?[0-9]{1,9}+(?:\.(?![0-9]{4}50*+(?![0-9]))[0-9]{1,19}+)?+"
+PLAIN_COUNT = r"[0-9]{1,9}+"
+
 _PADDING = r"\p{IsWhite_Space}*+"
 _TIME = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_DATE = rf"^{_PADDING}({_DAY})(?:{_TIME})?{_PADDING}\z"
+_DATE = rf"^{_PADDING}({PLAIN_DATE})(?:{_TIME})?{_PADDING}\z"
 _INTEGER = rf"^{_PADDING}[+-]?[0-9]++{_PADDING}\z"
 _NON_FINITE = rf"^{_PADDING}[+-]?(?i:nan|inf|infinity){_PADDING}\z"
 # Groups: sign, whole part, fraction, exponent.
@@ -30,29 +38,27 @@ _NUMBER = (
 _SHORT_PLAIN_NUMBER = r"^-?+[0-9]{1,17}+(?:\.[0-9]{1,19}+)?+\z"
 
 
+def all_match(patterns: Mapping[str, str]) -> str:
+    """Every cell of ``{cell: pattern}`` matches in full, tested in one pass. Never null."""
+    joined = " || chr(0) || ".join(patterns)
+    pattern = r"\x00".join(patterns.values())
+    return rf"coalesce(({joined}) RLIKE r'^{pattern}\z', false)"
+
+
 def stripped(cell: str) -> str:
+    """The cell without outer white space."""
     escaped = "".join(f"\\u{code_point:04x}" for code_point in WHITE_SPACE)
     return f"btrim({cell}, '{escaped}')"
 
 
-def _starts_visibly(cell: str) -> str:
-    return f"({cell} >= '!' AND {cell} < '~')"
-
-
-def _plainly_unpadded(cell: str) -> str:
-    """Both ends are visible ASCII. Most cells pass, and the test is far cheaper than a trim."""
-    last_byte = f"substring(binary({cell}), -1)"
-    return f"({_starts_visibly(cell)} AND {last_byte} > x'20' AND {last_byte} < x'80')"
-
-
 def is_present(cell: str) -> str:
-    """The cell holds more than white space. Never null."""
-    return f"coalesce({_starts_visibly(cell)} OR {stripped(cell)} != '', false)"
+    """The cell holds more than white space. A visible first character spares the trim."""
+    return f"coalesce({cell} >= '!' AND {cell} < '~' OR {stripped(cell)} != '', false)"
 
 
 def is_padded(cell: str) -> str:
     """The cell begins or ends with white space. Never null."""
-    return f"coalesce(NOT {_plainly_unpadded(cell)} AND {stripped(cell)} != {cell}, false)"
+    return f"coalesce({stripped(cell)} != {cell}, false)"
 
 
 def is_integer(cell: str) -> str:
@@ -69,11 +75,6 @@ def names_non_finite(cell: str) -> str:
     return f"({cell} RLIKE r'{_NON_FINITE}')"
 
 
-def as_text(cell: str) -> str:
-    """The cell without outer white space."""
-    return f"if({_plainly_unpadded(cell)}, {cell}, nullif({stripped(cell)}, ''))"
-
-
 def as_postal_code(text: str) -> str:
     """Drop the ``.0`` that spreadsheets append to all-digit codes; leading zeros stay."""
     from_number = rf"endswith({text}, '.0') AND {text} RLIKE r'^[0-9]++\.0\z'"
@@ -87,7 +88,9 @@ def as_date(cell: str) -> str:
 
 def as_double(cell: str) -> str:
     """The nearest double; infinite beyond its range."""
-    return f"if({is_number(cell)}, double({as_text(cell)}), NULL)"
+    return f"""double(CASE
+        WHEN {cell} RLIKE r'{_SHORT_PLAIN_NUMBER}' THEN {cell}
+        WHEN {is_number(cell)} THEN {stripped(cell)} END)"""
 
 
 def as_decimal(cell: str) -> str:

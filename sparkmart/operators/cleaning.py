@@ -1,7 +1,10 @@
 """Turning raw feed rows into typed order lines, rejects with reasons, and an audit log.
 
-``screen_feed`` converts every row once and marks its faults. The other functions are views of the
-screened rows, and Spark computes only the columns that each of them needs.
+``screen_feed`` reads every row's dates and numbers once and marks its faults. The other functions
+are views of the screened rows, and Spark computes only the columns that each of them needs.
+
+Nearly all rows are plain: complete, unpadded and with simple dates and numbers. One pattern match
+recognises those, and ordinary casts convert them. Only the rest is examined cell by cell.
 """
 
 from __future__ import annotations
@@ -10,10 +13,19 @@ from pyspark.sql import DataFrame
 
 from sparkmart.functions import cells
 from sparkmart.functions.expressions import all_that_apply, derive, named, stacked
-from sparkmart.operators.keys import repeated_keys, with_known_size
+from sparkmart.operators.keys import repeated_keys
+from sparkmart.operators.sizing import spread, with_known_size
 from sparkmart.schema import AMOUNTS, DATES, FEED, FEED_CELLS, MEASURES, RANGE_RULES
 
-TEXT_COLUMNS = tuple(c for c in FEED_CELLS if c not in (*DATES, "postal_code", *MEASURES))
+_PARSED = (*DATES, *MEASURES)
+_TEXTS = tuple(column for column in FEED_CELLS if column not in _PARSED)
+
+PLAIN_ROW = cells.all_match(
+    dict.fromkeys(_TEXTS, cells.PLAIN_TEXT)
+    | dict.fromkeys(DATES, cells.PLAIN_DATE)
+    | dict.fromkeys(AMOUNTS, cells.PLAIN_AMOUNT)
+    | {"quantity": cells.PLAIN_COUNT}
+)
 
 # Reasons for rejecting a row, in reporting order. Each is one bit of the column ``faults``.
 REASONS = (
@@ -32,109 +44,104 @@ def has_fault(reason: str) -> str:
     return f"(faults & {_BIT[reason]}) != 0"
 
 
-def _missing(column: str) -> str:
-    if column in (*DATES, *MEASURES):
-        return f"{column} IS NULL AND NOT {cells.is_present(f'raw_{column}')}"
-    return f"{column} IS NULL"
-
-
-def _unreadable(column: str) -> str:
-    return f"{column} IS NULL AND {cells.is_present(f'raw_{column}')}"
-
-
-_ROW_RULES = {
-    "missing_value": " OR ".join(map(_missing, FEED.columns)),
-    "bad_date": " OR ".join(map(_unreadable, DATES)),
-    "bad_number": " OR ".join(map(_unreadable, MEASURES)),
-    **RANGE_RULES,
-    "ship_before_order": "ship_date < order_date",
-}
-
-# How many cells of a row each conversion changed.
-_CHANGES = {
-    "changed_text": " + ".join(f"int({column} != raw_{column})" for column in TEXT_COLUMNS),
-    "changed_postal_code": "int(postal_code != raw_postal_code)",
-    **{f"changed_{column}": f"int({column} != written_{column})" for column in MEASURES},
-}
+def _any_unreadable(columns: tuple[str, ...]) -> str:
+    return " OR ".join(f"{c} IS NULL AND {cells.stripped(f'raw_{c}')} != ''" for c in columns)
 
 
 def screen_rows(rows: DataFrame) -> DataFrame:
-    """Convert the feed's columns and mark the faults that show within a single row.
+    """Type the feed's dates and measures, and mark the faults that show within a single row.
 
-    The 21 columns come back typed, null where unreadable. Added are ``faults``, each cell as sent
-    (``raw_*``), the amounts before rounding (``written_*``) and change counters (``changed_*``).
+    Unreadable cells become null, and text stays as sent. Added are ``faults``, ``plain``, the typed
+    cells as sent (``raw_*``), and for rows that are not plain the unrounded numbers (``exact_*``).
     """
-    parsed = rows.selectExpr(
-        *(column for column in rows.columns if column not in FEED_CELLS),
-        *(f"{column} AS raw_{column}" for column in FEED_CELLS),
-        *(f"{cells.as_text(column)} AS {column}" for column in (*TEXT_COLUMNS, "postal_code")),
-        *(f"{cells.as_date(column)} AS {column}" for column in DATES),
-        *(f"{cells.as_decimal(column)} AS written_{column}" for column in MEASURES),
+    blank = " OR ".join(f"{c} IS NULL OR {cells.stripped(c)} = ''" for c in FEED_CELLS)
+    marked = derive(
+        derive(rows, plain=PLAIN_ROW), incomplete=f"row_id IS NULL OR NOT plain AND ({blank})"
     )
-    converted = derive(
-        parsed,
-        postal_code=cells.as_postal_code("postal_code"),
-        quantity=cells.to_whole("written_quantity"),
-        **{column: cells.to_amount(f"written_{column}") for column in AMOUNTS},
+    exact = {column: cells.as_decimal(column) for column in MEASURES}
+    typed = derive(
+        marked,
+        **{f"raw_{column}": column for column in _PARSED},
+        **{f"exact_{column}": f"if(plain, NULL, {exact[column]})" for column in MEASURES},
+        **{c: f"if(plain, try_cast({c} AS date), {cells.as_date(c)})" for c in DATES},
+        **{c: f"if(plain, {c}::decimal(14,4), {cells.to_amount(exact[c])})" for c in AMOUNTS},
+        quantity=f"if(plain, int(quantity), {cells.to_whole(exact['quantity'])})",
     )
+    rules = {
+        "missing_value": "incomplete",
+        "bad_date": _any_unreadable(DATES),
+        "bad_number": _any_unreadable(MEASURES),
+        **RANGE_RULES,
+        "ship_before_order": "ship_date < order_date",
+    }
     return derive(
-        converted,
-        faults=" + ".join(f"if({rule}, {_BIT[reason]}, 0)" for reason, rule in _ROW_RULES.items()),
-        discount="try_cast(discount AS decimal(5,4))",
-        **{f"written_{c}": f"CAST(written_{c} AS decimal(38,18))" for c in AMOUNTS},
-        **_CHANGES,
-    ).drop("written_quantity")
+        typed,
+        faults=" + ".join(f"if({rule}, {_BIT[reason]}, 0)" for reason, rule in rules.items()),
+        discount="if(abs(discount) > 1, NULL, discount::decimal(5,4))",
+    ).drop("incomplete")
 
 
 def screen_feed(feed: DataFrame) -> DataFrame:
     """Screen a full extract, in which every row that shares its ``row_id`` is at fault too."""
-    repeated = with_known_size(repeated_keys(feed, "row_id"))
-    marked = screen_rows(feed).join(derive(repeated, repeated="true"), "row_id", "left")
+    repeated = derive(with_known_size(repeated_keys(feed, "row_id")), repeated="true")
+    marked = screen_rows(spread(feed)).join(repeated, "row_id", "left")
     # As ``faults`` depends on both sides, filters on it stay above the join; were they pushed
     # through the conversions, every cell would be parsed again for each rule.
     faults = f"faults + if(repeated, {_BIT['duplicate_row_id']}, 0)"
     return derive(marked, faults=faults).drop("repeated")
 
 
-def for_staging(screened: DataFrame) -> DataFrame:
-    """Blank the raw cells of kept rows, which nothing reads again, to halve a staged copy."""
-    return derive(screened, **{f"raw_{c}": f"if(faults = 0, NULL, raw_{c})" for c in FEED_CELLS})
+def _cleaned(column: str) -> str:
+    if column not in _TEXTS:
+        return column
+    text = f"if(plain, {column}, {cells.stripped(column)})"
+    return cells.as_postal_code(text) if column == "postal_code" else text
+
+
+def _as_written(measure: str, places: int) -> str:
+    kind = f"decimal(38,{places})"
+    return f"if(plain, raw_{measure}::{kind}, exact_{measure}::{kind})"
 
 
 def kept_lines(screened: DataFrame, *extra: str) -> DataFrame:
-    """The faultless rows as typed order lines."""
-    return screened.where("faults = 0").selectExpr(*FEED.columns, *extra)
+    """The faultless rows as trimmed, typed order lines."""
+    cleaned = (f"{_cleaned(column)} AS {column}" for column in FEED.columns)
+    return screened.where("faults = 0").selectExpr(*cleaned, *extra)
 
 
 def source_lines(screened: DataFrame) -> DataFrame:
     """The kept lines together with their amounts as written, for checks against the source."""
-    return kept_lines(screened, *(f"written_{column}" for column in AMOUNTS))
+    return kept_lines(screened, *(f"{_as_written(c, 18)} AS written_{c}" for c in AMOUNTS))
 
 
 def rejected_rows(screened: DataFrame, *extra: str) -> DataFrame:
     """The faulty rows as they were sent, with all their ``reasons`` joined by commas."""
     return screened.where("faults != 0").selectExpr(
         *extra,
-        "row_id",
-        *(f"raw_{column} AS {column}" for column in FEED_CELLS),
+        *(f"raw_{column} AS {column}" if column in _PARSED else column for column in FEED.columns),
         f"{all_that_apply({reason: has_fault(reason) for reason in REASONS})} AS reasons",
     )
 
 
 def conversion_log(screened: DataFrame) -> DataFrame:
     """Per conversion, how many kept rows and values it handled and how many values it changed."""
-    counts = screened.where("faults = 0").agg(
-        *named(
-            kept="count(*)",
-            trimmed_rows="count_if(changed_text > 0)",
-            **{counter: f"coalesce(sum({counter}), 0)" for counter in _CHANGES},
-        )
+    trims = (f"int({c} != {cells.stripped(c)})" for c in _TEXTS if c != "postal_code")
+    changed_cells = {
+        "texts": f"if(plain, 0, {' + '.join(trims)})",
+        "postal_code": f"int(postal_code != {_cleaned('postal_code')})",
+        **{measure: f"int({measure} != {_as_written(measure, 20)})" for measure in MEASURES},
+    }
+    changes = screened.where("faults = 0").select(*named(**changed_cells))
+    counts = changes.selectExpr(
+        "count(*) AS kept",
+        "count_if(texts > 0) AS trimmed_rows",
+        *(f"coalesce(sum({counter}), 0) AS {counter}" for counter in changed_cells),
     )
     actions = {
-        "trim_text": "trimmed_rows, changed_text, changed_text",
-        **{column: "kept, kept, 0L" for column in DATES},
-        **{column: f"kept, kept, changed_{column}" for column in ("postal_code", *AMOUNTS)},
-        "whole_numbers": "kept, 2 * kept, changed_quantity",
+        "trim_text": "trimmed_rows, texts, texts",
+        **dict.fromkeys(DATES, "kept, kept, 0L"),
+        **{column: f"kept, kept, {column}" for column in ("postal_code", *AMOUNTS)},
+        "whole_numbers": "kept, 2 * kept, quantity",
     }
     return counts.selectExpr(
         stacked(actions, "action", "affected_rows", "affected_values", "changed_values")

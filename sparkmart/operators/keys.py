@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.expressions import named
-from sparkmart.sources.scratch import stage
 
 MAX_LISTED_KEYS = 2000
 
@@ -30,17 +29,6 @@ def largest_key(rows: DataFrame, key: str) -> int:
     return rows.selectExpr(f"coalesce(max({key}), 0)").first()[0]
 
 
-def with_known_size(rows: DataFrame) -> DataFrame:
-    """Prepare a join side that is usually tiny but derived from a large table.
-
-    The planner would guess it to be large and start shuffling the other, wide side before it finds
-    out. Staged, it has a measured size: it is broadcast if that is small and shuffled if not.
-    """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return stage(rows) if 0 <= threshold < estimate else rows
-
-
 def having_key_in(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
     """The rows whose integer ``key`` occurs in ``members``.
 

@@ -55,7 +55,7 @@ class StagedFeed:
 
     @cached_property
     def screened(self) -> DataFrame:
-        return self._stage(cleaning.for_staging(cleaning.screen_feed(self.raw)))
+        return self._stage(cleaning.screen_feed(self.raw))
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -102,7 +102,7 @@ def merge_feed_updates(
     """
     rows = open_table(spark, source if updates is None else updates, UPDATES)
     with _next_version(spark, source, target) as publication, staging(spark) as stage:
-        screened = stage(cleaning.for_staging(cleaning.screen_rows(rows)))
+        screened = stage(cleaning.screen_rows(rows))
         rejected = cleaning.rejected_rows(screened, "update_id", "changed_at").distinct()
         lines = stage(merging.current_versions(screened))
         steps = {d.name: partial(_extend_dimension, publication, lines, d) for d in DIMENSIONS}

@@ -44,7 +44,7 @@ def upsert(
 
 def _apply_updates(publication: Publication, updates: DataFrame) -> None:
     with staging(publication.spark) as stage:
-        screened = stage(cleaning.for_staging(cleaning.screen_rows(updates)))
+        screened = stage(cleaning.screen_rows(updates))
         valid = cleaning.kept_lines(screened, "update_id", "changed_at")
         invalid = cleaning.rejected_rows(screened, "update_id", "changed_at")
         tables = {

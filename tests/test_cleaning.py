@@ -38,10 +38,10 @@ def test_only_outer_white_space_is_stripped(spark):
     spaces = "".join(map(chr, cells.WHITE_SPACE))
     ends = ["", *spaces, "a", "~", "\xe0", "\u200b", "\ufeff", "\x1f", "\x00", "\U0001f600"]
     texts = {left + middle + right for left in ends for middle in ("", "x y") for right in ends}
-    tests = (cells.as_text, cells.is_present, cells.is_padded)
+    tests = (cells.stripped, cells.is_present, cells.is_padded)
     assert evaluate(spark, [*texts, None], *(test("cell") for test in tests)) == {
         None: (None, False, False),
-        **{t: (t.strip(spaces) or None, bool(t.strip(spaces)), t != t.strip(spaces)) for t in texts},
+        **{t: (t.strip(spaces), bool(t.strip(spaces)), t != t.strip(spaces)) for t in texts},
     }
 
 
@@ -91,6 +91,19 @@ def test_numbers_of_any_length_convert_and_compare_exactly(spark):
     assert found == {text: _exact_reading(text) for text in texts}
 
 
+def test_plain_rows_take_a_shortcut_to_the_same_amounts(spark):
+    texts = [*_random_numbers(2000), "0.00005", "0.000050", "0.00015", "-0.00025", "0.000051"]
+    feed = frame(spark, FEED, [feed_row(n, profit=text) for n, text in enumerate(texts)])
+    amounts = {n: _exact_reading(text)[0] for n, text in enumerate(texts)}
+    kept = dict(values(clean_feed(spark, feed), "row_id", "profit"))
+    assert kept == {n: amount for n, amount in amounts.items() if amount is not None}
+
+
+def test_a_separator_inside_a_cell_cannot_make_a_row_look_plain(spark):
+    rows = [feed_row(1, city="a\x00b "), feed_row(2, city="a\x00b", state=None)]
+    assert values(clean_feed(spark, frame(spark, FEED, rows)), "row_id", "city") == [(1, "a\x00b")]
+
+
 def test_extreme_exponents_neither_fail_nor_hang(spark):
     expected = {"1e-999999999": 0, "0e99999999999": 0, "1e999999999": None, "1e-" + "9" * 400: 0}
     assert evaluate(spark, expected, cells.to_amount(cells.as_decimal("cell"))) == expected
