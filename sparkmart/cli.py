@@ -21,6 +21,7 @@ from sparkmart.reports import kpis
 from sparkmart.schema import FACT, UPDATES
 from sparkmart.session import build_session
 from sparkmart.sources.publishing import Snapshot
+from sparkmart.sources.sheets import read_sheet_export
 from sparkmart.sources.tables import small_frame
 from sparkmart.streaming.batches import read_arrivals
 from sparkmart.streaming.current_lines import start_load_updates
@@ -69,6 +70,7 @@ def _stream_kpis(
 _ARGUMENTS = {
     "FEED": {"dest": "source", "help": "the feed as Parquet or CSV, or a folder of tables"},
     "WAREHOUSE": {"dest": "source", "help": "a published warehouse, or a folder of tables"},
+    "SHEET": {"dest": "path", "help": "a sheet of order lines, exported as CSV"},
     "EXTRACTS": {"dest": "source", "help": "a table with one row per delivered file"},
     "FOLDER": {"dest": "folder", "help": "a folder of delivered CSV files"},
     "ARRIVALS": {"dest": "arrivals", "help": "the folder in which Parquet files arrive"},
@@ -97,8 +99,9 @@ _ARGUMENTS = {
     "--interval": {"help": "keep running, with a batch every '1 minute' or so"},
 }
 
-_COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
+COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
     "profile": (feed.profile_feed, "FEED TARGET"),
+    "read-sheet": (read_sheet_export, "SHEET"),
     "ingest": (ingest.ingest_extract_files, "EXTRACTS TARGET"),
     "ingest-folder": (ingest.ingest_extract_folder, "FOLDER TARGET"),
     "load": (load.load_warehouse, "FEED TARGET --expected-rows"),
@@ -129,10 +132,10 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
+def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sparkmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (job, arguments) in _COMMANDS.items():
+    for name, (job, arguments) in COMMANDS.items():
         about = inspect.getdoc(getattr(job, "func", job)).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -148,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and print its result; returns the exit status."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(build_parser().parse_args(argv))
     job, rows, save = (arguments.pop(name) for name in ("job", "rows", "save"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("sparkmart").setLevel(logging.INFO)

@@ -10,7 +10,7 @@ from sparkmart.functions.expressions import derive, named
 from sparkmart.models.kmeans import fit_centres, nearest_centre
 from sparkmart.reports.views import customer_kpis
 from sparkmart.sources.scratch import stage
-from sparkmart.sources.warehouse import WarehouseSource
+from sparkmart.warehouse import WarehouseSource
 
 _FEATURES = {
     "recency": "double(-last_day)",

@@ -13,11 +13,12 @@ from sparkmart.functions import days
 from sparkmart.functions.expressions import named
 from sparkmart.functions.money import money
 from sparkmart.sources.scratch import checkpoint
-from sparkmart.sources.warehouse import WarehouseSource, open_warehouse
+from sparkmart.warehouse import WarehouseSource, open_warehouse
 
 FORECAST_YEAR = 2016
 
 _CURVE_MONTHS = 60
+_MONTHS = np.arange(-_CURVE_MONTHS, 12)
 _SHARE_HALF_LIFE_MONTHS = 18
 # Ridge penalties that keep a short history from being read as a steep trend or a strong season.
 _TREND_PENALTY = 0.5
@@ -49,6 +50,16 @@ def fit_curve(sales: dict[int, float], months: np.ndarray) -> np.ndarray:
     return np.exp(_inputs(months) @ effects)
 
 
+def _share_weights(business: dict[int, float], curve: np.ndarray) -> np.ndarray:
+    """Factors on a category's monthly sales that add up to a mean of its monthly shares.
+
+    A month counts by its recency and its fitted, not its real, size, so a freak one has no pull.
+    """
+    totals = np.array([business.get(month, np.inf) for month in _MONTHS])
+    weights = np.isfinite(totals) * curve * 2 ** (_MONTHS / _SHARE_HALF_LIFE_MONTHS)
+    return weights / totals / (weights.sum() or 1)
+
+
 def _at_month(values: np.ndarray) -> str:
     """SQL for the value of ``month`` in an array that starts ``_CURVE_MONTHS`` back; else null."""
     return f"get(array({', '.join(f'{float(v)!r}D' for v in values)}), month + {_CURVE_MONTHS})"
@@ -71,11 +82,9 @@ def monthly_sales_forecast(
     recent = monthly.where(f"month >= -{_CURVE_MONTHS} AND month < 0").groupBy("month").sum("sales")
     business = {month: float(sales) for month, sales in recent.collect() if sales > 0}
 
-    months = np.arange(-_CURVE_MONTHS, 12)
-    curve = fit_curve(business, months)
-    recency = np.isin(months, list(business)) * 2 ** (months / _SHARE_HALF_LIFE_MONTHS)
-    weighted_sales = f"sum(sales * CAST({_at_month(recency)} AS decimal(7,6)))"
-    share = f"greatest(try_divide(double({weighted_sales}), {float(recency @ curve)!r}D), 0)"
+    curve = fit_curve(business, _MONTHS)
+    term = f"CAST(double(sales) * {_at_month(_share_weights(business, curve))} AS decimal(28,12))"
+    share = f"double(greatest(sum({term}), 0))"
 
     shares = monthly.where("month < 0").groupBy("category").agg(*named(share=share))
     forecast_months = shares.selectExpr("*", "explode(sequence(0, 11)) AS month")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.functions.expressions import derive, named
 from sparkmart.sources.scratch import stage
-from sparkmart.sources.warehouse import WarehouseSource, open_warehouse
+from sparkmart.warehouse import WarehouseSource, open_warehouse
 
 SCORE_FROM = date(2016, 1, 1)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.functions.expressions import derive, named
-from sparkmart.sources.warehouse import WarehouseSource, open_warehouse
+from sparkmart.warehouse import WarehouseSource, open_warehouse
 
 _GROUP = ("category", "sub_category")
 # Slopes above this count as flat, and results smaller than the noise as 0.

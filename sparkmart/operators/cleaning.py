@@ -48,24 +48,29 @@ def _any_unreadable(columns: tuple[str, ...]) -> str:
     return " OR ".join(f"{c} IS NULL AND {cells.stripped(f'raw_{c}')} != ''" for c in columns)
 
 
+def _exact(measure: str) -> str:
+    return f"exact[{MEASURES.index(measure)}]"
+
+
 def screen_rows(rows: DataFrame) -> DataFrame:
     """Type the feed's dates and measures, and mark the faults that show within a single row.
 
     Unreadable cells become null, and text stays as sent. Added are ``faults``, ``plain``, the typed
-    cells as sent (``raw_*``), and for rows that are not plain the unrounded numbers (``exact_*``).
+    cells as sent (``raw_*``), and for rows that are not plain the unrounded measures (``exact``).
     """
     blank = " OR ".join(f"{c} IS NULL OR {cells.stripped(c)} = ''" for c in FEED_CELLS)
-    marked = derive(
-        derive(rows, plain=PLAIN_ROW), incomplete=f"row_id IS NULL OR NOT plain AND ({blank})"
-    )
-    exact = {column: cells.as_decimal(column) for column in MEASURES}
-    typed = derive(
-        marked,
+    numbers = f"transform(array({', '.join(MEASURES)}), cell -> {cells.as_decimal('cell')})"
+    parsed = derive(
+        derive(rows, plain=PLAIN_ROW),
+        incomplete=f"row_id IS NULL OR NOT plain AND ({blank})",
+        exact=f"if(plain, NULL, {numbers})",
         **{f"raw_{column}": column for column in _PARSED},
-        **{f"exact_{column}": f"if(plain, NULL, {exact[column]})" for column in MEASURES},
         **{c: f"if(plain, try_cast({c} AS date), {cells.as_date(c)})" for c in DATES},
-        **{c: f"if(plain, {c}::decimal(14,4), {cells.to_amount(exact[c])})" for c in AMOUNTS},
-        quantity=f"if(plain, int(quantity), {cells.to_whole(exact['quantity'])})",
+    )
+    typed = derive(
+        parsed,
+        **{c: f"if(plain, raw_{c}::decimal(14,4), {cells.to_amount(_exact(c))})" for c in AMOUNTS},
+        quantity=f"if(plain, int(raw_quantity), {cells.to_whole(_exact('quantity'))})",
     )
     rules = {
         "missing_value": "incomplete",
@@ -100,7 +105,7 @@ def _cleaned(column: str) -> str:
 
 def _as_written(measure: str, places: int) -> str:
     kind = f"decimal(38,{places})"
-    return f"if(plain, raw_{measure}::{kind}, exact_{measure}::{kind})"
+    return f"if(plain, raw_{measure}::{kind}, {_exact(measure)}::{kind})"
 
 
 def kept_lines(screened: DataFrame, *extra: str) -> DataFrame:

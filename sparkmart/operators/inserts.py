@@ -5,30 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sparkmart.functions.expressions import derive, first_that_applies
-from sparkmart.operators.keys import largest_key, repeated_keys
+from sparkmart.operators.keys import largest_key, taken_keys
 from sparkmart.operators.ranking import with_position
 from sparkmart.schema import FACT, FACT_GRAIN, INSERTS, RANGE_RULES, ROLES, null_cells, too_long
-from sparkmart.sources.warehouse import Warehouse
+from sparkmart.warehouse import Warehouse
 
 INSERTED = "inserted"
 _UNIQUE_KEYS = {"duplicate_row_id": FACT.natural_key, "duplicate_order_product": FACT_GRAIN}
 
 
-def _taken(offered: DataFrame, fact: DataFrame, key: list[str]) -> DataFrame:
-    """The offered key values that are stored already or offered more than once.
-
-    The fact is only probed with the offer, so a small offer shuffles none of its rows.
-    """
-    offered = offered.select(key)
-    stored = fact.select(key).join(offered, key, "left_semi")
-    return repeated_keys(offered.unionByName(stored), *key)
-
-
 def with_insert_status(offered: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Each offered row with ``status``: the first constraint it breaks, or ``inserted``."""
     marked = offered
     for rule, key in _UNIQUE_KEYS.items():
-        taken = derive(_taken(offered, warehouse.fact, list(key)), **{rule: "true"})
+        taken = derive(taken_keys(offered, warehouse.fact, *key), **{rule: "true"})
         marked = marked.join(taken, list(key), "left")
     for role in ROLES:
         known = warehouse.dimension(role).selectExpr(f"{role}_key", f"true AS known_{role}")

@@ -17,6 +17,16 @@ def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).count().where("count > 1").drop("count")
 
 
+def taken_keys(offered: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
+    """The offered key values that are stored already or offered more than once.
+
+    The stored table is only probed with the offer, so a small offer shuffles none of its rows.
+    """
+    offered = offered.select(*key)
+    found = stored.select(*key).join(offered, list(key), "left_semi")
+    return repeated_keys(offered.unionByName(found), *key)
+
+
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by ``order``; every task passes on one row per key."""
     rest = [column for column in rows.columns if column != key and column not in order]

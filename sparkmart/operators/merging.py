@@ -8,9 +8,10 @@ from sparkmart.functions.expressions import derive, named
 from sparkmart.operators.cleaning import kept_lines
 from sparkmart.operators.dimensions import calendar_rows, distinct_members, keyed_members
 from sparkmart.operators.inserts import with_next_sales_keys
-from sparkmart.operators.keys import largest_key, latest_per_key
+from sparkmart.operators.keys import largest_key, latest_per_key, taken_keys
+from sparkmart.operators.salting import MemberJoins
 from sparkmart.schema import CALENDAR, DATES, FACT, INSERTS, ROLES, Table
-from sparkmart.sources.warehouse import JOIN_ORDER, Warehouse
+from sparkmart.warehouse import JOIN_ORDER, Warehouse
 
 # Of several versions of a line, the one that sorts last by these columns is current.
 VERSION_ORDER = ("changed_at", "update_id")
@@ -39,17 +40,14 @@ def fact_changes(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     A natural key that is stored under several surrogate keys resolves to the smallest.
     """
     changes = lines.withColumnRenamed("row_id", "source_row_id")
-    ids = changes.select("source_row_id")
+    stored = derive(taken_keys(changes, warehouse.fact, "source_row_id"), stored="true")
+    joins = MemberJoins(changes, "source_row_id")
     for role in JOIN_ORDER:
-        natural_key = [role] if ROLES[role] is CALENDAR else list(ROLES[role].natural_key)
-        keys = (
-            warehouse.dimension(role)
-            .groupBy(natural_key)
-            .agg(*named(**{f"{role}_key": f"min({role}_key)"}))
-        )
-        changes = changes.join(keys, natural_key)
-    stored = warehouse.fact.select("source_row_id").join(ids, "source_row_id", "left_semi")
-    return changes.join(derive(stored.distinct(), stored="true"), "source_row_id", "left").selectExpr(
+        key = f"{role}_key"
+        natural_key = (role,) if ROLES[role] is CALENDAR else ROLES[role].natural_key
+        keys = warehouse.dimension(role).groupBy(*natural_key).agg(*named(**{key: f"min({key})"}))
+        changes = joins.join(changes, keys, natural_key)
+    return changes.join(stored, "source_row_id", "left").selectExpr(
         *INSERTS.columns, "if(stored, 'updated', 'inserted') AS action"
     )
 

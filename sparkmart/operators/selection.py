@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.operators.keys import having_key_in
 from sparkmart.schema import FACT, Table
-from sparkmart.sources.warehouse import Warehouse
+from sparkmart.warehouse import Warehouse
 
 
 def within(column: str, first: date | int | None, last: date | int | None) -> Column:

@@ -1,4 +1,4 @@
-"""The two places where the size of an input decides how it is handled."""
+"""Checks of an input's size, and the handling that depends on them."""
 
 from __future__ import annotations
 
@@ -16,14 +16,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner will broadcast these rows in a join, by the session's own limit."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def with_known_size(rows: DataFrame) -> DataFrame:
     """Prepare a join side that is usually tiny but derived from a large table.
 
     The planner would guess it to be large and start shuffling the other, wide side before it finds
     out. Staged, it has a measured size: it is broadcast if that is small and shuffled if not.
     """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return stage(rows) if 0 <= threshold < estimated_bytes(rows) else rows
+    return rows if fits_broadcast(rows) else stage(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:

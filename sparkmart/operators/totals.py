@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 
 from sparkmart.functions.expressions import named
 from sparkmart.functions.money import money, percent, quotient
-from sparkmart.sources.warehouse import Warehouse
+from sparkmart.warehouse import Warehouse
 
 _MONEY = {
     "total_sales": "sum(sales)",

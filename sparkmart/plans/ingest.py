@@ -6,7 +6,6 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkmart.operators.extracts import ACCEPTED, extract_rows, inspect_extracts
 from sparkmart.schema import EXTRACTS
@@ -40,14 +39,6 @@ def read_extract_rows(spark: SparkSession, source: TableSource) -> DataFrame:
     return extract_rows(open_table(spark, source, EXTRACTS))
 
 
-def _unseen(landing: Publication, table: str, rows: DataFrame, *key: str) -> DataFrame:
-    """The rows whose key an earlier run has not put into the table."""
-    if table not in landing.tables:
-        return rows
-    seen = landing.read(table).selectExpr(*(f"{column} AS seen_{column}" for column in key))
-    return rows.join(seen, F.expr(" AND ".join(f"{c} <=> seen_{c}" for c in key)), "left_anti")
-
-
 def ingest_extract_files(
     spark: SparkSession, source: TableSource, target: str | None = None
 ) -> DataFrame:
@@ -63,9 +54,9 @@ def ingest_extract_files(
         refused = delivery.where(f"status != '{ACCEPTED}'").join(extracts, "file_name")
         accepted = delivery.where(f"status = '{ACCEPTED}'").drop("status")
         additions = {
-            "landed_rows": extract_rows(_unseen(landing, "landed_files", extracts, "file_name")),
-            "landed_files": _unseen(landing, "landed_files", accepted, "file_name"),
-            "refused_files": _unseen(landing, "refused_files", refused, "file_name", "sha256"),
+            "landed_rows": extract_rows(landing.not_yet_in("landed_files", extracts, "file_name")),
+            "landed_files": landing.not_yet_in("landed_files", accepted, "file_name"),
+            "refused_files": landing.not_yet_in("refused_files", refused, "file_name", "sha256"),
         }
         run_together(spark, {n: partial(landing.append, n, rows) for n, rows in additions.items()})
     return delivery

@@ -20,10 +20,11 @@ from sparkmart.operators.inserts import INSERTED, with_insert_status, with_next_
 from sparkmart.operators.totals import SALES_AND_PROFIT, total
 from sparkmart.schema import CALENDAR, DIMENSIONS, FACT, INSERTS, UPDATES, Table
 from sparkmart.session import run_together
+from sparkmart.sources import scratch
 from sparkmart.sources.publishing import Publication
 from sparkmart.sources.scratch import staging
 from sparkmart.sources.tables import TableSource, open_table
-from sparkmart.sources.warehouse import Warehouse, locate_star
+from sparkmart.warehouse import Warehouse, locate_star
 
 log = logging.getLogger(__name__)
 
@@ -97,8 +98,8 @@ def merge_feed_updates(
 ) -> DataFrame:
     """Upsert the latest valid version of each updated line; returns the fact with its ``action``.
 
-    Dimensions gain the rows that the updates need, and existing rows never change. The applied
-    ``fact_changes`` and the ``rejected_updates`` are published together with the five tables.
+    Dimensions gain the rows that the updates need, and existing rows never change. Invalid updates
+    are added to ``rejected_updates``, which is published together with the five tables.
     """
     rows = open_table(spark, source if updates is None else updates, UPDATES)
     with _next_version(spark, source, target) as publication, staging(spark) as stage:
@@ -106,11 +107,12 @@ def merge_feed_updates(
         rejected = cleaning.rejected_rows(screened, "update_id", "changed_at").distinct()
         lines = stage(merging.current_versions(screened))
         steps = {d.name: partial(_extend_dimension, publication, lines, d) for d in DIMENSIONS}
-        steps["quarantine"] = partial(publication.write, "rejected_updates", rejected)
+        unseen = publication.not_yet_in("rejected_updates", rejected, "update_id")
+        steps["quarantine"] = partial(publication.append, "rejected_updates", unseen)
         run_together(spark, steps)
 
         warehouse = _pending(publication)
-        changes = publication.write("fact_changes", merging.fact_changes(lines, warehouse))
+        changes = scratch.stage(merging.fact_changes(lines, warehouse))
         merged = _in_stored_layout(merging.merged_fact(warehouse.fact, changes), warehouse)
         layout = {"partition_by": YEAR, **_LOOKUP_FILTERS} if YEAR in merged.columns else {}
         fact = publication.write(FACT.name, merged, **layout)

@@ -21,7 +21,7 @@ from sparkmart.reports.catalog import Query
 from sparkmart.session import run_together
 from sparkmart.sources.scratch import scratch_folder
 from sparkmart.sources.tables import small_frame
-from sparkmart.sources.warehouse import Warehouse, WarehouseSource, open_warehouse
+from sparkmart.warehouse import Warehouse, WarehouseSource, open_warehouse
 
 
 class Rewrite(NamedTuple):

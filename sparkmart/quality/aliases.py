@@ -8,7 +8,7 @@ from sparkmart.functions.expressions import derive, named
 from sparkmart.operators.components import connected_components
 from sparkmart.schema import PRODUCT
 from sparkmart.sources.scratch import stage
-from sparkmart.sources.warehouse import WarehouseSource, open_warehouse
+from sparkmart.warehouse import WarehouseSource, open_warehouse
 
 
 def product_alias_groups(spark: SparkSession, source: WarehouseSource) -> DataFrame:

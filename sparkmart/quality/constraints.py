@@ -11,7 +11,7 @@ from sparkmart.errors import CheckFailed
 from sparkmart.functions.expressions import stacked
 from sparkmart.operators.keys import repeated_keys
 from sparkmart.schema import FACT, FACT_GRAIN, RANGE_RULES, ROLES, STAR, Table, null_cells, too_long
-from sparkmart.sources.warehouse import Warehouse, WarehouseSource, open_warehouse
+from sparkmart.warehouse import Warehouse, WarehouseSource, open_warehouse
 
 
 def require_identifiable_rows(warehouse: Warehouse) -> None:

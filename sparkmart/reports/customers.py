@@ -18,7 +18,7 @@ from sparkmart.operators.totals import (
     total,
 )
 from sparkmart.schema import CUSTOMER
-from sparkmart.sources.warehouse import WarehouseSource, open_warehouse
+from sparkmart.warehouse import WarehouseSource, open_warehouse
 
 # Lifetime sales from which a customer is in the high and in the medium tier.
 HIGH_SPEND = 5000

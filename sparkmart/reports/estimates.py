@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkmart.functions import days
 from sparkmart.functions.expressions import named, stacked
 from sparkmart.functions.money import money
+from sparkmart.functions.sketches import sketch
 from sparkmart.operators.totals import member_totals
 from sparkmart.reports.kpis import PERIODS
-from sparkmart.sources.warehouse import WarehouseSource, open_warehouse
-
-# 2^14 HyperLogLog registers give a standard error of 0.8 percent.
-SKETCH_BITS = 14
+from sparkmart.warehouse import WarehouseSource, open_warehouse
 
 
 def period_reach(spark: SparkSession, source: WarehouseSource) -> DataFrame:
@@ -26,8 +24,8 @@ def period_reach(spark: SparkSession, source: WarehouseSource) -> DataFrame:
         *named(
             first_day="min(order_date)",
             order_lines="count(*)",
-            customers=f"hll_sketch_agg(xxhash64(customer_id), {SKETCH_BITS})",
-            orders=f"hll_sketch_agg(xxhash64(order_id), {SKETCH_BITS})",
+            customers=sketch("xxhash64(customer_id)"),
+            orders=sketch("xxhash64(order_id)"),
         )
     )
     starts = {period: f"trunc(month_start, '{period}')" for period in PERIODS} | {"all": "NULL"}

@@ -13,7 +13,7 @@ from sparkmart.operators.totals import SALES_AND_PROFIT, member_totals, total
 from sparkmart.reports.kpis import period_kpis
 from sparkmart.reports.views import category_region
 from sparkmart.schema import FACT, LOCATION, PRODUCT
-from sparkmart.sources.warehouse import WarehouseSource, open_warehouse
+from sparkmart.warehouse import WarehouseSource, open_warehouse
 
 ORDER_DAYS = (date(2015, 1, 1), date(2015, 12, 31))
 SHIP_DAYS = (date(2016, 10, 1), date(2016, 12, 31))

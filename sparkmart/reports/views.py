@@ -14,7 +14,7 @@ from sparkmart.functions.money import money_sum, percent
 from sparkmart.operators.totals import AVERAGE_ORDER_VALUE, MARGIN, SALES_AND_PROFIT, roll_up, total
 from sparkmart.reports.customers import spend_tier
 from sparkmart.reports.products import category_profit
-from sparkmart.sources.warehouse import WarehouseSource, open_warehouse
+from sparkmart.warehouse import WarehouseSource, open_warehouse
 
 _CUSTOMER = ("customer_key", "customer_id", "customer_name", "segment AS customer_segment")
 _PRODUCT = (

@@ -15,6 +15,7 @@ from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkmart.errors import InputRefused, PublishConflict
 from sparkmart.session import run_together
@@ -77,6 +78,13 @@ class Snapshot:
             raise InputRefused(f"{self.target} has no published table {name}")
         return self.tables[name].read(self.spark)
 
+    def not_yet_in(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
+        """The rows whose key the table lacks, nulls being equal; appending these is repeatable."""
+        if name not in self.tables:
+            return rows
+        seen = self.read(name).selectExpr(*(f"{column} AS seen_{column}" for column in key))
+        return rows.join(seen, F.expr(" AND ".join(f"{c} <=> seen_{c}" for c in key)), "left_anti")
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and killed runs, for the operator's retention policy."""
         used = {

@@ -16,7 +16,7 @@ from sparkmart.sources import files
 TableSource = str | DataFrame
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
-_CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
+CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
 
 
 def table_path(spark: SparkSession, source: str, table: Table) -> str:
@@ -45,8 +45,8 @@ def open_table(spark: SparkSession, source: TableSource, table: Table) -> DataFr
         return source
     path = table_path(spark, source, table)
     if path.endswith(_CSV_SUFFIXES):
-        require_columns(spark.read.options(**_CSV_DIALECT).csv(path).columns, table)
-        reader = spark.read.options(**_CSV_DIALECT, mode="FAILFAST", enforceSchema="false")
+        require_columns(spark.read.options(**CSV_DIALECT).csv(path).columns, table)
+        reader = spark.read.options(**CSV_DIALECT, mode="FAILFAST", enforceSchema="false")
         return reader.schema(table.ddl).csv(path)
     require_columns(spark.read.parquet(path).columns, table)
     return spark.read.schema(table.ddl).parquet(path)

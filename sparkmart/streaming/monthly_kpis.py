@@ -17,7 +17,7 @@ from sparkmart.operators.totals import ADDITIVE, roll_up, total
 from sparkmart.reports.views import as_monthly_kpis
 from sparkmart.schema import FACT
 from sparkmart.sources.publishing import Publication
-from sparkmart.sources.warehouse import Warehouse, WarehouseSource, open_warehouse
+from sparkmart.warehouse import Warehouse, WarehouseSource, open_warehouse
 from sparkmart.streaming.batches import backfill, publish_batches
 
 COMPACT_AFTER_BATCHES = 100

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkmart.operators.salting import MemberJoins
 from sparkmart.schema import CALENDAR, FACT, FEED, ROLES, STAR, Table
 from sparkmart.sources.publishing import Snapshot, StoredTable
 
@@ -36,6 +37,7 @@ class Warehouse:
     ):
         self.table = cache(read)
         self.summaries = summaries or {}
+        self._roles: dict[str, DataFrame] = {}
 
     @classmethod
     def stored(cls, spark: SparkSession, tables: Mapping[str, StoredTable]) -> Warehouse:
@@ -51,23 +53,25 @@ class Warehouse:
         return Warehouse(lambda wanted: rows if wanted is table else self.table(wanted))
 
     def dimension(self, role: str) -> DataFrame:
-        """A dimension with its key named as in the fact; a calendar day is named after its role."""
-        rows = self.table(ROLES[role])
-        if ROLES[role] is not CALENDAR:
-            return rows
-        return rows.selectExpr(
-            f"date_key AS {role}_key", f"full_date AS {role}", *_DATE_ROLE_COLUMNS[role]
-        )
+        """A dimension with its key named as in the fact, and a day named after its role."""
+        if role not in self._roles:
+            rows = self.table(ROLES[role])
+            if ROLES[role] is CALENDAR:
+                renamed = (f"date_key AS {role}_key", f"full_date AS {role}")
+                rows = rows.selectExpr(*renamed, *_DATE_ROLE_COLUMNS[role])
+            self._roles[role] = rows
+        return self._roles[role]
+
+    @cached_property
+    def joins(self) -> MemberJoins:
+        """Joins from fact lines: broadcast while a side is small, salted beyond that."""
+        return MemberJoins(self.fact, FACT.key)
 
     def lines(self, *roles: str) -> DataFrame:
-        """The fact lines whose keys are found for the given roles (default: all), with attributes.
-
-        There are no join hints, because customers and products grow with the data: Spark broadcasts
-        a dimension while its files are small, and otherwise shuffles and splits the hot keys.
-        """
+        """The fact lines whose keys are found for these roles (default: all), with attributes."""
         lines = self.fact
         for role in sorted(roles or ROLES, key=JOIN_ORDER.index):
-            lines = lines.join(self.dimension(role), f"{role}_key")
+            lines = self.joins.join(lines, self.dimension(role), [f"{role}_key"])
         return lines
 
     def flat_feed(self) -> DataFrame:

@@ -13,7 +13,7 @@ from sparkmart.plain_sql import statement
 from sparkmart.quality.profile import approx_cardinality
 from sparkmart.reports.estimates import period_reach, spend_deciles
 from sparkmart.schema import FACT
-from sparkmart.sources.warehouse import open_warehouse
+from sparkmart.warehouse import open_warehouse
 from tests.comparing import assert_same_rows, duckdb_over
 from tests.rows import fact_row, star_around, values, write_tables
 

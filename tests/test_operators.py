@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.money import percent, quotient
 from sparkmart.operators import keys, ranking
 from sparkmart.operators.components import connected_components
-from sparkmart.operators.facts import look_up_key
+from sparkmart.operators.facts import with_surrogate_keys
 from sparkmart.operators.fingerprint import compare_rows, fingerprint
 from sparkmart.schema import CUSTOMER
 from sparkmart.session import session_settings
@@ -120,6 +120,6 @@ def test_ratios_go_half_away_from_zero_exactly_once(spark):
     ],
 )
 def test_a_lookup_fails_rather_than_fan_out_or_lose_lines(spark, members, complaint):
-    lines = small_frame(spark, [("C-1",)], "customer_id string")
+    lines = small_frame(spark, [(1, "C-1")], "row_id bigint, customer_id string")
     with pytest.raises(PySparkException, match=complaint):
-        look_up_key(lines, frame(spark, CUSTOMER, members), CUSTOMER).collect()
+        with_surrogate_keys(lines, {CUSTOMER: frame(spark, CUSTOMER, members)}).collect()
