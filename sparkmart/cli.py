@@ -105,7 +105,10 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
     "ingest": (ingest.ingest_extract_files, "EXTRACTS TARGET"),
     "ingest-folder": (ingest.ingest_extract_folder, "FOLDER TARGET"),
     "load": (load.load_warehouse, "FEED TARGET --expected-rows"),
-    "strict-load": (partial(load.strict_load, raise_on_failure=True), "FEED TARGET --expected-rows"),
+    "strict-load": (
+        partial(load.strict_load, raise_on_failure=True),
+        "FEED TARGET --expected-rows",
+    ),
     "refresh": (refresh.refresh_end_to_end, "FEED TARGET"),
     "validate": (audit.validate_warehouse, "WAREHOUSE TARGET --feed --expected --fail"),
     "reconcile": (

@@ -26,7 +26,8 @@ def _as_points(customers: DataFrame) -> DataFrame:
     are cut to 9 digits. Neither then depends on the order in which rows were added up.
     """
     latest, *ranges = customers.selectExpr(
-        "max(last_day)", *(f"struct(min({f}), max({f}), stddev_pop({f}))" for f in _FEATURES.values())
+        "max(last_day)",
+        *(f"struct(min({f}), max({f}), stddev_pop({f}))" for f in _FEATURES.values()),
     ).first()
     scaled = {
         name: "0D" if low == high else f"({feature} - {low!r}D) / {deviation:.8e}D"
@@ -44,7 +45,8 @@ def customer_behavior_clusters(
     )
     points = _as_points(stage(customers))
     centres = fit_centres(points, list(_FEATURES), clusters)
-    placed = derive(points, centre=nearest_centre(list(_FEATURES), centres) if len(centres) else "0")
+    nearest = nearest_centre(list(_FEATURES), centres) if len(centres) else "0"
+    placed = derive(points, centre=nearest)
 
     sizes = placed.groupBy("centre").agg(
         *named(sales="sum(total_sales)", size="count(*)", first_key="min(customer_key)")

@@ -49,11 +49,13 @@ def _one_start(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np
     random = np.random.default_rng(seed)
     centres, chances = sample[:0], weights
     for _ in range(k):
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=chances / chances.sum())]])
+        drawn = random.choice(len(sample), p=chances / chances.sum())
+        centres = np.vstack([centres, sample[drawn]])
         chances = weights * _squared_distances(sample, centres).min(axis=1)
     labels = _squared_distances(sample, centres).argmin(axis=1)
     for _ in range(_MAX_PASSES):
-        means = np.array([np.average(sample[labels == c], 0, weights[labels == c]) for c in range(k)])
+        members = (labels == cluster for cluster in range(k))
+        means = np.array([np.average(sample[m], axis=0, weights=weights[m]) for m in members])
         previous, labels = labels, _squared_distances(sample, means).argmin(axis=1)
         if len(np.unique(labels)) < k:
             break

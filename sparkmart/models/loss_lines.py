@@ -56,7 +56,9 @@ def _fit_costs(cases: DataFrame, members: DataFrame) -> CostModel:
         .groupBy("product_key")
         .agg(*named(**{name: f"sum({term})" for name, term in sums.items()}))
     )
-    products = derive(members.join(observed, "product_key", "left"), cost="rint(cost_sum / observed)")
+    products = derive(
+        members.join(observed, "product_key", "left"), cost="rint(cost_sum / observed)"
+    )
     groups = stage(
         products.groupBy(group).agg(
             *named(
@@ -73,7 +75,8 @@ def _fit_costs(cases: DataFrame, members: DataFrame) -> CostModel:
         "try_divide(sum(within), sum(repeats))",
         "try_divide(sum(rint(between)), sum(greatest(products - 1, 0)))",
     ).first()
-    priors = groups.selectExpr(*group, f"(costs + {overall or 0.0!r}D) / (products + 1) AS group_cost")
+    group_cost = f"(costs + {overall or 0.0!r}D) / (products + 1)"
+    priors = groups.selectExpr(*group, f"{group_cost} AS group_cost")
     known = products.join(priors, group).selectExpr(
         "product_key", "group_cost", *(f"coalesce({c}, 0) AS {c}" for c in ("observed", "cost_sum"))
     )

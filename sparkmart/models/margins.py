@@ -33,11 +33,15 @@ def discount_margin_fit(spark: SparkSession, source: WarehouseSource) -> DataFra
         .groupBy(*_GROUP, *named(rate="double(discount)"))
         .agg(*named(lines="sum(lines)", margins="sum(margins)"))
     )
-    centred = derive(levels, mean_rate=_group_mean("lines * rate"), mean_margin=_group_mean("margins"))
+    centred = derive(
+        levels, mean_rate=_group_mean("lines * rate"), mean_margin=_group_mean("margins")
+    )
     covariation = "sum((rate - mean_rate) * (margins - lines * mean_margin))"
     variation = "sum(lines * pow(rate - mean_rate, 2))"
     slopes = centred.groupBy(*_GROUP, "mean_rate", "mean_margin").agg(
-        *named(order_lines="sum(lines)", slope=f"if(count(*) > 1, {covariation} / {variation}, NULL)")
+        *named(
+            order_lines="sum(lines)", slope=f"if(count(*) > 1, {covariation} / {variation}, NULL)"
+        )
     )
     intercept = "(mean_margin - slope * mean_rate)"
     results = {

@@ -8,6 +8,8 @@ Each range is then accumulated on its own and shifted by the total of the ranges
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,27 +28,23 @@ def _sorted_ranges(rows: DataFrame, order: Order, amount: str) -> DataFrame:
     """Rows with ``_range``, ``_place`` in it, and ``amount`` summed ``_before`` it and overall."""
     ranges = derive(
         checkpoint(derive(rows.orderBy(*order), _place="monotonically_increasing_id()")),
-        _range=f"shiftright(_place, {_ROW_BITS})",
+        _range=f"int(shiftright(_place, {_ROW_BITS}))",
         _place=f"_place % {2**_ROW_BITS} + 1",
     )
-    # One row per partition, which bounds both this window and the broadcast.
-    offsets = (
-        ranges.groupBy("_range")
-        .agg(*named(amount=f"sum({amount})"))
-        .selectExpr(
-            "_range",
-            "sum(amount) OVER (ORDER BY _range) - amount AS _before",
-            "sum(amount) OVER () AS _overall",
-        )
-    )
-    return ranges.join(F.broadcast(offsets), "_range")
+    # One number per partition is collected, however many rows there are.
+    sums = dict(ranges.groupBy("_range").agg(F.expr(f"sum({amount})")).collect())
+    in_order = (sums.get(number, 0) for number in range(max(sums, default=0) + 1))
+    *before, overall = (f"{through:f}" for through in accumulate(in_order, initial=Decimal(0)))
+    return derive(ranges, _before=f"array({', '.join(before)})[_range]", _overall=overall)
 
 
 def with_position(
     rows: DataFrame, order: Order, name: str, *, after: int = 0, count: str | None = None
 ) -> DataFrame:
     """Number the rows without gaps from ``after + 1``; ``count`` names a column for their total."""
-    added = {name: f"_before + _place + {after}L", **({count: "_overall"} if count else {})}
+    added = {name: f"_before + _place + {after}L"}
+    if count:
+        added[count] = "bigint(_overall)"
     return _sorted_ranges(rows, order, "1").select(*rows.columns, *named(**added))
 
 
@@ -63,22 +61,28 @@ def with_running_sum(
     )
 
 
-def with_id_position(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """Number rows from 1 by a unique integer id, for tables too large to checkpoint.
+class IdNumbering:
+    """Positions from 1 by a unique integer id, for tables too large to checkpoint.
 
-    ``ids`` is that id column alone, from wherever it is cheapest to read. Because ids are unique, a
-    block of 65,536 consecutive values holds at most that many rows, whatever their distribution.
+    It is prepared from the id column alone. Because ids are unique, a block of 65,536 consecutive
+    values holds at most that many rows, whatever their distribution. Only the blocks are ranked.
     """
-    (id_column,) = ids.columns
-    block = f"shiftright({id_column}, {_ID_BLOCK_BITS})"
-    sizes = ids.groupBy(*named(_block=block)).count()
-    offsets = with_running_sum(sizes, ["_block"], "count", "through", "overall")
-    placed = derive(
-        derive(rows, _block=block),
-        _place=f"row_number() OVER (PARTITION BY _block ORDER BY {id_column})",
-    )
-    shifted = placed.join(offsets.selectExpr("_block", "through - count AS _before"), "_block")
-    return shifted.selectExpr(*rows.columns, f"_before + _place AS {name}")
+
+    def __init__(self, rows: DataFrame, id_column: str):
+        self._id = id_column
+        self._block = f"shiftright({id_column}, {_ID_BLOCK_BITS})"
+        sizes = rows.groupBy(*named(_block=self._block)).count()
+        running = with_running_sum(sizes, ["_block"], "count", "through", "overall")
+        self._offsets = running.selectExpr("_block", "through - count AS _before")
+
+    def apply(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the position to rows that hold exactly the ids from which it was prepared."""
+        placed = derive(
+            derive(rows, _block=self._block),
+            _place=f"row_number() OVER (PARTITION BY _block ORDER BY {self._id})",
+        )
+        shifted = placed.join(self._offsets, "_block")
+        return shifted.selectExpr(*rows.columns, f"_before + _place AS {name}")
 
 
 def with_rank(positioned: DataFrame, value: str, position: str, name: str) -> DataFrame:

@@ -29,7 +29,7 @@ def _salts_by_hash(lines: DataFrame, key_hash: str) -> dict[int, int]:
     sampled = frequent.pop(None, 0)
     partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     filled = {key: partitions * count / sampled for key, count in frequent.items()}
-    return {key: ceil(_SALTS_PER_PARTITION * share) for key, share in filled.items() if share >= 0.5}
+    return {key: ceil(_SALTS_PER_PARTITION * fill) for key, fill in filled.items() if fill >= 0.5}
 
 
 class MemberJoins:

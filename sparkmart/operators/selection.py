@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.keys import having_key_in
-from sparkmart.schema import FACT, Table
+from sparkmart.operators.sizing import fits_broadcast
+from sparkmart.schema import FACT, MEMBER_DIMENSIONS, Table
+from sparkmart.sources.scratch import stage
 from sparkmart.warehouse import Warehouse
 
 
@@ -34,6 +36,20 @@ def only_lines_of(warehouse: Warehouse, role: str, condition: Column) -> Warehou
     return warehouse.replacing(FACT, having_key_in(warehouse.fact, f"{role}_key", members))
 
 
+def around_few_lines(warehouse: Warehouse, lines: DataFrame) -> Warehouse:
+    """Keep a small selection of fact lines, and of each large dimension the rows that they name.
+
+    Joining the result then shuffles no whole dimension for the sake of a few lines.
+    """
+    large = [table for table in MEMBER_DIMENSIONS if not fits_broadcast(warehouse.table(table))]
+    narrowed = warehouse.replacing(FACT, stage(lines) if large else lines)
+    for table in large:
+        named_keys = narrowed.fact.select(table.key).distinct()
+        members = having_key_in(warehouse.table(table), table.key, named_keys)
+        narrowed = narrowed.replacing(table, members)
+    return narrowed
+
+
 def only_days(warehouse: Warehouse, role: str, first: date | None, last: date | None) -> Warehouse:
     """Keep the fact lines ordered or shipped on a known day between two inclusive bounds.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from functools import cached_property, partial
 
@@ -12,6 +12,7 @@ from sparkmart.errors import InputRefused
 from sparkmart.operators import cleaning
 from sparkmart.operators.fingerprint import fingerprint
 from sparkmart.quality import profile
+from sparkmart.quality.figures import Figures, feed_figures
 from sparkmart.schema import FEED
 from sparkmart.sources.publishing import Publication
 from sparkmart.sources.scratch import staging
@@ -50,9 +51,14 @@ class StagedFeed:
     ):
         self._sign = partial(feed_signature, spark, source)
         self._stage = stage
+        self._figures: Figures = {}
         self.signature = self._sign()
         self.raw = open_feed(spark, source)
 
+    @cached_property
+    def row_count(self) -> int:
+        return self.raw.count()
+
     @cached_property
     def screened(self) -> DataFrame:
         return self._stage(cleaning.screen_feed(self.raw))
@@ -61,9 +67,14 @@ class StagedFeed:
     def lines(self) -> DataFrame:
         return cleaning.source_lines(self.screened)
 
+    def figures(self, wanted: Collection[str]) -> Figures:
+        """Counts and totals of the kept lines; each is measured once, whichever step asks first."""
+        self._figures |= feed_figures(self.lines, set(wanted) - self._figures.keys())
+        return {name: self._figures[name] for name in wanted}
+
     def require_rows(self, expected: int | None) -> None:
-        if expected is not None and (found := self.raw.count()) != expected:
-            raise InputRefused(f"expected {expected} feed rows, found {found}")
+        if expected is not None and self.row_count != expected:
+            raise InputRefused(f"expected {expected} feed rows, found {self.row_count}")
 
     def require_unchanged(self) -> None:
         if self._sign() != self.signature:

@@ -35,7 +35,7 @@ def read_extract_folder(
 
 
 def read_extract_rows(spark: SparkSession, source: TableSource) -> DataFrame:
-    """The records of all acceptable extracts in the feed's 21 columns, as the text that was sent."""
+    """The records of all acceptable extracts in the feed's 21 columns, as the text sent."""
     return extract_rows(open_table(spark, source, EXTRACTS))
 
 

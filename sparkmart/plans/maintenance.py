@@ -1,6 +1,6 @@
 """Changing a warehouse between full loads: checked inserts, merged updates, storage layout.
 
-Each job publishes the changed warehouse to ``target``. Pass the warehouse's own path to change it in
+Each job publishes the changed warehouse to ``target``. Pass the source's own path to change it in
 place. Any other target becomes a copy that shares the unchanged files with the source, so the cost
 follows the change and the source stays as it is.
 """
@@ -51,7 +51,7 @@ def _pending(publication: Publication) -> Warehouse:
 
 
 def _by_year(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Each task sorts and writes its own rows: nothing is shuffled and no year meets in one task."""
+    """Each task sorts and writes its own rows, so there is no shuffle and no task per year."""
     dated = with_order_year(fact, warehouse.table(CALENDAR))
     return dated.sortWithinPartitions(YEAR, "order_date_key")
 
@@ -65,7 +65,7 @@ def checked_fact_insert(
 ) -> DataFrame:
     """Append the offered rows that meet all constraints; returns each row's ``status`` and key.
 
-    The others are published whole as ``refused_inserts``. Offering rows again adds nothing, as their
+    The others are published whole as ``refused_inserts``. A repeated offer adds nothing, as its
     row ids are then taken.
     """
     rows = open_table(spark, source if offered is None else offered, INSERTS)

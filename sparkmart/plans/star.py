@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.operators import dimensions
 from sparkmart.operators.facts import fact_rows
+from sparkmart.operators.ranking import IdNumbering
 from sparkmart.plans.feed import clean_feed
-from sparkmart.schema import CUSTOMER, LOCATION, MEMBER_DIMENSIONS, PRODUCT, Table
+from sparkmart.schema import CUSTOMER, FACT, LOCATION, MEMBER_DIMENSIONS, PRODUCT, Table
 from sparkmart.session import run_together
 from sparkmart.sources.scratch import stage
 from sparkmart.sources.tables import TableSource
@@ -49,4 +50,6 @@ def build_fact(spark: SparkSession, source: TableSource) -> DataFrame:
         members = lines.select(*dimension.natural_key).distinct()
         return stage(dimensions.keyed_members(members, dimension))
 
-    return fact_rows(lines, run_together(spark, {d: partial(keys_of, d) for d in MEMBER_DIMENSIONS}))
+    steps = {dimension: partial(keys_of, dimension) for dimension in MEMBER_DIMENSIONS}
+    keys = run_together(spark, steps | {FACT: partial(IdNumbering, lines, "row_id")})
+    return fact_rows(lines, keys, sales_keys=keys.pop(FACT))

@@ -32,7 +32,8 @@ class Rewrite(NamedTuple):
 
 
 def _filter_after_totalling(spark: SparkSession, source: WarehouseSource) -> DataFrame:
-    wanted = (F.col("state") == lookups.STATE) & (F.col("product_category") == lookups.STATE_CATEGORY)
+    wanted = F.col("state") == lookups.STATE
+    wanted &= F.col("product_category") == lookups.STATE_CATEGORY
     rows = views.category_region(spark, source).where(wanted)
     return rows.select("region", "state", "product_category", *SALES_AND_PROFIT)
 

@@ -31,7 +31,9 @@ def require_identifiable_rows(warehouse: Warehouse) -> None:
 
 
 def _listed(rows: DataFrame, table: Table, rule: str) -> DataFrame:
-    return rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_key", f"{rule} AS rule")
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name", f"{table.key} AS row_key", f"{rule} AS rule"
+    )
 
 
 def _sharing(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -59,7 +59,8 @@ def top_customers(spark: SparkSession, source: WarehouseSource, top: int = 10) -
 
     Keys with the same id, name and segment count as one customer.
     """
-    people = roll_up(_customers(spark, source), *_IDENTITY, number_of_orders="sum(number_of_orders)")
+    keys = _customers(spark, source)
+    people = roll_up(keys, *_IDENTITY, number_of_orders="sum(number_of_orders)")
     best = people.orderBy(F.desc("total_sales"), *_IDENTITY).limit(top)
     return best.selectExpr(*_IDENTITY, *SALES_AND_PROFIT, "number_of_orders", AVERAGE_ORDER_VALUE)
 

@@ -41,7 +41,9 @@ def period_reach(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     return reach.drop("start")
 
 
-def spend_deciles(spark: SparkSession, source: WarehouseSource, accuracy: int = 10_000) -> DataFrame:
+def spend_deciles(
+    spark: SparkSession, source: WarehouseSource, accuracy: int = 10_000
+) -> DataFrame:
     """The approximate lowest spend among the top 10, 20, ... 90 percent of customers.
 
     The error in rank is at most 1/``accuracy`` of the customers, and nobody is sorted.

@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.operators.selection import only_days, only_lines_of, only_members
+from sparkmart.operators.selection import around_few_lines, only_days, only_lines_of, only_members
 from sparkmart.operators.totals import SALES_AND_PROFIT, member_totals, total
 from sparkmart.reports.kpis import period_kpis
 from sparkmart.reports.views import category_region
-from sparkmart.schema import FACT, LOCATION, PRODUCT
+from sparkmart.schema import LOCATION, PRODUCT
 from sparkmart.warehouse import WarehouseSource, open_warehouse
 
 ORDER_DAYS = (date(2015, 1, 1), date(2015, 12, 31))
@@ -82,10 +82,12 @@ def monthly_category_kpis(
     return period_kpis(spark, source, *days, "month", category)
 
 
-def order_lookup(spark: SparkSession, source: WarehouseSource, order_id: str = ORDER_ID) -> DataFrame:
+def order_lookup(
+    spark: SparkSession, source: WarehouseSource, order_id: str = ORDER_ID
+) -> DataFrame:
     """The fully resolved lines of one order."""
     warehouse = open_warehouse(spark, source)
-    order = warehouse.replacing(FACT, warehouse.fact.where(F.col("order_id") == order_id))
+    order = around_few_lines(warehouse, warehouse.fact.where(F.col("order_id") == order_id))
     return order.lines().selectExpr("source_row_id", "order_id", "sales", "profit")
 
 

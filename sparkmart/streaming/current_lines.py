@@ -36,7 +36,8 @@ def upsert(
     if name in publication.tables:
         touched = having_key_in(publication.read(name), "bucket", rows.select("bucket").distinct())
         contested = touched.join(rows, key, "left_semi").unionByName(rows)
-        merged = latest_per_key(contested, key, order).unionByName(touched.join(rows, key, "left_anti"))
+        unchanged = touched.join(rows, key, "left_anti")
+        merged = latest_per_key(contested, key, order).unionByName(unchanged)
     else:
         merged = latest_per_key(rows, key, order)
     publication.replace_partitions(name, merged, "bucket")
@@ -55,7 +56,9 @@ def _apply_updates(publication: Publication, updates: DataFrame) -> None:
         run_together(publication.spark, steps)
 
 
-def start_load_updates(updates: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
+def start_load_updates(
+    updates: DataFrame, target: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``current_lines`` and the quarantine ``rejected_updates`` up to date.
 
     The stored version takes part in every comparison, so neither an old version that arrives late

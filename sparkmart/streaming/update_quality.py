@@ -31,7 +31,7 @@ _STATE_SETTINGS = {
 
 
 def daily_quality(updates: DataFrame) -> DataFrame:
-    """Per UTC day of change: all deliveries, and the distinct updates, rejects and sales in them."""
+    """Per UTC day of change: all deliveries, and their distinct updates, rejects and sales."""
     deliveries = updates.selectExpr(f"{_UTC_DAY} AS change_day")
     first_sightings = (
         screen_rows(updates)
@@ -54,7 +54,10 @@ def _publish_days(publication: Publication, days: DataFrame) -> None:
 
 
 def start_update_quality(
-    updates: DataFrame, target: str, interval: str | None = None, state_partitions: int | None = None
+    updates: DataFrame,
+    target: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the table ``update_quality`` current after every batch.
 

@@ -38,5 +38,5 @@ def assert_same_rows(actual, expected) -> None:
     if doubles:
         by_key = dict(zip(wanted, _tuples(expected.select(doubles)), strict=True))
         for key, values in zip(found, _tuples(actual.select(doubles)), strict=True):
-            near = [None if v is None else pytest.approx(v, rel=1e-9, abs=1e-9) for v in by_key[key]]
+            near = [v if v is None else pytest.approx(v, rel=1e-9, abs=1e-9) for v in by_key[key]]
             assert list(values) == near, key

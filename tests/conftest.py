@@ -13,6 +13,16 @@ from tests.rows import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# The tests run thousands of tiny jobs, which gain more from a quick warm-up than from peak speed.
+QUICK_START_JVM = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:MetaspaceSize=512m",
+    "-XX:+UseParallelGC",
+    "-Xms2g",
+    "-Xmn512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,8 +31,9 @@ def spark():
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Apia",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(QUICK_START_JVM),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -131,7 +131,7 @@ def test_conversions_are_applied_and_counted(spark):
         spark,
         FEED,
         [
-            feed_row(1, sales="2.00005", postal_code="01234", quantity="3.0", city="a ", state="\ta"),
+            feed_row(1, sales="2.00005", quantity="3.0", city="a ", state="\ta"),
             feed_row(2, sales="2.00015", postal_code="60540.0", quantity="2.9", city="\xa0a"),
             feed_row(3, sales="1.5", postal_code="K1A.0", quantity=" 1", city="a b"),
         ],

@@ -57,12 +57,15 @@ def _garbled_files(count: int) -> list[dict]:
 
     def record() -> str:
         if random.random() < 0.25:
-            return ",".join(random.choices(["", " ", '""', '"\n" ', "\u3000"], k=random.randrange(23)))
+            blanks = ["", " ", '""', '"\n" ', "\N{IDEOGRAPHIC SPACE}"]
+            return ",".join(random.choices(blanks, k=random.randrange(23)))
         return ",".join(random.choices(fields, k=random.choices([21, 20, 22], [30, 1, 1])[0]))
 
     def text() -> str:
-        headers = [HEADER, "\ufeff" + HEADER.replace("row_id", '"row_id"'), HEADER + ",", "\n" + HEADER]
-        lines = [*random.choices(headers, [9, 4, 1, 1]), *(record() for _ in range(random.randrange(5)))]
+        marked_and_quoted = "\N{BYTE ORDER MARK}" + HEADER.replace("row_id", '"row_id"')
+        headers = [HEADER, marked_and_quoted, HEADER + ",", "\n" + HEADER]
+        lines = random.choices(headers, [9, 4, 1, 1])
+        lines += [record() for _ in range(random.randrange(5))]
         whole = "".join(line + random.choice(["\n", "\r\n"]) for line in lines)
         return whole[: len(whole) - random.choice([0, 0, 1, 2, random.randrange(30)])]
 

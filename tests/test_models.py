@@ -65,7 +65,8 @@ def test_loss_scores_without_two_outcomes_to_learn_from(spark, tmp_path, profits
 
 
 def test_models_stay_in_range_on_odd_and_empty_tables(spark, odd, empty):
-    assert all(0 <= chance <= 1 for chance in values(loss_line_model(spark, odd), "loss_probability"))
+    chances = values(loss_line_model(spark, odd), "loss_probability")
+    assert all(0 <= chance <= 1 for chance in chances)
     forecast = values(monthly_sales_forecast(spark, odd), "forecast_sales")
     assert len(forecast) == 3 * 12 and all(0 <= sales < np.inf for sales in forecast)
     assert set(values(customer_behavior_clusters(spark, odd), "cluster_id")) == {1, 2, 3, 4}
@@ -74,7 +75,7 @@ def test_models_stay_in_range_on_odd_and_empty_tables(spark, odd, empty):
     assert period_reach(spark, empty).isEmpty() and spend_deciles(spark, empty).isEmpty()
 
 
-@pytest.mark.parametrize(("folder", "allowed"), [("medium", 1.0), ("large", 0.8)], indirect=["folder"])
+@pytest.mark.parametrize("folder, allowed", [("medium", 1.0), ("large", 0.8)], indirect=["folder"])
 def test_the_forecast_beats_repeating_last_year(spark, folder, allowed):
     totals = duckdb_over(folder).sql(f"""
         SELECT category, month_start, sum(sales)

@@ -54,7 +54,7 @@ def test_global_ranking_equals_plain_windows(spark, many_partitions, count):
 
 def test_ids_are_numbered_densely_whether_packed_or_sparse(spark, many_partitions):
     ids = spark.range(-70_000, 70_000).selectExpr("if(id % 50 = 0, xxhash64(id), id) AS id")
-    numbered = ranking.with_id_position(ids, ids, "position")
+    numbered = ranking.IdNumbering(ids, "id").apply(ids, "position")
     assert_same_rows(numbered, ids.selectExpr("id", "row_number() OVER (ORDER BY id) AS position"))
 
 

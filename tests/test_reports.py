@@ -9,10 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from sparkmart.errors import CheckFailed, StepFailed
+from sparkmart.plain_sql import plain_sql
 from sparkmart.plans import reporting, workloads
 from sparkmart.reports import customers, discounts, kpis, lookups, losses, products, trends, views
 from sparkmart.reports.catalog import BUSINESS_REPORTS, REPORTING_VIEWS
-from sparkmart.plain_sql import plain_sql
 from sparkmart.sources.publishing import Snapshot
 from tests.comparing import assert_same_rows, duckdb_over
 from tests.rows import fact_row, star_around, values, write_tables
@@ -149,7 +149,8 @@ def test_saved_reports_are_right_and_survive_a_failed_run(spark, odd, target):
     with pytest.raises(StepFailed, match="report_broken failed"):
         broken = {"report_segments": trends.yearly_trend, "report_broken": lambda *source: 1 / 0}
         reporting.run_business_reports(spark, odd, target, broken)
-    reporting.run_business_reports(spark, odd, target, {"report_spend_tiers": customers.spend_tiers})
+    again = {"report_spend_tiers": customers.spend_tiers}
+    reporting.run_business_reports(spark, odd, target, again)
     saved, duckdb = Snapshot(spark, target), duckdb_over(odd)
     for name, report in BUSINESS_REPORTS.items():
         assert_same_rows(saved.read(name), duckdb.sql(plain_sql(report)))
@@ -180,7 +181,8 @@ def test_a_wrong_rewrite_fails_the_verification(spark, odd):
         return lookups.order_lookup(spark, source).union(lookups.order_lookup(spark, source))
 
     with pytest.raises(CheckFailed, match="doubled"):
-        workloads.verify_workloads(spark, odd, {"doubled": workloads.Rewrite(lookups.order_lookup, twice)})
+        wrong = workloads.Rewrite(lookups.order_lookup, twice)
+        workloads.verify_workloads(spark, odd, {"doubled": wrong})
 
 
 def test_every_wording_is_timed_on_both_layouts(spark, odd):

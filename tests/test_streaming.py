@@ -75,7 +75,8 @@ def test_only_a_newer_valid_version_replaces_a_line(spark, tmp_path):
     first = stream.deliver([update_row(2, 5, 1, sales="20"), invalid, far_away]).catch_up()
     second = stream.deliver([update_row(4, 1, 1), update_row(1, 5, 1), invalid]).catch_up()
     assert sorted(values(second.read("current_lines"), "update_id", "sales")) == [(2, 20), (9, 10)]
-    assert values(second.read("rejected_updates"), "update_id", "reasons") == [(3, "sales_negative")]
+    quarantine = second.read("rejected_updates")
+    assert values(quarantine, "update_id", "reasons") == [(3, "sales_negative")]
     folders = [set(state.tables["current_lines"].folders) for state in (first, second)]
     assert len(folders[0] & folders[1]) == 1
 
