@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -19,6 +21,12 @@ def duckdb_over(folder: str):
     return connection
 
 
+def side_by_side(task: Callable, inputs: Iterable) -> list:
+    """``map`` in threads; Spark jobs on tiny tables mostly wait."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return list(pool.map(task, inputs))
+
+
 def _as_table(rows) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else pa.table(rows)
 

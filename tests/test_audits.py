@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -13,6 +14,7 @@ from sparkmart.quality.constraints import constraint_violations
 from sparkmart.quality.validation import SOURCE_CHECKS
 from sparkmart.schema import CUSTOMER, FEED
 from sparkmart.sources.publishing import Snapshot
+from tests.comparing import side_by_side
 from tests.rows import customer_row, fact_row, feed_row, star_around, values, write_tables
 
 
@@ -42,15 +44,21 @@ def test_the_tolerance_is_inclusive_to_the_last_place(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["odd", "small"])
 def test_the_sample_is_repeatable_and_agrees_with_the_full_comparison(request, spark, tables):
     folder = request.getfixturevalue(tables)
-    sample = sorted(values(audit.reconcile_sampled_rows(spark, folder)))
-    ids = {row[0] for row in sample}
-    assert len(ids) == 20 and ids <= set(values(clean_feed(spark, folder), "row_id"))
-    findings = {row[0]: row for row in values(audit.reconcile_all_rows(spark, folder))}
-    assert sample == [findings.get(row_id, (row_id, "match", 1, "")) for row_id in sorted(ids)]
-
     resplit = spark.read.parquet(f"{folder}/{FEED.name}.parquet").repartition(7, "city")
-    assert sorted(values(audit.reconcile_sampled_rows(spark, folder, resplit))) == sample
-    assert set(values(audit.reconcile_sampled_rows(spark, folder, seed=1), "row_id")) != ids
+    draw = audit.reconcile_sampled_rows
+    sample, of_resplit, other_seed, kept, compared = side_by_side(
+        lambda query: {row[0]: row for row in values(query(spark, folder))},
+        [
+            draw,
+            partial(draw, feed=resplit),
+            partial(draw, seed=1),
+            clean_feed,
+            audit.reconcile_all_rows,
+        ],
+    )
+    assert len(sample) == 20 and sample.keys() <= kept.keys()
+    assert sample == {row_id: compared.get(row_id, (row_id, "match", 1, "")) for row_id in sample}
+    assert of_resplit == sample and other_seed.keys() != sample.keys()
 
 
 def test_the_verdict_counts_all_sections_and_fails_after_publishing(spark, small, target):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -14,7 +16,7 @@ from sparkmart.quality.profile import approx_cardinality
 from sparkmart.reports.estimates import period_reach, spend_deciles
 from sparkmart.schema import FACT
 from sparkmart.warehouse import open_warehouse
-from tests.comparing import assert_same_rows, duckdb_over
+from tests.comparing import assert_same_rows, duckdb_over, side_by_side
 from tests.rows import fact_row, star_around, values, write_tables
 
 
@@ -50,10 +52,11 @@ def test_loss_scores_beat_the_base_rate_on_later_lines(spark, folder):
 
 
 def test_later_profits_do_not_influence_loss_scores(spark, small):
-    changed = loss_line_model(spark, with_other_future(spark, small, "profit"))
-    assert sorted(values(changed.drop("is_loss"))) == sorted(
-        values(loss_line_model(spark, small).drop("is_loss"))
+    real, changed = side_by_side(
+        lambda warehouse: sorted(values(loss_line_model(spark, warehouse).drop("is_loss"))),
+        [small, with_other_future(spark, small, "profit")],
     )
+    assert real == changed
 
 
 @pytest.mark.parametrize(("profits", "expected"), [([], 0.5), ([1, 0], 0.0), ([-1, -2], 1.0)])
@@ -70,9 +73,9 @@ def test_models_stay_in_range_on_odd_and_empty_tables(spark, odd, empty):
     forecast = values(monthly_sales_forecast(spark, odd), "forecast_sales")
     assert len(forecast) == 3 * 12 and all(0 <= sales < np.inf for sales in forecast)
     assert set(values(customer_behavior_clusters(spark, odd), "cluster_id")) == {1, 2, 3, 4}
-    for query in (loss_line_model, monthly_sales_forecast, customer_behavior_clusters):
-        assert query(spark, empty).isEmpty()
-    assert period_reach(spark, empty).isEmpty() and spend_deciles(spark, empty).isEmpty()
+    models = (loss_line_model, monthly_sales_forecast, customer_behavior_clusters)
+    queries = (*models, period_reach, spend_deciles)
+    assert all(side_by_side(lambda query: query(spark, empty).isEmpty(), queries))
 
 
 @pytest.mark.parametrize("folder, allowed", [("medium", 1.0), ("large", 0.8)], indirect=["folder"])
@@ -90,10 +93,11 @@ def test_the_forecast_beats_repeating_last_year(spark, folder, allowed):
 
 
 def test_later_sales_do_not_influence_the_forecast(spark, small):
-    changed = monthly_sales_forecast(spark, with_other_future(spark, small, "sales"))
-    assert sorted(values(changed.drop("actual_sales"))) == sorted(
-        values(monthly_sales_forecast(spark, small).drop("actual_sales"))
+    real, changed = side_by_side(
+        lambda source: sorted(values(monthly_sales_forecast(spark, source).drop("actual_sales"))),
+        [small, with_other_future(spark, small, "sales")],
     )
+    assert real == changed
 
 
 def test_a_freak_month_does_not_bend_the_curve():
@@ -126,7 +130,7 @@ def test_clusters_are_tight_settled_and_numbered_by_spend(spark, folder):
 def test_clusters_do_not_depend_on_partitioning(spark, small):
     warehouse = open_warehouse(spark, small)
     resplit = warehouse.replacing(FACT, warehouse.fact.repartition(7))
-    assert_same_rows(*(customer_behavior_clusters(spark, w) for w in (resplit, warehouse)))
+    assert_same_rows(*side_by_side(partial(customer_behavior_clusters, spark), [resplit, small]))
 
 
 def test_equal_customers_share_one_of_fewer_clusters(spark, tmp_path):

@@ -31,10 +31,6 @@ def plan(rows, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
-def each(*queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
-
-
 @pytest.fixture
 def as_if_large(spark):
     """Nothing is small enough to broadcast, and shuffles stay split."""
@@ -46,34 +42,33 @@ def as_if_large(spark):
         yield
 
 
-@each(
-    *BUSINESS_REPORTS.values(),
-    *(view.query for view in REPORTING_VIEWS.values()),
-    *WORKLOADS.values(),
-    *feed.PROFILES.values(),
-    *(kpis.kpi_summary, kpis.kpis_by_period, profile.approx_cardinality),
-    *(feed.clean_feed, feed.cleaning_log, audit.reconcile_by_state, audit.reconcile_all_rows),
-)
-def test_plans_use_only_equi_joins_and_code_that_the_jvm_compiles(spark, odd, query):
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+def test_plans_use_only_equi_joins_and_code_that_the_jvm_compiles(spark, odd):
+    def inspect(query) -> None:
         rows = query(spark, odd)
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan(rows))
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan(rows)), query
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
-    assert max(map(int, sizes)) < JIT_LIMIT_BYTES
-
-
-@each(
-    views.sales_detail,
-    customers.top_customer_decile,
-    products.abc_classes,
-    kpis.kpis_by_period,
-    star.build_fact,
-    maintenance.merge_feed_updates,
-    profile.feed_summary,
-    aliases.product_alias_groups,
-)
-def test_results_do_not_depend_on_broadcasts(spark, odd, as_if_large, query):
-    assert_same_rows(query(spark, odd), duckdb_over(odd).sql(plain_sql(query)))
+        assert max(map(int, sizes)) < JIT_LIMIT_BYTES, query
+
+    queries = [
+        *BUSINESS_REPORTS.values(),
+        *(view.query for view in REPORTING_VIEWS.values()),
+        *WORKLOADS.values(),
+        *feed.PROFILES.values(),
+        *(kpis.kpi_summary, kpis.kpis_by_period, profile.approx_cardinality),
+        *(feed.clean_feed, feed.cleaning_log, audit.reconcile_by_state, audit.reconcile_all_rows),
+    ]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        side_by_side(inspect, queries)
+
+
+def test_results_do_not_depend_on_broadcasts(spark, odd, as_if_large):
+    queries = [
+        *(star.build_fact, maintenance.merge_feed_updates, aliases.product_alias_groups),
+        *(views.sales_detail, kpis.kpis_by_period, lookups.order_lookup),
+        *(customers.top_customer_decile, products.abc_classes, profile.feed_summary),
+    ]
+    for query, rows in zip(queries, side_by_side(lambda q: q(spark, odd).toArrow(), queries)):
+        assert_same_rows(rows, duckdb_over(odd).sql(plain_sql(query)))
 
 
 def test_no_dimension_is_broadcast_past_the_limit(spark, odd, as_if_large):
@@ -111,7 +106,9 @@ def test_category_leaders_are_cut_before_the_shuffle(spark, small):
     assert re.search(r"Exchange hashpartitioning\(category.*\n.*WindowGroupLimit.*Partial", text)
 
 
-@each(lookups.customer_lookup, lookups.product_lookup, lookups.order_range_totals)
+@pytest.mark.parametrize(
+    "query", [lookups.customer_lookup, lookups.product_lookup, lookups.order_range_totals]
+)
 def test_lookups_reach_the_scan_of_the_fact(spark, small, query):
     assert re.search(r"PushedFilters: .*(In|EqualTo)\(\w+_key", plan(query(spark, small)))
 
