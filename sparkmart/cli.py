@@ -12,6 +12,7 @@ from datetime import date
 from decimal import Decimal
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.errors import CheckFailed, SparkmartError
@@ -161,7 +162,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     try:
         result = job(spark, **arguments)
-    except (SparkmartError, ValueError) as error:
+    except (SparkmartError, ValueError, AnalysisException) as error:
         if isinstance(error, CheckFailed) and error.report is not None:
             error.report.show(rows, truncate=False)
         print(f"sparkmart: {error}", file=sys.stderr)

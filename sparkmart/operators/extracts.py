@@ -2,7 +2,7 @@
 
 Spark's CSV reader cannot tell a file that was cut off inside quotes from a whole one, and it
 rewrites quoted line breaks. So the dialect is stated here as patterns for the built-in regular
-expression functions. All repetition is possessive: matching is linear and needs no stack.
+expression functions. Groups repeat possessively, so matching is linear and needs no stack.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from sparkmart.schema import FEED
 ACCEPTED = "accepted"
 
 _END = r"(?:\r?\n|\z)"
-_BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_BARE = r"(?:[^,\r\n]+|\r(?!\n))*+"
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 # Only a quote at its very start opens a field; text after the closing quote is kept.
 _FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!")){_BARE}'
 _BLANK_FIELD = r'(?:"\p{IsWhite_Space}*+")?+(?:(?!\r?\n)\p{IsWhite_Space})*+'
@@ -45,12 +45,14 @@ def _with_records(extracts: DataFrame) -> DataFrame:
 
 
 def inspect_extracts(extracts: DataFrame) -> DataFrame:
-    """Per file: its ``status``, its number of ``data_rows`` if readable, and its SHA-256."""
+    """Per file: ``status``, ``data_rows`` if readable, its SHA-256, and its text if refused."""
     return _with_records(extracts).selectExpr(
         "file_name",
         "status",
         "if(status IN ('bad_header', 'malformed'), NULL, size(records) - 1L) AS data_rows",
         "sha2(csv_text, 256) AS sha256",
+        "declared_rows",
+        f"if(status = '{ACCEPTED}', NULL, csv_text) AS csv_text",
     )
 
 

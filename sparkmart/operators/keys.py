@@ -27,11 +27,11 @@ def taken_keys(offered: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
     return repeated_keys(offered.unionByName(found), *key)
 
 
-def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by ``order``; every task passes on one row per key."""
-    rest = [column for column in rows.columns if column != key and column not in order]
-    latest = rows.groupBy(key).agg(*named(latest=f"max(struct({', '.join([*order, *rest])}))"))
-    return latest.selectExpr(*(c if c == key else f"latest.{c}" for c in rows.columns))
+    rest = [column for column in rows.columns if column not in (*key, *order)]
+    latest = rows.groupBy(*key).agg(*named(latest=f"max(struct({', '.join([*order, *rest])}))"))
+    return latest.selectExpr(*(c if c in key else f"latest.{c}" for c in rows.columns))
 
 
 def largest_key(rows: DataFrame, key: str) -> int:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from sparkmart.functions.expressions import derive, named
 from sparkmart.operators.cleaning import kept_lines
 from sparkmart.operators.dimensions import calendar_rows, distinct_members, keyed_members
-from sparkmart.operators.inserts import with_next_sales_keys
 from sparkmart.operators.keys import largest_key, latest_per_key, taken_keys
 from sparkmart.operators.salting import MemberJoins
 from sparkmart.schema import CALENDAR, DATES, FACT, INSERTS, ROLES, Table
@@ -20,7 +19,7 @@ VERSION_ORDER = ("changed_at", "update_id")
 def current_versions(screened_updates: DataFrame) -> DataFrame:
     """The latest valid version of each line. Copies and invalid versions change nothing."""
     valid = kept_lines(screened_updates, "update_id", "changed_at")
-    return latest_per_key(valid, "row_id", VERSION_ORDER)
+    return latest_per_key(valid, ["row_id"], VERSION_ORDER)
 
 
 def missing_members(lines: DataFrame, stored: DataFrame, dimension: Table) -> DataFrame:
@@ -52,16 +51,15 @@ def fact_changes(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def merged_fact(fact: DataFrame, changes: DataFrame) -> DataFrame:
-    """The fact with the changes applied: updates keep their ``sales_key``, inserts get new ones."""
+def with_updates(fact: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored fact rows in which an update has replaced everything but the ``sales_key``."""
     replaced = [column for column in INSERTS.columns if column != "source_row_id"]
     updates = changes.where("action = 'updated'").selectExpr(
         "source_row_id", *(f"{column} AS new_{column}" for column in replaced)
     )
-    stored = fact.join(updates, "source_row_id", "left").selectExpr(
+    return fact.join(updates, "source_row_id", "left").selectExpr(
         FACT.key, "source_row_id", *(f"coalesce(new_{c}, {c}) AS {c}" for c in replaced)
     )
-    return stored.unionByName(with_next_sales_keys(changes.where("action = 'inserted'"), fact))
 
 
 def with_action(fact: DataFrame, changes: DataFrame) -> DataFrame:

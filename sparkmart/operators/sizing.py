@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from sparkmart.sources.scratch import stage
 
-# Spark cuts files into pieces no smaller than the first; the second is worth a task of parsing.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_PARSING_TASK_BYTES = 512 << 10
+# The usual size of a Parquet row group, and the stored bytes that are worth a task of parsing.
+_ROW_GROUP_BYTES = 128 << 20
+_PARSING_TASK_BYTES = 256 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -30,11 +30,15 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else stage(rows)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out an input too small to occupy all cores, ahead of costly work on every row.
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a table that is read in too few tasks, ahead of costly work on every row.
 
-    A larger input already has a split for every core and is never shuffled here.
+    That happens when it has fewer row groups than there are cores, which a scan of no columns
+    shows. A table large enough to rule this out is never probed or shuffled here.
     """
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(scan), scan.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _PARSING_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > max(1, 2 * size // _SMALLEST_SPLIT_BYTES) else rows
+    if tasks < 2 or size > cores * _ROW_GROUP_BYTES:
+        return scan
+    busy = len(scan.selectExpr("spark_partition_id()").distinct().collect())
+    return scan.repartition(tasks) if tasks >= 2 * busy else scan

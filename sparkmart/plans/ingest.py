@@ -8,6 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.operators.extracts import ACCEPTED, extract_rows, inspect_extracts
+from sparkmart.operators.sizing import spread
 from sparkmart.schema import EXTRACTS
 from sparkmart.session import run_together
 from sparkmart.sources.publishing import Publication
@@ -36,7 +37,7 @@ def read_extract_folder(
 
 def read_extract_rows(spark: SparkSession, source: TableSource) -> DataFrame:
     """The records of all acceptable extracts in the feed's 21 columns, as the text sent."""
-    return extract_rows(open_table(spark, source, EXTRACTS))
+    return extract_rows(spread(open_table(spark, source, EXTRACTS)))
 
 
 def ingest_extract_files(
@@ -48,18 +49,18 @@ def ingest_extract_files(
     is not landed again. ``refused_files`` keeps each refused text once; a corrected file may come
     again under the same name.
     """
-    extracts = open_table(spark, source, EXTRACTS)
+    extracts = spread(open_table(spark, source, EXTRACTS))
     with Publication(spark, target) as landing:
         delivery = landing.write("last_delivery", inspect_extracts(extracts))
-        refused = delivery.where(f"status != '{ACCEPTED}'").join(extracts, "file_name")
-        accepted = delivery.where(f"status = '{ACCEPTED}'").drop("status")
+        accepted = delivery.where(f"status = '{ACCEPTED}'").drop("status", "csv_text")
+        refused = delivery.where(f"status != '{ACCEPTED}'")
         additions = {
             "landed_rows": extract_rows(landing.not_yet_in("landed_files", extracts, "file_name")),
             "landed_files": landing.not_yet_in("landed_files", accepted, "file_name"),
             "refused_files": landing.not_yet_in("refused_files", refused, "file_name", "sha256"),
         }
         run_together(spark, {n: partial(landing.append, n, rows) for n, rows in additions.items()})
-    return delivery
+    return delivery.select("file_name", "status", "data_rows", "sha256")
 
 
 def ingest_extract_folder(

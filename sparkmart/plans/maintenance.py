@@ -1,8 +1,8 @@
 """Changing a warehouse between full loads: checked inserts, merged updates, storage layout.
 
 Each job publishes the changed warehouse to ``target``. Pass the source's own path to change it in
-place. Any other target becomes a copy that shares the unchanged files with the source, so the cost
-follows the change and the source stays as it is.
+place. An empty target becomes a copy that shares the unchanged files with the source, which stays
+as it is; further inserts and merges into that target go on from the copy.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from sparkmart.operators import cleaning, merging
 from sparkmart.operators.facts import with_order_year
 from sparkmart.operators.fingerprint import fingerprint
 from sparkmart.operators.inserts import INSERTED, with_insert_status, with_next_sales_keys
+from sparkmart.operators.sizing import spread
 from sparkmart.operators.totals import SALES_AND_PROFIT, total
 from sparkmart.schema import CALENDAR, DIMENSIONS, FACT, INSERTS, UPDATES, Table
 from sparkmart.session import run_together
@@ -56,8 +57,11 @@ def _by_year(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     return dated.sortWithinPartitions(YEAR, "order_date_key")
 
 
-def _in_stored_layout(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return _by_year(fact, warehouse) if YEAR in warehouse.fact.columns else fact
+def _append_to_fact(publication: Publication, rows: DataFrame) -> DataFrame:
+    """Add rows in the layout that the fact already has."""
+    if publication.tables[FACT.name].partition_by != YEAR:
+        return publication.append(FACT.name, rows)
+    return publication.append(FACT.name, _by_year(rows, _pending(publication)), **_LOOKUP_FILTERS)
 
 
 def checked_fact_insert(
@@ -74,7 +78,7 @@ def checked_fact_insert(
         marked = stage(with_insert_status(rows, warehouse))
         refused = publication.write("refused_inserts", marked.where(f"status != '{INSERTED}'"))
         keyed = with_next_sales_keys(marked.where(f"status = '{INSERTED}'"), warehouse.fact)
-        inserted = publication.append(FACT.name, _in_stored_layout(keyed, warehouse))
+        inserted = _append_to_fact(publication, keyed)
     identity = ("source_row_id", "order_id", "product_key")
     return inserted.selectExpr(*identity, f"'{INSERTED}' AS status", FACT.key).unionByName(
         refused.select(*identity, "status"), allowMissingColumns=True
@@ -93,6 +97,20 @@ def _extend_dimension(publication: Publication, lines: DataFrame, dimension: Tab
     publication.append(dimension.name, new_rows)
 
 
+def _merge_into_fact(publication: Publication, changes: DataFrame) -> None:
+    """Rewrite the fact with the changes; of one stored by year, only the years with updates."""
+    fact = publication.read(FACT.name)
+    inserted = with_next_sales_keys(changes.where(f"action = '{INSERTED}'"), fact)
+    if YEAR not in fact.columns:
+        publication.write(FACT.name, merging.with_updates(fact, changes).unionByName(inserted))
+        return
+    updated = fact.join(changes, "source_row_id", "left_semi").select(YEAR).distinct()
+    # Lines with an unknown date are placed anew too, as the calendar may have gained their day.
+    years = [0, *(row[YEAR] for row in updated.collect())]
+    rewritten = merging.with_updates(publication.take_partitions(FACT.name, years), changes)
+    _append_to_fact(publication, rewritten.unionByName(inserted))
+
+
 def merge_feed_updates(
     spark: SparkSession, source: str, target: str | None = None, updates: TableSource | None = None
 ) -> DataFrame:
@@ -103,7 +121,7 @@ def merge_feed_updates(
     """
     rows = open_table(spark, source if updates is None else updates, UPDATES)
     with _next_version(spark, source, target) as publication, staging(spark) as stage:
-        screened = stage(cleaning.screen_rows(rows))
+        screened = stage(cleaning.screen_rows(spread(rows)))
         rejected = cleaning.rejected_rows(screened, "update_id", "changed_at").distinct()
         lines = stage(merging.current_versions(screened))
         steps = {d.name: partial(_extend_dimension, publication, lines, d) for d in DIMENSIONS}
@@ -111,12 +129,9 @@ def merge_feed_updates(
         steps["quarantine"] = partial(publication.append, "rejected_updates", unseen)
         run_together(spark, steps)
 
-        warehouse = _pending(publication)
-        changes = scratch.stage(merging.fact_changes(lines, warehouse))
-        merged = _in_stored_layout(merging.merged_fact(warehouse.fact, changes), warehouse)
-        layout = {"partition_by": YEAR, **_LOOKUP_FILTERS} if YEAR in merged.columns else {}
-        fact = publication.write(FACT.name, merged, **layout)
-    return merging.with_action(fact, changes)
+        changes = scratch.stage(merging.fact_changes(lines, _pending(publication)))
+        _merge_into_fact(publication, changes)
+    return merging.with_action(publication.read(FACT.name), changes)
 
 
 def write_fact_by_year(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

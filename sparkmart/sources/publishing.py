@@ -57,14 +57,13 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
-        self.target = str(target).rstrip("/")
+        self.target = files.qualified(spark, str(target))
         self.version = 0
         self.tables: dict[str, StoredTable] = {}
         self.notes: dict[str, Any] = {}
         names = files.list_names(spark, f"{self.target}/{_VERSIONS}")
         manifests = [name for name in names if name.endswith(".json")]
         if manifests:
-            self.target = files.qualified(spark, self.target)
             self.version = int(manifests[-1].removesuffix(".json"))
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
             self.notes = manifest["notes"]
@@ -113,8 +112,7 @@ class Publication(Snapshot):
     """
 
     def __init__(self, spark: SparkSession, target: str | None):
-        target = target or scratch_folder(spark, "trial")
-        super().__init__(spark, files.qualified(spark, str(target)))
+        super().__init__(spark, target or scratch_folder(spark, "trial"))
         self._written: list[files.OwnFolder] = []
 
     def write(
@@ -132,19 +130,21 @@ class Publication(Snapshot):
 
         return run_together(self.spark, {name: partial(write, name) for name in builders})
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Add rows without touching the table's other files, and return them as read back."""
-        before = self.tables.get(name)
-        added = self._store(name, rows, before.partition_by if before else None)
-        self.tables[name] = replace(added, folders=self._folders(name) + added.folders)
+        before = self.tables.get(name, StoredTable("", []))
+        added = self._store(name, rows, before.partition_by, **options)
+        self.tables[name] = replace(added, folders=before.folders + added.folders)
         return added.read(self.spark)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace just the partitions that occur in ``rows``."""
-        fresh = self._store(name, rows, partition_by)
-        replaced = tuple(folder[folder.rindex("/") :] for folder in fresh.folders)
-        kept = [folder for folder in self._folders(name) if not folder.endswith(replaced)]
-        self.tables[name] = replace(fresh, folders=kept + fresh.folders)
+    def take_partitions(self, name: str, values: Iterable[int]) -> DataFrame:
+        """Take partitions out of a table and return their rows, to be changed and appended."""
+        table = self.tables[name]
+        endings = tuple(f"/{table.partition_by}={value}" for value in values)
+        taken = [folder for folder in table.folders if folder.endswith(endings)]
+        left = [folder for folder in table.folders if not folder.endswith(endings)]
+        self.tables[name] = replace(table, folders=left)
+        return replace(table, folders=taken).read(self.spark)
 
     def __enter__(self) -> Publication:
         return self
@@ -157,9 +157,6 @@ class Publication(Snapshot):
         if error_type is None:
             raise PublishConflict(f"another writer published to {self.target} during this run")
 
-    def _folders(self, name: str) -> list[str]:
-        return self.tables[name].folders if name in self.tables else []
-
     def _store(
         self, name: str, rows: DataFrame, partition_by: str | None, **options: str
     ) -> StoredTable:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from os import PathLike
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
 
 def table_path(spark: SparkSession, source: str, table: Table) -> str:
     """``<source>/<table>.parquet`` if there is one; otherwise ``source`` is the table itself."""
+    if not isinstance(source, str | PathLike):
+        raise TypeError(f"{table.name} must be given, since the source is no folder to find it in")
     source = str(source).rstrip("/")
     inside = f"{source}/{table.name}.parquet"
     return inside if files.exists(spark, inside) else source

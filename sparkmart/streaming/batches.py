@@ -65,8 +65,9 @@ def backfill(
     """Run stored rows, unchanged, through a streaming job in several batches and a new target."""
     spark = rows.sparkSession
     arrivals, target = scratch_folder(spark, "arrivals"), scratch_folder(spark, "stream")
-    dealt = derive(rows.select(*table.columns), part=f"monotonically_increasing_id() % {batches}")
-    dealt.write.parquet(arrivals, partitionBy="part")
+    # Rows are dealt out in short runs, which keeps most orders whole and needs no shuffle.
+    part = f"monotonically_increasing_id() div 16 % {batches}"
+    derive(rows.select(*table.columns), part=part).write.parquet(arrivals, partitionBy="part")
     files = len(spark.read.schema(table.ddl).parquet(arrivals).inputFiles())
     if not files:
         # One empty file makes one empty batch, which publishes the job's empty tables.

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkmart.functions.expressions import derive
 from sparkmart.operators import cleaning
-from sparkmart.operators.keys import having_key_in, latest_per_key
 from sparkmart.operators.merging import VERSION_ORDER
 from sparkmart.schema import UPDATES
 from sparkmart.session import run_together
@@ -18,29 +15,7 @@ from sparkmart.sources.publishing import Publication
 from sparkmart.sources.scratch import staging
 from sparkmart.sources.tables import TableSource, open_table
 from sparkmart.streaming.batches import backfill, publish_batches
-
-# Runs of about a million consecutive ids share a bucket, so new lines and corrections of recent
-# ones touch few buckets. Stored tables depend on both numbers.
-_RUN_BITS = 20
-_BUCKETS = 1021
-
-
-def upsert(
-    publication: Publication, name: str, rows: DataFrame, key: str, order: Sequence[str]
-) -> None:
-    """Keep the last version by ``order`` of each integer key, rewriting only the touched buckets.
-
-    Only stored rows with a new version are shuffled; the rest of their buckets is copied through.
-    """
-    rows = derive(rows, bucket=f"pmod(shiftright({key}, {_RUN_BITS}), {_BUCKETS})")
-    if name in publication.tables:
-        touched = having_key_in(publication.read(name), "bucket", rows.select("bucket").distinct())
-        contested = touched.join(rows, key, "left_semi").unionByName(rows)
-        unchanged = touched.join(rows, key, "left_anti")
-        merged = latest_per_key(contested, key, order).unionByName(unchanged)
-    else:
-        merged = latest_per_key(rows, key, order)
-    publication.replace_partitions(name, merged, "bucket")
+from sparkmart.streaming.upsert import upsert
 
 
 def _apply_updates(publication: Publication, updates: DataFrame) -> None:

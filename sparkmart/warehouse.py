@@ -85,10 +85,10 @@ WarehouseSource = str | Warehouse
 
 def locate_star(spark: SparkSession, source: str) -> dict[str, StoredTable]:
     """The five tables of a published target, or else of a folder of ``<table>.parquet``."""
-    published = Snapshot(spark, source).tables
+    snapshot = Snapshot(spark, source)
     return {
-        table.name: published.get(table.name)
-        or StoredTable(table.ddl, [f"{source}/{table.name}.parquet"])
+        table.name: snapshot.tables.get(table.name)
+        or StoredTable(table.ddl, [f"{snapshot.target}/{table.name}.parquet"])
         for table in STAR
     }
 

@@ -62,12 +62,13 @@ def test_the_slower_of_two_writers_is_refused(spark, target):
     assert sizes(Snapshot(spark, target)) == {"a": 1}
 
 
-def test_only_the_written_partitions_are_replaced_and_a_target_can_be_copied(spark, tmp_path):
+def test_partitions_can_be_replaced_and_a_target_can_be_copied(spark, tmp_path):
     first, second = str(tmp_path / "first one"), str(tmp_path / "second")
-    for start in (0, 11):
-        with Publication(spark, first) as publication:
-            rows = spark.range(start, start + 2).selectExpr("id", "id % 10 AS part")
-            publication.replace_partitions("t", rows, "part")
+    with Publication(spark, first) as publication:
+        publication.write("t", spark.range(3).selectExpr("id", "id AS part"), "part")
+    with Publication(spark, first) as publication:
+        taken = publication.take_partitions("t", [1, 2])
+        publication.append("t", taken.selectExpr("id + 10 AS id", "part"))
     shutil.copytree(first, second)
     copied = Snapshot(spark, second).read("t")
     assert sorted(values(copied)) == [(0, 0), (11, 1), (12, 2)]

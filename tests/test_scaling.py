@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,17 +16,14 @@ from sparkmart.quality import aliases, profile
 from sparkmart.reports import customers, kpis, lookups, products, views
 from sparkmart.reports.catalog import BUSINESS_REPORTS, REPORTING_VIEWS
 from sparkmart.session import session_settings
-from sparkmart.sources.tables import open_feed
-from tests.comparing import assert_same_rows, duckdb_over
+from tests.comparing import assert_same_rows, duckdb_over, side_by_side
 from tests.rows import values
 
 JIT_LIMIT_BYTES = 8000
 
 
 def plan(rows, mode: str = "formatted") -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 @pytest.fixture
@@ -89,10 +84,12 @@ def test_a_small_result_of_a_large_table_becomes_broadcastable(spark):
     assert not fits_broadcast(rare) and fits_broadcast(with_known_size(rare))
 
 
-def test_only_middling_inputs_are_shuffled_to_use_all_cores(spark, small, large):
-    huge, tiny = spark.range(10**10), open_feed(spark, small)
-    assert spread(huge) is huge and spread(tiny) is tiny
-    assert spread(open_feed(spark, large)).count() == open_feed(spark, large).count()
+def test_only_middling_inputs_with_few_splits_are_shuffled_to_use_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for rows, splits in [(10, 1), (10**6, cores), (10**12, 1)]:
+        left_alone = spark.range(rows, numPartitions=splits)
+        assert spread(left_alone) is left_alone
+    assert spread(spark.range(10**5 * cores, numPartitions=1)).rdd.getNumPartitions() == cores
 
 
 def test_a_report_reads_only_its_columns_and_totals_before_joining(spark, small):

@@ -12,11 +12,12 @@ from pyspark.errors import StreamingQueryException
 from sparkmart.plain_sql import statement
 from sparkmart.schema import FACT, UPDATES
 from sparkmart.sources import files
-from sparkmart.sources.publishing import Snapshot
+from sparkmart.sources.publishing import Publication, Snapshot
 from sparkmart.streaming.batches import backfill, read_arrivals
 from sparkmart.streaming.current_lines import start_load_updates
 from sparkmart.streaming.monthly_kpis import start_monthly_kpis
 from sparkmart.streaming.update_quality import start_update_quality
+from sparkmart.streaming.upsert import BUCKET_BYTES, upsert
 from tests.comparing import assert_same_rows, duckdb_over
 from tests.rows import arrow_table, fact_row, star_around, update_row, values, write_tables
 
@@ -71,14 +72,26 @@ def test_crashes_before_and_after_publishing_lose_and_repeat_nothing(spark, odd,
 
 def test_only_a_newer_valid_version_replaces_a_line(spark, tmp_path):
     stream = Stream(spark, tmp_path, UPDATES, start_load_updates)
-    invalid, far_away = update_row(3, 9, 1, sales="-1"), update_row(9, 0, 2**30)
-    first = stream.deliver([update_row(2, 5, 1, sales="20"), invalid, far_away]).catch_up()
+    invalid = update_row(3, 9, 1, sales="-1")
+    stream.deliver([update_row(2, 5, 1, sales="20"), invalid, update_row(9, 0, 2)]).catch_up()
     second = stream.deliver([update_row(4, 1, 1), update_row(1, 5, 1), invalid]).catch_up()
     assert sorted(values(second.read("current_lines"), "update_id", "sales")) == [(2, 20), (9, 10)]
     quarantine = second.read("rejected_updates")
     assert values(quarantine, "update_id", "reasons") == [(3, "sales_negative")]
-    folders = [set(state.tables["current_lines"].folders) for state in (first, second)]
-    assert len(folders[0] & folders[1]) == 1
+
+
+def test_a_grown_table_gets_more_buckets_and_only_touched_ones_are_rewritten(spark, target):
+    def publish(version: int, ids: int, bucket_bytes: int = BUCKET_BYTES) -> set[str]:
+        rows = spark.range(ids).selectExpr("shiftleft(id, 30) AS id", f"{version} AS version")
+        with Publication(spark, target) as publication:
+            upsert(publication, "t", rows, "id", ["version"], bucket_bytes)
+        return set(publication.tables["t"].folders)
+
+    assert len(publish(version=1, ids=300)) == 1
+    grown = publish(version=2, ids=10, bucket_bytes=600)
+    assert len(grown) >= 4 and len(grown - publish(version=3, ids=1)) == 1
+    versions = values(Snapshot(spark, target).read("t").orderBy("id"), "version")
+    assert versions == [3] + [2] * 9 + [1] * 290
 
 
 def test_a_late_earlier_line_moves_its_whole_order(spark, tmp_path):
