@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkmart.errors import CheckFailed, SparkmartError
 from sparkmart.plans import audit, feed, ingest, load, maintenance, refresh, reporting, workloads
 from sparkmart.quality.constraints import constraint_violations
+from sparkmart.quality.dictionary import data_dictionary
 from sparkmart.reports import kpis
 from sparkmart.schema import FACT, UPDATES
 from sparkmart.session import build_session
@@ -83,6 +84,7 @@ _ARGUMENTS = {
     "PERIOD": {"dest": "period", "help": " or ".join(kpis.PERIODS)},
     "--feed": {"help": "the source feed, unless it lies in the warehouse's folder"},
     "--expected-rows": {"type": int, "help": "refuse a feed with another number of rows"},
+    "--by-year": {"action": "store_true", "help": "store the fact by order year"},
     "--expected": {
         "type": partial(json.loads, parse_float=Decimal),
         "help": 'expected figures as JSON, such as {"rows_fact": 1000}',
@@ -105,7 +107,8 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
     "read-sheet": (read_sheet_export, "SHEET"),
     "ingest": (ingest.ingest_extract_files, "EXTRACTS TARGET"),
     "ingest-folder": (ingest.ingest_extract_folder, "FOLDER TARGET"),
-    "load": (load.load_warehouse, "FEED TARGET --expected-rows"),
+    "landed-feed": (ingest.landed_feed, "TARGET"),
+    "load": (load.load_warehouse, "FEED TARGET --expected-rows --by-year"),
     "strict-load": (
         partial(load.strict_load, raise_on_failure=True),
         "FEED TARGET --expected-rows",
@@ -117,6 +120,7 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
         "WAREHOUSE TARGET --feed",
     ),
     "constraints": (constraint_violations, "WAREHOUSE"),
+    "dictionary": (data_dictionary, "WAREHOUSE"),
     "export": (audit.export_flat_feed, "WAREHOUSE"),
     "insert": (maintenance.checked_fact_insert, "WAREHOUSE OFFERED TARGET"),
     "merge": (maintenance.merge_feed_updates, "WAREHOUSE UPDATES TARGET"),

@@ -19,16 +19,18 @@ WHITE_SPACE = (
     0x3000,
 )
 
+_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?+"
+
 # Forms that need no trimming and that an ordinary cast reads right. A cast rounds half up, so an
 # amount that ends in an exact half of the fourth place is not plain.
 PLAIN_TEXT = r"(?!\p{IsWhite_Space})(?>[^\x00]+)(?<!\p{IsWhite_Space})"
-PLAIN_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+PLAIN_DATE = _DAY + _TIME
 PLAIN_AMOUNT = r"-?[0-9]{1,9}+(?:\.(?![0-9]{4}50*+(?![0-9]))[0-9]{1,19}+)?+"
 PLAIN_COUNT = r"[0-9]{1,9}+"
 
 _PADDING = r"\p{IsWhite_Space}*+"
-_TIME = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_DATE = rf"^{_PADDING}({PLAIN_DATE})(?:{_TIME})?{_PADDING}\z"
+_DATE = rf"^{_PADDING}({_DAY}){_TIME}{_PADDING}\z"
 _INTEGER = rf"^{_PADDING}[+-]?[0-9]++{_PADDING}\z"
 _NON_FINITE = rf"^{_PADDING}[+-]?(?i:nan|inf|infinity){_PADDING}\z"
 # Groups: sign, whole part, fraction, exponent.

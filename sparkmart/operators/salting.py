@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.expressions import derive, named
 from sparkmart.operators.sizing import estimated_bytes, fits_broadcast
+from sparkmart.session import SHUFFLE_PARTITIONS
 
 # A key outside the 200 most frequent has under half a percent of the lines, and joins unsalted.
 _MOST_FREQUENT = 200
@@ -27,7 +28,7 @@ def _salts_by_hash(lines: DataFrame, key_hash: str) -> dict[int, int]:
     counts = sample.select(*named(key=key_hash)).rollup("key").count()
     frequent = dict(counts.orderBy(F.desc("count"), "key").take(1 + _MOST_FREQUENT))
     sampled = frequent.pop(None, 0)
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(lines.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     filled = {key: partitions * count / sampled for key, count in frequent.items()}
     return {key: ceil(_SALTS_PER_PARTITION * fill) for key, fill in filled.items() if fill >= 0.5}
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.keys import having_key_in
+from sparkmart.operators.layout import YEAR
 from sparkmart.operators.sizing import fits_broadcast
 from sparkmart.schema import FACT, MEMBER_DIMENSIONS, Table
 from sparkmart.sources.scratch import stage
@@ -56,7 +57,7 @@ def only_days(warehouse: Warehouse, role: str, first: date | None, last: date |
     Date keys are looked up, not derived, as nothing enforces their yyyyMMdd form. If the fact is
     stored by order year, the other years are not opened at all.
     """
-    if role == "order_date" and "order_year" in warehouse.fact.columns:
-        years = within("order_year", first and first.year, last and last.year)
+    if role == "order_date" and YEAR in warehouse.fact.columns:
+        years = within(YEAR, first and first.year, last and last.year)
         warehouse = warehouse.replacing(FACT, warehouse.fact.where(years))
     return only_lines_of(warehouse, role, within(role, first, last))

@@ -7,11 +7,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkmart.functions import cells
 from sparkmart.operators.extracts import ACCEPTED, extract_rows, inspect_extracts
 from sparkmart.operators.sizing import spread
-from sparkmart.schema import EXTRACTS
+from sparkmart.schema import EXTRACTS, FEED_CELLS
 from sparkmart.session import run_together
-from sparkmart.sources.publishing import Publication
+from sparkmart.sources.publishing import Publication, Snapshot
 from sparkmart.sources.tables import TableSource, open_table, small_frame
 
 
@@ -68,3 +69,10 @@ def ingest_extract_folder(
 ) -> DataFrame:
     """Ingest a delivery that arrives as a folder of CSV files."""
     return ingest_extract_files(spark, read_extract_folder(spark, folder, announced), target)
+
+
+def landed_feed(spark: SparkSession, target: str) -> DataFrame:
+    """All landed records as a feed for any job; a ``row_id`` that is no integer is missing."""
+    row_id = f"if({cells.is_integer('row_id')}, {cells.stripped('row_id')}, NULL)"
+    landed = Snapshot(spark, target).read("landed_rows")
+    return landed.selectExpr(f"try_cast({row_id} AS bigint) AS row_id", *FEED_CELLS)

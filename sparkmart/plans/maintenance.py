@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.errors import CheckFailed
 from sparkmart.operators import cleaning, merging
-from sparkmart.operators.facts import with_order_year
 from sparkmart.operators.fingerprint import fingerprint
 from sparkmart.operators.inserts import INSERTED, with_insert_status, with_next_sales_keys
+from sparkmart.operators.layout import LOOKUP_FILTERS, UNKNOWN_YEAR, YEAR, arranged_by_year
 from sparkmart.operators.sizing import spread
 from sparkmart.operators.totals import SALES_AND_PROFIT, total
 from sparkmart.schema import CALENDAR, DIMENSIONS, FACT, INSERTS, UPDATES, Table
@@ -29,15 +29,6 @@ from sparkmart.warehouse import Warehouse, locate_star
 
 log = logging.getLogger(__name__)
 
-YEAR = "order_year"
-# Bloom filters let lookups skip row groups on the columns by which the fact is not sorted.
-_LOOKUP_FILTERS = {
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.bloom.filter.enabled#customer_key": "true",
-    "parquet.bloom.filter.enabled#product_key": "true",
-    "parquet.bloom.filter.enabled#order_id": "true",
-}
-
 
 def _next_version(spark: SparkSession, source: str, target: str | None) -> Publication:
     """The target's next version. A target without a warehouse starts from the source's tables."""
@@ -51,17 +42,12 @@ def _pending(publication: Publication) -> Warehouse:
     return Warehouse.stored(publication.spark, publication.tables)
 
 
-def _by_year(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Each task sorts and writes its own rows, so there is no shuffle and no task per year."""
-    dated = with_order_year(fact, warehouse.table(CALENDAR))
-    return dated.sortWithinPartitions(YEAR, "order_date_key")
-
-
 def _append_to_fact(publication: Publication, rows: DataFrame) -> DataFrame:
     """Add rows in the layout that the fact already has."""
     if publication.tables[FACT.name].partition_by != YEAR:
         return publication.append(FACT.name, rows)
-    return publication.append(FACT.name, _by_year(rows, _pending(publication)), **_LOOKUP_FILTERS)
+    arranged = arranged_by_year(rows, publication.read(CALENDAR.name))
+    return publication.append(FACT.name, arranged, **LOOKUP_FILTERS)
 
 
 def checked_fact_insert(
@@ -106,7 +92,7 @@ def _merge_into_fact(publication: Publication, changes: DataFrame) -> None:
         return
     updated = fact.join(changes, "source_row_id", "left_semi").select(YEAR).distinct()
     # Lines with an unknown date are placed anew too, as the calendar may have gained their day.
-    years = [0, *(row[YEAR] for row in updated.collect())]
+    years = [UNKNOWN_YEAR, *(row[YEAR] for row in updated.collect())]
     rewritten = merging.with_updates(publication.take_partitions(FACT.name, years), changes)
     _append_to_fact(publication, rewritten.unionByName(inserted))
 
@@ -137,14 +123,15 @@ def merge_feed_updates(
 def write_fact_by_year(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the source with its fact stored by order year; returns totals per year as read back.
 
-    Sorting by order date and Bloom filters on the lookup keys take the place of indexes.
+    Nothing is published unless the written rows have the fingerprint of the source's.
     """
     tables = locate_star(spark, source)
     warehouse = Warehouse.stored(spark, tables)
     fact = warehouse.fact.select(*FACT.columns)
     with Publication(spark, target) as publication:
         publication.tables |= tables
-        written = publication.write(FACT.name, _by_year(fact, warehouse), YEAR, **_LOOKUP_FILTERS)
+        arranged = arranged_by_year(fact, warehouse.table(CALENDAR))
+        written = publication.write(FACT.name, arranged, YEAR, **LOOKUP_FILTERS)
         before, after = fingerprint(fact).union(fingerprint(written.drop(YEAR))).collect()
         if before != after:
             raise CheckFailed("the rows read back differ from the fact table")

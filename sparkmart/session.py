@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from threading import Event
 from typing import TypeVar
@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results depend on none of these. Adaptive execution splits hot keys in the joins that are not
 # salted; beyond 2,000 shuffle partitions it needs accurate block sizes to see them.
 RECOMMENDED_SETTINGS = {
@@ -22,6 +24,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,7 +39,11 @@ def build_session(
     builder = SparkSession.builder.appName("sparkmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not spark.conf.get(SHUFFLE_PARTITIONS, None):
+        spark.conf.set(SHUFFLE_PARTITIONS, 2 * context.defaultParallelism)
+    return spark
 
 
 @contextmanager
@@ -79,4 +86,9 @@ def run_together(
             name: pool.submit(inheritable_thread_target(spark)(attempt), step)
             for name, step in steps.items()
         }
+        try:
+            wait(futures.values())
+        except KeyboardInterrupt:
+            failed.set()
+            raise
     return {name: future.result() for name, future in futures.items()}

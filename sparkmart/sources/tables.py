@@ -41,11 +41,11 @@ def require_columns(found: Sequence[str], table: Table) -> None:
 def open_table(spark: SparkSession, source: TableSource, table: Table) -> DataFrame:
     """Open an input from a DataFrame, a folder of tables, or its own Parquet or CSV path.
 
-    Only the column names are taken from the files, to be checked; types are never inferred.
+    Only the column names are taken from the input, to be checked; types are the declared ones.
     """
     if isinstance(source, DataFrame):
         require_columns(source.columns, table)
-        return source
+        return source.selectExpr(*(f"{c}::{kind} AS {c}" for c, kind in table.types.items()))
     path = table_path(spark, source, table)
     if path.endswith(_CSV_SUFFIXES):
         require_columns(spark.read.options(**CSV_DIALECT).csv(path).columns, table)

@@ -11,7 +11,7 @@ from sparkmart.functions.expressions import named
 from sparkmart.functions.money import money_sum
 from sparkmart.operators.cleaning import screen_rows
 from sparkmart.schema import UPDATES
-from sparkmart.session import session_settings
+from sparkmart.session import SHUFFLE_PARTITIONS, session_settings
 from sparkmart.sources.publishing import Publication
 from sparkmart.sources.tables import TableSource, open_table
 from sparkmart.streaming.batches import backfill, publish_batches
@@ -65,7 +65,7 @@ def start_update_quality(
     """
     settings = dict(_STATE_SETTINGS)
     if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        settings[SHUFFLE_PARTITIONS] = str(state_partitions)
     with session_settings(updates.sparkSession, settings):
         return publish_batches(daily_quality(updates), target, _publish_days, interval, "complete")
 

@@ -31,7 +31,6 @@ def spark():
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Apia",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": " ".join(QUICK_START_JVM),
     }

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections import Counter
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from sparkmart.errors import CheckFailed
 from sparkmart.plans import audit
 from sparkmart.plans.feed import clean_feed
 from sparkmart.quality.constraints import constraint_violations
+from sparkmart.quality.dictionary import data_dictionary
 from sparkmart.quality.validation import SOURCE_CHECKS
-from sparkmart.schema import CUSTOMER, FEED
+from sparkmart.schema import CUSTOMER, FEED, STAR
 from sparkmart.sources.publishing import Snapshot
 from tests.comparing import side_by_side
 from tests.rows import customer_row, fact_row, feed_row, star_around, values, write_tables
@@ -82,3 +84,21 @@ def test_null_cells_and_repeated_primary_keys_are_fatal(spark, tmp_path, custome
     folder = write_tables(tmp_path, {**star_around([fact_row(1)]), CUSTOMER: customers})
     with pytest.raises(CheckFailed, match=finding):
         constraint_violations(spark, folder)
+
+
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+def test_the_dictionary_measures_every_column(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    entries = {row[:2]: row[2:] for row in data_dictionary(spark, folder).collect()}
+    assert entries["fact_sales", "ship_date_key"][:3] == ("bigint", "foreign", None)
+    assert entries["dim_customer", "customer_id"][:3] == ("string", "natural", 20)
+    for table in STAR:
+        for column, cells in pq.read_table(f"{folder}/{table.name}.parquet").to_pydict().items():
+            if not cells:
+                extent = (None, None, None)
+            elif isinstance(cells[0], str):
+                extent = (max(map(len, cells)), None, None)
+            else:
+                extent = (None, str(min(cells)).lower(), str(max(cells)).lower())
+            assert entries.pop((table.name, column))[3:] == (0, *extent)
+    assert not entries

@@ -125,6 +125,10 @@ def test_dates_must_be_real_days(spark):
     expected = readable | dict.fromkeys(unreadable)
     assert evaluate(spark, expected, f"string({cells.as_date('cell')})") == expected
 
+    rows = [feed_row(n, order_date=text, ship_date="9999-12-31") for n, text in enumerate(expected)]
+    kept = clean_feed(spark, frame(spark, FEED, rows)).orderBy("row_id")
+    assert values(kept.selectExpr("string(order_date) AS day"), "day") == list(readable.values())
+
 
 def test_conversions_are_applied_and_counted(spark):
     feed = frame(

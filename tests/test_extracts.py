@@ -9,7 +9,12 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from sparkmart.plans.ingest import ingest_extract_files, ingest_extract_folder, read_extract_rows
+from sparkmart.plans.ingest import (
+    ingest_extract_files,
+    ingest_extract_folder,
+    landed_feed,
+    read_extract_rows,
+)
 from sparkmart.schema import EXTRACTS, FEED
 from sparkmart.sources.publishing import Snapshot
 from sparkmart.sources.tables import small_frame
@@ -119,3 +124,4 @@ def test_a_rerun_lands_no_file_twice_but_takes_a_corrected_one(spark, tmp_path,
     ingest_extract_folder(spark, str(folder), target, announced)
     landed = Snapshot(spark, target).read("landed_rows")
     assert sorted(values(landed, "file_name")) == ["north branch.csv", "south.csv"]
+    assert values(landed_feed(spark, target)) == [tuple(feed_row(1).values())] * 2
