@@ -18,6 +18,15 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def keep_if(rows: DataFrame, condition: str) -> DataFrame:
+    """``where`` for a condition over many columns, as a generator that the optimizer leaves alone.
+
+    Catalyst restates a filter for every combination of the columns renamed above it. With twenty
+    columns that is a million copies, and planning runs out of memory.
+    """
+    return rows.selectExpr("*", f"explode(if({condition}, array(1), NULL)) AS _kept").drop("_kept")
+
+
 def first_that_applies(rules: Mapping[str, str], otherwise: str) -> str:
     """The label of the first true condition in ``{label: condition}``."""
     branches = " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in rules.items())

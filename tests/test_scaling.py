@@ -15,7 +15,9 @@ from sparkmart.plans.workloads import WORKLOADS
 from sparkmart.quality import aliases, profile
 from sparkmart.reports import customers, kpis, lookups, products, views
 from sparkmart.reports.catalog import BUSINESS_REPORTS, REPORTING_VIEWS
+from sparkmart.schema import FEED
 from sparkmart.session import session_settings
+from sparkmart.sources.tables import open_feed
 from tests.comparing import assert_same_rows, duckdb_over, side_by_side
 from tests.rows import values
 
@@ -56,6 +58,18 @@ def test_plans_use_only_equi_joins_and_code_that_the_jvm_compiles(spark, odd):
         side_by_side(inspect, queries)
 
 
+def test_no_filter_is_wide_enough_to_blow_up_planning_on_a_renamed_feed(spark, odd):
+    def widest_filter(query) -> int:
+        conditions = re.findall(r"(?s)\nCondition : (.*?)\n\n\(", plan(query(spark, odd)))
+        return max((len(set(re.findall(r"\w+#\d+", text))) for text in conditions), default=0)
+
+    queries = [*feed.PROFILES.values(), feed.clean_feed, feed.cleaning_log]
+    assert 0 < max(side_by_side(widest_filter, queries)) <= 6
+
+    renamed = open_feed(spark, odd).toDF(*map("sent_{}".format, FEED.columns)).toDF(*FEED.columns)
+    assert_same_rows(profile.padded_values(spark, renamed), profile.padded_values(spark, odd))
+
+
 def test_results_do_not_depend_on_broadcasts(spark, odd, as_if_large):
     queries = [
         *(star.build_fact, maintenance.merge_feed_updates, aliases.product_alias_groups),
