@@ -1 +1,19 @@
 """Retail star-schema loading, checking and reporting on Apache Spark."""
+
+from sparkmart.plans.load import copy_warehouse, load_warehouse
+from sparkmart.plans.refresh import refresh_end_to_end
+from sparkmart.plans.reporting import register_warehouse
+from sparkmart.session import build_session
+from sparkmart.sources.publishing import Snapshot
+from sparkmart.warehouse import Warehouse, open_warehouse
+
+__all__ = [
+    "Snapshot",
+    "Warehouse",
+    "build_session",
+    "copy_warehouse",
+    "load_warehouse",
+    "open_warehouse",
+    "refresh_end_to_end",
+    "register_warehouse",
+]

@@ -1,7 +1,8 @@
 """The queries restated as plain DuckDB SQL, for tests and for readers who prefer SQL.
 
 A query function's statement is ``sql/<function name>.sql`` in the function's package. In it,
-``$name`` stands for the statement of that name as a subquery.
+``$name`` stands for the statement of that name as a subquery. DuckDB divides in doubles, so its
+ratios agree with the library's exact ones only up to about 15 digits.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,17 @@ def test_results_do_not_depend_on_broadcasts(spark, odd, as_if_large):
         assert_same_rows(rows, duckdb_over(odd).sql(plain_sql(query)))
 
 
+def test_keys_stay_right_when_shuffle_outputs_are_lost_mid_run(spark, odd, as_if_large):
+    runtime = spark.sparkContext._jsc.sc().env()
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        building = pool.submit(lambda: star.build_fact(spark, odd).toArrow())
+        # Three losses stay within the four attempts that Spark grants a stage.
+        for _ in range(3):
+            wait([building], timeout=1.5)
+            runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    assert_same_rows(building.result(), duckdb_over(odd).sql(plain_sql(star.build_fact)))
+
+
 def test_no_dimension_is_broadcast_past_the_limit(spark, odd, as_if_large):
     assert "Broadcast" not in plan(views.sales_detail(spark, odd))
 
