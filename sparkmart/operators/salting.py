@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache, partial
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +41,17 @@ class MemberJoins:
     """
 
     def __init__(self, lines: DataFrame, line_id: str):
+        self._lines = lines
         self._line_id = line_id
-        self._salts = cache(partial(_salts_by_hash, lines))
+        self._sampled: dict[str, dict[int, int]] = {}
+        self._sampling = Lock()
+
+    def _salts(self, key_hash: str) -> dict[int, int]:
+        """Each key is sampled once, also when several queries are built side by side."""
+        with self._sampling:
+            if key_hash not in self._sampled:
+                self._sampled[key_hash] = _salts_by_hash(self._lines, key_hash)
+            return self._sampled[key_hash]
 
     def join(
         self, rows: DataFrame, members: DataFrame, key: Sequence[str], how: str = "inner"

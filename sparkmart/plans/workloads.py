@@ -105,7 +105,7 @@ def verify_workloads(
 def _milliseconds(spark: SparkSession, query: Query, warehouse: Warehouse) -> float:
     started = perf_counter()
     query(spark, warehouse).write.format("noop").mode("append").save()
-    return (perf_counter() - started) * 1000
+    return round((perf_counter() - started) * 1000, 1)
 
 
 def time_workloads(spark: SparkSession, source: str, runs: int = 5) -> DataFrame:

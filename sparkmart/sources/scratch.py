@@ -17,7 +17,8 @@ _lock = Lock()
 _application_folders: dict[str, OwnFolder] = {}
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
@@ -33,7 +34,7 @@ def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
-            folder = OwnFolder(spark, _shared_folder(spark), "sparkmart-")
+            folder = OwnFolder(spark, shared_folder(spark), "sparkmart-")
             folder.remove_at_exit()
             _application_folders[application] = folder
         return _application_folders[application].path

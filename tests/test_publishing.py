@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
-from sparkmart.errors import InputRefused, PublishConflict
+from sparkmart.errors import InputRefused, PublishConflict, SparkmartError
 from sparkmart.session import run_together
 from sparkmart.sources.publishing import Publication, Snapshot
-from sparkmart.sources.scratch import scratch_folder, staging
+from sparkmart.sources.scratch import scratch_folder, shared_folder, staging
 from tests.rows import values
 
 
@@ -85,6 +86,26 @@ def test_staged_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
 
 
+def _session_without_checkpoint_folder(master: str) -> Mock:
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    return session
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    with pytest.raises(SparkmartError, match="spark.checkpoint.dir"):
+        shared_folder(_session_without_checkpoint_folder("yarn"))
+
+
+def test_a_local_session_falls_back_to_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = _session_without_checkpoint_folder("local[2]")
+    folder = shared_folder(session)
+    assert Path(folder).parent == tmp_path
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
 def test_no_step_starts_after_one_has_failed(spark):
     started = []
     steps = {"first": lambda: started.append(1), "bad": lambda: 1 / 0, "last": started.clear}
