@@ -1,8 +1,10 @@
-"""Connected components of a graph with integer nodes, for chains of any length.
+"""Connected components of a graph with integer nodes: a union-find made of joins.
 
-The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", ICDE 2020): every node merges into its neighbour with the smallest hash, which
-removes a constant share of the nodes per step. A remainder of checked size is finished in one task.
+Union: every node merges into the least of its neighbours and itself, until no edge is left. Every
+second step compares nodes by a fresh hash, which removes a constant share of them whatever the
+graph's shape (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+The others compare them by value, which collapses a star around its smallest node at once.
+Find: the merges are followed from the last to the first.
 """
 
 from __future__ import annotations
@@ -10,61 +12,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sparkmart.functions.expressions import derive, named
-from sparkmart.sources.scratch import stage
-
-ONE_TASK_EDGES = 200_000
+from sparkmart.operators.salting import MemberJoins
+from sparkmart.sources.scratch import stage, staging
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their component, where ``labels`` gives one."""
-    renamed = labels.selectExpr(f"node AS {column}", "component AS _label")
-    joined = rows.join(renamed, column, "left")
-    return derive(joined, **{column: f"coalesce(_label, {column})"}).select(*rows.columns)
+def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their component, where ``labels`` gives one.
+
+    The rows of a hub are salted over several tasks.
+    """
+    joins, relabelled = MemberJoins(rows, ", ".join(rows.columns)), rows
+    for column in columns:
+        renamed = labels.selectExpr(f"node AS {column}", "component AS _label")
+        joined = joins.join(relabelled, renamed, [column], "left")
+        relabelled = derive(joined, **{column: f"coalesce(_label, {column})"}).drop("_label")
+    return relabelled.select(*rows.columns)
 
 
 def _merge_neighbours(edges: DataFrame, step: int) -> DataFrame:
     around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    chosen = f"min_by(neighbour, xxhash64({step}, neighbour))"
-    return around.groupBy("node").agg(*named(component=chosen))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def union_find(batches):
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        columns = {"node": list(parent), "component": [root(node) for node in list(parent)]}
-        yield pa.record_batch({name: pa.array(v, pa.int64()) for name, v in columns.items()})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint")
+    order = f"xxhash64({step}, neighbour)" if step % 2 else "neighbour"
+    return around.groupBy("node").agg(*named(component=f"min_by(neighbour, {order})"))
 
 
-def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the nodes that edges ``a``-``b`` link to another node.
 
     A component is named after one of its nodes.
     """
-    merges = []
-    edges = stage(_simple(edges))
-    while edges.count() > one_task_edges:
-        merged = stage(_merge_neighbours(edges, step=len(merges)))
-        merges.append(merged)
-        edges = stage(_simple(_relabel(_relabel(edges, "a", merged), "b", merged)))
-    labels = stage(_finish(edges))
-    for merged in reversed(merges):
-        labels = stage(_relabel(merged, "component", labels))
-    return labels
+    with staging(edges.sparkSession) as keep:
+        merges = []
+        edges = keep(_simple(edges))
+        while not merges or not edges.isEmpty():
+            merges.append(keep(_merge_neighbours(edges, step=len(merges))))
+            edges = keep(_simple(relabel(edges, merges[-1], "a", "b")))
+        labels = merges.pop()
+        for merged in reversed(merges):
+            labels = relabel(merged, labels, "component")
+            if merged is not merges[0]:
+                labels = keep(labels)
+        return stage(labels)

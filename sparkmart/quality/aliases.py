@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmart.functions.expressions import derive, named
-from sparkmart.operators.components import connected_components
+from sparkmart.functions.expressions import named
+from sparkmart.operators.components import connected_components, relabel
+from sparkmart.operators.salting import MemberJoins
 from sparkmart.schema import PRODUCT
 from sparkmart.sources.scratch import stage
 from sparkmart.warehouse import WarehouseSource, open_warehouse
@@ -20,16 +21,12 @@ def product_alias_groups(spark: SparkSession, source: WarehouseSource) -> DataFr
     members = open_warehouse(spark, source).table(PRODUCT)
     ids = members.groupBy("product_id").agg(*named(id_anchor="min(product_key)"))
     names = members.groupBy("product_name").agg(*named(name_anchor="min(product_key)"))
-    anchored = stage(
-        members.join(ids, "product_id")
-        .join(names, "product_name")
-        .select("product_key", "id_anchor", "name_anchor")
-    )
+    joins = MemberJoins(members, "product_key")
+    anchored = joins.join(joins.join(members, ids, ["product_id"]), names, ["product_name"])
+    anchored = stage(anchored.select("product_key", "id_anchor", "name_anchor"))
     components = connected_components(anchored.selectExpr("id_anchor AS a", "name_anchor AS b"))
-    placed = derive(
-        anchored.join(components.withColumnRenamed("node", "id_anchor"), "id_anchor", "left"),
-        component="coalesce(component, id_anchor)",
-    )
+    alone = anchored.selectExpr("*", "id_anchor AS component")
+    placed = stage(relabel(alone, components, "component"))
     groups = placed.groupBy("component").agg(
         *named(
             group_key="min(product_key)",
@@ -38,4 +35,5 @@ def product_alias_groups(spark: SparkSession, source: WarehouseSource) -> DataFr
             group_names="count_if(product_key = name_anchor)",
         )
     )
-    return placed.select("component", "product_key").join(groups, "component").drop("component")
+    keys = placed.select("component", "product_key")
+    return MemberJoins(keys, "product_key").join(keys, groups, ["component"]).drop("component")

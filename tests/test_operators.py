@@ -64,13 +64,14 @@ def test_key_selection_is_whole_on_both_sides_of_the_list_limit(spark, wanted):
     assert_same_rows(keys.having_key_in(spark.range(10_000), "id", members), members)
 
 
-@pytest.mark.parametrize("one_task_edges", [0, 100, 10_000])
-def test_components_follow_long_chains_and_hubs(spark, one_task_edges):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_components_follow_long_chains_and_hubs(spark, broadcast_limit):
     nodes = Random(2).sample(range(-(2**40), 2**40), 900)
     chain, hub, pairs = nodes[:500], nodes[500:800], nodes[800:]
     couples = list(zip(pairs[::2], pairs[1::2]))
     edges = [*zip(chain, chain[1:]), *((hub[0], node) for node in hub), *couples, *couples, (7, 7)]
-    labels = connected_components(small_frame(spark, edges, "a bigint, b bigint"), one_task_edges)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        labels = connected_components(small_frame(spark, edges, "a bigint, b bigint"))
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert sorted(values(groups, "nodes")) == sorted(map(sorted, (chain, hub, *couples)))
 
