@@ -13,12 +13,13 @@ from sparkmart.functions import days
 from sparkmart.functions.expressions import named
 from sparkmart.functions.money import money
 from sparkmart.sources.scratch import checkpoint
+from sparkmart.sources.tables import small_frame
 from sparkmart.warehouse import WarehouseSource, open_warehouse
 
 FORECAST_YEAR = 2016
 
-_CURVE_MONTHS = 60
-_MONTHS = np.arange(-_CURVE_MONTHS, 12)
+# Growth is carried this far beyond the last month with sales, and the level then stays.
+_TREND_REACH_MONTHS = 24
 _SHARE_HALF_LIFE_MONTHS = 18
 # Ridge penalties that keep a short history from being read as a steep trend or a strong season.
 _TREND_PENALTY = 0.5
@@ -27,8 +28,9 @@ _SEASON_PENALTY = 0.2
 _ORDINARY_MISS = 0.1
 
 
-def _inputs(months: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(months)), months / 12, np.eye(12)[months % 12]])
+def _inputs(months: np.ndarray, last_seen: int) -> np.ndarray:
+    years = np.minimum(months - last_seen, _TREND_REACH_MONTHS) / 12
+    return np.column_stack([np.ones(len(months)), years, np.eye(12)[months % 12]])
 
 
 def fit_curve(sales: dict[int, float], months: np.ndarray) -> np.ndarray:
@@ -39,7 +41,7 @@ def fit_curve(sales: dict[int, float], months: np.ndarray) -> np.ndarray:
     if not sales:
         return np.ones(len(months))
     seen = sorted(sales)
-    inputs, logs = _inputs(np.array(seen)), np.log([sales[month] for month in seen])
+    inputs, logs = _inputs(np.array(seen), seen[-1]), np.log([sales[month] for month in seen])
     penalty = np.diag([0, _TREND_PENALTY, *[_SEASON_PENALTY] * 12])
     weights = np.ones(len(seen))
     for _ in range(20):
@@ -47,22 +49,20 @@ def fit_curve(sales: dict[int, float], months: np.ndarray) -> np.ndarray:
         effects = np.linalg.solve(weighted @ inputs + penalty, weighted @ logs)
         misses = np.abs(logs - inputs @ effects) + 1e-9
         weights = np.minimum(1, max(2 * np.median(misses), _ORDINARY_MISS) / misses)
-    return np.exp(_inputs(months) @ effects)
+    return np.exp(_inputs(months, seen[-1]) @ effects)
 
 
-def _share_weights(business: dict[int, float], curve: np.ndarray) -> np.ndarray:
-    """Factors on a category's monthly sales that add up to a mean of its monthly shares.
+def _share_weights(business: dict[int, float]) -> list[tuple[int, float]]:
+    """Factors, by month, on a category's sales that add up to a mean of its monthly shares.
 
     A month counts by its recency and its fitted, not its real, size, so a freak one has no pull.
     """
-    totals = np.array([business.get(month, np.inf) for month in _MONTHS])
-    weights = np.isfinite(totals) * curve * 2 ** (_MONTHS / _SHARE_HALF_LIFE_MONTHS)
-    return weights / totals / (weights.sum() or 1)
-
-
-def _at_month(values: np.ndarray) -> str:
-    """SQL for the value of ``month`` in an array that starts ``_CURVE_MONTHS`` back; else null."""
-    return f"get(array({', '.join(f'{float(v)!r}D' for v in values)}), month + {_CURVE_MONTHS})"
+    if not business:
+        return []
+    months = np.array(sorted(business))
+    weights = fit_curve(business, months) * 2 ** ((months - months[-1]) / _SHARE_HALF_LIFE_MONTHS)
+    factors = weights / weights.sum() / [business[month] for month in months]
+    return list(zip(months.tolist(), factors.tolist()))
 
 
 def monthly_sales_forecast(
@@ -70,8 +70,8 @@ def monthly_sales_forecast(
 ) -> DataFrame:
     """Each category's forecast for the months of ``year`` from earlier lines, beside real sales.
 
-    Months in which the business sold nothing are taken as gaps in the record, not as zeros. The
-    model looks back five years; a category with only older lines is forecast as 0.
+    Months in which the business sold nothing are taken as gaps in the record, not as zeros. All
+    earlier months take part, however old; the calendar bounds the one total that each collects.
     """
     monthly = checkpoint(
         open_warehouse(spark, source)
@@ -79,18 +79,18 @@ def monthly_sales_forecast(
         .groupBy("category", *named(month=f"{days.month_number('order_date')} - {12 * year}"))
         .agg(*named(sales="sum(sales)"))
     )
-    recent = monthly.where(f"month >= -{_CURVE_MONTHS} AND month < 0").groupBy("month").sum("sales")
-    business = {month: float(sales) for month, sales in recent.collect() if sales > 0}
-
-    curve = fit_curve(business, _MONTHS)
-    term = f"CAST(double(sales) * {_at_month(_share_weights(business, curve))} AS decimal(28,12))"
-    share = f"double(greatest(sum({term}), 0))"
-
-    shares = monthly.where("month < 0").groupBy("category").agg(*named(share=share))
+    history = monthly.where("month < 0")
+    totals = history.groupBy("month").sum("sales").collect()
+    business = {month: float(sales) for month, sales in totals if sales > 0}
+
+    curve = ", ".join(f"{value!r}D" for value in fit_curve(business, np.arange(12)).tolist())
+    factors = small_frame(spark, _share_weights(business), "month int, factor double")
+    share = "double(greatest(sum(CAST(double(sales) * factor AS decimal(28,12))), 0))"
+    shares = history.join(factors, "month", "left").groupBy("category").agg(*named(share=share))
     forecast_months = shares.selectExpr("*", "explode(sequence(0, 11)) AS month")
     return forecast_months.join(monthly, ["category", "month"], "left").selectExpr(
         "category",
         f"make_date({year}, month + 1, 1) AS month_start",
         f"{money('coalesce(sales, 0)')} AS actual_sales",
-        f"share * {_at_month(curve)} AS forecast_sales",
+        f"share * array({curve})[month] AS forecast_sales",
     )

@@ -1,93 +1,122 @@
 """K-means whose result depends on the points alone, not on their order or partitioning.
 
-MLlib seeds from samples per partition and cannot be restarted from given centres. Here the seeds
-are the best of many starts on a hash sample of fixed size, and Spark then iterates on all points.
+MLlib seeds from samples per partition and cannot be restarted from given centres. Here several
+starts are seeded, iterated and compared side by side, each pass being one aggregate of all points.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
+from sparkmart.errors import CheckFailed
 from sparkmart.functions.expressions import derive, named
+from sparkmart.sources.scratch import staging
+
+Centres = list[list[float]]
 
-SEED_POINTS = 2000
 _STARTS = 12
-_MAX_PASSES = 50
 _SETTLED_SHARE = 0.005
+_START_TYPE = "array<struct<start: int, now: array<array<double>>, before: array<array<double>>>>"
+
+
+def _distances(features: Sequence[str], centres: str, count: int) -> str:
+    """SQL for the squared distances to the first ``count`` of an array of centres."""
+    gaps = ([f"({f} - {centres}[{c}][{n}])" for n, f in enumerate(features)] for c in range(count))
+    return f"array({', '.join(' + '.join(f'{gap} * {gap}' for gap in own) for own in gaps)})"
+
+
+def _place_of_least(distances: str) -> str:
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
 def nearest_centre(features: Sequence[str], centres: np.ndarray) -> str:
     """SQL for the index of the nearest centre; the first one wins a tie."""
-    distances = (
-        " + ".join(f"pow({feature} - {float(x)!r}D, 2)" for feature, x in zip(features, centre))
-        for centre in centres
+    listed = f"from_json('{json.dumps(centres.tolist())}', 'array<array<double>>')"
+    return _place_of_least(_distances(features, listed, len(centres)))
+
+
+def _per_start(
+    points: DataFrame, now: Mapping[int, Centres], before: Mapping[int, Centres]
+) -> DataFrame:
+    starts = [{"start": s, "now": now[s], "before": before.get(s, now[s])} for s in now]
+    return points.selectExpr("*", f"inline(from_json('{json.dumps(starts)}', '{_START_TYPE}'))")
+
+
+def _seeds(points: DataFrame, features: Sequence[str], k: int) -> dict[int, Centres]:
+    """K-means++: each next seed wins a race in which far and frequent points run faster."""
+    seeds = {start: [] for start in range(_STARTS)}
+    for drawn in range(k):
+        speed = f"weight * array_min({_distances(features, 'now', drawn)})" if drawn else "weight"
+        uniform = f"(shiftrightunsigned(xxhash64(start, {drawn}, point), 11) + 0.5D) / pow(2, 53)"
+        running = derive(_per_start(points, seeds, {}), speed=speed).where("speed > 0")
+        winner = f"min(struct(-ln({uniform}) / speed, point)).point"
+        for start, point in running.groupBy("start").agg(*named(winner=winner)).collect():
+            seeds[start].append(point)
+    return seeds
+
+
+def _clusters(placed: DataFrame, features: Sequence[str], k: int) -> dict[int, list[Row]]:
+    """Each start's clusters that have points. Sums are decimal, so their order is of no account."""
+
+    def weighted(value: str) -> str:
+        return f"double(sum(CAST(weight * {value} AS decimal(28,9))))"
+
+    measured = derive(placed, **{c: _distances(features, c, k) for c in ("now", "before")})
+    means = ", ".join(f"{weighted(feature)} / sum(weight)" for feature in features)
+    summary = measured.groupBy("start", *named(cluster=_place_of_least("now"))).agg(
+        *named(
+            size="sum(weight)",
+            moved=f"sum(if({_place_of_least('now')} = {_place_of_least('before')}, 0, weight))",
+            cost=weighted("array_min(now)"),
+            mean=f"array({means})",
+            farthest="max(struct(array_min(now), point))",
+        )
     )
-    listed = f"array({', '.join(distances)})"
-    return f"int(array_position({listed}, array_min({listed})) - 1)"
-
-
-def _seed_sample(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points and their weights by priority sampling, which never misses a heavy point."""
-    uniform = f"((xxhash64({', '.join(features)}) >>> 11) + 1) / pow(2, 53)"
-    distinct = derive(points.groupBy(*features).count(), priority=f"count / ({uniform})")
-    top = distinct.orderBy(F.desc("priority"), *features).take(SEED_POINTS + 1)
-    rows = np.array(top, dtype=float).reshape(-1, len(features) + 2)
-    threshold = rows[SEED_POINTS, -1] if len(rows) > SEED_POINTS else 0
-    return rows[:SEED_POINTS, :-2], np.maximum(rows[:SEED_POINTS, -2], threshold)
-
-
-def _squared_distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((sample[:, None] - centres[None]) ** 2).sum(axis=2)
-
-
-def _one_start(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """K-means++ and Lloyd's iteration on the sample, never leaving a centre without points."""
-    random = np.random.default_rng(seed)
-    centres, chances = sample[:0], weights
-    for _ in range(k):
-        drawn = random.choice(len(sample), p=chances / chances.sum())
-        centres = np.vstack([centres, sample[drawn]])
-        chances = weights * _squared_distances(sample, centres).min(axis=1)
-    labels = _squared_distances(sample, centres).argmin(axis=1)
-    for _ in range(_MAX_PASSES):
-        members = (labels == cluster for cluster in range(k))
-        means = np.array([np.average(sample[m], axis=0, weights=weights[m]) for m in members])
-        previous, labels = labels, _squared_distances(sample, means).argmin(axis=1)
-        if len(np.unique(labels)) < k:
-            break
-        centres = means
-        if (labels == previous).all():
-            break
-    return centres
-
-
-def fit_centres(points: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
-    """Up to ``k`` centres, each the nearest of some point; fewer if fewer points differ.
-
-    Passes end once moving the centres to their means would move under 0.5 percent of the points.
+    found = defaultdict(list)
+    for cluster in sorted(summary.collect()):
+        found[cluster.start].append(cluster)
+    return found
+
+
+def settle(
+    points: DataFrame, features: Sequence[str], starts: Mapping[int, Centres], max_passes: int
+) -> Centres:
+    """Run Lloyd's iteration from all starts on rows of ``point``, ``weight`` and the features.
+
+    A start is settled once moving its centres to their means moves under 0.5 percent of the weight.
+    An empty cluster starts again at the farthest point. Returns the tightest result.
     """
-    sample, weights = _seed_sample(points, features)
-    if len(sample) <= k:
-        return sample
-    centres = previous = min(
-        (_one_start(sample, weights, k, seed) for seed in range(_STARTS)),
-        key=lambda start: weights @ _squared_distances(sample, start).min(axis=1),
-    )
-    for done in range(_MAX_PASSES):
-        placed = derive(
-            points, now=nearest_centre(features, centres), before=nearest_centre(features, previous)
-        )
-        summary = placed.groupBy("now").agg(
-            *named(size="count(*)", moved="count_if(now != before)"),
-            *named(**{f: f"double(avg(CAST({f} AS decimal(18,9))))" for f in features}),
-        )
-        clusters = np.array(sorted(summary.collect()), dtype=float)
-        size, moved = clusters[:, 1:3].sum(axis=0)
-        if len(clusters) < k or (done and moved <= _SETTLED_SHARE * size):
-            break
-        previous, centres = centres, clusters[:, 3:]
-    return previous
+    now, before, settled, k = dict(starts), {}, [], max(map(len, starts.values()))
+    for _ in range(max_passes):
+        for start, own in _clusters(_per_start(points, now, before), features, k).items():
+            size, moved, cost = (sum(c[name] for c in own) for name in ("size", "moved", "cost"))
+            centres, previous = now.pop(start), before.pop(start, None)
+            if previous and moved <= _SETTLED_SHARE * size:
+                settled.append((cost, previous if moved else centres))
+            elif len(own) == k:
+                now[start], before[start] = [cluster.mean for cluster in own], centres
+            else:
+                empty = min(set(range(k)) - {cluster.cluster for cluster in own})
+                _, farthest = max(cluster.farthest for cluster in own)
+                now[start] = [*centres[:empty], farthest, *centres[empty + 1 :]]
+        if not now:
+            return min(settled)[1]
+    raise CheckFailed(f"k-means did not settle in {max_passes} passes")
+
+
+def fit_centres(
+    points: DataFrame, features: Sequence[str], k: int, max_passes: int = 1000
+) -> np.ndarray:
+    """Up to ``k`` centres, each the nearest of some point; fewer if fewer points differ."""
+    with staging(points.sparkSession) as stage:
+        distinct = points.groupBy(*features).agg(*named(weight="count(*)"))
+        distinct = stage(derive(distinct, point=f"array({', '.join(features)})"))
+        few = distinct.select("point").take(k + 1)
+        if len(few) <= k:
+            return np.array(sorted(row.point for row in few))
+        return np.array(settle(distinct, features, _seeds(distinct, features, k), max_passes))

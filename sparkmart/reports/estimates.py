@@ -10,6 +10,7 @@ from sparkmart.functions.money import money
 from sparkmart.functions.sketches import sketch
 from sparkmart.operators.totals import member_totals
 from sparkmart.reports.kpis import PERIODS
+from sparkmart.sources.scratch import stage
 from sparkmart.warehouse import WarehouseSource, open_warehouse
 
 
@@ -46,13 +47,15 @@ def spend_deciles(
 ) -> DataFrame:
     """The approximate lowest spend among the top 10, 20, ... 90 percent of customers.
 
-    The error in rank is at most 1/``accuracy`` of the customers, and nobody is sorted.
+    The error in rank is at most 1/``accuracy`` of the customers, and nobody is sorted. The sketch
+    holds doubles, so a second aggregate finds an exact spend behind each limit.
     """
-    shares = ", ".join(str(decile / 10) for decile in range(1, 10))
-    summary = member_totals(open_warehouse(spark, source), "customer").selectExpr(
-        f"approx_percentile(-total_sales, array({shares}), {accuracy}) AS limits",
-        "count(*) AS customers",
-    )
-    return summary.selectExpr("posexplode(limits) AS (place, negated)", "customers").selectExpr(
-        "place + 1 AS decile", f"{money('-negated')} AS spend_limit", "customers"
+    spends = stage(member_totals(open_warehouse(spark, source), "customer").select("total_sales"))
+    negated, shares = "-double(total_sales)", ", ".join(str(n / 10) for n in range(1, 10))
+    sketched = spends.selectExpr(f"approx_percentile({negated}, array({shares}), {accuracy})")
+    (rough,) = sketched.first()
+    exact = (f"min(total_sales) FILTER (WHERE {negated} = {limit!r}D)" for limit in rough or [])
+    summary = spends.selectExpr(f"array({', '.join(exact)}) AS limits", "count(*) AS customers")
+    return summary.selectExpr("posexplode(limits) AS (place, spend)", "customers").selectExpr(
+        "place + 1 AS decile", f"{money('spend')} AS spend_limit", "customers"
     )

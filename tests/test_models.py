@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from sparkmart.errors import CheckFailed
 from sparkmart.models.customer_clusters import customer_behavior_clusters
 from sparkmart.models.forecast import fit_curve, monthly_sales_forecast
+from sparkmart.models.kmeans import fit_centres, settle
 from sparkmart.models.loss_lines import loss_line_model
 from sparkmart.plain_sql import statement
 from sparkmart.quality.profile import approx_cardinality
@@ -100,6 +103,12 @@ def test_later_sales_do_not_influence_the_forecast(spark, small):
     assert real == changed
 
 
+def test_a_category_with_only_old_sales_gets_a_learned_forecast(spark, tmp_path):
+    fact = [fact_row(m, order_date_key=20100001 + 100 * m, sales=1000) for m in range(1, 13)]
+    forecast = monthly_sales_forecast(spark, write_tables(tmp_path, star_around(fact)))
+    assert values(forecast, "forecast_sales") == pytest.approx([1000] * 12)
+
+
 def test_a_freak_month_does_not_bend_the_curve():
     months = np.arange(-36, 12)
     truth = 100 * 1.2 ** (months / 12) * (1 + 0.5 * (months % 12 == 11))
@@ -139,6 +148,20 @@ def test_equal_customers_share_one_of_fewer_clusters(spark, tmp_path):
     assert values(clusters.orderBy("customer_key"), "cluster_id") == [2, 1, 2]
 
 
+def test_three_far_points_among_very_many_get_their_own_centre(spark):
+    points = spark.range(50_000).selectExpr("if(id < 3, 1e4 + id, id % 2 * 5 + id / 1e5) AS x")
+    centres = sorted(fit_centres(points, ["x"], 3).ravel())
+    assert centres == pytest.approx([0.25, 5.25, 10_001], abs=0.01)
+
+
+def test_an_empty_cluster_starts_again_and_unsettled_centres_are_an_error(spark):
+    points = spark.range(4).selectExpr("double(id * id) AS x", "array(x) AS point", "1 AS weight")
+    start = {0: [[1.0], [99.0]]}
+    assert settle(points, ["x"], start, max_passes=9) == [[pytest.approx(5 / 3)], [9]]
+    with pytest.raises(CheckFailed, match="did not settle"):
+        settle(points, ["x"], start, max_passes=2)
+
+
 def roughly(count: int):
     return pytest.approx(count, rel=0.05, abs=2)
 
@@ -181,3 +204,9 @@ def test_decile_limits_are_real_spends_near_their_rank(spark, folder):
         assert limit in spends and customers == len(spends)
         assert sum(spend > limit for spend in spends) <= (decile / 10 + 0.001) * customers + 1
         assert sum(spend >= limit for spend in spends) >= (decile / 10 - 0.001) * customers - 1
+
+
+def test_a_decile_limit_beyond_the_digits_of_a_double_is_exact(spark, tmp_path):
+    fact = [fact_row(key, sales="9999999999.9999") for key in range(201)]
+    limits = spend_deciles(spark, write_tables(tmp_path, star_around(fact)))
+    assert values(limits, "spend_limit") == [Decimal("2009999999999.9799")] * 9
