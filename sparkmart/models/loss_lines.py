@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.functions.expressions import derive, named
+from sparkmart.operators.salting import MemberJoins
 from sparkmart.sources.scratch import stage
 from sparkmart.warehouse import WarehouseSource, open_warehouse
 
@@ -37,7 +38,7 @@ class CostModel:
     within: float
     between: float
 
-    def scored(self, lines: DataFrame, own_cost: str = "NULL") -> DataFrame:
+    def scored(self, lines: DataFrame, joins: MemberJoins, own_cost: str = "NULL") -> DataFrame:
         """Add ``score`` in steps of 0.1. A training line names its ``own_cost`` to leave it out."""
         weight = f"{self.within / self.between!r}D"
         evidence = f"(observed - int({own_cost} IS NOT NULL) + {weight})"
@@ -45,7 +46,7 @@ class CostModel:
         spread = f"sqrt({self.within!r}D * (1 + 1 / {evidence}))"
         excess = f"({expected} - {_LEFT_AFTER_DISCOUNT}) / {spread}"
         score = f"rint(10 * greatest(-{_MAX_SCORE}, least({_MAX_SCORE}, {excess}))) / 10"
-        return derive(lines.join(self.products, "product_key"), score=score)
+        return derive(joins.join(lines, self.products, ["product_key"]), score=score)
 
 
 def _fit_costs(cases: DataFrame, members: DataFrame) -> CostModel:
@@ -109,8 +110,9 @@ def loss_line_model(
         .agg(*named(lines="count(*)", losses="count_if(is_loss)"))
     )
     model = _fit_costs(cases, warehouse.dimension("product"))
+    trained_on = model.scored(cases, MemberJoins(cases, "discount, cost"), own_cost="cost")
     # Scores are clipped and stepped, so there are at most 161 bins.
-    bins = model.scored(cases, own_cost="cost").groupBy("score").sum("lines", "losses").collect()
+    bins = trained_on.groupBy("score").sum("lines", "losses").collect()
     score, trained, losses = np.array(sorted(bins), dtype=float).reshape(-1, 3).T
 
     if not bins:
@@ -120,5 +122,5 @@ def loss_line_model(
     else:
         intercept, slope = fit_logistic(score, trained, losses)
         probability = f"1 / (1 + exp(-({intercept!r}D + {slope!r}D * score)))"
-    later = model.scored(lines.where(f"order_date >= '{score_from}'"))
+    later = model.scored(lines.where(f"order_date >= '{score_from}'"), warehouse.joins)
     return later.selectExpr("sales_key", "is_loss", f"{probability} AS loss_probability")

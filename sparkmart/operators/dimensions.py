@@ -32,10 +32,10 @@ def keyed_members(members: DataFrame, dimension: Table, after: int = 0) -> DataF
     return keyed.select(dimension.key, *members.columns)
 
 
-def calendar_rows(full_dates: DataFrame) -> DataFrame:
-    """The calendar attributes of each ``full_date``."""
+def calendar_rows(full_dates: DataFrame, key: str = days.date_key("full_date")) -> DataFrame:
+    """The calendar attributes of each ``full_date``, by default under the key yyyyMMdd."""
     return full_dates.selectExpr(
-        f"{days.date_key('full_date')} AS date_key",
+        f"{key} AS date_key",
         "full_date",
         "smallint(year(full_date)) AS calendar_year",
         "smallint(quarter(full_date)) AS calendar_quarter",

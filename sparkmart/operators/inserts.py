@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from sparkmart.functions.expressions import derive, first_that_applies
 from sparkmart.operators.keys import largest_key, taken_keys
 from sparkmart.operators.ranking import with_position
+from sparkmart.operators.salting import MemberJoins
+from sparkmart.operators.sizing import with_known_size
 from sparkmart.schema import FACT, FACT_GRAIN, INSERTS, RANGE_RULES, ROLES, null_cells, too_long
 from sparkmart.warehouse import Warehouse
 
@@ -16,13 +18,13 @@ _UNIQUE_KEYS = {"duplicate_row_id": FACT.natural_key, "duplicate_order_product":
 
 def with_insert_status(offered: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Each offered row with ``status``: the first constraint it breaks, or ``inserted``."""
-    marked = offered
+    marked, joins = offered, MemberJoins(offered, ", ".join(INSERTS.columns))
     for rule, key in _UNIQUE_KEYS.items():
         taken = derive(taken_keys(offered, warehouse.fact, *key), **{rule: "true"})
-        marked = marked.join(taken, list(key), "left")
+        marked = joins.join(marked, with_known_size(taken), key, "left")
     for role in ROLES:
         known = warehouse.dimension(role).selectExpr(f"{role}_key", f"true AS known_{role}")
-        marked = marked.join(known, f"{role}_key", "left")
+        marked = joins.join(marked, known, [f"{role}_key"], "left")
     rules = {
         "null_value": f"{null_cells(INSERTS)} > 0",
         "too_long": too_long(INSERTS),

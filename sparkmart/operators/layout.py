@@ -1,7 +1,8 @@
 """The fact table's layout by order year, which takes the place of indexes.
 
 Year folders and date order let ranges of order dates skip data. Bloom filters do the same for
-lookups on the columns by which the rows are not sorted.
+lookups on the columns by which the rows are not sorted. For keys that occur in nearly every row
+group, narrow copies sorted by that key serve as covering indexes.
 """
 
 from __future__ import annotations
@@ -18,6 +19,15 @@ LOOKUP_FILTERS = {
     "parquet.bloom.filter.enabled#product_key": "true",
     "parquet.bloom.filter.enabled#order_id": "true",
 }
+SORTED_COPY_ROLES = ("ship_date", "customer", "product", "location")
+# Readers skip whole pages by their smallest and largest key, so short pages mean less to read.
+SHORT_PAGES = {"parquet.page.row.count.limit": "2000"}
+
+
+def sorted_copy(fact: DataFrame, role: str) -> DataFrame:
+    """One foreign key and the amounts in order of that key; a hot key spans many files."""
+    order = (f"{role}_key", FACT.key)
+    return fact.select(*order, "sales", "quantity", "profit").orderBy(*order)
 
 
 def arranged_by_year(fact: DataFrame, calendar: DataFrame) -> DataFrame:

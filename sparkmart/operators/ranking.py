@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.expressions import derive, named
+from sparkmart.operators.salting import MemberJoins
 from sparkmart.sources.scratch import checkpoint
 
 Order = Sequence[str | Column]
@@ -88,7 +89,8 @@ class IdNumbering:
 def with_rank(positioned: DataFrame, value: str, position: str, name: str) -> DataFrame:
     """Give rows that are numbered in order of ``value`` the first position of their value."""
     ranks = positioned.groupBy(value).agg(F.min(position).alias(name))
-    return positioned.join(ranks, value).select(*positioned.columns, name)
+    joined = MemberJoins(positioned, position).join(positioned, ranks, [value])
+    return joined.select(*positioned.columns, name)
 
 
 def tile(position: str, count: str, tiles: int) -> str:

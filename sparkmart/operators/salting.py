@@ -18,19 +18,21 @@ _MOST_FREQUENT = 200
 _SAMPLE_BYTES = 16 << 20
 _SALTS_PER_PARTITION = 4
 
+# Per hashed key expression, the hashes of the most frequent keys with their shares of the lines.
+KeyShares = dict[str, list[tuple[int, float]]]
 
-def _salts_by_hash(lines: DataFrame, key_hash: str) -> dict[int, int]:
-    """How many ways to split each key that would fill half a shuffle partition or more.
 
-    The sample only steers the spreading: whatever it finds, every line joins the same row.
-    """
+def _key_hash(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
+
+
+def _frequent_keys(lines: DataFrame, key_hash: str) -> list[tuple[int, float]]:
+    """The sample only steers the spreading: whatever it finds, every line joins the same row."""
     sample = lines.sample(min(1.0, _SAMPLE_BYTES / max(estimated_bytes(lines), 1)), seed=0)
     counts = sample.select(*named(key=key_hash)).rollup("key").count()
     frequent = dict(counts.orderBy(F.desc("count"), "key").take(1 + _MOST_FREQUENT))
     sampled = frequent.pop(None, 0)
-    partitions = int(lines.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    filled = {key: partitions * count / sampled for key, count in frequent.items()}
-    return {key: ceil(_SALTS_PER_PARTITION * fill) for key, fill in filled.items() if fill >= 0.5}
+    return [(key, count / sampled) for key, count in frequent.items()]
 
 
 class MemberJoins:
@@ -38,27 +40,36 @@ class MemberJoins:
 
     A side under Spark's broadcast limit is left to the planner and costs no extra job. For a larger
     one, the lines of each hot key are dealt out over several salts, and its one row is repeated.
+    Keys whose shares are not ``known`` already cost one scan of their columns.
     """
 
-    def __init__(self, lines: DataFrame, line_id: str):
+    def __init__(self, lines: DataFrame, line_id: str, known: KeyShares | None = None):
         self._lines = lines
         self._line_id = line_id
-        self._sampled: dict[str, dict[int, int]] = {}
+        self._shares = dict(known or {})
         self._sampling = Lock()
 
-    def _salts(self, key_hash: str) -> dict[int, int]:
+    def shares(self, key: Sequence[str]) -> KeyShares:
         """Each key is sampled once, also when several queries are built side by side."""
+        key_hash = _key_hash(key)
         with self._sampling:
-            if key_hash not in self._sampled:
-                self._sampled[key_hash] = _salts_by_hash(self._lines, key_hash)
-            return self._sampled[key_hash]
+            if key_hash not in self._shares:
+                self._shares[key_hash] = _frequent_keys(self._lines, key_hash)
+            return {key_hash: self._shares[key_hash]}
+
+    def _salts(self, key: Sequence[str]) -> dict[int, int]:
+        """How many ways to split each key that would fill half a shuffle partition or more."""
+        partitions = int(self._lines.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        (shares,) = self.shares(key).values()
+        filled = ((hashed, partitions * share) for hashed, share in shares)
+        return {hashed: ceil(_SALTS_PER_PARTITION * fill) for hashed, fill in filled if fill >= 0.5}
 
     def join(
         self, rows: DataFrame, members: DataFrame, key: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """Join ``rows``, which are the lines or derive from them, to ``members``."""
-        key_hash = f"xxhash64({', '.join(key)})"
-        hot = {} if fits_broadcast(members) else self._salts(key_hash)
+        key_hash = _key_hash(key)
+        hot = {} if fits_broadcast(members) else self._salts(key)
         if not hot:
             return rows.join(members, list(key), how)
         hashes = ", ".join(f"{hashed}L" for hashed in hot)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.keys import having_key_in
 from sparkmart.operators.layout import YEAR
-from sparkmart.operators.sizing import fits_broadcast
+from sparkmart.operators.sizing import fits_broadcast, with_known_size
 from sparkmart.schema import FACT, MEMBER_DIMENSIONS, Table
 from sparkmart.sources.scratch import stage
 from sparkmart.warehouse import Warehouse
@@ -23,12 +24,15 @@ def within(column: str, first: date | int | None, last: date | int | None) -> Co
 
 
 def only_members(warehouse: Warehouse, dimension: Table, **values: str | None) -> Warehouse:
-    """Keep a dimension's rows with exactly these attribute values; None does not filter."""
-    members = warehouse.table(dimension)
-    for column, value in values.items():
-        if value is not None:
-            members = members.where(F.col(column) == value)
-    return warehouse.replacing(dimension, members)
+    """Keep a dimension's rows with exactly these attribute values; None does not filter.
+
+    What is left of a large dimension is measured, so that it is broadcast if it is small.
+    """
+    tests = [F.col(column) == value for column, value in values.items() if value is not None]
+    if not tests:
+        return warehouse
+    members = reduce(DataFrame.where, tests, warehouse.table(dimension))
+    return warehouse.replacing(dimension, with_known_size(members))
 
 
 def only_lines_of(warehouse: Warehouse, role: str, condition: Column) -> Warehouse:

@@ -9,6 +9,7 @@ from sparkmart.sources.scratch import stage
 # The usual size of a Parquet row group, and the stored bytes that are worth a task of parsing.
 _ROW_GROUP_BYTES = 128 << 20
 _PARSING_TASK_BYTES = 256 << 10
+_WAVES = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,6 +17,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def rows_scanned(selection: DataFrame) -> int | None:
+    """Run a filtered scan, and tell how many rows its files could not skip; None after a join."""
+    execution = selection.select("*")._jdf.queryExecution()
+    leaves = execution.executedPlan().collectLeaves()
+    counters = [leaves.apply(n).metrics().get("numOutputRows") for n in range(leaves.size())]
+    if not all(counter.isDefined() for counter in counters):
+        return None
+    execution.toRdd().count()
+    return sum(counter.get().value() for counter in counters)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner will broadcast these rows in a join, by the session's own limit."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -34,11 +46,15 @@ def spread(scan: DataFrame) -> DataFrame:
     """Share out a table that is read in too few tasks, ahead of costly work on every row.
 
     That happens when it has fewer row groups than there are cores, which a scan of no columns
-    shows. A table large enough to rule this out is never probed or shuffled here.
+    shows. A table large enough to rule this out is only shuffled if it is a few files that cannot
+    be split, such as CSV with quoted line breaks.
     """
     size, cores = estimated_bytes(scan), scan.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _PARSING_TASK_BYTES)
-    if tasks < 2 or size > cores * _ROW_GROUP_BYTES:
+    if tasks < 2:
         return scan
+    if size > cores * _ROW_GROUP_BYTES:
+        whole = 0 < len(scan._jdf.inputFiles()) < cores and scan.rdd.getNumPartitions() < cores
+        return scan.repartition(_WAVES * cores) if whole else scan
     busy = len(scan.selectExpr("spark_partition_id()").distinct().collect())
     return scan.repartition(tasks) if tasks >= 2 * busy else scan

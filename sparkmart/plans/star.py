@@ -12,7 +12,7 @@ from sparkmart.operators.ranking import IdNumbering
 from sparkmart.plans.feed import clean_feed
 from sparkmart.schema import CUSTOMER, FACT, LOCATION, MEMBER_DIMENSIONS, PRODUCT, Table
 from sparkmart.session import run_together
-from sparkmart.sources.scratch import stage
+from sparkmart.sources.scratch import stage, staging
 from sparkmart.sources.tables import TableSource
 
 
@@ -44,12 +44,13 @@ def build_calendar(spark: SparkSession, source: TableSource) -> DataFrame:
 def build_fact(spark: SparkSession, source: TableSource) -> DataFrame:
     """One fact row per kept line, with the keys that the dimensions above give it."""
     attributes = (column for dimension in MEMBER_DIMENSIONS for column in dimension.attributes)
-    lines = stage(clean_feed(spark, source).drop(*attributes))
+    with staging(spark) as for_now:
+        lines = for_now(clean_feed(spark, source).drop(*attributes))
 
-    def keys_of(dimension: Table) -> DataFrame:
-        members = lines.select(*dimension.natural_key).distinct()
-        return stage(dimensions.keyed_members(members, dimension))
+        def keys_of(dimension: Table) -> DataFrame:
+            members = lines.select(*dimension.natural_key).distinct()
+            return for_now(dimensions.keyed_members(members, dimension))
 
-    steps = {dimension: partial(keys_of, dimension) for dimension in MEMBER_DIMENSIONS}
-    keys = run_together(spark, steps | {FACT: partial(IdNumbering, lines, "row_id")})
-    return fact_rows(lines, keys, sales_keys=keys.pop(FACT))
+        steps = {dimension: partial(keys_of, dimension) for dimension in MEMBER_DIMENSIONS}
+        keys = run_together(spark, steps | {FACT: partial(IdNumbering, lines, "row_id")})
+        return stage(fact_rows(lines, keys, sales_keys=keys.pop(FACT)))

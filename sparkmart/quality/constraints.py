@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.errors import CheckFailed
-from sparkmart.functions.expressions import stacked
+from sparkmart.functions.expressions import all_that_apply, derive, named, stacked
 from sparkmart.operators.keys import repeated_keys
+from sparkmart.operators.salting import MemberJoins
 from sparkmart.schema import FACT, FACT_GRAIN, RANGE_RULES, ROLES, STAR, Table, null_cells, too_long
+from sparkmart.session import run_together
+from sparkmart.sources.scratch import stage
 from sparkmart.warehouse import Warehouse, WarehouseSource, open_warehouse
 
 
@@ -30,32 +32,46 @@ def require_identifiable_rows(warehouse: Warehouse) -> None:
         raise CheckFailed("; ".join(findings))
 
 
-def _listed(rows: DataFrame, table: Table, rule: str) -> DataFrame:
-    return rows.selectExpr(
-        f"'{table.name}' AS table_name", f"{table.key} AS row_key", f"{rule} AS rule"
-    )
+def _orphan_keys(warehouse: Warehouse) -> DataFrame:
+    """The ``role`` and ``key`` of foreign keys without a dimension row, found by aggregation."""
+    used = stacked({role: f"{role}_key, false" for role in ROLES}, "role", "key", "known")
+    known = (warehouse.dimension(r).selectExpr(f"'{r}'", f"{r}_key", "true") for r in ROLES)
+    mentions = reduce(DataFrame.union, known, warehouse.fact.selectExpr(used))
+    return mentions.groupBy("role", "key").agg(*named(known="max(known)")).where("NOT known")
 
 
-def _sharing(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.join(repeated_keys(rows, *key), list(key), "left_semi")
+def _offending_keys(warehouse: Warehouse, table: Table) -> dict[str, DataFrame]:
+    """For each rule that spans rows or tables, the key values that break it."""
+    unique = {"duplicate_natural_key": table.natural_key}
+    offenders = {}
+    if table is FACT:
+        unique["duplicate_order_product"] = FACT_GRAIN
+        orphans = stage(_orphan_keys(warehouse))
+        for role in ROLES:
+            own = orphans.where(f"role = '{role}'")
+            offenders[f"unknown_{role}_key"] = own.selectExpr(f"key AS {role}_key")
+    rows = warehouse.table(table)
+    return offenders | {rule: stage(repeated_keys(rows, *key)) for rule, key in unique.items()}
 
 
-def _violations(warehouse: Warehouse) -> Iterator[DataFrame]:
-    for table in STAR:
-        rows = warehouse.table(table)
-        rules = {"too_long": too_long(table), **(RANGE_RULES if table is FACT else {})}
-        suspects = rows.where(" OR ".join(rules.values()))
-        tested = suspects.selectExpr(table.key, stacked(rules, "tested_rule", "broken"))
-        yield _listed(tested.where("broken"), table, "tested_rule")
-        yield _listed(_sharing(rows, table.natural_key), table, "'duplicate_natural_key'")
-    yield _listed(_sharing(warehouse.fact, FACT_GRAIN), FACT, "'duplicate_order_product'")
-    for role in ROLES:
-        orphans = warehouse.fact.join(warehouse.dimension(role), f"{role}_key", "left_anti")
-        yield _listed(orphans, FACT, f"'unknown_{role}_key'")
+def _violations(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Mark all rules in one pass. Offending keys are measured: broadcast if few, else salted."""
+    rows = warehouse.table(table)
+    joins = warehouse.joins if table is FACT else MemberJoins(rows, table.key)
+    rules = {"too_long": too_long(table), **(RANGE_RULES if table is FACT else {})}
+    for rule, keys in _offending_keys(warehouse, table).items():
+        rows = joins.join(rows, derive(keys, **{rule: "true"}), keys.columns, "left")
+        rules[rule] = rule
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name",
+        f"{table.key} AS row_key",
+        f"explode(split(nullif({all_that_apply(rules)}, ''), ',')) AS rule",
+    )
 
 
 def constraint_violations(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """One row per warehouse row and unique, foreign key, range or length rule that it breaks."""
     warehouse = open_warehouse(spark, source)
     require_identifiable_rows(warehouse)
-    return reduce(DataFrame.union, _violations(warehouse))
+    found = run_together(spark, {table: partial(_violations, warehouse, table) for table in STAR})
+    return reduce(DataFrame.union, found.values())

@@ -30,23 +30,23 @@ _ORDER_ATTRIBUTES = (
     *("customer_key", "customer_id", "customer_name", "segment"),
     *("region", "state"),
 )
+DETAIL_COLUMNS = (
+    *("sales_key", "source_row_id", "order_id", "order_date", "ship_date", "ship_mode"),
+    *_CUSTOMER,
+    *_PRODUCT,
+    *("location_key", "country", "region", "state", "city", "postal_code"),
+    *("sales", "profit", "quantity", "discount"),
+    "calendar_year AS order_year",
+    "calendar_quarter AS order_quarter",
+    "calendar_month AS order_month",
+    "month_name AS order_month_name",
+    "is_weekend AS order_is_weekend",
+)
 
 
 def sales_detail(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """One readable row per fact line, with all dimensions and both date roles."""
-    lines = open_warehouse(spark, source).lines()
-    return lines.selectExpr(
-        *("sales_key", "source_row_id", "order_id", "order_date", "ship_date", "ship_mode"),
-        *_CUSTOMER,
-        *_PRODUCT,
-        *("location_key", "country", "region", "state", "city", "postal_code"),
-        *("sales", "profit", "quantity", "discount"),
-        "calendar_year AS order_year",
-        "calendar_quarter AS order_quarter",
-        "calendar_month AS order_month",
-        "month_name AS order_month_name",
-        "is_weekend AS order_is_weekend",
-    )
+    return open_warehouse(spark, source).lines().selectExpr(*DETAIL_COLUMNS)
 
 
 def _orders(spark: SparkSession, source: WarehouseSource) -> DataFrame:
@@ -123,10 +123,10 @@ def product_performance(spark: SparkSession, source: WarehouseSource) -> DataFra
     )
 
 
-def category_region(spark: SparkSession, source: WarehouseSource) -> DataFrame:
-    """Profitability and the share of loss-making lines by region, state and category."""
+def as_category_region(groups: DataFrame) -> DataFrame:
+    """Present totals per region, state and category as the profitability view."""
     loss_share = percent("negative_profit_lines", "order_lines")
-    return total(open_warehouse(spark, source).lines(), "region", "state", "category").selectExpr(
+    return groups.selectExpr(
         *("region", "state", "category AS product_category"),
         *SALES_AND_PROFIT,
         MARGIN,
@@ -135,6 +135,12 @@ def category_region(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     )
 
 
+def category_region(spark: SparkSession, source: WarehouseSource) -> DataFrame:
+    """Profitability and the share of loss-making lines by region, state and category."""
+    lines = open_warehouse(spark, source).lines()
+    return as_category_region(total(lines, "region", "state", "category"))
+
+
 def category_rollup_check(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """The category report answered from the product view, and whether the fact table agrees.
 

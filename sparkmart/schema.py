@@ -59,6 +59,7 @@ FEED = Table(
 FEED_CELLS = FEED.columns[1:]
 
 UPDATES = Table("feed_updates", {"update_id": "bigint", "changed_at": "timestamp", **FEED.types})
+CORRECTIONS = Table("line_corrections", UPDATES.types)
 EXTRACTS = Table(
     "extract_files", {"file_name": "string", "declared_rows": "bigint", "csv_text": "string"}
 )

@@ -2,17 +2,20 @@
 
 Every write goes to a new folder, ``<target>/<table>/run=<id>``. Readers only follow the newest
 manifest in ``<target>/_versions``, which lists the folders of each table, so one file rename
-switches all tables together. Published folders are never changed or removed.
+switches all tables together. Published folders are never changed or removed. A table named
+``<table>__<purpose>`` is derived from ``<table>``, and is dropped whenever that changes.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,22 +31,26 @@ _RUN = "run="
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie. A partitioned table lists one folder per partition and run."""
+    """Where a table's rows lie: a folder per run and partition, or the files left of one."""
 
     ddl: str
     folders: list[str]
     partition_by: str | None = None
+    key_shares: dict[str, list] | None = None
+
+    def read(self, spark: SparkSession, *more: str) -> DataFrame:
+        """The rows, with ``more`` columns such as those of each file's ``_metadata``."""
+
+        def scan(folders: list[str], **options: str) -> DataFrame:
+            rows = spark.read.schema(self.ddl).options(**options).parquet(*folders)
+            return rows.selectExpr("*", *more) if more else rows
 
-    def read(self, spark: SparkSession) -> DataFrame:
         if not (self.partition_by and self.folders):
-            return spark.read.schema(self.ddl).parquet(*self.folders)
+            return scan(self.folders)
         by_base = defaultdict(list)
         for folder in self.folders:
             by_base[folder.rpartition(f"/{_RUN}")[0]].append(folder)
-        parts = (
-            spark.read.schema(self.ddl).option("basePath", base).parquet(*folders).drop("run")
-            for base, folders in by_base.items()
-        )
+        parts = (scan(folders, basePath=base).drop("run") for base, folders in by_base.items())
         return reduce(DataFrame.unionByName, parts)
 
     def moved(self, old: str, new: str) -> StoredTable:
@@ -53,18 +60,20 @@ class StoredTable:
 
 
 class Snapshot:
-    """The tables of a target as last published; later publications do not affect it."""
+    """The tables of one version of a target, by default the last; later ones do not affect it."""
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, version: int | None = None):
         self.spark = spark
         self.target = files.qualified(spark, str(target))
         self.version = 0
         self.tables: dict[str, StoredTable] = {}
         self.notes: dict[str, Any] = {}
         names = files.list_names(spark, f"{self.target}/{_VERSIONS}")
-        manifests = [name for name in names if name.endswith(".json")]
-        if manifests:
-            self.version = int(manifests[-1].removesuffix(".json"))
+        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        if version is not None and version not in versions:
+            raise InputRefused(f"{self.target} has no version {version}")
+        if versions:
+            self.version = version or versions[-1]
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
             self.notes = manifest["notes"]
             self.tables = {
@@ -87,7 +96,7 @@ class Snapshot:
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and killed runs, for the operator's retention policy."""
         used = {
-            folder.rpartition("/")[0] if table.partition_by else folder
+            re.sub(f"(.*/{_RUN}[^/]+)/.*", r"\1", folder)
             for table in self.tables.values()
             for folder in table.folders
         }
@@ -134,17 +143,27 @@ class Publication(Snapshot):
         """Add rows without touching the table's other files, and return them as read back."""
         before = self.tables.get(name, StoredTable("", []))
         added = self._store(name, rows, before.partition_by, **options)
-        self.tables[name] = replace(added, folders=before.folders + added.folders)
+        self.tables[name] = replace(before, ddl=added.ddl, folders=before.folders + added.folders)
         return added.read(self.spark)
 
-    def take_partitions(self, name: str, values: Iterable[int]) -> DataFrame:
-        """Take partitions out of a table and return their rows, to be changed and appended."""
+    def take_files(self, name: str, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Take out the files that hold a selected row; returns all their rows, to append anew."""
         table = self.tables[name]
-        endings = tuple(f"/{table.partition_by}={value}" for value in values)
-        taken = [folder for folder in table.folders if folder.endswith(endings)]
-        left = [folder for folder in table.folders if not folder.endswith(endings)]
+        holders = select(table.read(self.spark, "_metadata.file_path AS _file"))
+        found = holders.select("_file").distinct().collect()
+        taken = {files.qualified(self.spark, unquote(address)) for (address,) in found}
+        opened = {path[:end] for path in taken for end, sign in enumerate(path) if sign == "/"}
+
+        def remains(path: str) -> list[str]:
+            if path not in opened:
+                return [] if path in taken else [path]
+            inside = (n for n in files.list_names(self.spark, path) if not n.startswith(("_", ".")))
+            return [left for entry in inside for left in remains(f"{path}/{entry}")]
+
+        left = [path for folder in table.folders for path in remains(folder)]
         self.tables[name] = replace(table, folders=left)
-        return replace(table, folders=taken).read(self.spark)
+        self._drop_derived(name)
+        return replace(table, folders=sorted(taken)).read(self.spark)
 
     def __enter__(self) -> Publication:
         return self
@@ -157,11 +176,16 @@ class Publication(Snapshot):
         if error_type is None:
             raise PublishConflict(f"another writer published to {self.target} during this run")
 
+    def _drop_derived(self, name: str) -> None:
+        for derived in [other for other in list(self.tables) if other.startswith(f"{name}__")]:
+            del self.tables[derived]
+
     def _store(
         self, name: str, rows: DataFrame, partition_by: str | None, **options: str
     ) -> StoredTable:
         run = files.OwnFolder(self.spark, f"{self.target}/{name}", f"{_RUN}v{self.version + 1}-")
         self._written.append(run)
+        self._drop_derived(name)
         rows.write.options(**options).parquet(run.path, partitionBy=partition_by)
         ddl = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rows.schema)
         if not partition_by:

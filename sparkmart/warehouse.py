@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.operators.salting import MemberJoins
-from sparkmart.schema import CALENDAR, FACT, FEED, ROLES, STAR, Table
+from sparkmart.schema import DATES, FACT, FEED, ROLES, STAR, Table
 from sparkmart.sources.publishing import Snapshot, StoredTable
 
 # Dimensions of fixed size come first, so their filters thin the lines before any shuffle.
@@ -26,6 +26,18 @@ _DATE_ROLE_COLUMNS = {
 }
 
 
+def role_columns(role: str) -> tuple[str, ...]:
+    """What a dimension adds to a line in this role."""
+    if role not in DATES:
+        return ROLES[role].columns
+    return f"date_key AS {role}_key", f"full_date AS {role}", *_DATE_ROLE_COLUMNS[role]
+
+
+def sorted_copy_name(role: str) -> str:
+    """The table with the fact's amounts in order of one foreign key."""
+    return f"{FACT.name}__by_{role}"
+
+
 class Warehouse:
     """The five tables, each opened on first use.
 
@@ -33,16 +45,29 @@ class Warehouse:
     """
 
     def __init__(
-        self, read: Callable[[Table], DataFrame], summaries: Mapping[str, DataFrame] | None = None
+        self,
+        read: Callable[[Table], DataFrame],
+        summaries: Mapping[str, DataFrame] | None = None,
+        *,
+        joins: Callable[[], MemberJoins] | None = None,
+        sorted_copies: Mapping[str, Callable[[], DataFrame]] | None = None,
     ):
         self.table = cache(read)
         self.summaries = summaries or {}
+        self._joins = joins or (lambda: MemberJoins(self.fact, FACT.key))
+        self._sorted_copies = sorted_copies or {}
         self._roles: dict[str, DataFrame] = {}
 
     @classmethod
     def stored(cls, spark: SparkSession, tables: Mapping[str, StoredTable]) -> Warehouse:
-        tables = dict(tables)
-        return cls(lambda table: tables[table.name].read(spark))
+        readers = {name: cache(partial(table.read, spark)) for name, table in tables.items()}
+        shares = tables[FACT.name].key_shares
+        copies = {role: sorted_copy_name(role) for role in ROLES}
+        return cls(
+            lambda table: readers[table.name](),
+            joins=lambda: MemberJoins(readers[FACT.name](), FACT.key, shares),
+            sorted_copies={role: readers[name] for role, name in copies.items() if name in readers},
+        )
 
     @property
     def fact(self) -> DataFrame:
@@ -50,22 +75,26 @@ class Warehouse:
 
     def replacing(self, table: Table, rows: DataFrame) -> Warehouse:
         """The same warehouse with other rows, usually a selection, in place of one table."""
-        return Warehouse(lambda wanted: rows if wanted is table else self.table(wanted))
+        return Warehouse(
+            lambda wanted: rows if wanted is table else self.table(wanted), joins=lambda: self.joins
+        )
+
+    def sorted_by(self, role: str) -> Warehouse:
+        """For lookups that need one key and the amounts only: read a copy sorted by it, if any."""
+        copy = self._sorted_copies.get(role)
+        return self.replacing(FACT, copy()) if copy else self
 
     def dimension(self, role: str) -> DataFrame:
         """A dimension with its key named as in the fact, and a day named after its role."""
         if role not in self._roles:
             rows = self.table(ROLES[role])
-            if ROLES[role] is CALENDAR:
-                renamed = (f"date_key AS {role}_key", f"full_date AS {role}")
-                rows = rows.selectExpr(*renamed, *_DATE_ROLE_COLUMNS[role])
-            self._roles[role] = rows
+            self._roles[role] = rows.selectExpr(*role_columns(role)) if role in DATES else rows
         return self._roles[role]
 
     @cached_property
     def joins(self) -> MemberJoins:
         """Joins from fact lines: broadcast while a side is small, salted beyond that."""
-        return MemberJoins(self.fact, FACT.key)
+        return self._joins()
 
     def lines(self, *roles: str) -> DataFrame:
         """The fact lines whose keys are found for these roles (default: all), with attributes."""
@@ -84,13 +113,11 @@ WarehouseSource = str | Warehouse
 
 
 def locate_star(spark: SparkSession, source: str) -> dict[str, StoredTable]:
-    """The five tables of a published target, or else of a folder of ``<table>.parquet``."""
+    """The tables and sorted copies of a published target, or a folder's ``<table>.parquet``."""
     snapshot = Snapshot(spark, source)
-    return {
-        table.name: snapshot.tables.get(table.name)
-        or StoredTable(table.ddl, [f"{snapshot.target}/{table.name}.parquet"])
-        for table in STAR
-    }
+    plain = {t.name: StoredTable(t.ddl, [f"{snapshot.target}/{t.name}.parquet"]) for t in STAR}
+    wanted = {*plain, *map(sorted_copy_name, ROLES)}
+    return plain | {name: table for name, table in snapshot.tables.items() if name in wanted}
 
 
 def open_warehouse(spark: SparkSession, source: WarehouseSource) -> Warehouse:

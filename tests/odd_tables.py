@@ -156,8 +156,14 @@ def build(seed: int = 7) -> dict[schema.Table, list[dict]]:
 
     offered = [_fact_row(random, dimensions, 0) for _ in range(120)]
     offered += [offered[0], *(offered[n] | {c: None} for n, c in enumerate(schema.INSERTS.columns))]
+    corrected = [row["source_row_id"] for row in fact[:80]] + [-5, -6]
+    corrections = [
+        rows.update_row(n, random.randrange(0, 96, 8), random.choice(corrected), **cells)
+        for n, cells in enumerate(_feed_cells(random) for _ in range(200))
+    ]
     return {
         **dimensions,
+        schema.CORRECTIONS: corrections + random.sample(corrections, 20),
         schema.FACT: fact,
         schema.FEED: feed,
         schema.UPDATES: updates,

@@ -63,12 +63,12 @@ def test_the_slower_of_two_writers_is_refused(spark, target):
     assert sizes(Snapshot(spark, target)) == {"a": 1}
 
 
-def test_partitions_can_be_replaced_and_a_target_can_be_copied(spark, tmp_path):
+def test_files_can_be_replaced_and_a_target_can_be_copied(spark, tmp_path):
     first, second = str(tmp_path / "first one"), str(tmp_path / "second")
     with Publication(spark, first) as publication:
         publication.write("t", spark.range(3).selectExpr("id", "id AS part"), "part")
     with Publication(spark, first) as publication:
-        taken = publication.take_partitions("t", [1, 2])
+        taken = publication.take_files("t", lambda rows: rows.where("id > 0"))
         publication.append("t", taken.selectExpr("id + 10 AS id", "part"))
     shutil.copytree(first, second)
     copied = Snapshot(spark, second).read("t")
@@ -112,3 +112,13 @@ def test_no_step_starts_after_one_has_failed(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, steps, width=1)
     assert started == [1]
+
+
+def test_a_derived_table_goes_when_its_source_changes_but_stays_in_its_version(spark, target):
+    publish(spark, target, a=1, a__sorted=1, b=1)
+    publish(spark, target, b=2)
+    publish(spark, target, a=2)
+    assert sizes(Snapshot(spark, target)) == {"a": 2, "b": 2}
+    assert sizes(Snapshot(spark, target, version=2)) == {"a": 1, "a__sorted": 1, "b": 2}
+    with pytest.raises(InputRefused, match="no version 4"):
+        Snapshot(spark, target, version=4)
