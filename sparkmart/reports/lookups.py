@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.operators.selection import around_few_lines, only_days, only_lines_of, only_members
-from sparkmart.operators.totals import SALES_AND_PROFIT, member_totals, total
+from sparkmart.operators.sizing import fits_broadcast
+from sparkmart.operators.totals import SALES_AND_PROFIT, member_totals, roll_up, total
 from sparkmart.reports.kpis import period_kpis
-from sparkmart.reports.views import category_region
 from sparkmart.schema import LOCATION, PRODUCT
 from sparkmart.warehouse import WarehouseSource, open_warehouse
 
@@ -38,7 +38,8 @@ def ship_range_totals(
     spark: SparkSession, source: WarehouseSource, days: tuple[date, date] = SHIP_DAYS
 ) -> DataFrame:
     """Lines and sales for an inclusive range of ship dates."""
-    lines = only_days(open_warehouse(spark, source), "ship_date", *days).fact
+    warehouse = open_warehouse(spark, source).sorted_by("ship_date")
+    lines = only_days(warehouse, "ship_date", *days).fact
     return total(lines).selectExpr("order_lines", "total_sales")
 
 
@@ -46,8 +47,8 @@ def customer_lookup(
     spark: SparkSession, source: WarehouseSource, customer_id: str = CUSTOMER_ID
 ) -> DataFrame:
     """Sales and profit of one customer id over all its keys; no row if it has no lines."""
-    wanted = F.col("customer_id") == customer_id
-    lines = only_lines_of(open_warehouse(spark, source), "customer", wanted).fact
+    warehouse = open_warehouse(spark, source).sorted_by("customer")
+    lines = only_lines_of(warehouse, "customer", F.col("customer_id") == customer_id).fact
     found = total(lines).where("order_lines > 0")
     return found.select(F.lit(customer_id).alias("customer_id"), *SALES_AND_PROFIT)
 
@@ -56,7 +57,8 @@ def product_lookup(
     spark: SparkSession, source: WarehouseSource, product_id: str = PRODUCT_ID
 ) -> DataFrame:
     """Sales and profit of each member of one product id."""
-    warehouse = only_members(open_warehouse(spark, source), PRODUCT, product_id=product_id)
+    warehouse = open_warehouse(spark, source).sorted_by("product")
+    warehouse = only_members(warehouse, PRODUCT, product_id=product_id)
     warehouse = only_lines_of(warehouse, "product", F.lit(True))
     members = member_totals(warehouse, "product")
     return members.selectExpr("product_key", *PRODUCT.natural_key, *SALES_AND_PROFIT)
@@ -68,8 +70,15 @@ def state_category_lookup(
     """The profitability view's sales and profit for one state and category, per region."""
     warehouse = only_members(open_warehouse(spark, source), LOCATION, state=state)
     warehouse = only_members(warehouse, PRODUCT, category=category)
-    rows = category_region(spark, warehouse)
-    return rows.selectExpr("region", "state", "product_category", *SALES_AND_PROFIT)
+    warehouse = only_lines_of(warehouse, "location", F.lit(True))
+    group, customers = ("region", "state", "category"), warehouse.dimension("customer")
+    if fits_broadcast(customers):
+        rows = total(warehouse.lines(), *group)
+    else:
+        lines = warehouse.lines("order_date", "ship_date", "location", "product")
+        per_customer = total(lines, "customer_key", *group)
+        rows = roll_up(per_customer.join(customers, "customer_key"), *group)
+    return rows.selectExpr("region", "state", "category AS product_category", *SALES_AND_PROFIT)
 
 
 def monthly_category_kpis(
