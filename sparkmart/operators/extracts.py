@@ -44,8 +44,11 @@ def _with_records(extracts: DataFrame) -> DataFrame:
     return derive(split, status=first_that_applies(refusals, ACCEPTED))
 
 
-def inspect_extracts(extracts: DataFrame) -> DataFrame:
-    """Per file: ``status``, ``data_rows`` if readable, its SHA-256, and its text if refused."""
+def split_extracts(extracts: DataFrame) -> DataFrame:
+    """Per file: ``status``, ``data_rows`` if readable, ``sha256``, and its records or its text.
+
+    An accepted file has its data ``records``, and a refused one its ``csv_text``.
+    """
     return _with_records(extracts).selectExpr(
         "file_name",
         "status",
@@ -53,6 +56,7 @@ def inspect_extracts(extracts: DataFrame) -> DataFrame:
         "sha2(csv_text, 256) AS sha256",
         "declared_rows",
         f"if(status = '{ACCEPTED}', NULL, csv_text) AS csv_text",
+        f"if(status = '{ACCEPTED}', slice(records, 2, size(records)), NULL) AS records",
     )
 
 
@@ -64,18 +68,16 @@ def _unquoted(field: str) -> str:
     return f"""if(startswith({field}, '"'), replace({inside}, '""', '"') || {after}, {field})"""
 
 
-def extract_rows(extracts: DataFrame) -> DataFrame:
+def extract_rows(split: DataFrame, *kept: str) -> DataFrame:
     """The data records of accepted files under the feed's column names, as the text that was sent.
 
-    Quoting is undone and an empty field is null; nothing is trimmed or converted.
+    Quoting is undone and an empty field is null; nothing is trimmed or converted. Each record is
+    led by the ``kept`` columns of its file.
     """
-    records = _with_records(extracts).selectExpr(
-        "file_name",
-        f"explode(if(status = '{ACCEPTED}', slice(records, 2, size(records)), NULL)) AS record",
-    )
+    records = split.selectExpr(*kept, "explode(records) AS record")
     fields = f"regexp_extract_all(record || ',', r'\\G({_FIELD}),', 1)"
     cells = f"""if(contains(record, '"'), transform({fields}, field -> {_unquoted("field")}),
         split(record, ','))"""
-    return records.selectExpr("file_name", f"{cells} AS cells").selectExpr(
-        "file_name", *(f"nullif(cells[{i}], '') AS {c}" for i, c in enumerate(FEED.columns))
+    return records.selectExpr(*kept, f"{cells} AS cells").selectExpr(
+        *kept, *(f"nullif(cells[{i}], '') AS {c}" for i, c in enumerate(FEED.columns))
     )

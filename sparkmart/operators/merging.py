@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame
 from sparkmart.functions.expressions import derive, named
 from sparkmart.operators.cleaning import kept_lines
 from sparkmart.operators.dimensions import calendar_rows, distinct_members, keyed_members
-from sparkmart.operators.keys import largest_key, latest_per_key, taken_keys
+from sparkmart.operators.keys import having_key_in, largest_key, latest_per_key
+from sparkmart.operators.ranking import with_position
 from sparkmart.operators.salting import MemberJoins
 from sparkmart.schema import CALENDAR, DATES, FACT, INSERTS, ROLES, Table
+from sparkmart.sources.scratch import stage
 from sparkmart.warehouse import JOIN_ORDER, Warehouse
 
 # Of several versions of a line, the one that sorts last by these columns is current.
 VERSION_ORDER = ("changed_at", "update_id")
+# The table of the versions merged since the last full load.
+VERSIONS = "merged_versions"
 
 
 def current_versions(screened_updates: DataFrame) -> DataFrame:
@@ -22,12 +26,36 @@ def current_versions(screened_updates: DataFrame) -> DataFrame:
     return latest_per_key(valid, ["row_id"], VERSION_ORDER)
 
 
+def compared_with_merged(lines: DataFrame, merged: DataFrame) -> DataFrame:
+    """The lines that no version in ``merged`` outdates; ``is_newer`` unless they are in it."""
+    version = f"struct({', '.join(VERSION_ORDER)})"
+    known = having_key_in(merged, "row_id", lines)
+    latest = known.groupBy("row_id").agg(*named(latest=f"max({version})"))
+    standing = lines.join(latest, "row_id", "left").where(f"nvl({version} >= latest, true)")
+    return derive(standing, is_newer=f"nvl({version} > latest, true)").drop("latest")
+
+
+def missing_days(full_dates: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Calendar rows for the distinct days that it lacks, keyed yyyyMMdd.
+
+    Days whose number another day holds are keyed on from the largest key instead, in date order.
+    """
+    new = calendar_rows(full_dates.join(calendar, "full_date", "left_anti"))
+    new = stage(new.join(calendar.selectExpr(CALENDAR.key, "true AS taken"), CALENDAR.key, "left"))
+    free, clashing = (new.where(test).drop("taken") for test in ("taken IS NULL", "taken"))
+    if clashing.isEmpty():
+        return free
+    after = largest_key(calendar.unionByName(free), CALENDAR.key)
+    unkeyed = clashing.drop(CALENDAR.key)
+    return free.unionByName(with_position(unkeyed, ["full_date"], CALENDAR.key, after=after))
+
+
 def missing_members(lines: DataFrame, stored: DataFrame, dimension: Table) -> DataFrame:
     """The rows that a stored dimension lacks for these lines, keyed on from its largest key."""
     natural_key = list(dimension.natural_key)
     if dimension is CALENDAR:
         used = lines.selectExpr(f"explode(array({', '.join(DATES)})) AS full_date").distinct()
-        return calendar_rows(used.join(stored, natural_key, "left_anti"))
+        return missing_days(used, stored)
     unknown = distinct_members(lines, dimension).join(stored, natural_key, "left_anti")
     keyed = keyed_members(unknown, dimension, after=largest_key(stored, dimension.key))
     return keyed.select(*dimension.columns)
@@ -39,7 +67,8 @@ def fact_changes(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     A natural key that is stored under several surrogate keys resolves to the smallest.
     """
     changes = lines.withColumnRenamed("row_id", "source_row_id")
-    stored = derive(taken_keys(changes, warehouse.fact, "source_row_id"), stored="true")
+    found = having_key_in(warehouse.fact, "source_row_id", changes)
+    stored = found.selectExpr("source_row_id", "true AS stored").distinct()
     joins = MemberJoins(changes, "source_row_id")
     for role in JOIN_ORDER:
         key = f"{role}_key"

@@ -3,42 +3,69 @@
 from __future__ import annotations
 
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.functions import cells
-from sparkmart.operators.extracts import ACCEPTED, extract_rows, inspect_extracts
+from sparkmart.functions.expressions import derive, named
+from sparkmart.functions.money import money
+from sparkmart.operators import cleaning
+from sparkmart.operators.extracts import ACCEPTED, extract_rows, split_extracts
+from sparkmart.operators.keys import having_key_in
+from sparkmart.operators.salting import MemberJoins
 from sparkmart.operators.sizing import spread
-from sparkmart.schema import EXTRACTS, FEED_CELLS
+from sparkmart.plans.maintenance import merge_lines, next_version
+from sparkmart.schema import EXTRACTS
 from sparkmart.session import run_together
+from sparkmart.sources import files
 from sparkmart.sources.publishing import Publication, Snapshot
-from sparkmart.sources.tables import TableSource, open_table, small_frame
+from sparkmart.sources.scratch import staging
+from sparkmart.sources.tables import TableSource, open_table
+
+# A file is known by its name together with its content.
+_IDENTITY = ("file_name", "sha256")
 
 
 def read_extract_folder(
     spark: SparkSession, folder: str, announced: DataFrame | None = None
 ) -> DataFrame:
-    """The ``.csv`` files of a folder as one row each.
+    """Every file of a folder as one row, whatever its suffix; only ``.`` and ``_`` hide a name.
 
     ``announced`` has the ``declared_rows`` by ``file_name``; a file without one is not counted.
     """
-    delivered = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(str(folder))
-    texts = delivered.selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "string(content) AS csv_text"
-    )
+    delivered = spark.read.format("binaryFile").load(str(folder))
+    file_name = "substring_index(path, '/', -1) AS file_name"
+    texts = delivered.selectExpr(file_name, "string(content) AS csv_text")
     # Spark lists files of zero bytes but gives no row for them; they must be refused, not missed.
-    listed = ((unquote(uri.rpartition("/")[2]), "") for uri in delivered.inputFiles())
-    as_empty = small_frame(spark, listed, "file_name string, csv_text string")
+    as_empty = files.listed_by(delivered).selectExpr(file_name, "'' AS csv_text")
     texts = texts.union(as_empty.join(texts, "file_name", "left_anti"))
     if announced is None:
         return texts.selectExpr("file_name", "bigint(NULL) AS declared_rows", "csv_text")
     return texts.join(announced, "file_name", "left").select(*EXTRACTS.columns)
 
 
+def _split(spark: SparkSession, source: TableSource) -> DataFrame:
+    return split_extracts(spread(open_table(spark, source, EXTRACTS)))
+
+
+def _with_numeric_row_id(records: DataFrame) -> DataFrame:
+    row_id = f"if({cells.is_integer('row_id')}, {cells.stripped('row_id')}, NULL)"
+    return derive(records, row_id=f"try_cast({row_id} AS bigint)")
+
+
+def _append_all(publication: Publication, **additions: DataFrame) -> None:
+    steps = {name: partial(publication.append, name, rows) for name, rows in additions.items()}
+    run_together(publication.spark, steps)
+
+
+def _newly_refused(publication: Publication, split: DataFrame) -> DataFrame:
+    refused = split.where(f"status != '{ACCEPTED}'").drop("records")
+    return publication.not_yet_in("refused_files", refused, *_IDENTITY)
+
+
 def read_extract_rows(spark: SparkSession, source: TableSource) -> DataFrame:
     """The records of all acceptable extracts in the feed's 21 columns, as the text sent."""
-    return extract_rows(spread(open_table(spark, source, EXTRACTS)))
+    return extract_rows(_split(spark, source), "file_name")
 
 
 def ingest_extract_files(
@@ -46,21 +73,20 @@ def ingest_extract_files(
 ) -> DataFrame:
     """Land the accepted files of a delivery and set the others aside; returns each file's status.
 
-    ``landed_rows`` and its register ``landed_files`` grow together, and a file name in the register
-    is not landed again. ``refused_files`` keeps each refused text once; a corrected file may come
-    again under the same name.
+    ``landed_rows`` and its register ``landed_files`` grow together. A file that is in the register
+    with the same name and content is not landed again; a known name with new content is.
+    ``refused_files`` likewise keeps each refused text once.
     """
-    extracts = spread(open_table(spark, source, EXTRACTS))
-    with Publication(spark, target) as landing:
-        delivery = landing.write("last_delivery", inspect_extracts(extracts))
-        accepted = delivery.where(f"status = '{ACCEPTED}'").drop("status", "csv_text")
-        refused = delivery.where(f"status != '{ACCEPTED}'")
-        additions = {
-            "landed_rows": extract_rows(landing.not_yet_in("landed_files", extracts, "file_name")),
-            "landed_files": landing.not_yet_in("landed_files", accepted, "file_name"),
-            "refused_files": landing.not_yet_in("refused_files", refused, "file_name", "sha256"),
-        }
-        run_together(spark, {n: partial(landing.append, n, rows) for n, rows in additions.items()})
+    with Publication(spark, target) as landing, staging(spark) as stage:
+        split = stage(_split(spark, source))
+        delivery = landing.write("last_delivery", split.drop("records", "csv_text"))
+        new = landing.not_yet_in("landed_files", split.where(f"status = '{ACCEPTED}'"), *_IDENTITY)
+        _append_all(
+            landing,
+            landed_rows=extract_rows(new, "file_name"),
+            landed_files=new.drop("status", "csv_text", "records"),
+            refused_files=_newly_refused(landing, split),
+        )
     return delivery.select("file_name", "status", "data_rows", "sha256")
 
 
@@ -73,6 +99,76 @@ def ingest_extract_folder(
 
 def landed_feed(spark: SparkSession, target: str) -> DataFrame:
     """All landed records as a feed for any job; a ``row_id`` that is no integer is missing."""
-    row_id = f"if({cells.is_integer('row_id')}, {cells.stripped('row_id')}, NULL)"
-    landed = Snapshot(spark, target).read("landed_rows")
-    return landed.selectExpr(f"try_cast({row_id} AS bigint) AS row_id", *FEED_CELLS)
+    return _with_numeric_row_id(Snapshot(spark, target).read("landed_rows")).drop("file_name")
+
+
+def _with_resent(split: DataFrame) -> DataFrame:
+    """Each file's ``status``, in which all but the first of equal accepted files are resent."""
+    statuses = split.select(*_IDENTITY, "status")
+    accepted = statuses.where(f"status = '{ACCEPTED}'")
+    firsts = accepted.groupBy("sha256").agg(*named(first="min(file_name)"))
+    joined = MemberJoins(statuses, "file_name").join(statuses, firsts, ["sha256"], "left")
+    status = f"if(status = '{ACCEPTED}' AND file_name != first, 'resent', status)"
+    return joined.selectExpr("file_name", f"{status} AS status")
+
+
+def _account(statuses: DataFrame, screened: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per file, what became of its records; ``loaded`` are the fact rows as read back."""
+    stored = loaded.selectExpr("source_row_id AS row_id", "sales_key", "sales")
+    kept = screened.where("faults = 0").select("file_name", "row_id").join(stored, "row_id", "left")
+    rejected = screened.where("faults != 0").select("file_name")
+    counts = {
+        "rejected_rows": "count_if(row_id IS NULL)",
+        "known_rows": "count(row_id) - count(sales_key)",
+        "loaded_rows": "count(sales_key)",
+    }
+    figures = (
+        kept.unionByName(rejected, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(*named(**counts, loaded_sales="sum(sales)", last_sales_key="max(sales_key)"))
+    )
+    return derive(
+        statuses.join(figures, "file_name", "left"),
+        **{name: f"coalesce({name}, 0)" for name in counts},
+        loaded_sales=money("coalesce(loaded_sales, 0)"),
+    )
+
+
+def load_delivered_extracts(
+    spark: SparkSession, source: str, target: str | None = None, extracts: TableSource | None = None
+) -> DataFrame:
+    """Carry a delivery into the warehouse; returns what became of every file's records.
+
+    The records of the accepted files are cleaned as one feed. Lines whose id is stored already
+    change nothing, so a delivery can be repeated. The others are added like the new lines of a
+    merge. ``refused_files`` and ``rejected_records`` are published together with the five tables.
+    """
+    with next_version(spark, source, target) as publication, staging(spark) as stage:
+        split = stage(_split(spark, source if extracts is None else extracts))
+        statuses = stage(_with_resent(split))
+        taken = split.join(statuses.where(f"status = '{ACCEPTED}'"), "file_name", "left_semi")
+        records = stage(_with_numeric_row_id(extract_rows(taken, *_IDENTITY)))
+        screened = stage(cleaning.screen_feed(records))
+        lines = cleaning.kept_lines(screened)
+        stored = publication.warehouse().fact.selectExpr("source_row_id AS row_id")
+        known = having_key_in(stored, "row_id", lines)
+        _, loaded = merge_lines(publication, stage(lines.join(known, "row_id", "left_anti")))
+        rejected = cleaning.rejected_rows(screened, *_IDENTITY)
+        _append_all(
+            publication,
+            refused_files=_newly_refused(publication, split),
+            rejected_records=publication.not_yet_in("rejected_records", rejected, *_IDENTITY),
+        )
+        return publication.write("last_delivery", _account(statuses, screened, loaded))
+
+
+def load_extract_folder(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    target: str | None = None,
+    announced: DataFrame | None = None,
+) -> DataFrame:
+    """Carry a delivery that arrives as a folder of CSV files into the warehouse."""
+    extracts = read_extract_folder(spark, folder, announced)
+    return load_delivered_extracts(spark, source, target, extracts)

@@ -7,7 +7,7 @@ as it is; further inserts and merges into that target go on from the copy.
 
 from __future__ import annotations
 
-import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,32 +16,35 @@ from sparkmart.errors import CheckFailed
 from sparkmart.operators import cleaning, merging
 from sparkmart.operators.fingerprint import fingerprint
 from sparkmart.operators.inserts import INSERTED, with_insert_status, with_next_sales_keys
+from sparkmart.operators.keys import having_key_in
 from sparkmart.operators.layout import LOOKUP_FILTERS, UNKNOWN_YEAR, YEAR, arranged_by_year
 from sparkmart.operators.sizing import spread
 from sparkmart.operators.totals import SALES_AND_PROFIT, total
-from sparkmart.schema import CALENDAR, DIMENSIONS, FACT, INSERTS, UPDATES, Table
+from sparkmart.plans.sharing import WarehousePublication
+from sparkmart.schema import CALENDAR, DATES, DIMENSIONS, FACT, INSERTS, MEASURES, UPDATES, Table
 from sparkmart.session import run_together
 from sparkmart.sources import scratch
-from sparkmart.sources.publishing import Publication
+from sparkmart.sources.publishing import Publication, Snapshot
 from sparkmart.sources.scratch import staging
 from sparkmart.sources.tables import TableSource, open_table
 from sparkmart.warehouse import Warehouse, locate_star
 
-log = logging.getLogger(__name__)
 
+def _state_of(spark: SparkSession, source: str) -> dict:
+    """A warehouse's tables, and with them the record of the line versions merged into it."""
+    published = Snapshot(spark, source).tables
+    versions = {name: table for name, table in published.items() if name == merging.VERSIONS}
+    return locate_star(spark, source) | versions
 
-def _next_version(spark: SparkSession, source: str, target: str | None) -> Publication:
+
+def next_version(spark: SparkSession, source: str, target: str | None) -> WarehousePublication:
     """The target's next version. A target without a warehouse starts from the source's tables."""
-    publication = Publication(spark, target)
+    publication = WarehousePublication(spark, target)
     if FACT.name not in publication.tables:
-        publication.tables |= locate_star(spark, source)
+        publication.tables |= _state_of(spark, source)
     return publication
 
 
-def _pending(publication: Publication) -> Warehouse:
-    return Warehouse.stored(publication.spark, publication.tables)
-
-
 def _append_to_fact(publication: Publication, rows: DataFrame) -> DataFrame:
     """Add rows in the layout that the fact already has."""
     if publication.tables[FACT.name].partition_by != YEAR:
@@ -55,14 +58,17 @@ def checked_fact_insert(
 ) -> DataFrame:
     """Append the offered rows that meet all constraints; returns each row's ``status`` and key.
 
-    The others are published whole as ``refused_inserts``. A repeated offer adds nothing, as its
-    row ids are then taken.
+    The others are added whole to ``refused_inserts``. A repeated offer adds nothing there, as it
+    is known by its fingerprint, and nothing to the fact, as its row ids are then taken.
     """
     rows = open_table(spark, source if offered is None else offered, INSERTS)
-    with _next_version(spark, source, target) as publication, staging(spark) as stage:
-        warehouse = _pending(publication)
+    with next_version(spark, source, target) as publication, staging(spark) as stage:
+        warehouse = publication.warehouse()
         marked = stage(with_insert_status(rows, warehouse))
-        refused = publication.write("refused_inserts", marked.where(f"status != '{INSERTED}'"))
+        refused = scratch.stage(marked.where(f"status != '{INSERTED}'"))
+        unseen = publication.not_yet_in("insert_offers", fingerprint(rows), "fingerprint")
+        if not publication.append("insert_offers", unseen).isEmpty():
+            publication.append("refused_inserts", refused)
         keyed = with_next_sales_keys(marked.where(f"status = '{INSERTED}'"), warehouse.fact)
         inserted = _append_to_fact(publication, keyed)
     identity = ("source_row_id", "order_id", "product_key")
@@ -71,30 +77,49 @@ def checked_fact_insert(
     )
 
 
-def _extend_dimension(publication: Publication, lines: DataFrame, dimension: Table) -> None:
-    stored = publication.read(dimension.name)
-    new_rows = merging.missing_members(lines, stored, dimension)
-    if dimension is CALENDAR:
-        clashes = new_rows.join(stored, CALENDAR.key, "left_semi").count()
-        publication.notes["calendar_key_clashes"] = clashes
-        if clashes:
-            log.warning("%d new days were not added: other days hold their yyyyMMdd keys", clashes)
-            new_rows = new_rows.join(stored, CALENDAR.key, "left_anti")
-    publication.append(dimension.name, new_rows)
-
-
-def _merge_into_fact(publication: Publication, changes: DataFrame) -> None:
-    """Rewrite the fact with the changes; of one stored by year, only the years with updates."""
-    fact = publication.read(FACT.name)
-    inserted = with_next_sales_keys(changes.where(f"action = '{INSERTED}'"), fact)
-    if YEAR not in fact.columns:
-        publication.write(FACT.name, merging.with_updates(fact, changes).unionByName(inserted))
-        return
-    updated = fact.join(changes, "source_row_id", "left_semi").select(YEAR).distinct()
-    # Lines with an unknown date are placed anew too, as the calendar may have gained their day.
-    years = [UNKNOWN_YEAR, *(row[YEAR] for row in updated.collect())]
-    rewritten = merging.with_updates(publication.take_partitions(FACT.name, years), changes)
-    _append_to_fact(publication, rewritten.unionByName(inserted))
+def _extend_dimension(publication: Publication, lines: DataFrame, dimension: Table) -> DataFrame:
+    new_rows = merging.missing_members(lines, publication.read(dimension.name), dimension)
+    return publication.append(dimension.name, new_rows)
+
+
+def _require_all_merged(lines: DataFrame, written: Warehouse, expected_rows: int) -> None:
+    compared = ["source_row_id", *DATES, *MEASURES]
+    sent = lines.withColumnRenamed("row_id", "source_row_id")
+    lost = sent.join(written.lines(*DATES), compared, "left_anti").count()
+    rows = written.fact.count()
+    if lost or rows != expected_rows:
+        raise CheckFailed(
+            f"nothing was published: {lost} lines are not in the fact with their own dates and "
+            f"amounts, and {rows} rows were written for {expected_rows}"
+        )
+
+
+def merge_lines(publication: WarehousePublication, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert clean lines with distinct ids; returns the changes and the fact rows written.
+
+    Only the files that hold an updated line are rewritten. What is written is read back, and the
+    job fails unless every line is there.
+    """
+    steps = {d: partial(_extend_dimension, publication, lines, d) for d in DIMENSIONS}
+    new_days = run_together(publication.spark, steps)[CALENDAR]
+    warehouse = publication.warehouse()
+    changes = scratch.stage(merging.fact_changes(lines, warehouse))
+
+    def affected(fact: DataFrame) -> DataFrame:
+        updated = having_key_in(fact, "source_row_id", changes.where("action = 'updated'"))
+        if YEAR not in fact.columns:
+            return updated
+        # Lines whose day the calendar has just gained move to that day's year.
+        undated = fact.where(f"{YEAR} = {UNKNOWN_YEAR}")
+        gained = new_days.selectExpr("date_key AS order_date_key")
+        return updated.unionByName(having_key_in(undated, "order_date_key", gained))
+
+    inserted = with_next_sales_keys(changes.where(f"action = '{INSERTED}'"), warehouse.fact)
+    taken = publication.take_files(FACT.name, affected)
+    rows = merging.with_updates(taken, changes).unionByName(inserted)
+    written = _append_to_fact(publication, rows)
+    _require_all_merged(lines, warehouse.replacing(FACT, written), taken.count() + inserted.count())
+    return changes, written
 
 
 def merge_feed_updates(
@@ -102,21 +127,25 @@ def merge_feed_updates(
 ) -> DataFrame:
     """Upsert the latest valid version of each updated line; returns the fact with its ``action``.
 
-    Dimensions gain the rows that the updates need, and existing rows never change. Invalid updates
-    are added to ``rejected_updates``, which is published together with the five tables.
+    Dimensions gain the rows that the updates need, and existing rows never change. A version older
+    than one merged before changes nothing. Invalid updates are added to ``rejected_updates``, which
+    is published together with the five tables.
     """
     rows = open_table(spark, source if updates is None else updates, UPDATES)
-    with _next_version(spark, source, target) as publication, staging(spark) as stage:
+    with next_version(spark, source, target) as publication, staging(spark) as stage:
         screened = stage(cleaning.screen_rows(spread(rows)))
         rejected = cleaning.rejected_rows(screened, "update_id", "changed_at").distinct()
-        lines = stage(merging.current_versions(screened))
-        steps = {d.name: partial(_extend_dimension, publication, lines, d) for d in DIMENSIONS}
-        unseen = publication.not_yet_in("rejected_updates", rejected, "update_id")
-        steps["quarantine"] = partial(publication.append, "rejected_updates", unseen)
-        run_together(spark, steps)
-
-        changes = scratch.stage(merging.fact_changes(lines, _pending(publication)))
-        _merge_into_fact(publication, changes)
+        lines = newer = stage(merging.current_versions(screened))
+        if merging.VERSIONS in publication.tables:
+            lines = stage(merging.compared_with_merged(lines, publication.read(merging.VERSIONS)))
+            newer = lines.where("is_newer")
+        additions = {
+            merging.VERSIONS: newer.select("row_id", *merging.VERSION_ORDER).orderBy("row_id"),
+            "rejected_updates": publication.not_yet_in("rejected_updates", rejected, "update_id"),
+        }
+        steps = {name: partial(publication.append, name, new) for name, new in additions.items()}
+        steps[FACT.name] = partial(merge_lines, publication, lines)
+        changes, _ = run_together(spark, steps)[FACT.name]
     return merging.with_action(publication.read(FACT.name), changes)
 
 
@@ -125,13 +154,16 @@ def write_fact_by_year(spark: SparkSession, source: str, target: str | None = No
 
     Nothing is published unless the written rows have the fingerprint of the source's.
     """
-    tables = locate_star(spark, source)
+    tables = _state_of(spark, source)
     warehouse = Warehouse.stored(spark, tables)
     fact = warehouse.fact.select(*FACT.columns)
-    with Publication(spark, target) as publication:
+    with WarehousePublication(spark, target) as publication:
+        publication.tables.pop(merging.VERSIONS, None)
         publication.tables |= tables
         arranged = arranged_by_year(fact, warehouse.table(CALENDAR))
         written = publication.write(FACT.name, arranged, YEAR, **LOOKUP_FILTERS)
+        shares = tables[FACT.name].key_shares
+        publication.tables[FACT.name] = replace(publication.tables[FACT.name], key_shares=shares)
         before, after = fingerprint(fact).union(fingerprint(written.drop(YEAR))).collect()
         if before != after:
             raise CheckFailed("the rows read back differ from the fact table")

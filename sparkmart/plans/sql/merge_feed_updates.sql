@@ -10,10 +10,19 @@ WITH found AS (
             WHERE d.country = w.country AND d.state = w.state AND d.city = w.city
               AND d.postal_code = w.postal_code) AS place
     FROM $stream_load_updates w
+), new_days AS (
+    SELECT day, strftime(day, '%Y%m%d')::BIGINT AS number,
+           number IN (SELECT date_key FROM dim_date) AS taken
+    FROM (SELECT order_date FROM found WHERE ordered IS NULL
+          UNION SELECT ship_date FROM found WHERE shipped IS NULL) unknown(day)
+), day_keys AS (
+    SELECT day, if(taken, greatest((SELECT max(date_key) FROM dim_date), max(number) OVER ())
+                          + row_number() OVER (PARTITION BY taken ORDER BY day), number) AS key
+    FROM new_days
 ), keyed AS (
     SELECT row_id AS source_row_id, order_id,
-           coalesce(ordered, strftime(order_date, '%Y%m%d')::BIGINT) AS order_date_key,
-           coalesce(shipped, strftime(ship_date, '%Y%m%d')::BIGINT) AS ship_date_key,
+           coalesce(ordered, (SELECT key FROM day_keys WHERE day = order_date)) AS order_date_key,
+           coalesce(shipped, (SELECT key FROM day_keys WHERE day = ship_date)) AS ship_date_key,
            coalesce(customer, (SELECT coalesce(max(customer_key), 0) FROM dim_customer)
                + dense_rank() OVER (PARTITION BY customer ORDER BY customer_id)) AS customer_key,
            coalesce(product, (SELECT coalesce(max(product_key), 0) FROM dim_product)

@@ -13,12 +13,15 @@ from sparkmart.plans.ingest import (
     ingest_extract_files,
     ingest_extract_folder,
     landed_feed,
+    load_delivered_extracts,
+    load_extract_folder,
     read_extract_rows,
 )
-from sparkmart.schema import EXTRACTS, FEED
+from sparkmart.schema import EXTRACTS, FEED, STAR
 from sparkmart.sources.publishing import Snapshot
 from sparkmart.sources.tables import small_frame
-from tests.rows import feed_row, frame, values
+from tests.comparing import assert_same_rows
+from tests.rows import fact_row, feed_row, frame, star_around, values, write_tables
 
 HEADER = ",".join(FEED.columns)
 LINE = ",".join(map(str, feed_row(1).values()))
@@ -125,3 +128,49 @@ def test_a_rerun_lands_no_file_twice_but_takes_a_corrected_one(spark, tmp_path,
     landed = Snapshot(spark, target).read("landed_rows")
     assert sorted(values(landed, "file_name")) == ["north branch.csv", "south.csv"]
     assert values(landed_feed(spark, target)) == [tuple(feed_row(1).values())] * 2
+
+
+def csv_text(*rows: dict) -> str:
+    return "\n".join([HEADER, *(",".join(map(str, row.values())) for row in rows)])
+
+
+def test_every_file_gets_a_status_and_a_reused_name_lands_its_new_content(spark, tmp_path, target):
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    (folder / "a+b %41.txt").touch()
+    for row_id in (1, 2, 2, 1):
+        (folder / "B.CSV").write_text(csv_text(feed_row(row_id)))
+        statuses = values(ingest_extract_folder(spark, str(folder), target), "file_name", "status")
+        assert sorted(statuses) == [("B.CSV", "accepted"), ("a+b %41.txt", "bad_header")]
+    assert sorted(values(landed_feed(spark, target), "row_id")) == [1, 2]
+
+
+def test_a_delivery_is_loaded_once_with_every_record_accounted_for(spark, tmp_path, target):
+    source, folder = write_tables(tmp_path / "in", star_around([fact_row(7)])), tmp_path / "new"
+    folder.mkdir()
+    north = csv_text(feed_row(7), feed_row(" +09 ", sales="2.5", customer_id="C-9"), feed_row(3))
+    south = csv_text(feed_row("003"), feed_row("4.0"), feed_row(8))
+    for name, text in {"a.csv": north, "B.csv": north, "c.csv": south, "d.csv": "?"}.items():
+        (folder / name).write_text(text)
+    assert sorted(values(load_extract_folder(spark, source, str(folder), target))) == [
+        ("B.csv", "accepted", 1, 1, 1, 2.5, 9),
+        ("a.csv", "resent", 0, 0, 0, 0, None),
+        ("c.csv", "accepted", 2, 0, 1, 10, 8),
+        ("d.csv", "bad_header", 0, 0, 0, 0, None),
+    ]
+    first = Snapshot(spark, target)
+    assert not any(values(load_extract_folder(spark, source, str(folder), target), "loaded_rows"))
+    for name in (*(table.name for table in STAR), "refused_files", "rejected_records"):
+        assert_same_rows(Snapshot(spark, target).read(name), first.read(name))
+
+    (folder / "c.csv").write_text(csv_text(feed_row(20)))
+    again = load_extract_folder(spark, source, str(folder), target)
+    assert ("c.csv", 1) in values(again, "file_name", "loaded_rows")
+
+
+def test_the_counts_of_a_real_delivery_add_up(spark, medium):
+    sent = dict(values(ingest_extract_files(spark, medium), "file_name", "data_rows"))
+    loaded = load_delivered_extracts(spark, medium).collect()
+    assert len(loaded) == len(sent) and "resent" in {file.status for file in loaded}
+    for name, status, *counts, _, _ in loaded:
+        assert sum(counts) == (sent[name] if status == "accepted" else 0)
