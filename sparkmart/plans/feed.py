@@ -13,10 +13,9 @@ from sparkmart.operators import cleaning
 from sparkmart.operators.fingerprint import fingerprint
 from sparkmart.quality import profile
 from sparkmart.quality.figures import Figures, feed_figures
-from sparkmart.schema import FEED
 from sparkmart.sources.publishing import Publication
 from sparkmart.sources.scratch import staging
-from sparkmart.sources.tables import TableSource, open_feed, table_path
+from sparkmart.sources.tables import TableSource, open_feed
 
 PROFILES = {
     "summary": profile.feed_summary,
@@ -32,15 +31,8 @@ PROFILES = {
 
 
 def feed_signature(spark: SparkSession, source: TableSource) -> str:
-    """A digest that changes whenever the feed does.
-
-    For files it covers each one's name, size and modification time, so no data is read. A
-    DataFrame leaves no such trace, and its rows are fingerprinted instead.
-    """
-    if not isinstance(source, DataFrame):
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        source = listing.load(table_path(spark, source, FEED)).drop("content")
-    return fingerprint(source).first().fingerprint
+    """A digest of every cell of the feed as it is now, whatever its files are like."""
+    return fingerprint(open_feed(spark, source)).first().fingerprint
 
 
 class StagedFeed:
