@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkmart.errors import PublishConflict
 from sparkmart.functions.expressions import derive
 from sparkmart.schema import Table
+from sparkmart.session import SHUFFLE_PARTITIONS, session_settings
+from sparkmart.sources import files
 from sparkmart.sources.publishing import Publication, Snapshot
 from sparkmart.sources.scratch import scratch_folder
 
 BACKFILL_BATCHES = 3
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000
@@ -24,6 +36,21 @@ def read_arrivals(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
+def state_on_disk(spark: SparkSession, partitions: int | None) -> AbstractContextManager:
+    """Settings for starting a stream whose state is never forgotten, and so outgrows the heap.
+
+    ``partitions`` is fixed at the first start; the default is the session's shuffle setting.
+    """
+    fixed = {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}
+    return session_settings(spark, _STATE_SETTINGS | fixed)
+
+
+def _stream_identity(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id that Spark gives a stream when it creates its checkpoint."""
+    path = f"{checkpoint}/metadata"
+    return json.loads(files.read_text(spark, path))["id"] if files.exists(spark, path) else None
+
+
 def publish_batches(
     stream: DataFrame,
     target: str,
@@ -35,7 +62,12 @@ def publish_batches(
 
     The batch number is published in the same manifest as the tables. A batch that Spark repeats
     after a stop is therefore recognised, and only drained so that stateful operators can commit.
+    Numbers only mean something within one checkpoint, so a target that has lost its own is refused.
     """
+    spark, checkpoint = stream.sparkSession, f"{target}/_stream"
+    notes, identity = Snapshot(spark, target).notes, _stream_identity(spark, checkpoint)
+    if "batch" in notes and (identity is None or identity != notes.get("stream", identity)):
+        raise PublishConflict(f"{checkpoint} is not the checkpoint that this target was built with")
 
     def publish(batch: DataFrame, number: int) -> None:
         publication = Publication(batch.sparkSession, target)
@@ -44,7 +76,7 @@ def publish_batches(
             return
         with publication:
             apply(publication, batch)
-            publication.notes["batch"] = number
+            publication.notes |= {"batch": number, "stream": _stream_identity(spark, checkpoint)}
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -68,10 +100,10 @@ def backfill(
     # Rows are dealt out in short runs, which keeps most orders whole and needs no shuffle.
     part = f"monotonically_increasing_id() div 16 % {batches}"
     derive(rows.select(*table.columns), part=part).write.parquet(arrivals, partitionBy="part")
-    files = len(spark.read.schema(table.ddl).parquet(arrivals).inputFiles())
-    if not files:
+    written = spark.read.format("binaryFile").load(arrivals).count()
+    if not written:
         # One empty file makes one empty batch, which publishes the job's empty tables.
         rows.write.parquet(f"{arrivals}/empty")
-    stream = read_arrivals(spark, arrivals, table, max(ceil(files / batches), 1))
+    stream = read_arrivals(spark, arrivals, table, max(ceil(written / batches), 1))
     start(stream, target).awaitTermination()
     return Snapshot(spark, target)

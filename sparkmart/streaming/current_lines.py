@@ -15,7 +15,10 @@ from sparkmart.sources.publishing import Publication
 from sparkmart.sources.scratch import staging
 from sparkmart.sources.tables import TableSource, open_table
 from sparkmart.streaming.batches import backfill, publish_batches
-from sparkmart.streaming.upsert import upsert
+from sparkmart.streaming.upsert import UpsertedTable
+
+CURRENT_LINES = UpsertedTable("current_lines", "row_id", VERSION_ORDER)
+REJECTED_UPDATES = UpsertedTable("rejected_updates", "update_id", ("changed_at",))
 
 
 def _apply_updates(publication: Publication, updates: DataFrame) -> None:
@@ -23,18 +26,15 @@ def _apply_updates(publication: Publication, updates: DataFrame) -> None:
         screened = stage(cleaning.screen_rows(updates))
         valid = cleaning.kept_lines(screened, "update_id", "changed_at")
         invalid = cleaning.rejected_rows(screened, "update_id", "changed_at")
-        tables = {
-            "current_lines": (valid, "row_id", VERSION_ORDER),
-            "rejected_updates": (invalid, "update_id", ["changed_at"]),
-        }
-        steps = {name: partial(upsert, publication, name, *how) for name, how in tables.items()}
+        tables = {CURRENT_LINES: valid, REJECTED_UPDATES: invalid}
+        steps = {table: partial(table.upsert, publication, rows) for table, rows in tables.items()}
         run_together(publication.spark, steps)
 
 
 def start_load_updates(
     updates: DataFrame, target: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``current_lines`` and the quarantine ``rejected_updates`` up to date.
+    """Keep ``CURRENT_LINES`` and the quarantine ``REJECTED_UPDATES`` up to date.
 
     The stored version takes part in every comparison, so neither an old version that arrives late
     nor a redelivered copy changes anything.
@@ -45,4 +45,4 @@ def start_load_updates(
 def stream_load_updates(spark: SparkSession, source: TableSource) -> DataFrame:
     """The current lines after all stored updates have been streamed."""
     published = backfill(open_table(spark, source, UPDATES), UPDATES, start_load_updates)
-    return published.read("current_lines").drop("bucket")
+    return CURRENT_LINES.read(published)

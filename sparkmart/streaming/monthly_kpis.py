@@ -1,8 +1,9 @@
 """The monthly KPI view, kept current as fact lines arrive.
 
-A late line with an earlier date moves its whole order to another month. So each batch's totals per
-order are appended to ``order_parts``. For the orders in a batch, the months then lose what these
-orders contributed before and gain what they contribute now; no other order is shuffled.
+A late line with an earlier date moves its whole order to another month. So Spark's state store
+keeps each order's totals, and which months it was seen in by which batch. For the orders in a
+batch, the months then lose what these orders contributed before and gain what they contribute now.
+No other order is read.
 """
 
 from __future__ import annotations
@@ -13,66 +14,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmart.functions import days
-from sparkmart.operators.totals import ADDITIVE, roll_up, total
+from sparkmart.functions.expressions import derive, named
+from sparkmart.functions.money import money
 from sparkmart.reports.views import as_monthly_kpis
 from sparkmart.schema import FACT
 from sparkmart.sources.publishing import Publication
-from sparkmart.streaming.batches import backfill, publish_batches
-from sparkmart.warehouse import Warehouse, WarehouseSource, open_warehouse
+from sparkmart.streaming.batches import backfill, publish_batches, state_on_disk
+from sparkmart.warehouse import WarehouseSource, open_warehouse
 
-COMPACT_AFTER_BATCHES = 100
+_AMOUNTS = {"total_sales": "sales", "total_profit": "profit", "total_quantity": "quantity"}
 
-_EARLIEST = {"order_date": "min(order_date)"}
 
-
-def _month_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per touched order, its old totals with sign -1 and its new totals with sign +1."""
-    known = earlier.join(arrived, "order_id", "left_semi")
-    signed = known.selectExpr("*", "explode(array(-1L, 1L)) AS sign").unionByName(
-        arrived.selectExpr("*", "1L AS sign")
-    )
-    return roll_up(signed, "order_id", "sign", **_EARLIEST).selectExpr(
-        f"{days.month_start('order_date')} AS month_start",
-        "sign AS number_of_orders",
-        *(f"if(sign < 0, -{measure}, {measure}) AS {measure}" for measure in ADDITIVE),
+def _lines_and_their_orders(lines: DataFrame) -> DataFrame:
+    """A stream of each batch's lines, and with ``sightings`` the running totals of their orders."""
+    # In a stream the current time is that of the batch, and is the same when a batch is repeated.
+    when = named(batch="current_timestamp()", month_start=days.month_start("order_date"))
+    arrived = lines.select("order_id", *when, *named(**_AMOUNTS))
+    orders = arrived.groupBy("order_id").agg(
+        *named(**{amount: f"sum({amount})" for amount in _AMOUNTS}),
+        *named(sightings="collect_set(struct(month_start, batch))"),
     )
+    return arrived.unionByName(orders, allowMissingColumns=True)
 
 
-def _apply_lines(
-    warehouse: Warehouse, compact_after: int, publication: Publication, fact: DataFrame
-) -> None:
-    before = {name: publication.read(name) for name in publication.tables}
-    parts = total(warehouse.replacing(FACT, fact).lines(), "order_id", **_EARLIEST)
-    arrived = publication.append("order_parts", parts)
-
-    changes = _month_changes(before.get("order_parts", arrived.limit(0)), arrived)
-    if "monthly_kpis" in before:
-        stored = before["monthly_kpis"].selectExpr(
-            "make_date(order_year, order_month, 1) AS month_start", "*"
-        )
-        changes = changes.unionByName(stored, allowMissingColumns=True)
-    months = roll_up(changes, "month_start", number_of_orders="sum(number_of_orders)")
+def _month_changes(batch: DataFrame) -> DataFrame:
+    """Per touched order, its totals in its month, and its earlier ones negated in theirs."""
+    orders = batch.groupBy("order_id").agg(
+        *named(batch="max(batch)", sightings="any_value(sightings, true)"),
+        *named(**{f"now_{a}": f"sum({a}) FILTER (WHERE batch IS NULL)" for a in _AMOUNTS}),
+        *named(**{f"undo_{a}": f"sum(if(batch IS NULL, -{a}, {a}))" for a in _AMOUNTS}),
+    )
+    placed = derive(
+        orders,
+        new_month="array_min(sightings).month_start",
+        old_month="array_min(filter(sightings, seen -> seen.batch != batch)).month_start",
+    )
+    now, undo = (", ".join(f"{kind}_{amount}" for amount in _AMOUNTS) for kind in ("now", "undo"))
+    return placed.selectExpr(
+        f"""stack(2, new_month, 1L, {now}, old_month, -1L, {undo})
+            AS (month_start, number_of_orders, {", ".join(_AMOUNTS)})"""
+    ).where("month_start IS NOT NULL")
+
+
+def _apply_lines(publication: Publication, batch: DataFrame) -> None:
+    changes = _month_changes(batch)
+    if "monthly_kpis" in publication.tables:
+        stored = publication.read("monthly_kpis")
+        stored = derive(stored, month_start="make_date(order_year, order_month, 1)")
+        changes = changes.unionByName(stored.select(changes.columns))
+    sums = {name: f"sum({name})" for name in ("total_quantity", "number_of_orders")}
+    sums |= {name: money(f"sum({name})") for name in ("total_sales", "total_profit")}
+    months = changes.groupBy("month_start").agg(*named(**sums))
     publication.write("monthly_kpis", as_monthly_kpis(months.where("number_of_orders > 0")))
 
-    if len(publication.tables["order_parts"].folders) > compact_after:
-        orders = roll_up(publication.read("order_parts"), "order_id", **_EARLIEST)
-        publication.write("order_parts", orders)
-
 
 def start_monthly_kpis(
     fact: DataFrame,
     target: str,
     dimensions: WarehouseSource,
     interval: str | None = None,
-    compact_after: int = COMPACT_AFTER_BATCHES,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the table ``monthly_kpis`` current, resolving lines against a warehouse's dimensions."""
-    warehouse = open_warehouse(fact.sparkSession, dimensions)
-    return publish_batches(fact, target, partial(_apply_lines, warehouse, compact_after), interval)
+    lines = open_warehouse(fact.sparkSession, dimensions).replacing(FACT, fact).lines()
+    with state_on_disk(fact.sparkSession, state_partitions):
+        changes = _lines_and_their_orders(lines)
+        return publish_batches(changes, target, _apply_lines, interval, "update")
 
 
 def stream_monthly_kpis(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """The monthly figures after the whole stored fact has been streamed."""
-    warehouse = open_warehouse(spark, source)
-    start = partial(start_monthly_kpis, dimensions=warehouse)
+    warehouse, cores = open_warehouse(spark, source), spark.sparkContext.defaultParallelism
+    start = partial(start_monthly_kpis, dimensions=warehouse, state_partitions=cores)
     return backfill(warehouse.fact, FACT, start).read("monthly_kpis")

@@ -11,24 +11,15 @@ from sparkmart.functions.expressions import named
 from sparkmart.functions.money import money_sum
 from sparkmart.operators.cleaning import screen_rows
 from sparkmart.schema import UPDATES
-from sparkmart.session import SHUFFLE_PARTITIONS, session_settings
 from sparkmart.sources.publishing import Publication
 from sparkmart.sources.tables import TableSource, open_table
-from sparkmart.streaming.batches import backfill, publish_batches
+from sparkmart.streaming.batches import backfill, publish_batches, state_on_disk
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
 _UTC_DAY = f"""date_from_unix_date(int(
     (unix_micros(changed_at) - pmod(unix_micros(changed_at), {_MICROSECONDS_PER_DAY}))
     div {_MICROSECONDS_PER_DAY}))"""
 
-# The ids seen so far are never forgotten, so they are kept on disk rather than on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def daily_quality(updates: DataFrame) -> DataFrame:
     """Per UTC day of change: all deliveries, and their distinct updates, rejects and sales."""
@@ -59,14 +50,8 @@ def start_update_quality(
     interval: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``update_quality`` current after every batch.
-
-    ``state_partitions`` is fixed at the first start; the default is the session's shuffle setting.
-    """
-    settings = dict(_STATE_SETTINGS)
-    if state_partitions:
-        settings[SHUFFLE_PARTITIONS] = str(state_partitions)
-    with session_settings(updates.sparkSession, settings):
+    """Keep the table ``update_quality`` current after every batch."""
+    with state_on_disk(updates.sparkSession, state_partitions):
         return publish_batches(daily_quality(updates), target, _publish_days, interval, "complete")
 
 

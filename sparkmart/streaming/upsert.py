@@ -1,55 +1,68 @@
-"""Upserting into a published table while rewriting only the part that a batch touches."""
+"""A published table of the latest version per key, in which a batch costs only its own size.
+
+Batches are appended to a recent part without reading anything. Once that is half the size of the
+settled part the two are compacted, so every row is rewritten a constant number of times on average.
+Both parts are sorted by key, which lets lookups of a few keys skip nearly all of them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from sparkmart.functions.expressions import derive
-from sparkmart.operators.keys import latest_per_key
+from sparkmart.operators.keys import having_key_in, latest_per_key
+from sparkmart.operators.layout import SHORT_PAGES
 from sparkmart.operators.sizing import estimated_bytes
-from sparkmart.sources.publishing import Publication
-
-BUCKET_BYTES = 256 << 20
-# Runs of about a million consecutive ids share a bucket, so new rows and corrections of recent ones
-# touch few buckets. Stored tables depend on this number.
-_RUN_BITS = 20
-
-
-def _bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    return derive(rows, bucket=f"pmod(xxhash64(shiftright({key}, {_RUN_BITS})), {buckets})")
-
-
-def upsert(
-    publication: Publication,
-    name: str,
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    bucket_bytes: int = BUCKET_BYTES,
-) -> None:
-    """Keep the last version by ``order`` of each integer key, in a table with a ``bucket`` column.
-
-    A table starts as one bucket. When it outgrows its buckets it is rewritten once into at least
-    four times as many, so scattered ids never cause tiny files, nor growth huge rewrites.
-    """
-    note = f"{name}_buckets"
-    buckets = publication.notes.get(note, 1)
-    fresh = latest_per_key(rows, [key], order)
-    if name not in publication.tables:
-        publication.write(name, _bucketed(fresh, key, buckets), "bucket")
-        return
-
-    touched = range(buckets)
-    filled = estimated_bytes(publication.read(name)) // bucket_bytes
-    if filled >= buckets:
-        buckets = publication.notes[note] = 4 * filled
-    elif buckets > 1:
-        arriving = _bucketed(rows, key, buckets).select("bucket").distinct()
-        touched = [row.bucket for row in arriving.collect()]
-
-    both = publication.take_partitions(name, touched).drop("bucket").unionByName(fresh)
-    # With at most two rows per key left, one range shuffle pairs them and clusters the files.
-    paired = _bucketed(both, key, buckets).repartitionByRange("bucket", key)
-    publication.append(name, latest_per_key(paired, ["bucket", key], order))
+from sparkmart.sources.publishing import Publication, Snapshot
+
+
+@dataclass(frozen=True)
+class UpsertedTable:
+    """Of the rows that share the integer ``key``, the one that sorts last by ``order`` counts."""
+
+    name: str
+    key: str
+    order: Sequence[str]
+    max_recent_batches: int = 100
+
+    @property
+    def parts(self) -> tuple[str, str]:
+        return f"{self.name}_settled", f"{self.name}_recent"
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [self.key], self.order)
+
+    def upsert(self, publication: Publication, rows: DataFrame) -> None:
+        settled, recent = self.parts
+
+        def compact(name: str, versions: DataFrame) -> None:
+            publication.write(name, self.latest(versions).orderBy(self.key), **SHORT_PAGES)
+
+        if settled in publication.tables:
+            fresh = self.latest(rows).sortWithinPartitions(self.key)
+            publication.append(recent, fresh, **SHORT_PAGES)
+            old, new = map(publication.read, self.parts)
+            if 2 * estimated_bytes(new) < estimated_bytes(old):
+                if len(publication.tables[recent].folders) > self.max_recent_batches:
+                    compact(recent, new)
+                return
+            rows = old.unionByName(new)
+        compact(settled, rows)
+        publication.tables.pop(recent, None)
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """All current rows. Only the keys of the recent part are aggregated."""
+        settled, recent = self.parts
+        if recent not in snapshot.tables:
+            return snapshot.read(settled)
+        old, new = map(snapshot.read, self.parts)
+        contested = self.latest(old.join(new, self.key, "left_semi").unionByName(new))
+        return old.join(new, self.key, "left_anti").unionByName(contested).select(old.columns)
+
+    def look_up(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``keys``."""
+        parts = (snapshot.read(part) for part in self.parts if part in snapshot.tables)
+        return self.latest(having_key_in(reduce(DataFrame.unionByName, parts), self.key, keys))

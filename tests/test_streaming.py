@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -9,15 +10,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sparkmart.errors import PublishConflict
+from sparkmart.operators.keys import having_key_in
+from sparkmart.operators.sizing import rows_scanned
 from sparkmart.plain_sql import statement
-from sparkmart.schema import FACT, UPDATES
+from sparkmart.schema import CORRECTIONS, FACT, UPDATES
 from sparkmart.sources import files
 from sparkmart.sources.publishing import Publication, Snapshot
 from sparkmart.streaming.batches import backfill, read_arrivals
-from sparkmart.streaming.current_lines import start_load_updates
+from sparkmart.streaming.category_kpis import start_category_kpis
+from sparkmart.streaming.current_lines import CURRENT_LINES, REJECTED_UPDATES, start_load_updates
 from sparkmart.streaming.monthly_kpis import start_monthly_kpis
 from sparkmart.streaming.update_quality import start_update_quality
-from sparkmart.streaming.upsert import BUCKET_BYTES, upsert
+from sparkmart.streaming.upsert import UpsertedTable
 from tests.comparing import assert_same_rows, duckdb_over
 from tests.rows import arrow_table, fact_row, star_around, update_row, values, write_tables
 
@@ -54,44 +59,81 @@ def _crash_around_publishing(stream: Stream, published: bool) -> None:
         stream.catch_up()
 
 
-@pytest.mark.parametrize("result", ["current_lines", "update_quality", "monthly_kpis"])
+@pytest.mark.parametrize(
+    "result", ["current_lines", "update_quality", "monthly_kpis", "category_kpis"]
+)
 def test_crashes_before_and_after_publishing_lose_and_repeat_nothing(spark, odd, tmp_path, result):
+    categories = partial(start_category_kpis, warehouse=odd)
     table, start, expected = {
         "current_lines": (UPDATES, start_load_updates, "stream_load_updates"),
         "update_quality": (UPDATES, start_update_quality, "stream_update_quality"),
         "monthly_kpis": (FACT, partial(start_monthly_kpis, dimensions=odd), "monthly_kpis"),
+        "category_kpis": (CORRECTIONS, categories, "stream_category_kpis"),
     }[result]
     rows = pq.read_table(f"{odd}/{table.name}.parquet").to_pylist()[::-1]
     stream = Stream(spark, tmp_path, table, start)
     _crash_around_publishing(stream.deliver(rows[:60]), published=True)
     stream.catch_up()
     _crash_around_publishing(stream.deliver(rows[60:]), published=False)
-    found = stream.catch_up().read(result).drop("bucket")
+    published = stream.catch_up()
+    found = CURRENT_LINES.read(published) if result == "current_lines" else published.read(result)
     assert_same_rows(found, duckdb_over(odd).sql(statement(expected)))
 
 
+def test_a_target_without_its_checkpoint_is_refused(spark, tmp_path):
+    stream = Stream(spark, tmp_path, UPDATES, start_load_updates)
+    stream.deliver([update_row(1, 0, 1)]).catch_up()
+    without_checkpoint = shutil.ignore_patterns("_stream")
+    stream.target = shutil.copytree(stream.target, f"{tmp_path}/copy", ignore=without_checkpoint)
+    with pytest.raises(PublishConflict, match="checkpoint"):
+        stream.deliver([update_row(2, 0, 2)]).catch_up()
+
+
 def test_only_a_newer_valid_version_replaces_a_line(spark, tmp_path):
     stream = Stream(spark, tmp_path, UPDATES, start_load_updates)
     invalid = update_row(3, 9, 1, sales="-1")
     stream.deliver([update_row(2, 5, 1, sales="20"), invalid, update_row(9, 0, 2)]).catch_up()
     second = stream.deliver([update_row(4, 1, 1), update_row(1, 5, 1), invalid]).catch_up()
-    assert sorted(values(second.read("current_lines"), "update_id", "sales")) == [(2, 20), (9, 10)]
-    quarantine = second.read("rejected_updates")
+    assert sorted(values(CURRENT_LINES.read(second), "update_id", "sales")) == [(2, 20), (9, 10)]
+    quarantine = REJECTED_UPDATES.read(second)
     assert values(quarantine, "update_id", "reasons") == [(3, "sales_negative")]
 
 
-def test_a_grown_table_gets_more_buckets_and_only_touched_ones_are_rewritten(spark, target):
-    def publish(version: int, ids: int, bucket_bytes: int = BUCKET_BYTES) -> set[str]:
-        rows = spark.range(ids).selectExpr("shiftleft(id, 30) AS id", f"{version} AS version")
-        with Publication(spark, target) as publication:
-            upsert(publication, "t", rows, "id", ["version"], bucket_bytes)
-        return set(publication.tables["t"].folders)
+def test_a_small_batch_leaves_the_settled_rows_alone_and_a_large_one_compacts(spark, target):
+    table = UpsertedTable("t", "id", ["version"], max_recent_batches=2)
 
-    assert len(publish(version=1, ids=300)) == 1
-    grown = publish(version=2, ids=10, bucket_bytes=600)
-    assert len(grown) >= 4 and len(grown - publish(version=3, ids=1)) == 1
-    versions = values(Snapshot(spark, target).read("t").orderBy("id"), "version")
-    assert versions == [3] + [2] * 9 + [1] * 290
+    def publish(version: int, ids: int) -> list[list[str]]:
+        rows = spark.range(ids).selectExpr("id", f"{version} AS version")
+        with Publication(spark, target) as publication:
+            table.upsert(publication, rows)
+        return [stored.folders for _, stored in sorted(publication.tables.items())]
+
+    (settled,) = publish(version=2, ids=50_000)
+    for version, ids, batches in [(3, 10, 1), (1, 20, 2), (4, 1, 1)]:
+        recent, unchanged = publish(version, ids)
+        assert unchanged == settled and len(recent) == batches
+    published = Snapshot(spark, target)
+    assert values(table.read(published).orderBy("id"), "version") == [4] + [3] * 9 + [2] * 49_990
+    assert sorted(values(table.look_up(published, spark.range(9, 11)))) == [(9, 3), (10, 2)]
+    assert rows_scanned(having_key_in(published.read("t_settled"), "id", spark.range(3))) <= 2000
+
+    (compacted,) = publish(version=3, ids=40_000)
+    counts = table.read(Snapshot(spark, target)).groupBy("version").count()
+    assert compacted != settled and dict(values(counts)) == {4: 1, 3: 39_999, 2: 10_000}
+
+
+def test_a_correction_moves_all_copies_of_a_line_and_an_emptied_group_goes(spark, tmp_path):
+    fact = [fact_row(1), fact_row(2, source_row_id=1)]
+    start = partial(start_category_kpis, warehouse=write_tables(tmp_path / "in", star_around(fact)))
+    stream = Stream(spark, tmp_path, CORRECTIONS, start)
+    steps = [
+        (update_row(1, 9, 1, region="Hills", sales="-1"), [("Coast", 20, 2)]),
+        (update_row(2, 5, 1, region="Hills", sales="7"), [("Hills", 7, 1)]),
+        (update_row(3, 4, 1, region="Plains"), [("Hills", 7, 1)]),
+    ]
+    for correction, expected in steps:
+        groups = stream.deliver([correction]).catch_up().read("category_kpis")
+        assert values(groups, "region", "total_sales", "number_of_lines") == expected
 
 
 def test_a_late_earlier_line_moves_its_whole_order(spark, tmp_path):
@@ -101,13 +143,13 @@ def test_a_late_earlier_line_moves_its_whole_order(spark, tmp_path):
         fact_row(3, order_id="a", order_date_key=20150131),
     ]
     dimensions = write_tables(tmp_path / "warehouse", star_around(lines))
-    start = partial(start_monthly_kpis, dimensions=dimensions, compact_after=1)
+    start = partial(start_monthly_kpis, dimensions=dimensions)
     stream = Stream(spark, tmp_path, FACT, start)
     for line, expected in zip(lines, [("March", 10, 1), ("March", 20, 1), ("January", 30, 1)]):
         published = stream.deliver([line]).catch_up()
         months = published.read("monthly_kpis")
         assert values(months, "month_name", "total_sales", "number_of_orders") == [expected]
-        assert published.read("order_parts").count() == 1
+        assert list(published.tables) == ["monthly_kpis"]
 
 
 def test_a_backfill_takes_several_batches(spark, odd):
