@@ -17,16 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.errors import CheckFailed, SparkmartError
 from sparkmart.plans import audit, feed, ingest, load, maintenance, refresh, reporting, workloads
+from sparkmart.plans.access_paths import check_access_paths
+from sparkmart.plans.customer_history import build_customer_history
+from sparkmart.plans.rehearsal import reload_differences
+from sparkmart.plans.repair import repair_warehouse
+from sparkmart.plans.sharing import DEFAULT_SCHEMA, share_warehouse
 from sparkmart.quality.constraints import constraint_violations
 from sparkmart.quality.dictionary import data_dictionary
+from sparkmart.quality.differences import compare_versions
 from sparkmart.reports import kpis
-from sparkmart.schema import FACT, UPDATES
+from sparkmart.schema import CORRECTIONS, FACT, UPDATES
 from sparkmart.session import build_session
 from sparkmart.sources.publishing import Snapshot
 from sparkmart.sources.sheets import read_sheet_export
 from sparkmart.sources.tables import small_frame
 from sparkmart.streaming.batches import read_arrivals
-from sparkmart.streaming.current_lines import start_load_updates
+from sparkmart.streaming.category_kpis import start_category_kpis
+from sparkmart.streaming.current_lines import CURRENT_LINES, REJECTED_UPDATES, start_load_updates
 from sparkmart.streaming.monthly_kpis import start_monthly_kpis
 from sparkmart.streaming.update_quality import start_update_quality
 
@@ -39,7 +46,11 @@ def _sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
 
 def _show(spark: SparkSession, target: str, table: str) -> DataFrame:
     """Show a table that a job has published."""
-    return Snapshot(spark, target).read(table)
+    published = Snapshot(spark, target)
+    for upserted in (CURRENT_LINES, REJECTED_UPDATES):
+        if table == upserted.name and table not in published.tables:
+            return upserted.read(published)
+    return published.read(table)
 
 
 def _unused_folders(spark: SparkSession, target: str) -> DataFrame:
@@ -69,6 +80,15 @@ def _stream_kpis(
     return _show(spark, target, "monthly_kpis")
 
 
+def _stream_categories(
+    spark: SparkSession, arrivals: str, source: str, target: str, interval: str
+) -> DataFrame:
+    """Keep sales and profit by region, state and category up to date from arriving corrections."""
+    corrections = read_arrivals(spark, arrivals, CORRECTIONS)
+    start_category_kpis(corrections, target, source, interval).awaitTermination()
+    return _show(spark, target, "category_kpis")
+
+
 _ARGUMENTS = {
     "FEED": {"dest": "source", "help": "the feed as Parquet or CSV, or a folder of tables"},
     "WAREHOUSE": {"dest": "source", "help": "a published warehouse, or a folder of tables"},
@@ -78,13 +98,18 @@ _ARGUMENTS = {
     "ARRIVALS": {"dest": "arrivals", "help": "the folder in which Parquet files arrive"},
     "OFFERED": {"dest": "offered", "help": "the fact rows to insert"},
     "UPDATES": {"dest": "updates", "help": "the new and corrected feed rows"},
+    "CORRECTIONS": {"dest": "corrections", "help": "corrected lines with their time of change"},
+    "OLD": {"dest": "old", "type": int, "help": "the number of the earlier version"},
+    "NEW": {"dest": "new", "type": int, "help": "the number of the later version"},
     "TARGET": {"dest": "target", "help": "the folder that the job publishes to"},
     "TABLE": {"dest": "table", "help": "the name of the table"},
     "STATEMENT": {"dest": "statement", "help": "a Spark SQL query"},
     "PERIOD": {"dest": "period", "help": " or ".join(kpis.PERIODS)},
     "--feed": {"help": "the source feed, unless it lies in the warehouse's folder"},
     "--expected-rows": {"type": int, "help": "refuse a feed with another number of rows"},
-    "--by-year": {"action": "store_true", "help": "store the fact by order year"},
+    "--by-year": {"action": "store_true", "help": "prepare the fact for selective reads"},
+    "--until": {"default": refresh.STAGES[-1], "help": "the last stage to run"},
+    "--schema": {"default": DEFAULT_SCHEMA, "help": "the schema of the catalog to use"},
     "--expected": {
         "type": partial(json.loads, parse_float=Decimal),
         "help": 'expected figures as JSON, such as {"rows_fact": 1000}',
@@ -113,7 +138,14 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
         partial(load.strict_load, raise_on_failure=True),
         "FEED TARGET --expected-rows",
     ),
-    "refresh": (refresh.refresh_end_to_end, "FEED TARGET"),
+    "refresh": (refresh.refresh_end_to_end, "FEED TARGET --until"),
+    "load-folder": (ingest.load_extract_folder, "WAREHOUSE FOLDER TARGET"),
+    "access-paths": (check_access_paths, "WAREHOUSE TARGET"),
+    "diff": (compare_versions, "TARGET OLD NEW"),
+    "rehearse": (reload_differences, "WAREHOUSE --feed"),
+    "repair": (repair_warehouse, "WAREHOUSE TARGET"),
+    "history": (build_customer_history, "WAREHOUSE CORRECTIONS TARGET"),
+    "share": (share_warehouse, "TARGET --schema"),
     "validate": (audit.validate_warehouse, "WAREHOUSE TARGET --feed --expected --fail"),
     "reconcile": (
         partial(audit.reconcile_warehouse, raise_on_failure=True),
@@ -135,6 +167,7 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
     "stream-lines": (_stream_lines, "ARRIVALS TARGET --interval"),
     "stream-quality": (_stream_quality, "ARRIVALS TARGET --interval"),
     "stream-kpis": (_stream_kpis, "ARRIVALS WAREHOUSE TARGET --interval"),
+    "stream-categories": (_stream_categories, "ARRIVALS WAREHOUSE TARGET --interval"),
     "show": (_show, "TARGET TABLE"),
     "unused-folders": (_unused_folders, "TARGET"),
 }

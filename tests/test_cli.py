@@ -21,7 +21,7 @@ def run(spark):
 @pytest.mark.parametrize("command", cli.COMMANDS)
 def test_every_command_fits_its_job(command):
     job, arguments = cli.COMMANDS[command]
-    required = [name for name in arguments.split() if not name.startswith("--")]
+    required = ["1" for name in arguments.split() if not name.startswith("--")]
     parsed = vars(cli.build_parser().parse_args([command, *required]))
     for general in ("job", "rows", "save"):
         del parsed[general]

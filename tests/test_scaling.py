@@ -4,23 +4,29 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor, wait
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from sparkmart.models.loss_lines import loss_line_model
+from sparkmart.operators import salting, sizing
+from sparkmart.operators.inserts import with_insert_status
 from sparkmart.operators.salting import MemberJoins
 from sparkmart.operators.sizing import fits_broadcast, spread, with_known_size
 from sparkmart.plain_sql import plain_sql
-from sparkmart.plans import audit, feed, maintenance, star
+from sparkmart.plans import audit, customer_history, feed, load, maintenance, repair, star
 from sparkmart.plans.workloads import WORKLOADS
-from sparkmart.quality import aliases, profile
-from sparkmart.reports import customers, kpis, lookups, products, views
+from sparkmart.quality import aliases, constraints, profile
+from sparkmart.reports import baskets, customers, kpis, lookups, products, views
 from sparkmart.reports.catalog import BUSINESS_REPORTS, REPORTING_VIEWS
-from sparkmart.schema import FEED
+from sparkmart.schema import FACT, FEED, INSERTS, KPI_REQUESTS
 from sparkmart.session import session_settings
-from sparkmart.sources.tables import open_feed
+from sparkmart.sources.tables import open_feed, open_table
+from sparkmart.streaming.monthly_kpis import stream_monthly_kpis
+from sparkmart.warehouse import open_warehouse
 from tests.comparing import assert_same_rows, duckdb_over, side_by_side
-from tests.rows import values
+from tests.rows import frame, values
 
 JIT_LIMIT_BYTES = 8000
 
@@ -76,6 +82,9 @@ def test_results_do_not_depend_on_broadcasts(spark, odd, as_if_large):
         *(star.build_fact, maintenance.merge_feed_updates, aliases.product_alias_groups),
         *(views.sales_detail, kpis.kpis_by_period, lookups.order_lookup),
         *(customers.top_customer_decile, products.abc_classes, profile.feed_summary),
+        *(constraints.constraint_violations, maintenance.checked_fact_insert, stream_monthly_kpis),
+        *(lookups.state_category_lookup, products.below_category_average, baskets.basket_pairs),
+        *(repair.repair_warehouse, customer_history.build_customer_history),
     ]
     for query, rows in zip(queries, side_by_side(lambda q: q(spark, odd).toArrow(), queries)):
         assert_same_rows(rows, duckdb_over(odd).sql(plain_sql(query)))
@@ -130,7 +139,13 @@ def test_category_leaders_are_cut_before_the_shuffle(spark, small):
 
 
 @pytest.mark.parametrize(
-    "query", [lookups.customer_lookup, lookups.product_lookup, lookups.order_range_totals]
+    "query",
+    [
+        lookups.customer_lookup,
+        lookups.product_lookup,
+        lookups.order_range_totals,
+        lookups.state_category_lookup,
+    ],
 )
 def test_lookups_reach_the_scan_of_the_fact(spark, small, query):
     assert re.search(r"PushedFilters: .*(In|EqualTo)\(\w+_key", plan(query(spark, small)))
@@ -140,3 +155,54 @@ def test_a_range_of_order_dates_opens_only_its_years(spark, odd, target):
     maintenance.write_fact_by_year(spark, odd, target)
     text = plan(lookups.order_range_totals(spark, target))
     assert re.search(r"PartitionFilters: .*order_year#\d+ >= 2015.*order_year#\d+ <= 2015", text)
+
+
+def test_no_lines_are_joined_on_a_bare_customer_or_product_key(spark, odd, as_if_large):
+    offered = with_insert_status(open_table(spark, odd, INSERTS), open_warehouse(spark, odd))
+    violations = constraints.constraint_violations(spark, odd)
+    for rows in (offered, violations, loss_line_model(spark, odd)):
+        keys = re.findall(r"hashpartitioning\((?:customer|product)_key#\w+, (\w+)", plan(rows))
+        assert set(keys) == {"_salt"}
+
+
+def test_finding_violations_reads_the_fact_at_most_five_times(spark, odd):
+    warehouse, read = open_warehouse(spark, odd), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    watched = warehouse.replacing(FACT, warehouse.fact.mapInArrow(counted, FACT.ddl))
+    constraints.constraint_violations(spark, watched).collect()
+    assert 0 < read.value <= 5 * warehouse.fact.count()
+
+
+def test_hot_keys_are_found_by_the_load_and_not_by_queries(spark, odd, target, monkeypatch):
+    load.load_warehouse(spark, odd, target)
+    monkeypatch.delattr(salting, "_frequent_keys")
+    warehouse = open_warehouse(spark, target)
+    selection = warehouse.replacing(FACT, warehouse.fact.where("sales > 1"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "_salt" in plan(selection.lines("customer", "product"))
+
+
+def test_equal_requests_are_computed_once_and_their_days_reach_the_scan(spark, odd):
+    year = {"start_date": date(2015, 1, 1), "end_date": date(2015, 12, 31)}
+
+    def orders(copies: int):
+        requests = frame(spark, KPI_REQUESTS, [year | {"request_id": n} for n in range(copies)])
+        calls = kpis._with_selection(kpis._open_requests(spark, requests))
+        return kpis._requested_orders(open_warehouse(spark, odd), calls)
+
+    assert_same_rows(orders(5), orders(1))
+    text = plan(orders(5))
+    assert "In(order_date_key" in text and not re.search(r"partitioning\(order_id.*selection", text)
+
+
+def test_a_large_csv_that_cannot_be_split_is_shared_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "_ROW_GROUP_BYTES", 1000)
+    (tmp_path / "feed.csv").write_text(",".join(FEED.columns) + f"\n1{',x' * 20}" * 20_000)
+    scan = open_feed(spark, tmp_path / "feed.csv")
+    assert scan.rdd.getNumPartitions() == 1
+    assert spread(scan).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
