@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.expressions import derive, named
 from sparkmart.llm.frames import column, row_key, spare_name
 from sparkmart.llm.linking import linked_components, shared_buckets, with_both_ends, working_tables
+from sparkmart.operators.components import relabel
 from sparkmart.operators.salting import MemberJoins
 from sparkmart.sources.scratch import stage as stage_result
 
@@ -41,15 +42,18 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _signatures(lines: DataFrame, chars: int, bands: int, band_bins: int) -> DataFrame:
-    """The two hashes and the ``buckets`` of each distinct line."""
+    """The two hashes and the ``buckets`` of each distinct line, and whether it is ``repeated``."""
     bins = bands * band_bins
-    distinct = lines.groupBy(*_LINE_KEY).agg(*named(wide="encode(any_value(line), 'UTF-32')"))
+    distinct = lines.groupBy(*_LINE_KEY).agg(
+        *named(wide="encode(any_value(line), 'UTF-32')", repeated="count(*) > 1")
+    )
     shingles = distinct.selectExpr("*", f"explode({_shingle_starts('wide', chars)}) AS at")
     hashed = derive(shingles, hash=f"xxhash64(substring(wide, at, {chars * _CHAR_BYTES}))")
     binned = derive(hashed, bin=f"int(shiftright((hash & 65535) * {bins}, 16))")
     # The rows are already partitioned by line, so the shingles are never shuffled.
     minima = binned.groupBy(*_LINE_KEY).agg(
-        *named(**{f"bin_{n}": f"min(hash) FILTER (WHERE bin = {n})" for n in range(bins)})
+        *named(**{f"bin_{n}": f"min(hash) FILTER (WHERE bin = {n})" for n in range(bins)}),
+        *named(repeated="max(repeated) FILTER (WHERE at = 1)"),
     )
 
     def filled(number: int) -> str:
@@ -62,21 +66,21 @@ def _signatures(lines: DataFrame, chars: int, bands: int, band_bins: int) -> Dat
         for band in range(bands)
     )
     in_one = f"explode(array(array({', '.join(f'bin_{n}' for n in range(bins))}))) AS bins"
-    return minima.selectExpr(*_LINE_KEY, in_one).selectExpr(
-        *_LINE_KEY, f"array({', '.join(buckets)}) AS buckets"
+    return minima.selectExpr(*_LINE_KEY, "repeated", in_one).selectExpr(
+        *_LINE_KEY, "repeated", f"array({', '.join(buckets)}) AS buckets"
     )
 
 
 def _similar(pairs: DataFrame, chars: int, threshold: Fraction) -> DataFrame:
-    def shingles(wide: str) -> str:
-        cut = f"string(substring({wide}, at, {chars * _CHAR_BYTES}))"
-        return f"array_distinct(transform({_shingle_starts(wide, chars)}, at -> {cut}))"
-
-    # Generators make each value once, where a filter would compute it again for every use.
-    wide = "encode(of_a.line, 'UTF-32') AS wide_a, encode(of_b.line, 'UTF-32') AS wide_b"
-    sets = f"{shingles('wide_a')} AS set_a, {shingles('wide_b')} AS set_b"
-    for values in (wide, sets):
-        pairs = pairs.selectExpr("*", f"inline(array(struct({values})))")
+    def shingles(line: str) -> str:
+        # Bound to a lambda variable, the bytes are not copied again for every shingle.
+        cut = f"string(substring(wide, at, {chars * _CHAR_BYTES}))"
+        listed = f"transform({_shingle_starts('wide', chars)}, at -> {cut})"
+        return f"array_distinct(transform(array(encode({line}, 'UTF-32')), wide -> {listed})[0])"
+
+    # A generator makes each set once, where a filter would compute it again for every use.
+    sets = f"{shingles('of_a.line')} AS set_a, {shingles('of_b.line')} AS set_b"
+    pairs = pairs.selectExpr("*", f"inline(array(struct({sets})))")
     part, whole = threshold.as_integer_ratio()
     shared = "size(array_intersect(set_a, set_b))"
     return pairs.where(f"{part + whole}L * {shared} >= {part}L * (size(set_a) + size(set_b))")
@@ -106,25 +110,20 @@ def find_duplicate_lines(
         signed = _signatures(lines, shingle_chars, bands, band_bins)
         nodes = stage(derive(signed, node="monotonically_increasing_id()"))
         shared = shared_buckets(nodes.selectExpr("node", "explode(buckets) AS bucket"), stage)
-        involved = stage(nodes.drop("buckets").join(shared.select("node").distinct(), "node"))
-        places = stage(lines.drop("line"))
-        joins = MemberJoins(places, "place")
-        spelled = joins.join(lines, involved.hint("shuffle_hash"), line_key)
-        spelled = stage(spelled.select("node", "line").distinct())
+        collides = shared.selectExpr("node", "true AS collides").distinct()
+        marked = nodes.drop("buckets").join(collides, "node", "left")
+        involved = stage(marked.where("repeated OR collides").drop("repeated"))
+        found = MemberJoins(lines, "place").join(lines, involved.hint("shuffle_hash"), line_key)
+        found = stage(found.selectExpr("node", "place", "if(collides, line, NULL) AS line"))
+        spelled = stage(found.where("line IS NOT NULL").select("node", "line").distinct())
 
         def verify(pairs: DataFrame) -> DataFrame:
             return _similar(with_both_ends(pairs, spelled), shingle_chars, threshold)
 
-        labels = stage(involved.join(linked_components(shared, verify, stage), "node"))
-        labelled = joins.join(places, labels, line_key, "left").selectExpr(
-            "place",
-            "coalesce(component, hash_1) AS hash_1",
-            "if(component IS NULL, hash_2, 0) AS hash_2",
-        )
-        labelled = stage(labelled)
-        classes = labelled.groupBy(line_key).agg(*named(keeper="min(place)", size="count(*)"))
-        repeated = stage(classes.where("size > 1"))
-        judged = MemberJoins(labelled, "place").join(labelled, repeated, line_key)
+        labels = linked_components(shared, verify, stage)
+        placed = stage(relabel(found.selectExpr("place", "node AS component"), labels, "component"))
+        keepers = placed.groupBy("component").agg(*named(keeper="min(place)"))
+        judged = MemberJoins(placed, "place").join(placed, keepers, ["component"])
         return stage_result(judged.where("place != keeper").select("place", "keeper"))
 
 
