@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 8 << 20
+# The step of the SplitMix64 generator: 2^64 divided by the golden ratio.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -34,3 +36,22 @@ def run_indices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for every run, one run after the other."""
     ends = bounds(lengths)
     return np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser, in place."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    values ^= values >> np.uint64(31)
+    return values
+
+
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive hashes; of all together if there are fewer."""
+    width = min(width, len(hashes))
+    combined = np.zeros(len(hashes) - width + 1 if width else 0, np.uint64)
+    for offset in range(width):
+        combined *= GOLDEN
+        combined += hashes[offset : offset + len(combined)]
+    return mixed(combined)

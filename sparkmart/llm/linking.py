@@ -1,21 +1,29 @@
-"""From hash buckets to the components of verified links, without pairing up whole buckets.
+"""From hash buckets to the components of similar sets, without pairing up whole buckets.
 
-The result is what verifying every two nodes that share a bucket would give. But a pass compares a
-bucket's members only with a few pivots, which then leave it, and only if they are not in one
-component already. A bucket is closed once all its members are, so a group of a million near copies
-costs a few comparisons per member. Each pass takes many more pivots than the last, until every
-bucket is closed: none is capped, no link is lost, and a task meets only tiles of bounded size.
+The result is what verifying every two nodes that share a bucket would give. First each member is
+compared with its bucket's pivot only, which unites most groups of near copies and closes their
+buckets. What stays open is cut into tiles of bounded size. In a tile, each member outside the
+bucket's largest component is held against all others at once, and only the links that join two
+components leave the task. No bucket is capped, no link is lost, and no step emits all pairs.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count
+from dataclasses import dataclass
+from fractions import Fraction
+from itertools import chain, count, groupby
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkmart.functions.expressions import derive, named
+from sparkmart.llm.arrays import bounds, byte_slices
 from sparkmart.operators.components import connected_components, relabel
 from sparkmart.operators.salting import MemberJoins
 from sparkmart.session import session_settings
@@ -23,8 +31,45 @@ from sparkmart.sources.scratch import staging
 
 Step = Callable[[DataFrame], DataFrame]
 
-_TILE = 512
-_PIVOT_GROWTH = 32
+_TILE_BYTES = 256 << 10
+# A bucket with more strays had an unlucky pivot, and tries a few others before it is tiled.
+_MANY_STRAYS = 2000
+_PIVOT_PASSES = 5
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Two contents are linked if their non-empty sets of ``elements`` reach a Jaccard threshold."""
+
+    elements: Callable[[bytes | str], set]
+    threshold: Fraction
+
+    def reached(self, shared, sizes):
+        """Whether an intersection suffices for two sets whose sizes add up to ``sizes``."""
+        part, whole = self.threshold.as_integer_ratio()
+        return (part + whole) * shared >= part * sizes
+
+    def holds(self, first: bytes | str, second: bytes | str) -> bool:
+        sets = self.elements(first), self.elements(second)
+        return self.reached(len(sets[0] & sets[1]), len(sets[0]) + len(sets[1]))
+
+    def links_in(self, tile: list[dict]) -> Iterator[tuple[int, int]]:
+        """Links between components, from each member that ``asks`` to any other member."""
+        numbers = defaultdict(count().__next__)
+        numbered = (map(numbers.__getitem__, self.elements(member["content"])) for member in tile)
+        sets = [np.fromiter(own, np.int64) for own in numbered]
+        sizes, all_elements = np.array(list(map(len, sets))), np.concatenate(sets)
+        starts, components = bounds(sizes)[:-1], np.array([member["component"] for member in tile])
+        for asking in (place for place, member in enumerate(tile) if member["asks"]):
+            own = components[asking]
+            if (components == own).all():
+                return
+            has = np.zeros(len(numbers), bool)
+            has[sets[asking]] = True
+            shared = np.add.reduceat(has[all_elements], starts, dtype=np.int64)
+            for other in set(components[self.reached(shared, sizes + sizes[asking])]) - {own}:
+                components[components == other] = own
+                yield own, other
 
 
 @contextmanager
@@ -43,75 +88,113 @@ def shared_buckets(members: DataFrame, stage: Step) -> DataFrame:
 
 
 def with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add what ``values`` holds for each ``node`` to pairs, as structs ``of_a`` and ``of_b``."""
-    joins, others = MemberJoins(pairs, "a, b"), ", ".join(values.drop("node").columns)
-    for end in "ba":
-        own = values.selectExpr(f"node AS {end}", f"struct({others}) AS of_{end}")
-        pairs = joins.join(pairs, own, [end])
-    return pairs
+    """Add what ``values`` holds for each ``node`` to pairs, as structs ``of_a`` and ``of_b``.
+
+    Only ``a``, the pivot, can be in more pairs than there are bands.
+    """
+    others = ", ".join(values.drop("node").columns)
+    a, b = (values.selectExpr(f"node AS {end}", f"struct({others}) AS of_{end}") for end in "ab")
+    return MemberJoins(pairs, "b").join(pairs.join(b, "b"), a, ["a"])
 
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with several components. Members outside the largest one are ``strays``."""
-    parts = members.groupBy("bucket", "component").agg(*named(size="count(*)", first="min(node)"))
+def _open_buckets(members: DataFrame, draw: int) -> DataFrame:
+    """The buckets with several components. Members outside the largest one are ``strays``.
+
+    The first pivot is the smallest node, so that a group's buckets mostly agree on it.
+    """
+    order = f"xxhash64({draw}, {{}})" if draw else "{}"
+    parts = members.groupBy("bucket", "component").agg(
+        *named(size="count(*)", first=f"min_by(node, {order.format('node')})")
+    )
     figures = named(
         size="sum(size)",
         strays="sum(size) - max(size)",
-        main="max_by(component, size)",
-        first="min(first)",
+        pivot=f"min_by(first, {order.format('first')})",
+        pivot_component=f"min_by(component, {order.format('first')})",
     )
     return parts.groupBy("bucket").agg(*figures).where("strays > 0")
 
 
-def _with_pivots(members: DataFrame, wanted: int) -> DataFrame:
-    """Mark each bucket's first node, or about ``wanted`` random strays: all, if there are fewer."""
-    drawn = f"component != main AND pmod(xxhash64(node, {wanted}), strays) < {wanted}"
-    is_pivot = "node = first" if wanted == 1 else drawn
-    return derive(members, is_pivot=is_pivot, pivots=f"least(strays, {wanted})")
+def _similar_pairs(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    @F.arrow_udf("boolean")
+    def is_similar(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        found = [similarity.holds(a.as_py(), b.as_py()) for a, b in zip(firsts, seconds)]
+        return pa.array(found, pa.bool_())
+
+    return with_both_ends(pairs, contents).where(is_similar("of_a.content", "of_b.content"))
 
 
-def _against_pivots(members: DataFrame) -> DataFrame:
-    """Each pivot with its bucket's members of other components, and both components' names."""
-    rows, columns = f"pivots div {_TILE}", f"size div {_TILE}"
-    pivots = members.where("is_pivot").selectExpr(
-        "bucket",
-        "struct(node, component) AS pivot",
-        f"pmod(xxhash64(node), {rows} + 1) AS tile_row",
-        f"explode(sequence(0, {columns})) AS tile_column",
+def _tiles(members: DataFrame, stage: Step) -> DataFrame:
+    """Each member in the tiles of its column, and a stray also in those of its row, which it asks.
+
+    Buckets with the very same members are tiled once.
+    """
+    sums = {f"print_{seed}": f"xxhash64({seed}, node)" for seed in (1, 2)}
+    parts = members.groupBy("bucket", "component").agg(
+        *named(size="count(*)", bytes="sum(bytes)"),
+        *named(**{name: f"bit_xor({term})" for name, term in sums.items()}),
     )
-    everyone = members.selectExpr(
-        "bucket",
-        "struct(node, component) AS other",
-        "is_pivot",
-        f"pmod(xxhash64(node), {columns} + 1) AS tile_column",
-        f"explode(sequence(0, {rows})) AS tile_row",
+    figures = named(
+        components="count(*)",
+        main="max_by(component, bytes)",
+        last_row=f"least((sum(bytes) - max(bytes)) div {_TILE_BYTES}, sum(size))",
+        last_column=f"least(sum(bytes) div {_TILE_BYTES}, sum(size))",
+        **{name: f"bit_xor({name})" for name in sums},
+    )
+    buckets = parts.groupBy("bucket").agg(*figures).where("components > 1")
+    buckets = stage(buckets.dropDuplicates(list(sums)).drop("components", *sums))
+    placed = derive(
+        MemberJoins(members, "node").join(members, buckets, ["bucket"]),
+        own_row="if(component = main, -1, pmod(xxhash64(node), last_row + 1))",
+        own_column="pmod(xxhash64(1, node), last_column + 1)",
     )
-    return (
-        pivots.join(everyone, ["bucket", "tile_row", "tile_column"])
-        .where("pivot.component != other.component AND (NOT is_pivot OR pivot.node < other.node)")
-        .selectExpr("least(pivot, other) AS a", "greatest(pivot, other) AS b")
-        .selectExpr("a.node AS a", "b.node AS b", "a.component AS root_a", "b.component AS root_b")
+    column = "transform(sequence(0, last_row), other -> array(bucket, other, own_column))"
+    row = "transform(sequence(0, last_column), other -> array(bucket, own_row, other))"
+    tiles = f"explode(if(own_row < 0, {column}, array_union({column}, {row}))) AS tile"
+    return placed.selectExpr("*", tiles).selectExpr(
+        "tile", "node", "component", "tile[1] = own_row AS asks"
     )
 
 
-def linked_components(shared: DataFrame, verify: Step, stage: Step) -> DataFrame:
-    """``node`` and ``component`` for every node of the shared buckets.
+def _links_in_tiles(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    def search(batches) -> Iterator[pa.RecordBatch]:
+        parts = (b[part].to_pylist() for b in batches for part in byte_slices(b["content"]))
+        for _, tile in groupby(chain.from_iterable(parts), itemgetter("tile")):
+            if links := list(similarity.links_in(list(tile))):
+                yield pa.record_batch(list(np.array(links).T), ["a", "b"])
+
+    filled = tiles.join(contents, "node").drop("node").repartition("tile")
+    return filled.sortWithinPartitions("tile").mapInArrow(search, "a bigint, b bigint")
+
 
-    ``verify`` gets rows with the nodes ``a`` and ``b``, never the same two twice, and returns the
-    rows that are links.
+def linked_components(
+    shared: DataFrame,
+    contents: DataFrame,
+    similarity: Similarity,
+    stage: Step,
+    screen: Step | None = None,
+) -> DataFrame:
+    """``node`` and ``component`` for the nodes of the shared buckets, given their ``content``.
+
+    ``screen`` may discard pairs of nodes ``a`` and ``b`` before their contents are fetched.
     """
+
+    def united(links: DataFrame) -> DataFrame:
+        return stage(relabel(labels, connected_components(links), "component"))
+
+    labels = contents.selectExpr("node", "node AS component", "octet_length(content) AS bytes")
     members = derive(shared, component="node")
-    labels = stage(members.select("node", "component").distinct())
-    tried = shared.selectExpr("node AS a", "node AS b").limit(0)
-    for passes in count():
-        buckets = stage(_open_buckets(members))
-        if buckets.isEmpty():
-            return labels
-        still_open = MemberJoins(members, "node").join(members, buckets, ["bucket"])
-        marked = _with_pivots(still_open, _PIVOT_GROWTH**passes)
-        pairs = stage(_against_pivots(marked).distinct().join(tried, ["a", "b"], "left_anti"))
-        links = stage(verify(pairs).selectExpr("root_a AS a", "root_b AS b"))
-        if not links.isEmpty():
-            labels = stage(relabel(labels, connected_components(links), "component"))
-        remaining = marked.where("NOT is_pivot AND size > 2").select("bucket", "node")
-        members, tried = stage(remaining.join(labels, "node")), tried.union(pairs.select("a", "b"))
+    for draw in range(_PIVOT_PASSES):
+        buckets = stage(_open_buckets(members, draw).where(f"strays > {draw and _MANY_STRAYS}"))
+        if draw and buckets.isEmpty():
+            break
+        marked = MemberJoins(members, "node").join(members, buckets, ["bucket"], "left")
+        pairs = marked.where("component != pivot_component").selectExpr(
+            "pivot AS a", "node AS b", "pivot_component", "component"
+        )
+        pairs = stage(pairs.distinct())
+        similar = _similar_pairs(stage(screen(pairs)) if screen else pairs, contents, similarity)
+        labels = united(similar.selectExpr("pivot_component AS a", "component AS b"))
+        remaining = marked.where("nvl(node != pivot AND size > 2, true)").select("bucket", "node")
+        members = stage(remaining.join(labels, "node"))
+    return united(_links_in_tiles(_tiles(members, stage), contents, similarity)).drop("bytes")

@@ -10,6 +10,7 @@ is missed once in 10,000 times, and one at 0.8 once in three million.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from sparkmart.functions.expressions import derive, named
-from sparkmart.llm import setsketch
+from sparkmart.llm import linking, setsketch
+from sparkmart.llm.arrays import window_hashes
 from sparkmart.llm.frames import column, row_key, spare_name, text_of
-from sparkmart.llm.linking import linked_components, shared_buckets, with_both_ends, working_tables
 from sparkmart.operators.components import relabel
 from sparkmart.operators.salting import MemberJoins
 from sparkmart.sources.scratch import stage as stage_result
@@ -45,7 +46,7 @@ def _sketch_of(text: Column, width: int, registers: int) -> Column:
         sizes, sketches = [], []
         for text in texts:
             hashes = np.fromiter(map(xxh3_64_intdigest, _words(text.as_py())), np.uint64)
-            shingles = np.sort(setsketch.window_hashes(hashes, width))
+            shingles = np.sort(window_hashes(hashes, width))
             shingles = np.delete(shingles, np.flatnonzero(shingles[1:] == shingles[:-1]))
             sizes.append(len(shingles))
             sketches.append(setsketch.sketch(shingles, registers).tobytes())
@@ -70,19 +71,6 @@ def _may_reach(threshold: float) -> Column:
     return may_reach("of_a", "of_b")
 
 
-def _is_similar(width: int, threshold: Fraction) -> Column:
-    @F.arrow_udf("boolean")
-    def is_similar(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        found = []
-        for texts in zip(firsts, seconds):
-            first, second = (_shingles(text.as_py(), width) for text in texts)
-            shared = len(first & second)
-            found.append(shared >= threshold * (len(first) + len(second) - shared))
-        return pa.array(found, pa.bool_())
-
-    return is_similar("of_a.text", "of_b.text")
-
-
 def _judged(
     docs: DataFrame,
     *,
@@ -104,7 +92,7 @@ def _judged(
         f"xxhash64({band}, substring(registers, {band * band_registers + 1}, {band_registers}))"
         for band in range(bands)
     )
-    with working_tables(docs.sparkSession) as stage:
+    with linking.working_tables(docs.sparkSession) as stage:
         sketched = stage(sketched.select("key", "doc_id", "digest", "sketch.*"))
         copy = "struct(doc_id IS NULL AS nameless, doc_id, key, n_shingles, registers)"
         first_copy = named(first=f"min({copy})")
@@ -112,17 +100,18 @@ def _judged(
         numbered = derive(distinct, node="monotonically_increasing_id()")
         nodes = stage(numbered.select("node", "digest", "first.*"))
         banded = nodes.selectExpr("node", f"explode(array({buckets})) AS bucket")
-        shared = shared_buckets(banded, stage)
+        shared = linking.shared_buckets(banded, stage)
         involved = stage(nodes.join(shared.select("node").distinct(), "node"))
-        texts = docs.select(key, text.alias("text")).join(involved.select("key", "node"), "key")
-        texts = stage(texts.dropDuplicates(["key"]).select("node", "text"))
+        texts = docs.select(key, text.alias("content")).join(involved.select("key", "node"), "key")
+        texts = stage(texts.dropDuplicates(["key"]).select("node", "content"))
 
-        def verify(pairs: DataFrame) -> DataFrame:
-            estimated = with_both_ends(pairs, involved.select("node", "n_shingles", "registers"))
-            likely = stage(estimated.where(_may_reach(float(threshold))).select(*pairs.columns))
-            return with_both_ends(likely, texts).where(_is_similar(shingle_words, threshold))
+        def screen(pairs: DataFrame) -> DataFrame:
+            sketches = involved.select("node", "n_shingles", "registers")
+            estimated = linking.with_both_ends(pairs, sketches)
+            return estimated.where(_may_reach(float(threshold))).select(*pairs.columns)
 
-        labels = linked_components(shared, verify, stage)
+        similarity = linking.Similarity(partial(_shingles, width=shingle_words), threshold)
+        labels = linking.linked_components(shared, texts, similarity, stage, screen)
         alone = nodes.selectExpr("digest", "doc_id", "node AS component")
         placed = stage(relabel(alone, labels, "component"))
         names = placed.groupBy("component").agg(*named(smallest="min(doc_id)"))

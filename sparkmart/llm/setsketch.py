@@ -12,41 +12,23 @@ from math import ceil, log
 
 import numpy as np
 
+from sparkmart.llm.arrays import GOLDEN, mixed
+
 # With these, the levels 1 to 254 cover sets of one to about ten million elements.
 BASE = 1.1
 RATE = 20.0
 
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 _SEARCH_STEPS = 30
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser, in place."""
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        values ^= values >> np.uint64(shift)
-        values *= np.uint64(factor)
-    values ^= values >> np.uint64(31)
-    return values
-
-
-def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive hashes; of all together if there are fewer."""
-    width = min(width, len(hashes))
-    combined = np.zeros(len(hashes) - width + 1 if width else 0, np.uint64)
-    for offset in range(width):
-        combined *= _GOLDEN
-        combined += hashes[offset : offset + len(combined)]
-    return mixed(combined)
-
-
 def sketch(elements: np.ndarray, registers: int) -> np.ndarray:
     """The registers of a set of 64-bit hashes. Elements stop once they can lower no minimum."""
     minima, reached, thrown = np.full(registers, np.inf), np.zeros((1, len(elements))), 0
     points_wanted = registers * (log(registers) + 1)
     while len(elements):
         points = ceil(points_wanted / len(elements))
-        turns = np.arange(thrown + 1, thrown + points + 1, dtype=np.uint64) * _GOLDEN
+        turns = np.arange(thrown + 1, thrown + points + 1, dtype=np.uint64) * GOLDEN
         bits = mixed(turns[:, None] + elements)
         gaps = -np.log((bits.astype(np.uint32) + 0.5) / 2**32)
         places = np.cumsum(np.concatenate([reached, gaps]), axis=0)[1:]

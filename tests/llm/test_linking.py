@@ -1,9 +1,10 @@
-"""Linking through pivots gives the components of all pairs in all buckets, for far less."""
+"""Linking by pivots and tiles gives the components of all pairs in all buckets."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
@@ -23,39 +24,45 @@ def components(nodes: Iterable, linked: Callable) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
-def link(spark, members, condition: str) -> tuple[dict, list[tuple]]:
-    """Each node's smallest fellow, and the pairs that were verified on the way."""
-    asked, groups = [], defaultdict(list)
+def link(spark, members, texts: dict[int, str]) -> tuple[dict, int]:
+    """Each node's smallest fellow by half-shared words, and how many pairs were formed."""
+    formed, groups = [], defaultdict(list)
 
-    def verify(pairs):
-        asked.extend(map(tuple, pairs.select("a", "b").collect()))
-        return pairs.where(condition)
+    def count_pairs(pairs):
+        formed.append(pairs.count())
+        return pairs
 
+    similarity = linking.Similarity(lambda text: set(text.split()), Fraction(1, 2))
+    contents = small_frame(spark, texts.items(), "node bigint, content string")
     with linking.working_tables(spark) as stage:
         table = small_frame(spark, members, "bucket bigint, node bigint")
-        labels = linking.linked_components(linking.shared_buckets(table, stage), verify, stage)
+        shared = linking.shared_buckets(table, stage)
+        labels = linking.linked_components(shared, contents, similarity, stage, count_pairs)
         for row in labels.collect():
             groups[row.component].append(row.node)
-    return {node: min(group) for group in groups.values() for node in group}, asked
+    return {node: min(group) for group in groups.values() for node in group}, sum(formed)
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_rare_links_in_large_buckets_are_all_found(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(linking, "_TILE", 7)
-    buckets = [set(Random(seed).sample(range(300), 2 + seed**2 % 45)) for seed in range(25)]
-    members = [(number, node) for number, bucket in enumerate(buckets) for node in bucket]
+@pytest.mark.parametrize("broadcast_limit, many_strays", [("10m", 20), ("-1", 2000)])
+def test_rare_links_in_large_buckets_are_found(spark, monkeypatch, broadcast_limit, many_strays):
+    monkeypatch.setattr(linking, "_TILE_BYTES", 60)
+    monkeypatch.setattr(linking, "_MANY_STRAYS", many_strays)
+    buckets = [set(Random(seed % 23).sample(range(300), 2 + seed**2 % 46)) for seed in range(30)]
+    words = {node: set(Random(-node).sample(range(22), 3)) for node in range(300)}
+    members = [(number, node) for number, bucket in enumerate(buckets * 2) for node in bucket]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        found, asked = link(spark, members, "a * b % 61 = 1")
+        found, _ = link(spark, members, {n: " ".join(map(str, own)) for n, own in words.items()})
 
     def linked(a: int, b: int) -> bool:
-        return a * b % 61 == 1 and any({a, b} <= bucket for bucket in buckets)
+        return len(words[a] & words[b]) >= 2 and any({a, b} <= bucket for bucket in buckets)
 
-    assert found == components(set().union(*buckets), linked)
-    assert len(asked) == len({frozenset(pair) for pair in asked})
+    assert found == components(words, linked)
+    assert len(set(found.values())) == 88
 
 
-@pytest.mark.parametrize("strangers", [0, 1, 3])
-def test_a_crowd_costs_few_comparisons_even_behind_strangers(spark, strangers):
-    found, asked = link(spark, [(0, node) for node in range(3000)], f"a >= {strangers}")
-    assert found == {node: min(node, strangers) for node in range(3000)}
-    assert len(asked) < (2 * linking._PIVOT_GROWTH if strangers else 1) * 3000
+@pytest.mark.parametrize("strangers", [0, 3])
+def test_a_crowd_forms_few_pairs_even_behind_strangers(spark, strangers):
+    texts = {node: f"{node}" if node < strangers else f"a b c {node}" for node in range(5000)}
+    found, pairs = link(spark, [(0, node) for node in texts], texts)
+    assert found == {node: min(node, strangers) for node in texts}
+    assert pairs < (2 if strangers else 1) * len(texts)

@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 
 from sparkmart.llm import setsketch
+from sparkmart.llm.arrays import mixed
 from sparkmart.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tests.llm.samples import documents, in_order, prose, tuples
 from tests.llm.test_linking import components
 
 
 def elements(start: int, stop: int) -> np.ndarray:
-    return setsketch.mixed(np.arange(start, stop, dtype=np.uint64))
+    return mixed(np.arange(start, stop, dtype=np.uint64))
 
 
 def shingles(text: str) -> set:
