@@ -1,8 +1,8 @@
-"""Removing repeated and nearly repeated lines from a corpus by MinHash, in SQL functions only.
+"""Removing repeated and nearly repeated lines from a corpus by MinHash.
 
-Equal lines collapse into one node. A node's signature takes one hash per character shingle: the
-hash picks a bin, and each bin keeps its minimum (Li, Owen and Zhang, "One permutation hashing",
-NIPS 2012). Nodes that agree in a band of bins are verified on their exact shingle sets, links are
+A line's signature takes one hash per character shingle: the hash picks a bin, and each bin keeps
+its minimum (Li, Owen and Zhang, "One permutation hashing", NIPS 2012). Equal lines collapse into
+one node. Nodes that agree in a band of bins are verified on their exact shingle sets, links are
 united into components, and each component keeps its first line. With the default bands, a link
 exactly at the threshold is found 99 times in 100, and one at 0.9 all but twice in 100,000 times.
 """
@@ -10,26 +10,30 @@ exactly at the threshold is found 99 times in 100, and one at 0.9 all but twice
 from __future__ import annotations
 
 from fractions import Fraction
-from random import Random
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.expressions import derive, named
+from sparkmart.llm.arrays import bounds, byte_slices, mixed, run_indices, window_hashes
 from sparkmart.llm.frames import column, row_key, spare_name
-from sparkmart.llm.linking import linked_components, shared_buckets, with_both_ends, working_tables
+from sparkmart.llm.linking import Similarity, linked_components, shared_buckets, working_tables
 from sparkmart.operators.components import relabel
 from sparkmart.operators.salting import MemberJoins
 from sparkmart.sources.scratch import stage as stage_result
 
-# In UTF-32 every character has four bytes, so a shingle is cut without walking the line.
-_CHAR_BYTES = 4
 _LINE_KEY = {"hash_1": "xxhash64(line)", "hash_2": "xxhash64(1, line)"}
-_LENDERS = 6
+_EMPTY_BIN = np.iinfo(np.uint64).max
+# Few enough lines at a time for their hashes to stay in the processor's cache.
+_SIGNED_BYTES = 64 << 10
 
 
-def _shingle_starts(wide: str, chars: int) -> str:
-    return f"sequence(1, greatest(length({wide}) - {chars * _CHAR_BYTES - 1}, 1), {_CHAR_BYTES})"
+def _shingles(line: str, chars: int) -> set[str]:
+    return {line[at : at + chars] for at in range(max(len(line) - chars + 1, 1))}
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -41,49 +45,38 @@ def _lines(texts: DataFrame) -> DataFrame:
     return derive(lines, **_LINE_KEY)
 
 
-def _signatures(lines: DataFrame, chars: int, bands: int, band_bins: int) -> DataFrame:
-    """The two hashes and the ``buckets`` of each distinct line, and whether it is ``repeated``."""
-    bins = bands * band_bins
-    distinct = lines.groupBy(*_LINE_KEY).agg(
-        *named(wide="encode(any_value(line), 'UTF-32')", repeated="count(*) > 1")
-    )
-    shingles = distinct.selectExpr("*", f"explode({_shingle_starts('wide', chars)}) AS at")
-    hashed = derive(shingles, hash=f"xxhash64(substring(wide, at, {chars * _CHAR_BYTES}))")
-    binned = derive(hashed, bin=f"int(shiftright((hash & 65535) * {bins}, 16))")
-    # The rows are already partitioned by line, so the shingles are never shuffled.
-    minima = binned.groupBy(*_LINE_KEY).agg(
-        *named(**{f"bin_{n}": f"min(hash) FILTER (WHERE bin = {n})" for n in range(bins)}),
-        *named(repeated="max(repeated) FILTER (WHERE at = 1)"),
-    )
-
-    def filled(number: int) -> str:
-        """An empty bin borrows from others in a fixed order, which keeps it a fair sample."""
-        lenders = [number, *Random(number).sample(range(bins), min(_LENDERS, bins))]
-        return f"coalesce({', '.join(f'bins[{lender}]' for lender in lenders)}, array_min(bins))"
-
-    buckets = (
-        f"xxhash64({band}, {', '.join(map(filled, range(band, bins, bands)))})"
-        for band in range(bands)
-    )
-    in_one = f"explode(array(array({', '.join(f'bin_{n}' for n in range(bins))}))) AS bins"
-    return minima.selectExpr(*_LINE_KEY, "repeated", in_one).selectExpr(
-        *_LINE_KEY, "repeated", f"array({', '.join(buckets)}) AS buckets"
-    )
-
-
-def _similar(pairs: DataFrame, chars: int, threshold: Fraction) -> DataFrame:
-    def shingles(line: str) -> str:
-        # Bound to a lambda variable, the bytes are not copied again for every shingle.
-        cut = f"string(substring(wide, at, {chars * _CHAR_BYTES}))"
-        listed = f"transform({_shingle_starts('wide', chars)}, at -> {cut})"
-        return f"array_distinct(transform(array(encode({line}, 'UTF-32')), wide -> {listed})[0])"
-
-    # A generator makes each set once, where a filter would compute it again for every use.
-    sets = f"{shingles('of_a.line')} AS set_a, {shingles('of_b.line')} AS set_b"
-    pairs = pairs.selectExpr("*", f"inline(array(struct({sets})))")
-    part, whole = threshold.as_integer_ratio()
-    shared = "size(array_intersect(set_a, set_b))"
-    return pairs.where(f"{part + whole}L * {shared} >= {part}L * (size(set_a) + size(set_b))")
+def _minima(lines: pa.Array, chars: int, lenders: np.ndarray) -> np.ndarray:
+    """A row of bins per line. An empty bin borrows from the first of its ``lenders`` that can."""
+    padded, bins = pc.utf8_rpad(lines, chars, "\n"), len(lenders)
+    lengths = pc.utf8_length(padded).to_numpy()
+    characters = np.frombuffer("".join(padded.to_pylist()).encode("utf-32-le"), np.uint32)
+    shingles = lengths - chars + 1
+    hashes = window_hashes(characters, chars)[run_indices(bounds(lengths)[:-1], shingles)]
+    cells = np.repeat(np.arange(len(lines)) * bins, shingles)
+    cells += hashes.astype(np.uint16).astype(np.int64) * bins >> 16
+    minima = np.full((len(lines), bins), _EMPTY_BIN, np.uint64)
+    np.minimum.at(minima.ravel(), cells, hashes)
+    filled = minima != _EMPTY_BIN
+    rows, empty = np.nonzero(~filled)
+    first_able = filled[rows[:, None], lenders[empty]].argmax(axis=1)
+    minima[rows, empty] = minima[rows, lenders[empty, first_able]]
+    return minima
+
+
+def _buckets(chars: int, bands: int, band_bins: int) -> Column:
+    """A struct with the bucket of each ``line`` in every band."""
+    names, bins = [f"band_{number}" for number in range(bands)], bands * band_bins
+    lenders = mixed(np.arange(bins * bins, dtype=np.uint64)).reshape(bins, bins).argsort(axis=1)
+
+    @F.arrow_udf(f"struct<{', '.join(f'{name}: bigint' for name in names)}>")
+    def buckets(lines: pa.Array) -> pa.Array:
+        found = np.tile(np.arange(bands, dtype=np.uint64), (len(lines), 1))
+        for part in byte_slices(lines, _SIGNED_BYTES):
+            for one_per_band in np.hsplit(_minima(lines[part], chars, lenders), band_bins):
+                found[part] = mixed(found[part] ^ one_per_band)
+        return pa.StructArray.from_arrays(list(found.view(np.int64).T), names)
+
+    return buckets("line")
 
 
 def find_duplicate_lines(
@@ -107,20 +100,22 @@ def find_duplicate_lines(
     lines = _lines(texts.toDF("doc_id", "key", "text"))
     line_key = list(_LINE_KEY)
     with working_tables(docs.sparkSession) as stage:
-        signed = _signatures(lines, shingle_chars, bands, band_bins)
-        nodes = stage(derive(signed, node="monotonically_increasing_id()"))
+        signed = lines.select(*line_key, _buckets(shingle_chars, bands, band_bins).alias("own"))
+        buckets = ", ".join(f"any_value(own.band_{number})" for number in range(bands))
+        distinct = signed.groupBy(line_key).agg(
+            *named(buckets=f"array({buckets})", repeated="count(*) > 1")
+        )
+        nodes = stage(derive(distinct, node="monotonically_increasing_id()"))
         shared = shared_buckets(nodes.selectExpr("node", "explode(buckets) AS bucket"), stage)
         collides = shared.selectExpr("node", "true AS collides").distinct()
         marked = nodes.drop("buckets").join(collides, "node", "left")
         involved = stage(marked.where("repeated OR collides").drop("repeated"))
         found = MemberJoins(lines, "place").join(lines, involved.hint("shuffle_hash"), line_key)
-        found = stage(found.selectExpr("node", "place", "if(collides, line, NULL) AS line"))
-        spelled = stage(found.where("line IS NOT NULL").select("node", "line").distinct())
-
-        def verify(pairs: DataFrame) -> DataFrame:
-            return _similar(with_both_ends(pairs, spelled), shingle_chars, threshold)
+        found = stage(found.selectExpr("node", "place", "if(collides, line, NULL) AS content"))
+        spelled = stage(found.where("content IS NOT NULL").select("node", "content").distinct())
 
-        labels = linked_components(shared, verify, stage)
+        similarity = Similarity(partial(_shingles, chars=shingle_chars), threshold)
+        labels = linked_components(shared, spelled, similarity, stage)
         placed = stage(relabel(found.selectExpr("place", "node AS component"), labels, "component"))
         keepers = placed.groupBy("component").agg(*named(keeper="min(place)"))
         judged = MemberJoins(placed, "place").join(placed, keepers, ["component"])
