@@ -10,12 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from sparkmart.llm.arrays import byte_slices, list_bounds
+from sparkmart.llm.arrays import bounds, byte_slices, list_bounds
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _CALL_BYTES = 64 << 10
 _REMEMBERED_BYTES = 48 << 20
+_WORDS_PER_CALL = 256
+# A word that hardly any text holds, to be put between the words of one call.
+_DIVIDER = "\x01"
 
 # Normalisers that never look across white space, and first steps of splitting that discard it.
 _WORDWISE_NORMALISERS = (
@@ -75,8 +78,11 @@ class BatchEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer):
+        # A task has one core, on which the library's own threads only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
-        self._by_word = encodes_word_by_word(tokenizer)
+        self._divider_ids = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+        self._by_word = encodes_word_by_word(tokenizer) and len(self._divider_ids) == 1
         self._forget()
 
     def _forget(self) -> None:
@@ -91,15 +97,29 @@ class BatchEncoder:
             found.append(pa.array([each.ids for each in encoded], pa.list_(pa.int32())))
         return pa.chunked_array(found, pa.list_(pa.int32())).combine_chunks()
 
+    def _ask_together(self, words: pa.Array) -> pa.ListArray:
+        """Encode words as one text, unless one of them yields the divider's id itself."""
+        text = f" {_DIVIDER} ".join([*words.to_pylist(), ""])
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoded.ids, np.int32)
+        dividers = np.flatnonzero(ids == self._divider_ids[0])
+        if len(dividers) != len(words):
+            return self._ask_library(words)
+        offsets = bounds(np.diff(dividers, prepend=-1) - 1).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, dividers))
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        unknown = places < 0
-        new_words = words.filter(unknown)
-        places[unknown] = len(self._words) + np.arange(len(new_words))
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        starts = range(0, len(new_words), _WORDS_PER_CALL)
+        new_ids = (self._ask_together(new_words[at : at + _WORDS_PER_CALL]) for at in starts)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._ask_library(new_words)])
+        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
         return self._word_ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +127,8 @@ class BatchEncoder:
         if not self._by_word:
             ids = self._ask_library(texts)
             return ids.flatten().to_numpy(), list_bounds(ids)
+        # The pool would keep the freed memory of earlier batches, several times what one needs.
+        pa.default_memory_pool().release_unused()
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
         ids = self._recall(words.dictionary).take(words.indices)
