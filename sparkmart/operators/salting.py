@@ -35,6 +35,13 @@ def _frequent_keys(lines: DataFrame, key_hash: str) -> list[tuple[int, float]]:
     return [(key, count / sampled) for key, count in frequent.items()]
 
 
+def counted_shares(counts: DataFrame, key: Sequence[str]) -> KeyShares:
+    """The hot keys of lines whose ``count`` per key is at hand, which spares sampling them."""
+    (total,) = counts.selectExpr("sum(count)").first()
+    top = counts.orderBy(F.desc("count")).selectExpr(_key_hash(key), "count").take(_MOST_FREQUENT)
+    return {_key_hash(key): [(hashed, count / total) for hashed, count in top]}
+
+
 class MemberJoins:
     """Joins from one table of lines, identified by ``line_id``, to tables with one row per key.
 
