@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.expressions import derive, named
+from sparkmart.llm import linking
 from sparkmart.llm.arrays import bounds, byte_slices, mixed, run_indices, window_hashes
 from sparkmart.llm.frames import column, row_key, spare_name
-from sparkmart.llm.linking import Similarity, linked_components, shared_buckets, working_tables
 from sparkmart.operators.components import relabel
 from sparkmart.operators.salting import MemberJoins
 from sparkmart.sources.scratch import stage as stage_result
@@ -99,14 +99,16 @@ def find_duplicate_lines(
     texts = docs.select(column(id_column), row_key(id_column, text_column), column(text_column))
     lines = _lines(texts.toDF("doc_id", "key", "text"))
     line_key = list(_LINE_KEY)
-    with working_tables(docs.sparkSession) as stage:
+    with linking.working_tables(docs.sparkSession) as stage:
         signed = lines.select(*line_key, _buckets(shingle_chars, bands, band_bins).alias("own"))
         buckets = ", ".join(f"any_value(own.band_{number})" for number in range(bands))
         distinct = signed.groupBy(line_key).agg(
             *named(buckets=f"array({buckets})", repeated="count(*) > 1")
         )
-        nodes = stage(derive(distinct, node="monotonically_increasing_id()"))
-        shared = shared_buckets(nodes.selectExpr("node", "explode(buckets) AS bucket"), stage)
+        nodes = stage(derive(distinct, node=linking.NEW_NODE))
+        banded = nodes.selectExpr("node", "explode(buckets) AS bucket")
+        shared = linking.shared_buckets(banded, stage)
+
         collides = shared.selectExpr("node", "true AS collides").distinct()
         marked = nodes.drop("buckets").join(collides, "node", "left")
         involved = stage(marked.where("repeated OR collides").drop("repeated"))
@@ -114,8 +116,8 @@ def find_duplicate_lines(
         found = stage(found.selectExpr("node", "place", "if(collides, line, NULL) AS content"))
         spelled = stage(found.where("content IS NOT NULL").select("node", "content").distinct())
 
-        similarity = Similarity(partial(_shingles, chars=shingle_chars), threshold)
-        labels = linked_components(shared, spelled, similarity, stage)
+        similarity = linking.Similarity(partial(_shingles, chars=shingle_chars), threshold)
+        labels = linking.linked_components(shared, spelled, similarity, stage)
         placed = stage(relabel(found.selectExpr("place", "node AS component"), labels, "component"))
         keepers = placed.groupBy("component").agg(*named(keeper="min(place)"))
         judged = MemberJoins(placed, "place").join(placed, keepers, ["component"])

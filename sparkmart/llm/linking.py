@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import chain, count, groupby
 from operator import itemgetter
 
@@ -31,6 +32,9 @@ from sparkmart.sources.scratch import staging
 
 Step = Callable[[DataFrame], DataFrame]
 
+# A number for each row, which is stable once the rows are staged.
+NEW_NODE = "monotonically_increasing_id()"
+
 _TILE_BYTES = 256 << 10
 # A bucket with more strays had an unlucky pivot, and tries a few others before it is tiled.
 _MANY_STRAYS = 2000
@@ -42,11 +46,16 @@ class Similarity:
     """Two contents are linked if their non-empty sets of ``elements`` reach a Jaccard threshold."""
 
     elements: Callable[[bytes | str], set]
-    threshold: Fraction
+    threshold: Fraction | float
+
+    @cached_property
+    def _ratio(self) -> tuple[int, int]:
+        """The threshold in small integers; a float such as 0.8 counts as it is written."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
 
     def reached(self, shared, sizes):
         """Whether an intersection suffices for two sets whose sizes add up to ``sizes``."""
-        part, whole = self.threshold.as_integer_ratio()
+        part, whole = self._ratio
         return (part + whole) * shared >= part * sizes
 
     def holds(self, first: bytes | str, second: bytes | str) -> bool:

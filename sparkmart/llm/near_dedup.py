@@ -2,15 +2,16 @@
 
 Each document's word shingles are sketched, and exact copies collapse into one node. Nodes that
 agree in a whole band of registers are candidates. The joint likelihood of their registers discards
-those that cannot be similar enough, before any text is moved, and the rest are verified on their
-full shingle sets. A link is thus never false; with the default bands, one exactly at the threshold
-is missed once in 10,000 times, and one at 0.8 once in three million.
+pairs that cannot be similar enough, before their texts are joined, and every link is verified on
+the full shingle sets. A link is thus never false; with the default bands, one exactly at the
+threshold is missed once in 10,000 times, and one at 0.8 once in three million.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,15 @@ from sparkmart.sources.scratch import stage as stage_result
 _DECISIVE = 18.0
 
 
+class LinkRule(NamedTuple):
+    """The Jaccard similarity of word shingles that links documents, and the bands that find it."""
+
+    threshold: Fraction = Fraction(3, 4)
+    shingle_words: int = 5
+    bands: int = 64
+    band_registers: int = 7
+
+
 def _words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
@@ -71,47 +81,45 @@ def _may_reach(threshold: float) -> Column:
     return may_reach("of_a", "of_b")
 
 
-def _judged(
-    docs: DataFrame,
-    *,
-    threshold: Fraction = Fraction(3, 4),
-    shingle_words: int = 5,
-    bands: int = 64,
-    band_registers: int = 7,
-    id_column: str,
-    text_column: str,
-) -> DataFrame:
-    key, text = row_key(id_column, text_column).alias("key"), text_of(text_column).cast("binary")
-    sketched = docs.select(
-        key,
-        column(id_column).alias("doc_id"),
-        F.unhex(F.md5(text)).alias("digest"),
-        _sketch_of(text, shingle_words, bands * band_registers).alias("sketch"),
-    )
+def _shared_buckets(nodes: DataFrame, rule: LinkRule, stage: linking.Step) -> DataFrame:
+    width = rule.band_registers
     buckets = ", ".join(
-        f"xxhash64({band}, substring(registers, {band * band_registers + 1}, {band_registers}))"
-        for band in range(bands)
+        f"xxhash64({band}, substring(registers, {band * width + 1}, {width}))"
+        for band in range(rule.bands)
     )
+    banded = nodes.selectExpr("node", f"explode(array({buckets})) AS bucket")
+    return linking.shared_buckets(banded, stage)
+
+
+def _components(
+    nodes: DataFrame, texts: DataFrame, rule: LinkRule, stage: linking.Step
+) -> DataFrame:
+    """Components of the nodes that collide with another; only their texts are kept for checks."""
+    shared = _shared_buckets(nodes, rule, stage)
+    involved = stage(nodes.join(shared.select("node").distinct(), "node"))
+    contents = texts.join(involved.select("key", "node"), "key").dropDuplicates(["key"])
+
+    def screen(pairs: DataFrame) -> DataFrame:
+        sketches = linking.with_both_ends(pairs, involved.select("node", "n_shingles", "registers"))
+        return sketches.where(_may_reach(float(rule.threshold))).select(*pairs.columns)
+
+    similarity = linking.Similarity(partial(_shingles, width=rule.shingle_words), rule.threshold)
+    return linking.linked_components(shared, stage(contents.drop("key")), similarity, stage, screen)
+
+
+def _judged(docs: DataFrame, rule: LinkRule, id_column: str, text_column: str) -> DataFrame:
+    key, content = row_key(id_column, text_column), text_of(text_column).cast("binary")
+    texts = docs.select(key, column(id_column), content).toDF("key", "doc_id", "content")
+    sketch = _sketch_of(F.col("content"), rule.shingle_words, rule.bands * rule.band_registers)
+    sketched = derive(texts.withColumn("sketch", sketch), digest="unhex(md5(content))")
     with linking.working_tables(docs.sparkSession) as stage:
         sketched = stage(sketched.select("key", "doc_id", "digest", "sketch.*"))
         copy = "struct(doc_id IS NULL AS nameless, doc_id, key, n_shingles, registers)"
-        first_copy = named(first=f"min({copy})")
-        distinct = sketched.where("n_shingles > 0").groupBy("digest").agg(*first_copy)
-        numbered = derive(distinct, node="monotonically_increasing_id()")
+        copies = sketched.where("n_shingles > 0").groupBy("digest")
+        numbered = derive(copies.agg(*named(first=f"min({copy})")), node=linking.NEW_NODE)
         nodes = stage(numbered.select("node", "digest", "first.*"))
-        banded = nodes.selectExpr("node", f"explode(array({buckets})) AS bucket")
-        shared = linking.shared_buckets(banded, stage)
-        involved = stage(nodes.join(shared.select("node").distinct(), "node"))
-        texts = docs.select(key, text.alias("content")).join(involved.select("key", "node"), "key")
-        texts = stage(texts.dropDuplicates(["key"]).select("node", "content"))
-
-        def screen(pairs: DataFrame) -> DataFrame:
-            sketches = involved.select("node", "n_shingles", "registers")
-            estimated = linking.with_both_ends(pairs, sketches)
-            return estimated.where(_may_reach(float(threshold))).select(*pairs.columns)
-
-        similarity = linking.Similarity(partial(_shingles, width=shingle_words), threshold)
-        labels = linking.linked_components(shared, texts, similarity, stage, screen)
+
+        labels = _components(nodes, texts.drop("doc_id"), rule, stage)
         alone = nodes.selectExpr("digest", "doc_id", "node AS component")
         placed = stage(relabel(alone, labels, "component"))
         names = placed.groupBy("component").agg(*named(smallest="min(doc_id)"))
@@ -124,29 +132,34 @@ def _judged(
 
 
 def find_near_duplicates(
-    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **settings
+    docs: DataFrame,
+    rule: LinkRule = LinkRule(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     Words are runs between ASCII white space, with A to Z lower-cased. A document's set holds its
-    distinct runs of ``shingle_words`` (5) words, or its only run if it is shorter; texts are read
-    whole. Documents are linked at a Jaccard similarity of ``threshold`` (3/4) or more, which is
-    searched with ``bands`` (64) of ``band_registers`` (7). ``component_id`` is the smallest id that
-    links lead to, and that document is kept.
+    distinct shingles, or all its words as one if it has too few; texts are read whole.
+    ``component_id`` is the smallest id that links lead to, and that document is kept.
 
     A null or wordless text has no shingles, links to nothing and is kept. Repeated rows get equal
     results. A row without an id is kept only if no row of its component has one. An empty table
     gives an empty result.
     """
-    return _judged(docs, id_column=id_column, text_column=text_column, **settings).drop("key")
+    return _judged(docs, rule, id_column, text_column).drop("key")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **settings
+    docs: DataFrame,
+    rule: LinkRule = LinkRule(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """The unchanged rows that ``find_near_duplicates`` keeps, a repeated one just once."""
     name = spare_name(docs, "key")
-    judged = _judged(docs, id_column=id_column, text_column=text_column, **settings)
-    kept = judged.where("kept").select(F.col("key").alias(name))
+    kept = _judged(docs, rule, id_column, text_column).where("kept").select("key").toDF(name)
     keyed = docs.withColumn(name, row_key(id_column, text_column))
     return keyed.join(kept, name, "left_semi").dropDuplicates([name]).drop(name)
