@@ -23,7 +23,7 @@ from sparkmart.llm import linking
 from sparkmart.llm.arrays import bounds, byte_slices, mixed, run_indices, window_hashes
 from sparkmart.llm.frames import column, row_key, spare_name
 from sparkmart.operators.components import relabel
-from sparkmart.operators.salting import MemberJoins
+from sparkmart.operators.salting import MemberJoins, counted_shares
 from sparkmart.sources.scratch import stage as stage_result
 
 _LINE_KEY = {"hash_1": "xxhash64(line)", "hash_2": "xxhash64(1, line)"}
@@ -39,7 +39,7 @@ def _shingles(line: str, chars: int) -> set[str]:
 def _lines(texts: DataFrame) -> DataFrame:
     """Every line that is not blank, with its ``place`` in the corpus and its two hashes."""
     split = texts.selectExpr("doc_id", "key", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    lines = split.where(r"line RLIKE '\\S'").selectExpr(
+    lines = split.where(r"ascii(line) > 32 OR line RLIKE '\\S'").selectExpr(
         "struct(doc_id, key, line_no) AS place", "trim(line) AS line"
     )
     return derive(lines, **_LINE_KEY)
@@ -58,8 +58,12 @@ def _minima(lines: pa.Array, chars: int, lenders: np.ndarray) -> np.ndarray:
     np.minimum.at(minima.ravel(), cells, hashes)
     filled = minima != _EMPTY_BIN
     rows, empty = np.nonzero(~filled)
-    first_able = filled[rows[:, None], lenders[empty]].argmax(axis=1)
-    minima[rows, empty] = minima[rows, lenders[empty, first_able]]
+    for next_in_line in lenders.T:
+        if not len(rows):
+            break
+        minima[rows, empty] = minima[rows, next_in_line[empty]]
+        unable = ~filled[rows, next_in_line[empty]]
+        rows, empty = rows[unable], empty[unable]
     return minima
 
 
@@ -103,7 +107,7 @@ def find_duplicate_lines(
         signed = lines.select(*line_key, _buckets(shingle_chars, bands, band_bins).alias("own"))
         buckets = ", ".join(f"any_value(own.band_{number})" for number in range(bands))
         distinct = signed.groupBy(line_key).agg(
-            *named(buckets=f"array({buckets})", repeated="count(*) > 1")
+            *named(buckets=f"array({buckets})", count="count(*)")
         )
         nodes = stage(derive(distinct, node=linking.NEW_NODE))
         banded = nodes.selectExpr("node", "explode(buckets) AS bucket")
@@ -111,8 +115,9 @@ def find_duplicate_lines(
 
         collides = shared.selectExpr("node", "true AS collides").distinct()
         marked = nodes.drop("buckets").join(collides, "node", "left")
-        involved = stage(marked.where("repeated OR collides").drop("repeated"))
-        found = MemberJoins(lines, "place").join(lines, involved.hint("shuffle_hash"), line_key)
+        involved = stage(marked.where("count > 1 OR collides"))
+        joins = MemberJoins(lines, "place", counted_shares(involved, line_key))
+        found = joins.join(lines, involved.hint("shuffle_hash"), line_key)
         found = stage(found.selectExpr("node", "place", "if(collides, line, NULL) AS content"))
         spelled = stage(found.where("content IS NOT NULL").select("node", "content").distinct())
 

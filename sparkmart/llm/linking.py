@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import chain, count, groupby
 from operator import itemgetter
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.expressions import derive, named
 from sparkmart.llm.arrays import bounds, byte_slices
 from sparkmart.operators.components import connected_components, relabel
-from sparkmart.operators.salting import MemberJoins
+from sparkmart.operators.salting import MemberJoins, counted_shares
 from sparkmart.session import session_settings
 from sparkmart.sources.scratch import staging
 
@@ -58,9 +58,12 @@ class Similarity:
         part, whole = self._ratio
         return (part + whole) * shared >= part * sizes
 
-    def holds(self, first: bytes | str, second: bytes | str) -> bool:
-        sets = self.elements(first), self.elements(second)
-        return self.reached(len(sets[0] & sets[1]), len(sets[0]) + len(sets[1]))
+    def judge(self, pivots: pa.Array, others: pa.Array) -> Iterator[bool]:
+        """Whether each pair is linked. A run of pairs with one pivot makes its set once."""
+        of_pivot = lru_cache(1)(self.elements)
+        for pivot, other in zip(pivots, others):
+            first, second = of_pivot(pivot.as_py()), self.elements(other.as_py())
+            yield self.reached(len(first & second), len(first) + len(second))
 
     def links_in(self, tile: list[dict]) -> Iterator[tuple[int, int]]:
         """Links between components, from each member that ``asks`` to any other member."""
@@ -91,9 +94,9 @@ def working_tables(spark: SparkSession) -> Iterator[Step]:
 
 def shared_buckets(members: DataFrame, stage: Step) -> DataFrame:
     """The rows of ``bucket`` and ``node`` whose bucket holds more than one."""
-    crowded = stage(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-    joins = MemberJoins(members, "node")
-    return stage(joins.join(members, crowded.hint("shuffle_hash"), ["bucket"]))
+    crowded = stage(members.groupBy("bucket").count().where("count > 1"))
+    joins = MemberJoins(members, "node", counted_shares(crowded, ["bucket"]))
+    return stage(joins.join(members, crowded.drop("count").hint("shuffle_hash"), ["bucket"]))
 
 
 def with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -126,9 +129,8 @@ def _open_buckets(members: DataFrame, draw: int) -> DataFrame:
 
 def _similar_pairs(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     @F.arrow_udf("boolean")
-    def is_similar(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        found = [similarity.holds(a.as_py(), b.as_py()) for a, b in zip(firsts, seconds)]
-        return pa.array(found, pa.bool_())
+    def is_similar(pivots: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(similarity.judge(pivots, others), pa.bool_())
 
     return with_both_ends(pairs, contents).where(is_similar("of_a.content", "of_b.content"))
 
