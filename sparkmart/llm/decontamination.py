@@ -9,7 +9,7 @@ The corpus is never shuffled.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -33,14 +33,15 @@ _FINDINGS = """n_words bigint, n_hit bigint, item_ids array<string>,
 
 def _spelled(words: Sequence[bytes]) -> str:
     """Words between single spaces, so that only whole words match; a character per byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
+    return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """The automaton, sent once to each executor. A pattern's value is its length and its items."""
+    """The normalised texts with their item ids, in ``parts`` that each make one automaton."""
 
-    automaton: Broadcast
+    parts: Broadcast
+    window: int
 
 
 def index_benchmark(
@@ -49,30 +50,45 @@ def index_benchmark(
     window: int = 13,
     id_column: str = "item_id",
     text_columns: Sequence[str] = ("text",),
-    max_bytes: int = 8 << 20,
+    automaton_bytes: int = 1 << 20,
+    max_bytes: int = 128 << 20,
 ) -> BenchmarkIndex:
     """Index every ``window`` consecutive words of each text column, such as question and answer.
 
     A shorter text is one window, and one without words is none. Repeated items count once; an item
-    without an id marks words but is not listed. The automaton takes up to 600 bytes of each Python
-    worker per byte of text, so a benchmark over ``max_bytes`` is refused before it is collected.
+    without an id marks words but is not listed.
+
+    An automaton takes about 600 bytes of a Python worker per byte of text. A benchmark over
+    ``automaton_bytes`` is therefore matched in parts, one after the other, with the same result.
+    One over ``max_bytes`` is refused before it is collected.
     """
     fields = F.explode(F.array(*map(text_of, text_columns))).alias("text")
     texts = items.select(column(id_column).cast("string").alias("item"), fields).where("text != ''")
     (size,) = texts.selectExpr("sum(octet_length(concat_ws('', item, text)))").first()
     if (size or 0) > max_bytes:
         raise InputRefused(f"the benchmark has {size} bytes, more than max_bytes = {max_bytes}")
-    owners = defaultdict(set)
+    parts, before = defaultdict(list), 0
     for item, text in texts.collect():
-        words = text.encode().translate(_NORMAL_BYTES).split()
+        masked = text.encode().translate(_NORMAL_BYTES)
+        if not masked.isspace():
+            parts[before // automaton_bytes].append((item, masked))
+            before += len(masked)
+    return BenchmarkIndex(items.sparkSession.sparkContext.broadcast(list(parts.values())), window)
+
+
+def _automaton(texts: list[tuple[str | None, bytes]], window: int) -> ahocorasick.Automaton:
+    """Each window as a pattern, whose value is its number of words and its items."""
+    owners = defaultdict(set)
+    for item, masked in texts:
+        words = masked.split()
         length = min(window, len(words))
-        for start in range(len(words) - length + 1 if words else 0):
+        for start in range(len(words) - length + 1):
             owners[_spelled(words[start : start + length]), length].add(item)
     automaton = ahocorasick.Automaton()
     for (pattern, length), found in owners.items():
         automaton.add_word(pattern, (length, frozenset(found - {None})))
     automaton.make_automaton()
-    return BenchmarkIndex(items.sparkSession.sparkContext.broadcast(automaton))
+    return automaton
 
 
 def _runs(flags: np.ndarray) -> np.ndarray:
@@ -80,22 +96,20 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
 
 
-def _character_spans(masked: bytes, word_runs: np.ndarray) -> list[tuple[int, int]]:
-    """Runs of words as offsets into the original, whose bytes ``masked`` matches one to one."""
-    data = np.frombuffer(masked, np.uint8)
+def _character_spans(text: bytes, word_runs: np.ndarray) -> list[tuple[int, int]]:
+    """Runs of word numbers as runs of characters of the original text."""
+    data = np.frombuffer(text.translate(_NORMAL_BYTES), np.uint8)
     words = _runs(data != _SPACE)
     places = np.stack([words[word_runs[:, 0], 0], words[word_runs[:, 1] - 1, 1]], axis=1)
     continuation_bytes = np.flatnonzero(data >> 6 == 0b10)
     return list(map(tuple, (places - np.searchsorted(continuation_bytes, places)).tolist()))
 
 
-def _scan(automaton: ahocorasick.Automaton, text: bytes) -> tuple:
-    masked = text.translate(_NORMAL_BYTES)
-    words = masked.split()
-    normalised = _spelled(words)
-    matches = list(automaton.iter(normalised)) if len(automaton) else []
+def _described(text: bytes, normalised: str, matches: list[tuple]) -> tuple:
+    """A row of ``_FINDINGS`` from the automaton's matches, which end at the space after a word."""
+    n_words = normalised.count(" ") - 1
     if not matches:
-        return len(words), 0, [], []
+        return n_words, 0, [], []
     ends, patterns = zip(*matches)
     lengths, items = zip(*patterns)
     spaces = np.flatnonzero(np.frombuffer(normalised.encode("latin-1"), np.uint8) == _SPACE)
@@ -103,17 +117,28 @@ def _scan(automaton: ahocorasick.Automaton, text: bytes) -> tuple:
     opened, closed = (np.bincount(at, minlength=len(spaces)) for at in (stops - lengths, stops))
     hit = np.cumsum(opened - closed) > 0
     item_ids = sorted(frozenset().union(*set(items)))
-    return len(words), int(hit.sum()), item_ids, _character_spans(masked, _runs(hit))
+    return n_words, int(hit.sum()), item_ids, _character_spans(text, _runs(hit))
 
 
 def findings(index: BenchmarkIndex, text_column: str = "text") -> Column:
     """A struct of ``n_words``, ``n_hit``, ``item_ids`` and ``spans`` for each row's text."""
     kind = StructType.fromDDL(_FINDINGS)
-    arrow_kind, automaton = to_arrow_type(kind), index.automaton
+    arrow_kind, parts, window = to_arrow_type(kind), index.parts, index.window
 
     @F.arrow_udf(kind)
-    def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([_scan(automaton.value, text.as_py()) for text in texts], arrow_kind)
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        built = {}
+        for batch in batches:
+            texts = batch.to_pylist()
+            normalised = [_spelled(text.translate(_NORMAL_BYTES).split()) for text in texts]
+            matches = [[] for _ in texts]
+            for number, part in enumerate(parts.value):
+                if number not in built:
+                    built.clear()
+                    built[number] = _automaton(part, window)
+                for found, words in zip(matches, normalised):
+                    found.extend(built[number].iter(words))
+            yield pa.array(map(_described, texts, normalised, matches), arrow_kind)
 
     # Keeps the planner from repeating the scan for a filter on its result.
     return scan.asNondeterministic()(text_of(text_column).cast("binary"))
