@@ -91,19 +91,25 @@ class Search:
 
     def __init__(self, queries: np.ndarray, own_ids, floors: np.ndarray, k: int, reach: float):
         self._per_score = cosine_per_score(queries, reach)
-        self._kind = np.float64 if self._per_score.min() * _EXACT_IN_DOUBLES > 1 else np.int64
-        self._queries, self._own_ids = queries.astype(self._kind), own_ids
+        self._doubles_suffice = self._per_score.min() * _EXACT_IN_DOUBLES > 1
+        self._queries, self._own_ids = queries, own_ids
         self._floors = floors.copy()
         self._ranges = chord(floors * self._per_score) + SLACK
         self.scores = np.full((len(queries), k), NO_SCORE)
         self.ids = np.full((len(queries), k), _NO_ID)
         self.computed = 0
 
-    def _offer(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        good = scores >= self._floors[asking, None]
+    def _offer(self, asking: np.ndarray, ids: np.ndarray, vectors: np.ndarray, rough) -> None:
+        """Take the hits of a leaf, whose scores ``rough`` holds as doubles."""
+        good = True if self._own_ids is None else ids != self._own_ids[asking, None]
+        if self._doubles_suffice:
+            scores = rough.astype(np.int64)
+        elif (good & (np.abs(rough) >= -NO_SCORE)).any():
+            raise OverflowError("an inner product does not fit in 64 bits")
+        else:
+            scores = self._queries[asking] @ vectors.T
+        good &= scores >= self._floors[asking, None]
         good &= (scores > self.scores[asking, -1:]) | (ids < self.ids[asking, -1:])
-        if self._own_ids is not None:
-            good &= ids != self._own_ids[asking, None]
         gaining = good.any(axis=1)
         asking, scores = asking[gaining], np.where(good[gaining], scores[gaining], NO_SCORE)
         ids = np.hstack([self.ids[asking], np.broadcast_to(ids, scores.shape)])
@@ -117,7 +123,8 @@ class Search:
     def run(self, tree: Entries) -> None:
         """Visit pages in order of their smallest lower bound, skipping all that cannot matter."""
         starts = np.searchsorted(tree.page, np.arange(tree.page[-1] + 2))
-        vectors, zeros = tree.vector.astype(self._kind), np.zeros(len(self._queries))
+        queries, vectors = self._queries.astype(float), tree.vector.astype(float)
+        zeros = np.zeros(len(queries))
         waiting = [(0.0, 0, np.arange(len(zeros)), zeros, zeros)]
         while waiting:
             _, page, asking, to_router, bound = heapq.heappop(waiting)
@@ -129,10 +136,10 @@ class Search:
             asking, entries = asking[possible.any(axis=1)], entries[possible.any(axis=0)]
             if not len(entries):
                 continue
-            scores = self._queries[asking] @ vectors[entries].T
+            scores = queries[asking] @ vectors[entries].T
             self.computed += scores.size
             if tree.child[entries[0]] == LEAF:
-                self._offer(asking, tree.id[entries], scores.astype(np.int64))
+                self._offer(asking, tree.id[entries], tree.vector[entries], scores)
                 continue
             distances = chord(scores * self._per_score[asking, None]).T
             for entry, distance in zip(entries, distances):

@@ -18,7 +18,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.errors import InputRefused
 from sparkmart.functions.expressions import derive, named
 from sparkmart.llm import mtree
 from sparkmart.llm.arrays import bounds, list_bounds
@@ -66,8 +65,6 @@ def _usable(
     squared = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
     figures = vectors.selectExpr("count(*)", "max(size(vector))", f"max({squared})")
     count, width, most = figures.first()
-    if count and most >= 2.0**62:
-        raise InputRefused("a vector is too long for its scores to fit in 64 bits")
     return vectors, count, width or 0, sqrt(most or 1)
 
 
@@ -208,7 +205,8 @@ def top_k(
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Ties go to the smaller ``vec_id``, and a query with fewer candidates gets them all. Queries are
-    read like the rows of ``build_index``. An empty index or no query gives an empty result.
+    read like the rows of ``build_index``. An empty index or no query gives an empty result. A
+    score beyond 64 bits fails the job instead of wrapping around.
     """
     if k < 1:
         raise ValueError("k must be positive")

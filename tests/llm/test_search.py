@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from sparkmart.errors import InputRefused
 from sparkmart.llm import mtree
 from sparkmart.llm.search import build_index, quantised, top_k
 from sparkmart.sources.tables import small_frame
@@ -95,9 +95,13 @@ def test_nothing_is_found_without_rows_or_queries(spark):
     assert top_k(index, one, 3).isEmpty()
 
 
-def test_scores_that_would_overflow_are_refused(spark):
-    with pytest.raises(InputRefused):
-        build_index(small_frame(spark, [(1, [2**40])], VECTORS))
+def test_a_giant_vector_is_scored_exactly_unless_a_score_overflows(spark):
+    rows = [(1, [2**58, 1]), (2, [3, -1]), (3, [3, 2]), (4, [-7, 0])]
+    table = small_frame(spark, rows, VECTORS)
+    index = build_index(table, page_entries=2)
+    assert tuples(top_k(index, table, 2)) == brute_force(rows, rows, 2)
+    with pytest.raises(PythonException, match="does not fit in 64 bits"):
+        top_k(index, table, 2, skip_own_id=False).collect()
 
 
 def test_quantising_floors_and_nulls_what_is_not_finite(spark):
