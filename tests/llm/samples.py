@@ -17,10 +17,8 @@ _SYLLABLES = {
     "ru": "ст но ов ра ко ль ни ет ый за".split(),
 }
 # Names that the operators use for their own working and result columns, and two awkward ones.
-_CLASHING = (
-    "key", "row", "node", "size", "start", "shard", "slot", "hash_range", "earlier_ranges", "gone",
-    "language", "contamination", "component", "line", "n_tokens", "payload", "id", "a.b", "x`y",
-)
+_CLASHING = """key row node size start shard slot hash_range earlier_ranges gone language
+    contamination component line n_tokens payload id a.b x`y""".split()
 
 
 def prose(seed: int, words: int, lang: str = "en") -> str:

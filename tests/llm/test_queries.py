@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -35,9 +36,22 @@ def token_ids(docs) -> list[list[int]]:
     return [tokenizer.encode(doc["text"], add_special_tokens=False).ids for doc in docs]
 
 
+def despite_lost_shuffle_files(spark, query, folder: str):
+    """The result of a query during which all shuffle output is dropped, as if executors died."""
+    runtime = spark.sparkContext._jsc.sc().env()
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(lambda: query(spark, folder).toArrow())
+        # Three losses stay within the four attempts that Spark grants a stage.
+        for _ in range(3):
+            wait([running], timeout=0.7)
+            runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    return spark.createDataFrame(running.result())
+
+
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, medium, query):
-    assert_same_rows(query(spark, medium), duckdb_over(medium).sql(plain_sql(query)))
+    found = despite_lost_shuffle_files(spark, query, medium)
+    assert_same_rows(found, duckdb_over(medium).sql(plain_sql(query)))
 
 
 def test_a_ninth_shard_takes_rows_only_into_itself(spark, medium, docs):
@@ -52,8 +66,9 @@ def test_a_ninth_shard_takes_rows_only_into_itself(spark, medium, docs):
 def test_packed_tokens_are_those_of_the_library(spark, medium, docs, token_ids):
     closed = [np.array([*ids, queries.END_ID], "<u4") for ids in token_ids]
     starts = np.cumsum([0, *map(len, closed)]).tolist()
-    wanted = [(d["doc_id"], at, len(ids), zlib.crc32(ids)) for d, at, ids in zip(docs, starts, closed)]
-    assert tuples(queries.packed_token_digests(spark, medium)) == in_order(wanted)
+    wanted = zip((doc["doc_id"] for doc in docs), starts, map(len, closed), map(zlib.crc32, closed))
+    found = despite_lost_shuffle_files(spark, queries.packed_token_digests, medium)
+    assert tuples(found) == in_order(wanted)
 
 
 def test_token_counts_are_those_of_the_library(spark, medium, docs, token_ids):
@@ -74,7 +89,7 @@ def test_the_mix_meets_every_target(spark, medium, docs):
 
 def test_no_line_is_left_twice_and_few_others_go(spark, medium, docs):
     def lines(texts) -> Counter:
-        return Counter(line.strip(" ") for text in texts for line in text.split("\n") if line.strip())
+        return Counter(line.strip(" ") for line in "\n".join(texts).split("\n") if line.strip())
 
     found = queries.documents_without_repeated_lines(spark, medium).collect()
     before, after = lines(doc["text"] for doc in docs), lines(row.text for row in found)

@@ -19,7 +19,11 @@ from sparkmart.llm.token_files import read_token_files, write_token_files
 from tests.llm.samples import documents, odd_rows, prose
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-AWKWARD = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 ́'İΣ각", "'s", "'re", "<|endoftext|>", "ab", "1"]
+# Made-up fragments: kinds of white space, marks and letters that combine, and special strings.
+AWKWARD = [
+    *" \t\n\r\x01\x0b\x0c\x1c\x85\xa0\u2003\u0301'İΣ\u1100\u1161\u11a8",
+    *("'s", "'re", "<|endoftext|>", "ab", "1"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +40,7 @@ def test_packing_equals_one_long_little_endian_number(bits):
 
 
 def test_the_width_is_the_least_that_holds_every_id():
-    assert [bits_for(largest) for largest in (0, 1, 2, 31_999, 65_535, 65_536)] == [
-        1, 1, 2, 15, 16, 17,
-    ]
+    assert list(map(bits_for, (0, 1, 2, 31_999, 65_535, 65_536))) == [1, 1, 2, 15, 16, 17]
     with pytest.raises(ValueError):
         pack(np.array([8]), 3)
 

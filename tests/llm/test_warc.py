@@ -109,7 +109,8 @@ def test_links_are_followed_either_way_and_across_files(spark, tmp_path):
     ]
     assert captures.count() == 5
     response = captures.where("capture_id = '<urn:r1>'").first().response
-    assert (response.http_status, response.fields, response.payload) == (404, {"a": "1, 2"}, b"body")
+    assert (response.http_status, response.fields) == (404, {"a": "1, 2"})
+    assert response.payload == b"body"
 
 
 def test_a_cut_archive_is_named_in_the_error(spark, tmp_path):
