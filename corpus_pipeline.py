@@ -2,31 +2,42 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.llm import decontamination, language, mixing, near_dedup, sharding
 from sparkmart.llm.queries import MIX_EPOCHS, MIX_SHARE, SHARDS, read_table, repeating_weights
+from sparkmart.operators.fingerprint import fingerprint
+from sparkmart.session import build_session
 from sparkmart.sources import files
 from sparkmart.sources.scratch import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop the documents that are clearly in none of them.
+    """Learn the languages from ``lang``, and drop the documents that are not clearly in one.
 
     Null, empty and letterless texts go; a document without a label is judged like any other. If no
-    document has a label, no language is known and none stays.
+    document has a label there is nothing to judge by, and all stay.
     """
-    return language.keep_identified(docs, language.fit_language_model(docs))
+    model = language.fit_language_model(docs)
+    return language.keep_identified(docs, model) if model.languages else docs
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of copies, and one of any repeated rows."""
+    """Keep the smallest id of each group of copies, and one of any repeated rows.
+
+    Texts are compared whole. Null and wordless ones are copies of nothing and stay.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which benchmark passages make up a twentieth or more."""
+    """Drop the documents of which benchmark passages make up a twentieth or more.
+
+    Texts are scanned whole, and repeated rows fare alike. Null and empty ones stay.
+    """
     index = decontamination.index_benchmark(read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, index)
 
@@ -41,7 +52,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every row's ``shard`` and ``slot``. Rows with one id share a shard."""
+    """Add every row's ``shard`` and ``slot``. Rows with one id, or none, share a shard."""
     return sharding.assign_shards(docs, sharding.even_tree(SHARDS))
 
 
@@ -54,20 +65,39 @@ STAGES = [
 ]
 
 
+def _input_digest(spark: SparkSession, sf_dir: str) -> str:
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source")
+    tables = docs, read_table(spark, sf_dir, "benchmark")
+    return "-".join(fingerprint(table).first().fingerprint[:16] for table in tables)
+
+
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir``, writing each result and rereading it.
 
     Results lie in a folder per stage under ``target``, by default in shared scratch space. Run
-    again with the same target, it goes on after the last finished stage. Extra columns are carried
-    along, and an empty table passes through as one.
+    again with the same target on the same content, it goes on after the last finished stage. Extra
+    columns are carried along, and an empty table passes through as one.
     """
-    target = target or scratch_folder(spark, "corpus")
+    folder = f"{target}/{_input_digest(spark, sf_dir)}" if target else scratch_folder(spark, "run")
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        finished = f"{target}/{name}/_FINISHED"
+        finished = f"{folder}/{name}/_FINISHED"
         if not files.exists(spark, finished):
-            attempt = files.OwnFolder(spark, f"{target}/{name}", "attempt-").path
+            attempt = files.OwnFolder(spark, f"{folder}/{name}", "attempt-").path
             apply(spark, docs, sf_dir).write.parquet(attempt)
             files.create_text(spark, finished, attempt)
         docs = spark.read.parquet(files.read_text(spark, finished))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="the folder for each stage's result and for the shards")
+    arguments = parser.parse_args()
+    sharded = run(build_session(), arguments.tables, arguments.target)
+    sharding.write_shards(sharded, f"{arguments.target}/shards")
+
+
+if __name__ == "__main__":
+    main()
