@@ -45,3 +45,10 @@ def test_only_clean_documents_reach_the_shards(spark, tmp_path, target, monkeypa
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).isEmpty()
+
+
+def test_a_run_on_other_content_reuses_nothing(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    for doc_id in (1, 2):
+        unlabelled = write_corpus(spark, tmp_path / str(doc_id), [(doc_id, "some words")])
+        assert corpus_pipeline.run(spark, unlabelled, target).first().doc_id == doc_id
