@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.expressions import named
+from sparkmart.operators.sizing import with_known_size
 
 MAX_LISTED_KEYS = 2000
 
@@ -43,11 +44,14 @@ def having_key_in(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
     """The rows whose integer ``key`` occurs in ``members``.
 
     A few keys become a list that reaches the Parquet scan, where row-group statistics and Bloom
-    filters do the work of an index. Any larger number takes a semi join.
+    filters do the work of an index. Of any larger number the range reaches the scan, and a semi
+    join does the rest, without shuffling the rows while the keys are small enough to broadcast.
     """
     keys = members.select(key)
     listed = keys.take(MAX_LISTED_KEYS + 1)
     if len(listed) > MAX_LISTED_KEYS:
-        return rows.join(keys, key, "left_semi")
+        keys = with_known_size(keys)
+        spanned = F.col(key).between(*keys.selectExpr(f"min({key})", f"max({key})").first())
+        return rows.where(spanned).join(keys, key, "left_semi")
     values = ", ".join(f"{value}L" for (value,) in listed if value is not None)
     return rows.where(f"{key} IN ({values})" if values else F.lit(False))
