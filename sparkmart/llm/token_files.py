@@ -26,7 +26,7 @@ from sparkmart.sources.files import qualified
 from sparkmart.sources.scratch import stage
 
 _FILE_FIGURES = "file string, first_id bigint, last_id bigint, n_documents bigint, n_tokens bigint"
-_INPUT_BYTES_PER_FILE = 64 << 20
+_INPUT_BYTES_PER_FILE = 32 << 20
 _TOKENS_PER_READ = 1 << 20
 
 
@@ -64,7 +64,7 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every whole text, close it with ``end_id`` and pack it. Returns the manifest.
 
-    ``folder`` must be new or empty. By default there is a file per 64 MB of input, within the
+    ``folder`` must be new or empty. By default there is a file per 32 MB of input, within the
     session's number of shuffle partitions. A null or empty text is just the end id, and a long one
     spans blocks. Rows that repeat an id are all written, in order of their text. A row without an
     id has no place in the order and is left out. An empty table gives an empty manifest.
