@@ -106,6 +106,22 @@ def _improved(words: DataFrame, trie: Broadcast, log_probs: np.ndarray) -> np.nd
     return np.log((1 - _POOLED - _EVEN) * own + shared).astype(np.float32)
 
 
+def _last_draws(draws: DataFrame, wanted: int) -> list[tuple[str, int]]:
+    """For each language in order, the last of its ``wanted`` smallest distinct draws.
+
+    Draws are uniform, so a language's count tells which few can be among them. Only those are
+    ranked, and no task meets a whole language.
+    """
+    with staging(draws.sparkSession) as stage:
+        draws = stage(draws.distinct())
+        counts = collect_at_most(draws.groupBy("language").count(), MAX_LANGUAGES, "languages")
+        counts = small_frame(draws.sparkSession, counts, "language string, count bigint")
+        among_smallest = f"(draw / pow(2, 64) + 0.5) * count <= {2 * wanted + 100}"
+        likely = draws.join(F.broadcast(counts), "language").where(among_smallest)
+        ranked = derive(likely, place="row_number() OVER (PARTITION BY language ORDER BY draw)")
+        return sorted(ranked.where(f"place <= {wanted}").groupBy("language").max("draw").collect())
+
+
 def fit_language_model(
     labelled: DataFrame,
     *,
@@ -128,10 +144,7 @@ def fit_language_model(
         .toDF("language", "text", "draw")
         .where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
     )
-    draws = usable.select("language", "draw").distinct()
-    ranked = derive(draws, place="row_number() OVER (PARTITION BY language ORDER BY draw)")
-    limits = ranked.where(f"place <= {texts_per_language}").groupBy("language").max("draw")
-    limits = sorted(collect_at_most(limits, MAX_LANGUAGES, "languages"))
+    limits = _last_draws(usable.select("language", "draw"), texts_per_language)
     trie = build_trie(vocabulary_pieces(vocabulary))
     log_probs = np.full((trie.size, len(limits)), -np.log(trie.size), np.float32)
     if not limits:
