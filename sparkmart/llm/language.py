@@ -36,6 +36,8 @@ _LATTICE_CELLS = 1 << 20
 _TRAINING_WORD_BYTES = 256 << 10
 # The shares of a piece's probability that come from all languages together and from an even spread.
 _POOLED, _EVEN = 0.01, 0.001
+# How likely a text is beforehand to be in no known language, against being in a given one.
+_UNKNOWN_ODDS = 1e-4
 
 
 @dataclass(frozen=True)
@@ -164,18 +166,24 @@ def fit_language_model(
     return LanguageModel(tuple(language for language, _ in limits), trie, log_probs)
 
 
-def _posteriors(texts: pa.Array, trie: PieceTrie, log_probs: np.ndarray) -> np.ndarray:
-    """A row per text and a column per language; all zero for a text without letters."""
+def _log_posteriors(texts: pa.Array, trie: PieceTrie, log_probs: np.ndarray) -> np.ndarray:
+    """A row per text and a column per language; minus infinity for a text without letters.
+
+    The languages also compete with a model that finds all pieces equally likely.
+    """
     languages = log_probs.shape[1]
     words, occurrences, rows = _words(texts)
     if not len(words) or not languages:
-        return np.zeros((len(texts), languages))
+        return np.full((len(texts), languages), -np.inf)
+    models = np.insert(log_probs, languages, -np.log(len(log_probs)), axis=1)
     parts = byte_slices(words, _LATTICE_CELLS // languages)
-    by_word = np.concatenate([Lattice(words[p], trie).log_likelihoods(log_probs) for p in parts])
+    by_word = np.concatenate([Lattice(words[part], trie).log_likelihoods(models) for part in parts])
     by_text = np.stack([np.bincount(rows, own[occurrences], len(texts)) for own in by_word.T], 1)
-    odds = np.exp(by_text - by_text.max(axis=1, keepdims=True))
-    has_words = np.bincount(rows, minlength=len(texts)) > 0
-    return odds / odds.sum(axis=1, keepdims=True) * has_words[:, None]
+    by_text[:, languages] += np.log(_UNKNOWN_ODDS)
+    by_text -= by_text.max(axis=1, keepdims=True)
+    by_text -= np.logaddexp.reduce(by_text, axis=1, keepdims=True)
+    by_text[np.bincount(rows, minlength=len(texts)) == 0] = -np.inf
+    return by_text[:, :languages]
 
 
 def _prediction(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
@@ -185,10 +193,10 @@ def _prediction(docs: DataFrame, model: LanguageModel, text_column: str) -> Colu
     @F.arrow_udf("name string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         trie, log_probs = shared.value
-        found = np.zeros((len(texts), len(names)))
+        found = np.full((len(texts), len(names)), -np.inf)
         for part in byte_slices(texts, _TEXT_BYTES):
-            found[part, 1:] = _posteriors(texts[part], PieceTrie(*trie), log_probs)
-        best = [pa.array(names).take(found.argmax(axis=1)), pa.array(found.max(axis=1))]
+            found[part, 1:] = _log_posteriors(texts[part], PieceTrie(*trie), log_probs)
+        best = [pa.array(names).take(found.argmax(axis=1)), np.exp(found.max(axis=1))]
         return pa.StructArray.from_arrays(best, ["name", "score"])
 
     # Keeps the planner from predicting again for a filter on the result.
@@ -201,9 +209,10 @@ def identify_language(
     """Every row with a struct ``language`` of the likeliest ``name`` and its ``score``.
 
     Only the text is read, whole however long. The score is the posterior probability with all
-    languages equally likely beforehand; a tie goes to the first name in code point order. A null
-    text, a text without letters and a model without languages give ``und`` and 0. Each row is
-    judged alone, repeated or not, and an empty table gives an empty result.
+    languages equally likely beforehand, and is near 0 for a text that fits none of them. A tie goes
+    to the first name in code point order. A null text, a text without letters and a model without
+    languages give ``und`` and 0. Each row is judged alone, repeated or not, and an empty table
+    gives an empty result.
     """
     return docs.withColumn("language", _prediction(docs, model, text_column))
 

@@ -77,9 +77,15 @@ def test_unseen_texts_are_judged_by_all_their_words(spark, model):
     assert found.where("language.name = lang AND language.score > 0.9").count() == len(rows)
 
 
+def test_a_text_in_no_known_language_scores_low(spark, model):
+    strangers = documents(spark, [(1, "καλημέρα κόσμε " * 9), (2, "qxzj vvkq 0xFF3A bdfj " * 9)])
+    assert identify_language(strangers, model).where("language.score > 0.01").isEmpty()
+    assert keep_identified(strangers, model).isEmpty()
+
+
 def test_texts_without_letters_are_undetermined_and_dropped(odd_docs, no_docs, model):
     found = identify_language(odd_docs, model).select("doc_id", "language.*")
-    assert tuples(found.where("name = 'und' OR score = 0")) == [(n, "und", 0) for n in (2, 3, 4)]
+    assert tuples(found.where("name = 'und'")) == [(n, "und", 0) for n in (2, 3, 4)]
     lettered = odd_docs.where("doc_id IS NULL OR doc_id NOT IN (2, 3, 4)")
     assert tuples(keep_identified(odd_docs, model, min_score=0)) == tuples(lettered)
     russian = keep_identified(odd_docs.where("doc_id BETWEEN 1 AND 8"), model, languages=("ru",))
@@ -90,6 +96,6 @@ def test_texts_without_letters_are_undetermined_and_dropped(odd_docs, no_docs, m
 def test_equal_languages_tie_and_no_labels_teach_nothing(spark, odd_docs, no_docs):
     twins = documents(spark, [(1, "same words", "b"), (2, "same words", "a")])
     found = identify_language(twins, fit_language_model(twins)).first().language
-    assert (found.name, found.score) == ("a", 0.5)
+    assert (found.name, found.score) == ("a", pytest.approx(0.5))
     ignorant = identify_language(odd_docs, fit_language_model(no_docs))
     assert tuples(ignorant.select("language.*").distinct()) == [("und", 0)]
