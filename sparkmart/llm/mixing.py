@@ -13,11 +13,18 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.expressions import derive, named
-from sparkmart.llm.frames import collect_at_most, column, row_key, text_of, with_offsets
+from sparkmart.llm.frames import (
+    collect_at_most,
+    column,
+    row_key,
+    shuffle_partitions,
+    text_of,
+    with_offsets,
+)
 from sparkmart.sources.scratch import stage
 from sparkmart.sources.tables import small_frame
 
@@ -73,14 +80,15 @@ def _quotas(sizes: Mapping[Source, int], targets: Mapping, block_words: int) ->
     return rows
 
 
-def _source_counts(quotas: DataFrame, slots: int, shard_blocks: int, seed: int) -> DataFrame:
+def _source_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """How many of each ``shard``'s slots each ``source_no`` fills.
 
     Every slot draws a ticket, without replacement. The counts are thus multinomial given the
     sources' totals, and chance can push no source past its target or its cap.
     """
-    spark: SparkSession = quotas.sparkSession
-    width = slots // MAX_SOURCES + 1
+    spark = quotas.sparkSession
+    sources, slots = quotas.selectExpr("count(*)", "coalesce(sum(draws), 0)").first()
+    width = slots // max(sources, 1) + 1
     owned = f"sequence(first_ticket div {width}, (first_ticket + draws - 1) div {width})"
     owners = quotas.where("draws > 0").selectExpr("*", f"explode({owned}) AS ticket_run")
     tasks = max(slots // _SLOTS_PER_TASK, spark.sparkContext.defaultParallelism)
@@ -101,9 +109,9 @@ def _source_counts(quotas: DataFrame, slots: int, shard_blocks: int, seed: int)
 def _fill_slots(counts: DataFrame, quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The ``block`` and ``epoch`` in every ``slot``, and the word of the source at its ``stop``."""
     earlier = "sum(count) OVER (PARTITION BY {} ORDER BY {} ROWS UNBOUNDED PRECEDING) - count"
+    drawn = derive(counts, first_draw=earlier.format("source_no", "shard"))
     numbered = derive(
-        counts,
-        first_draw=earlier.format("source_no", "shard"),
+        drawn.repartition(shuffle_partitions(counts), "shard"),
         first_slot=earlier.format("shard", "source_no"),
         shard_size="sum(count) OVER (PARTITION BY shard)",
     )
@@ -242,7 +250,7 @@ def mix_sources(
     touched = f"sequence(start div {block_words}, (start + size - 1) div {block_words})"
     blocks = placed.where("size > 0").selectExpr("*", f"explode({touched}) AS block")
 
-    counts = _source_counts(quotas, sum(row[-1] for row in rows), shard_blocks, seed)
+    counts = _source_counts(quotas, shard_blocks, seed)
     drawn = blocks.join(_fill_slots(counts, quotas, block_words, seed), ["source_no", "block"])
     first = f"greatest(start, block * {block_words})"
     spans = drawn.select(
