@@ -114,7 +114,7 @@ def find_duplicate_lines(
         shared = linking.shared_buckets(banded, stage)
 
         collides = shared.selectExpr("node", "true AS collides").distinct()
-        marked = nodes.drop("buckets").join(collides, "node", "left")
+        marked = nodes.drop("buckets").join(collides.hint("shuffle_hash"), "node", "left")
         involved = stage(marked.where("count > 1 OR collides"))
         joins = MemberJoins(lines, "place", counted_shares(involved, line_key))
         found = joins.join(lines, involved.hint("shuffle_hash"), line_key)

@@ -67,19 +67,22 @@ class Similarity:
 
     def links_in(self, tile: list[dict]) -> Iterator[tuple[int, int]]:
         """Links between components, from each member that ``asks`` to any other member."""
+        tile = sorted(tile, key=itemgetter("asks"), reverse=True)
         numbers = defaultdict(count().__next__)
-        numbered = (map(numbers.__getitem__, self.elements(member["content"])) for member in tile)
-        sets = [np.fromiter(own, np.int64) for own in numbered]
+        spelled = (self.elements(member["content"]) for member in tile)
+        sets = [np.fromiter(map(numbers.__getitem__, own), np.int64, len(own)) for own in spelled]
         sizes, all_elements = np.array(list(map(len, sets))), np.concatenate(sets)
         starts, components = bounds(sizes)[:-1], np.array([member["component"] for member in tile])
-        for asking in (place for place, member in enumerate(tile) if member["asks"]):
-            own = components[asking]
-            if (components == own).all():
+        for asking in range(sum(member["asks"] for member in tile)):
+            own, later, first = components[asking], slice(asking, None), starts[asking]
+            if (components[later] == own).all():
                 return
             has = np.zeros(len(numbers), bool)
             has[sets[asking]] = True
-            shared = np.add.reduceat(has[all_elements], starts, dtype=np.int64)
-            for other in set(components[self.reached(shared, sizes + sizes[asking])]) - {own}:
+            found = has.take(all_elements[first:])
+            shared = np.add.reduceat(found, starts[later] - first, dtype=np.int64)
+            linked = self.reached(shared, sizes[later] + sizes[asking])
+            for other in set(components[later][linked].tolist()) - {own}:
                 components[components == other] = own
                 yield own, other
 
