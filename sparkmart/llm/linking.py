@@ -112,8 +112,8 @@ def with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return MemberJoins(pairs, "b").join(pairs.join(b, "b"), a, ["a"])
 
 
-def _open_buckets(members: DataFrame, draw: int) -> DataFrame:
-    """The buckets with several components. Members outside the largest one are ``strays``.
+def _bucket_pivots(members: DataFrame, draw: int) -> DataFrame:
+    """Each bucket's ``pivot``, and its number of ``strays`` outside its largest component.
 
     The first pivot is the smallest node, so that a group's buckets mostly agree on it.
     """
@@ -127,7 +127,7 @@ def _open_buckets(members: DataFrame, draw: int) -> DataFrame:
         pivot=f"min_by(first, {order.format('first')})",
         pivot_component=f"min_by(component, {order.format('first')})",
     )
-    return parts.groupBy("bucket").agg(*figures).where("strays > 0")
+    return parts.groupBy("bucket").agg(*figures)
 
 
 def _similar_pairs(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -177,8 +177,10 @@ def _links_in_tiles(tiles: DataFrame, contents: DataFrame, similarity: Similarit
             if links := list(similarity.links_in(list(tile))):
                 yield pa.record_batch(list(np.array(links).T), ["a", "b"])
 
-    filled = tiles.join(contents, "node").drop("node").repartition("tile")
-    return filled.sortWithinPartitions("tile").mapInArrow(search, "a bigint, b bigint")
+    # Which links span a component depends on the members' order, and a repeated task must give the
+    # same ones: its readers may already hold part of the first attempt's.
+    filled = tiles.join(contents, "node").repartition("tile").sortWithinPartitions("tile", "node")
+    return filled.mapInArrow(search, "a bigint, b bigint")
 
 
 def linked_components(
@@ -199,7 +201,8 @@ def linked_components(
     labels = contents.selectExpr("node", "node AS component", "octet_length(content) AS bytes")
     members = derive(shared, component="node")
     for draw in range(_PIVOT_PASSES):
-        buckets = stage(_open_buckets(members, draw).where(f"strays > {draw and _MANY_STRAYS}"))
+        tolerated = _MANY_STRAYS if draw else 0
+        buckets = stage(_bucket_pivots(members, draw).where(f"strays > {tolerated}"))
         if draw and buckets.isEmpty():
             break
         marked = MemberJoins(members, "node").join(members, buckets, ["bucket"], "left")
