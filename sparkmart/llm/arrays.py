@@ -55,3 +55,8 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         combined *= GOLDEN
         combined += hashes[offset : offset + len(combined)]
     return mixed(combined)
+
+
+def release_memory() -> None:
+    """Hand back what Arrow's pool keeps of earlier batches, often several times what one needs."""
+    pa.default_memory_pool().release_unused()

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from sparkmart.llm.arrays import bounds, byte_slices, list_bounds
+from sparkmart.llm.arrays import bounds, byte_slices, list_bounds, release_memory
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -127,8 +127,7 @@ class BatchEncoder:
         if not self._by_word:
             ids = self._ask_library(texts)
             return ids.flatten().to_numpy(), list_bounds(ids)
-        # The pool would keep the freed memory of earlier batches, several times what one needs.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
         ids = self._recall(words.dictionary).take(words.indices)

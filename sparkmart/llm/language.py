@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sparkmart.functions.expressions import derive, named
-from sparkmart.llm.arrays import byte_slices, list_bounds
+from sparkmart.llm.arrays import byte_slices, list_bounds, release_memory
 from sparkmart.llm.encoding import vocabulary_file
 from sparkmart.llm.frames import collect_at_most, column, text_of
 from sparkmart.llm.lattice import WORD_START, Lattice, PieceTrie, build_trie
@@ -196,6 +196,7 @@ def _prediction(docs: DataFrame, model: LanguageModel, text_column: str) -> Colu
         found = np.full((len(texts), len(names)), -np.inf)
         for part in byte_slices(texts, _TEXT_BYTES):
             found[part, 1:] = _log_posteriors(texts[part], PieceTrie(*trie), log_probs)
+            release_memory()
         best = [pa.array(names).take(found.argmax(axis=1)), np.exp(found.max(axis=1))]
         return pa.StructArray.from_arrays(best, ["name", "score"])
 
