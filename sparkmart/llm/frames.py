@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.errors import InputRefused
-from sparkmart.session import SHUFFLE_PARTITIONS
+from sparkmart.session import SHUFFLE_PARTITIONS, session_settings
+from sparkmart.sources.scratch import staging
 
 _RANGES_PER_PARTITION = 4
 
@@ -39,6 +43,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``staging``, but the shuffle files behind a table are freed as soon as it is written."""
+    freed = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with staging(spark) as stage, session_settings(spark, freed):
+        yield stage
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
     """All rows of a table that must be small. A larger one is refused, never cut."""
     found = rows.take(limit + 1)

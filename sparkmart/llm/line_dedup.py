@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.expressions import derive, named
 from sparkmart.llm import linking
 from sparkmart.llm.arrays import bounds, byte_slices, mixed, run_indices, window_hashes
-from sparkmart.llm.frames import column, row_key, spare_name
+from sparkmart.llm.frames import column, row_key, spare_name, working_tables
 from sparkmart.operators.components import relabel
 from sparkmart.operators.salting import MemberJoins, counted_shares
 from sparkmart.sources.scratch import stage as stage_result
@@ -103,7 +103,7 @@ def find_duplicate_lines(
     texts = docs.select(column(id_column), row_key(id_column, text_column), column(text_column))
     lines = _lines(texts.toDF("doc_id", "key", "text"))
     line_key = list(_LINE_KEY)
-    with linking.working_tables(docs.sparkSession) as stage:
+    with working_tables(docs.sparkSession) as stage:
         signed = lines.select(*line_key, _buckets(shingle_chars, bands, band_bins).alias("own"))
         buckets = ", ".join(f"any_value(own.band_{number})" for number in range(bands))
         distinct = signed.groupBy(line_key).agg(

@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 from sparkmart.functions.expressions import derive, named
 from sparkmart.llm import linking, setsketch
 from sparkmart.llm.arrays import window_hashes
-from sparkmart.llm.frames import column, row_key, spare_name, text_of
+from sparkmart.llm.frames import column, row_key, spare_name, text_of, working_tables
 from sparkmart.operators.components import relabel
 from sparkmart.operators.salting import MemberJoins
 from sparkmart.sources.scratch import stage as stage_result
@@ -112,7 +112,7 @@ def _judged(docs: DataFrame, rule: LinkRule, id_column: str, text_column: str) -
     texts = docs.select(key, column(id_column), content).toDF("key", "doc_id", "content")
     sketch = _sketch_of(F.col("content"), rule.shingle_words, rule.bands * rule.band_registers)
     sketched = derive(texts.withColumn("sketch", sketch), digest="unhex(md5(content))")
-    with linking.working_tables(docs.sparkSession) as stage:
+    with working_tables(docs.sparkSession) as stage:
         sketched = stage(sketched.select("key", "doc_id", "digest", "sketch.*"))
         copy = "struct(doc_id IS NULL AS nameless, doc_id, key, n_shingles, registers)"
         copies = sketched.where("n_shingles > 0").groupBy("digest")

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from sparkmart.functions.expressions import derive, named
 from sparkmart.llm.arrays import SLICE_BYTES, byte_slices
-from sparkmart.llm.frames import column, text_of
+from sparkmart.llm.frames import column, text_of, working_tables
 from sparkmart.llm.task_files import create_file, new_folder, open_file, part_name
 from sparkmart.llm.warc_records import field_lines, framed, parse_records
 from sparkmart.operators.salting import MemberJoins
@@ -200,6 +200,21 @@ def _owners(records: DataFrame) -> DataFrame:
     return one_link_from(one_link_from(reached)).selectExpr("record_id", "owner.id AS capture_id")
 
 
+def _nested(records: DataFrame, owners: DataFrame) -> DataFrame:
+    packed = records.selectExpr("record_id", "struct(*) AS record").dropDuplicates(["record_id"])
+    owned = packed.join(owners, "record_id", "left")
+    by_id = """array_sort(collect_list(record),
+        (a, b) -> int(a.record_id > b.record_id) - int(a.record_id < b.record_id))"""
+    grouped = owned.groupBy(*named(capture_id="coalesce(capture_id, record_id)"))
+    captures = derive(
+        grouped.agg(*named(parts=by_id)),
+        response=f"get(filter(parts, part -> part.{_IS_CAPTURE}), 0)",
+        request="get(filter(parts, part -> part.record_type = 'request'), 0)",
+    )
+    is_main = "part.record_id <=> response.record_id OR part.record_id <=> request.record_id"
+    return derive(captures, metadata=f"filter(parts, part -> NOT ({is_main}))").drop("parts")
+
+
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture: ``capture_id``, ``response``, ``request``, ``metadata``, ``original``.
 
@@ -214,20 +229,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """
     content = "sha1(concat_ws(' ', to_json(headers), to_json(fields), payload_digest))"
     identified = derive(records, record_id=f"coalesce(record_id, {content})")
-    records = stage(identified.where("record_type IS DISTINCT FROM 'warcinfo'"))
-    packed = records.selectExpr("record_id", "struct(*) AS record").dropDuplicates(["record_id"])
-    owned = packed.join(_owners(records), "record_id", "left")
-    by_id = """array_sort(collect_list(record),
-        (a, b) -> int(a.record_id > b.record_id) - int(a.record_id < b.record_id))"""
-    grouped = owned.groupBy(*named(capture_id="coalesce(capture_id, record_id)"))
-    captures = derive(
-        grouped.agg(*named(parts=by_id)),
-        response=f"get(filter(parts, part -> part.{_IS_CAPTURE}), 0)",
-        request="get(filter(parts, part -> part.record_type = 'request'), 0)",
-    )
-    is_main = "part.record_id <=> response.record_id OR part.record_id <=> request.record_id"
-    captures = derive(captures, metadata=f"filter(parts, part -> NOT ({is_main}))")
-    captures = stage(captures.drop("parts"))
+    with working_tables(records.sparkSession) as for_now:
+        records = for_now(identified.where("record_type IS DISTINCT FROM 'warcinfo'"))
+        captures = stage(_nested(records, for_now(_owners(records))))
 
     revisits = captures.where("response.refers_to IS NOT NULL")
     revisits = derive(revisits, wanted="response.refers_to")

@@ -11,6 +11,7 @@ from random import Random
 import pytest
 
 from sparkmart.llm import linking
+from sparkmart.llm.frames import working_tables
 from sparkmart.session import session_settings
 from sparkmart.sources.tables import small_frame
 
@@ -34,7 +35,7 @@ def link(spark, members, texts: dict[int, str]) -> tuple[dict, int]:
 
     similarity = linking.Similarity(lambda text: set(text.split()), Fraction(1, 2))
     contents = small_frame(spark, texts.items(), "node bigint, content string")
-    with linking.working_tables(spark) as stage:
+    with working_tables(spark) as stage:
         table = small_frame(spark, members, "bucket bigint, node bigint")
         shared = linking.shared_buckets(table, stage)
         labels = linking.linked_components(shared, contents, similarity, stage, count_pairs)
