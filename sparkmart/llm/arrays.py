@@ -14,12 +14,16 @@ SLICE_BYTES = 8 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of texts, each under ``limit`` bytes but for its last text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+def size_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive runs of items, each under ``limit`` in size but for its last item."""
     runs = bounds(sizes)[:-1] // limit
     starts = np.flatnonzero(np.diff(runs, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
+    return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
+
+
+def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive runs of texts, each under ``limit`` bytes but for its last text."""
+    return size_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
 def bounds(lengths: np.ndarray) -> np.ndarray:
@@ -57,6 +61,40 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed(combined)
 
 
+def _numbered(values: pa.Array) -> tuple[np.ndarray, int]:
+    """Each value's number among the distinct values, and how many those are."""
+    encoded = values.dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.uint64), len(encoded.dictionary)
+
+
+def _window_numbers(symbols: pa.Array, width: int) -> tuple[np.ndarray, int]:
+    """Like ``_numbered``, for every ``width`` consecutive symbols. Nothing is hashed.
+
+    A window is spelled as the pair of two shorter ones that cover it, and these are renumbered
+    whenever a pair would not fit in 64 bits.
+    """
+    (numbers, kinds), covered = _numbered(symbols), 1
+    while covered < width:
+        if kinds > 1 << 32:
+            numbers, kinds = _numbered(pa.array(numbers))
+        step = min(covered, width - covered)
+        numbers = numbers[:-step] * np.uint64(kinds) + numbers[step:]
+        kinds, covered = kinds * kinds, covered + step
+    return _numbered(pa.array(numbers))
+
+
+def window_sets(symbols: pa.Array, lengths: np.ndarray, width: int) -> list[np.ndarray]:
+    """The distinct windows of each run of ``width`` or more symbols, numbered across all runs."""
+    numbers, kinds = _window_numbers(symbols, width)
+    windows, floors = lengths - width + 1, np.arange(len(lengths) + 1) * kinds
+    raised = np.repeat(floors[:-1], windows)
+    keys = numbers.view(np.int64)[run_indices(bounds(lengths)[:-1], windows)] + raised
+    keys = np.sort(keys.astype(np.int32) if floors[-1] < 1 << 31 else keys)
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    distinct, ends = (keys - raised)[first], np.searchsorted(first, bounds(windows))
+    return [distinct[start:stop] for start, stop in pairwise(ends.tolist())]
+
+
 def release_memory() -> None:
     """Hand back what Arrow's pool keeps of earlier batches, often several times what one needs."""
     pa.default_memory_pool().release_unused()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.expressions import derive, named
 from sparkmart.llm import linking
-from sparkmart.llm.arrays import bounds, byte_slices, mixed, run_indices, window_hashes
+from sparkmart.llm.arrays import bounds, byte_slices, mixed, run_indices, window_hashes, window_sets
 from sparkmart.llm.frames import column, row_key, spare_name, working_tables
 from sparkmart.operators.components import relabel
 from sparkmart.operators.salting import MemberJoins, counted_shares
@@ -32,8 +32,16 @@ _EMPTY_BIN = np.iinfo(np.uint64).max
 _SIGNED_BYTES = 64 << 10
 
 
-def _shingles(line: str, chars: int) -> set[str]:
-    return {line[at : at + chars] for at in range(max(len(line) - chars + 1, 1))}
+def _characters(lines: list[str], chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """All code points and each line's length. Line feeds fill a short line up to one shingle."""
+    padded = [line.ljust(chars, "\n") for line in lines]
+    lengths = np.fromiter(map(len, padded), np.int64, len(padded))
+    return np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32), lengths
+
+
+def _shingles(lines: list[str], chars: int) -> list[np.ndarray]:
+    characters, lengths = _characters(lines, chars)
+    return window_sets(pa.array(characters), lengths, chars)
 
 
 def _lines(texts: DataFrame) -> DataFrame:

@@ -9,21 +9,21 @@ components leave the task. No bucket is capped, no link is lost, and no step emi
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, lru_cache
-from itertools import chain, count, groupby
+from functools import cached_property
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.expressions import derive, named
-from sparkmart.llm.arrays import bounds, byte_slices
+from sparkmart.llm.arrays import bounds, byte_slices, size_slices
 from sparkmart.operators.components import connected_components, relabel
 from sparkmart.operators.salting import MemberJoins, counted_shares
 
@@ -33,6 +33,8 @@ Step = Callable[[DataFrame], DataFrame]
 NEW_NODE = "monotonically_increasing_id()"
 
 _TILE_BYTES = 256 << 10
+# Few enough pairs at a time for their elements to be numbered within the processor's cache.
+_JUDGED_BYTES = 64 << 10
 # A bucket with more strays had an unlucky pivot, and tries a few others before it is tiled.
 _MANY_STRAYS = 2000
 _PIVOT_PASSES = 5
@@ -40,9 +42,12 @@ _PIVOT_PASSES = 5
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two contents are linked if their non-empty sets of ``elements`` reach a Jaccard threshold."""
+    """Two contents are linked if their non-empty sets reach a Jaccard threshold.
 
-    elements: Callable[[bytes | str], set]
+    ``sets`` gives the distinct elements of several contents, numbered from 0 across all of them.
+    """
+
+    sets: Callable[[list], list[np.ndarray]]
     threshold: Fraction | float
 
     @cached_property
@@ -56,27 +61,32 @@ class Similarity:
         return (part + whole) * shared >= part * sizes
 
     def judge(self, pivots: pa.Array, others: pa.Array) -> Iterator[bool]:
-        """Whether each pair is linked. A run of pairs with one pivot makes its set once."""
-        of_pivot = lru_cache(1)(self.elements)
-        for pivot, other in zip(pivots, others):
-            first, second = of_pivot(pivot.as_py()), self.elements(other.as_py())
-            yield self.reached(len(first & second), len(first) + len(second))
+        """Whether each pair is linked. Neighbouring pairs with one pivot share its set."""
+        sizes = pc.binary_length(pivots).to_numpy() + pc.binary_length(others).to_numpy()
+        for part in size_slices(sizes, _JUDGED_BYTES):
+            pairs = list(zip(pivots[part].to_pylist(), others[part].to_pylist()))
+            contents = list(dict.fromkeys(chain.from_iterable(pairs)))
+            sets = dict(zip(contents, self.sets(contents)))
+            has = np.zeros(sum(map(len, sets.values())), bool)
+            for first, second in ((sets[pivot], sets[other]) for pivot, other in pairs):
+                has[first] = True
+                yield self.reached(np.count_nonzero(has[second]), len(first) + len(second))
+                has[first] = False
 
     def links_in(self, tile: list[dict]) -> Iterator[tuple[int, int]]:
         """Links between components, from each member that ``asks`` to any other member."""
         tile = sorted(tile, key=itemgetter("asks"), reverse=True)
-        numbers = defaultdict(count().__next__)
-        spelled = (self.elements(member["content"]) for member in tile)
-        sets = [np.fromiter(map(numbers.__getitem__, own), np.int64, len(own)) for own in spelled]
+        sets = self.sets([member["content"] for member in tile])
         sizes, all_elements = np.array(list(map(len, sets))), np.concatenate(sets)
         starts, components = bounds(sizes)[:-1], np.array([member["component"] for member in tile])
+        has = np.zeros(len(all_elements), bool)
         for asking in range(sum(member["asks"] for member in tile)):
             own, later, first = components[asking], slice(asking, None), starts[asking]
             if (components[later] == own).all():
                 return
-            has = np.zeros(len(numbers), bool)
             has[sets[asking]] = True
             found = has.take(all_elements[first:])
+            has[sets[asking]] = False
             shared = np.add.reduceat(found, starts[later] - first, dtype=np.int64)
             linked = self.reached(shared, sizes[later] + sizes[asking])
             for other in set(components[later][linked].tolist()) - {own}:

@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from sparkmart.functions.expressions import derive, named
 from sparkmart.llm import linking, setsketch
-from sparkmart.llm.arrays import window_hashes
+from sparkmart.llm.arrays import list_bounds, window_hashes, window_sets
 from sparkmart.llm.frames import column, row_key, spare_name, text_of, working_tables
 from sparkmart.operators.components import relabel
 from sparkmart.operators.salting import MemberJoins
@@ -45,9 +45,11 @@ def _words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def _shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
-    words = _words(text)
-    return set(zip(*(words[offset:] for offset in range(min(width, len(words))))))
+def _shingles(texts: list[bytes], width: int) -> list[np.ndarray]:
+    """Each text's set. Too few words are filled up with empty ones, which no text holds."""
+    padded = [own + [b""] * (width - len(own)) for own in map(_words, texts)]
+    words = pa.array(padded, pa.list_(pa.binary()))
+    return window_sets(words.flatten(), np.diff(list_bounds(words)), width)
 
 
 def _sketch_of(text: Column, width: int, registers: int) -> Column:

@@ -8,6 +8,7 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 
 from sparkmart.llm import linking
@@ -33,7 +34,11 @@ def link(spark, members, texts: dict[int, str]) -> tuple[dict, int]:
         formed.append(pairs.count())
         return pairs
 
-    similarity = linking.Similarity(lambda text: set(text.split()), Fraction(1, 2))
+    def word_sets(some: list[str]) -> list[np.ndarray]:
+        numbers = {word: number for number, word in enumerate(set(" ".join(some).split()))}
+        return [np.array([numbers[word] for word in set(text.split())]) for text in some]
+
+    similarity = linking.Similarity(word_sets, Fraction(1, 2))
     contents = small_frame(spark, texts.items(), "node bigint, content string")
     with working_tables(spark) as stage:
         table = small_frame(spark, members, "bucket bigint, node bigint")
