@@ -51,14 +51,20 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def _window_polynomials(values: np.ndarray, width: int) -> np.ndarray:
+    """Every ``width`` consecutive values as digits to the base ``GOLDEN``, built from halves."""
+    if width <= 1:
+        return values.astype(np.uint64)
+    step = 1 if width % 2 else width // 2
+    heads = _window_polynomials(values, width - step)
+    combined = heads[:-step] * np.uint64(pow(int(GOLDEN), step, 1 << 64))
+    combined += values[width - 1 :] if width % 2 else heads[step:]
+    return combined
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive hashes; of all together if there are fewer."""
-    width = min(width, len(hashes))
-    combined = np.zeros(len(hashes) - width + 1 if width else 0, np.uint64)
-    for offset in range(width):
-        combined *= GOLDEN
-        combined += hashes[offset : offset + len(combined)]
-    return mixed(combined)
+    return mixed(_window_polynomials(hashes, min(width, len(hashes))))
 
 
 def _numbered(values: pa.Array) -> tuple[np.ndarray, int]:

@@ -14,13 +14,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.expressions import derive, named
 from sparkmart.llm import linking
-from sparkmart.llm.arrays import bounds, byte_slices, mixed, run_indices, window_hashes, window_sets
+from sparkmart.llm.arrays import bounds, byte_slices, mixed, window_hashes, window_sets
 from sparkmart.llm.frames import column, row_key, spare_name, working_tables
 from sparkmart.operators.components import relabel
 from sparkmart.operators.salting import MemberJoins, counted_shares
@@ -53,17 +52,23 @@ def _lines(texts: DataFrame) -> DataFrame:
     return derive(lines, **_LINE_KEY)
 
 
-def _minima(lines: pa.Array, chars: int, lenders: np.ndarray) -> np.ndarray:
-    """A row of bins per line. An empty bin borrows from the first of its ``lenders`` that can."""
-    padded, bins = pc.utf8_rpad(lines, chars, "\n"), len(lenders)
-    lengths = pc.utf8_length(padded).to_numpy()
-    characters = np.frombuffer("".join(padded.to_pylist()).encode("utf-32-le"), np.uint32)
-    shingles = lengths - chars + 1
-    hashes = window_hashes(characters, chars)[run_indices(bounds(lengths)[:-1], shingles)]
-    cells = np.repeat(np.arange(len(lines)) * bins, shingles)
-    cells += hashes.astype(np.uint16).astype(np.int64) * bins >> 16
+def _minima(lines: list[str], chars: int, bins: int) -> np.ndarray:
+    """A row of bins per line. Windows that run over the end of a line lower no bin."""
+    characters, lengths = _characters(lines, chars)
+    hashes = window_hashes(characters, chars)
+    hashes[bounds(lengths)[1:-1, None] - np.arange(1, chars)] = _EMPTY_BIN
+    cells = np.repeat(np.arange(len(lines)) * bins, lengths)[: len(hashes)]
+    cells += hashes.astype(np.uint16).astype(np.uint32) * np.uint32(bins) >> 16
     minima = np.full((len(lines), bins), _EMPTY_BIN, np.uint64)
     np.minimum.at(minima.ravel(), cells, hashes)
+    return minima
+
+
+def _signatures(lines: pa.Array, chars: int, lenders: np.ndarray) -> np.ndarray:
+    """Each line's minima. An empty bin borrows from the first of its ``lenders`` that can."""
+    minima = np.empty((len(lines), len(lenders)), np.uint64)
+    for part in byte_slices(lines, _SIGNED_BYTES):
+        minima[part] = _minima(lines[part].to_pylist(), chars, len(lenders))
     filled = minima != _EMPTY_BIN
     rows, empty = np.nonzero(~filled)
     for next_in_line in lenders.T:
@@ -83,9 +88,8 @@ def _buckets(chars: int, bands: int, band_bins: int) -> Column:
     @F.arrow_udf(f"struct<{', '.join(f'{name}: bigint' for name in names)}>")
     def buckets(lines: pa.Array) -> pa.Array:
         found = np.tile(np.arange(bands, dtype=np.uint64), (len(lines), 1))
-        for part in byte_slices(lines, _SIGNED_BYTES):
-            for one_per_band in np.hsplit(_minima(lines[part], chars, lenders), band_bins):
-                found[part] = mixed(found[part] ^ one_per_band)
+        for one_per_band in np.hsplit(_signatures(lines, chars, lenders), band_bins):
+            found = mixed(found ^ one_per_band)
         return pa.StructArray.from_arrays(list(found.view(np.int64).T), names)
 
     return buckets("line")

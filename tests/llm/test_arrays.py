@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sparkmart.llm.arrays import window_sets
+from sparkmart.llm.arrays import GOLDEN, mixed, window_hashes, window_sets
 
 
 def windows(run: list[int], width: int) -> list[tuple]:
@@ -34,6 +34,16 @@ def test_numbered_windows_overlap_exactly_as_the_windows_do(alphabet, width):
     assert overlaps == [len(a & b) for a, b in product(wanted, repeat=2)]
 
 
+@pytest.mark.parametrize("length", [0, 1, 4, 30])
+@pytest.mark.parametrize("width", [1, 2, 5, 8, 13])
+def test_a_window_hash_is_the_mixed_polynomial_of_its_values(length, width):
+    values = [Random(seed).getrandbits(64) for seed in range(length)]
+    spelled = windows(values, min(width, length)) if values else []
+    sums = [sum(x * int(GOLDEN) ** n for n, x in enumerate(own[::-1])) % 2**64 for own in spelled]
+    found = window_hashes(np.array(values, np.uint64), width)
+    assert found.tolist() == mixed(np.array(sums, np.uint64)).tolist()
+
+
 def test_many_runs_of_many_kinds_keep_their_own_windows():
     found = sets_of([[number, number] for number in range(50_000)], 1)
     assert [own.tolist() for own in found] == [[number] for number in range(50_000)]
