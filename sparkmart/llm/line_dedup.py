@@ -23,9 +23,12 @@ from sparkmart.llm.arrays import bounds, byte_slices, mixed, window_hashes, wind
 from sparkmart.llm.frames import column, row_key, spare_name, working_tables
 from sparkmart.operators.components import relabel
 from sparkmart.operators.salting import MemberJoins, counted_shares
+from sparkmart.session import session_settings
 from sparkmart.sources.scratch import stage as stage_result
 
 _LINE_KEY = {"hash_1": "xxhash64(line)", "hash_2": "xxhash64(1, line)"}
+# The working tables hold hashes, for which Parquet would build dictionaries only to drop them.
+_PLAIN_COLUMNS = {"parquet.enable.dictionary": "false"}
 _EMPTY_BIN = np.iinfo(np.uint64).max
 # Few enough lines at a time for their hashes to stay in the processor's cache.
 _SIGNED_BYTES = 64 << 10
@@ -95,6 +98,14 @@ def _buckets(chars: int, bands: int, band_bins: int) -> Column:
     return buckets("line")
 
 
+def _nodes(lines: DataFrame, buckets: Column) -> DataFrame:
+    """A numbered ``node`` per distinct line, with its ``count`` and its struct of ``buckets``."""
+    signed = lines.select(*_LINE_KEY, buckets.alias("own"))
+    bands = ", ".join(f"min(own.{name}) AS {name}" for name in signed.schema["own"].dataType.names)
+    distinct = signed.groupBy(*_LINE_KEY).agg(*named(buckets=f"struct({bands})", count="count(*)"))
+    return derive(distinct, node=linking.NEW_NODE)
+
+
 def find_duplicate_lines(
     docs: DataFrame,
     *,
@@ -114,15 +125,10 @@ def find_duplicate_lines(
     """
     texts = docs.select(column(id_column), row_key(id_column, text_column), column(text_column))
     lines = _lines(texts.toDF("doc_id", "key", "text"))
-    line_key = list(_LINE_KEY)
-    with working_tables(docs.sparkSession) as stage:
-        signed = lines.select(*line_key, _buckets(shingle_chars, bands, band_bins).alias("own"))
-        buckets = ", ".join(f"any_value(own.band_{number})" for number in range(bands))
-        distinct = signed.groupBy(line_key).agg(
-            *named(buckets=f"array({buckets})", count="count(*)")
-        )
-        nodes = stage(derive(distinct, node=linking.NEW_NODE))
-        banded = nodes.selectExpr("node", "explode(buckets) AS bucket")
+    spark, line_key = docs.sparkSession, list(_LINE_KEY)
+    with working_tables(spark) as stage, session_settings(spark, _PLAIN_COLUMNS):
+        nodes = stage(_nodes(lines, _buckets(shingle_chars, bands, band_bins)))
+        banded = nodes.selectExpr("node", "explode(array(buckets.*)) AS bucket")
         shared = linking.shared_buckets(banded, stage)
 
         collides = shared.selectExpr("node", "true AS collides").distinct()
