@@ -44,7 +44,8 @@ _PIVOT_PASSES = 5
 class Similarity:
     """Two contents are linked if their non-empty sets reach a Jaccard threshold.
 
-    ``sets`` gives the distinct elements of several contents, numbered from 0 across all of them.
+    ``sets`` gives the distinct elements of several contents as small numbers that all of them
+    share. The numbers start at 0 and may have gaps.
     """
 
     sets: Callable[[list], list[np.ndarray]]
@@ -67,7 +68,7 @@ class Similarity:
             pairs = list(zip(pivots[part].to_pylist(), others[part].to_pylist()))
             contents = list(dict.fromkeys(chain.from_iterable(pairs)))
             sets = dict(zip(contents, self.sets(contents)))
-            has = np.zeros(sum(map(len, sets.values())), bool)
+            has = np.zeros(np.concatenate(list(sets.values())).max() + 1, bool)
             for first, second in ((sets[pivot], sets[other]) for pivot, other in pairs):
                 has[first] = True
                 yield self.reached(np.count_nonzero(has[second]), len(first) + len(second))
@@ -79,7 +80,7 @@ class Similarity:
         sets = self.sets([member["content"] for member in tile])
         sizes, all_elements = np.array(list(map(len, sets))), np.concatenate(sets)
         starts, components = bounds(sizes)[:-1], np.array([member["component"] for member in tile])
-        has = np.zeros(len(all_elements), bool)
+        has = np.zeros(all_elements.max() + 1, bool)
         for asking in range(sum(member["asks"] for member in tile)):
             own, later, first = components[asking], slice(asking, None), starts[asking]
             if (components[later] == own).all():

@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
-from sparkmart.llm import linking
+from sparkmart.llm import line_dedup, linking, near_dedup
 from sparkmart.llm.frames import working_tables
 from sparkmart.session import session_settings
 from sparkmart.sources.tables import small_frame
@@ -72,3 +76,32 @@ def test_a_crowd_forms_few_pairs_even_behind_strangers(spark, strangers):
     found, pairs = link(spark, [(0, node) for node in texts], texts)
     assert found == {node: min(node, strangers) for node in texts}
     assert pairs < (2 if strangers else 1) * len(texts)
+
+
+@pytest.mark.parametrize(
+    "sets, spell",
+    [
+        (partial(line_dedup._shingles, chars=5), str),
+        (partial(near_dedup._shingles, width=5), lambda symbols: " ".join(symbols).encode()),
+    ],
+    ids=["characters", "words"],
+)
+@settings(deadline=None, max_examples=300)
+@given(texts=st.lists(st.text("abé😀", min_size=1, max_size=12), min_size=2, max_size=6))
+@example(texts=["abcdefg", "hijklmn"])
+@example(texts=["abcdefg", "abcdefh", "bcdefhi"])
+def test_short_texts_are_verified_like_plain_sets(sets, spell, texts):
+    windows = [{text[at : at + 5] for at in range(max(len(text) - 4, 1))} for text in texts]
+    nodes, contents = range(len(texts)), list(map(spell, texts))
+    similarity = linking.Similarity(sets, Fraction(1, 2))
+
+    def linked(a: int, b: int) -> bool:
+        return 2 * len(windows[a] & windows[b]) >= len(windows[a] | windows[b])
+
+    pairs = list(combinations(nodes, 2))
+    sides = (pa.array([contents[node] for node in side]) for side in zip(*pairs))
+    assert list(similarity.judge(*sides)) == [linked(*pair) for pair in pairs]
+
+    tile = [{"content": contents[node], "component": node, "asks": True} for node in nodes]
+    links = set(map(frozenset, similarity.links_in(tile)))
+    assert components(nodes, lambda a, b: {a, b} in links) == components(nodes, linked)
