@@ -20,13 +20,13 @@ from sparkmart.plans.workloads import WORKLOADS
 from sparkmart.quality import aliases, constraints, profile
 from sparkmart.reports import baskets, customers, kpis, lookups, products, views
 from sparkmart.reports.catalog import BUSINESS_REPORTS, REPORTING_VIEWS
-from sparkmart.schema import FACT, FEED, INSERTS, KPI_REQUESTS
+from sparkmart.schema import CUSTOMER, FACT, FEED, INSERTS, KPI_REQUESTS
 from sparkmart.session import session_settings
 from sparkmart.sources.tables import open_feed, open_table
 from sparkmart.streaming.monthly_kpis import stream_monthly_kpis
 from sparkmart.warehouse import open_warehouse
 from tests.comparing import assert_same_rows, duckdb_over, side_by_side
-from tests.rows import frame, values
+from tests.rows import customer_row, fact_row, frame, star_around, values, write_tables
 
 JIT_LIMIT_BYTES = 8000
 
@@ -206,3 +206,19 @@ def test_a_large_csv_that_cannot_be_split_is_shared_out(spark, tmp_path, monkeyp
     scan = open_feed(spark, tmp_path / "feed.csv")
     assert scan.rdd.getNumPartitions() == 1
     assert spread(scan).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("limit_in_file_sizes", [0.5, 2])
+def test_no_view_broadcasts_a_dimension_that_is_small_only_on_disk(
+    spark, tmp_path, limit_in_file_sizes
+):
+    members = [customer_row(key) for key in range(30_000)]
+    fact = [fact_row(key) for key in range(60_000)]
+    folder = write_tables(tmp_path, star_around(fact) | {CUSTOMER: members})
+    stored = sizing.estimated_bytes(open_warehouse(spark, folder).table(CUSTOMER))
+    limit = {"spark.sql.autoBroadcastJoinThreshold": str(int(limit_in_file_sizes * stored))}
+    with session_settings(spark, limit):
+        for name, view in REPORTING_VIEWS.items():
+            text = plan(view.query(spark, folder).selectExpr(f"sum({view.sales})"), "simple")
+            assert "BroadcastHashJoin [customer_key" not in text, name
+            assert "BroadcastHashJoin [location_key" in text, name
