@@ -2,35 +2,67 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.functions.expressions import all_that_apply, derive, first_that_applies, named
 from sparkmart.functions.money import money
+from sparkmart.operators.sizing import fits_broadcast_decoded, shuffled
 from sparkmart.schema import FACT, ROLES, STAR, Table
+from sparkmart.session import run_together
 from sparkmart.sources.publishing import Snapshot
+from sparkmart.sources.scratch import stage
 from sparkmart.warehouse import JOIN_ORDER, Warehouse
 
 
-def _comparable(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The rows with each foreign key replaced by the natural key it leads to, or by null."""
+def _shared_keys(warehouse: Warehouse, new: Warehouse, role: str) -> DataFrame:
+    """Each key of a dimension with ``shared_key``, the least key of its natural key in ``new``.
+
+    That is null for a member which ``new`` lacks, and to which no new line can therefore lead.
+    """
+    key, dimension = f"{role}_key", ROLES[role]
+    columns = (f"{dimension.key} AS {key}", f"struct({', '.join(dimension.natural_key)}) AS member")
+    own, latest = (side.table(dimension).selectExpr(*columns) for side in (warehouse, new))
+    least = latest.groupBy("member").agg(*named(shared_key=f"min({key})"))
+    return stage(own.join(shuffled(least), "member", "left").drop("member"))
+
+
+def _has_shared_keys(fact: DataFrame, shared: DataFrame, key: str) -> bool:
+    """Whether every line finds exactly one dimension row, whose shared key is the line's own."""
+    found = fact.select(key).distinct().join(shuffled(shared), key, "left")
+    keys = found.groupBy(key).agg(*named(members="count(*)", shared_key="min(shared_key)"))
+    return keys.where(f"members > 1 OR NOT {key} <=> shared_key").isEmpty()
+
+
+def _comparable(warehouse: Warehouse, new: Warehouse, table: Table) -> DataFrame:
+    """The rows with each foreign key replaced by its shared key, or by null.
+
+    Lines thus carry numbers instead of natural keys, and are not shuffled for keys that stay.
+    """
     rows = warehouse.table(table)
-    for role in JOIN_ORDER if table is FACT else ():
-        key, dimension = f"{role}_key", ROLES[role]
-        members = warehouse.table(dimension).selectExpr(
-            f"{dimension.key} AS {key}", f"struct({', '.join(dimension.natural_key)}) AS member"
-        )
-        joined = warehouse.joins.join(rows, members, [key], "left")
-        rows = joined.drop(key).withColumnRenamed("member", key)
-    return rows.select(*table.columns[1:])
+
+    def replacements(role: str) -> DataFrame | None:
+        shared = _shared_keys(warehouse, new, role)
+        costly = not fits_broadcast_decoded(shared)
+        return None if costly and _has_shared_keys(rows, shared, f"{role}_key") else shared
+
+    steps = {f"{role}_key": partial(replacements, role) for role in JOIN_ORDER if table is FACT}
+    renumbered = rows
+    for key, shared in run_together(rows.sparkSession, steps).items():
+        if shared is not None:
+            joined = warehouse.joins.join_dimension(renumbered, shared, [key], "left")
+            renumbered = joined.drop(key).withColumnRenamed("shared_key", key)
+    return renumbered.select(*table.columns[1:])
 
 
 def _table_differences(old: Warehouse, new: Warehouse, table: Table) -> DataFrame:
     """One aggregate over both sides, so a natural key on many rows is never paired up."""
-    old_rows, new_rows = _comparable(old, table), _comparable(new, table)
+    old_rows, new_rows = _comparable(old, new, table), _comparable(new, new, table)
     both = derive(old_rows, sign="-1").union(derive(new_rows, sign="1"))
-    differing = {c: f"min({c}) != max({c}) OR count({c}) < count(*)" for c in table.attributes}
+    bits = {column: 1 << place for place, column in enumerate(table.attributes)}
+    nulls = " + ".join(f"if({column} IS NULL, {bit}, 0)" for column, bit in bits.items())
+    differing = {c: f"min({c}) != max({c}) OR (bit_or({nulls}) & {bits[c]}) != 0" for c in bits}
     keys = both.groupBy(*table.natural_key).agg(
         *named(
             old_rows="count_if(sign < 0)",

@@ -17,7 +17,7 @@ from sparkmart.operators.sizing import fits_broadcast, spread, with_known_size
 from sparkmart.plain_sql import plain_sql
 from sparkmart.plans import audit, customer_history, feed, load, maintenance, repair, star
 from sparkmart.plans.workloads import WORKLOADS
-from sparkmart.quality import aliases, constraints, profile
+from sparkmart.quality import aliases, constraints, differences, profile
 from sparkmart.reports import baskets, customers, kpis, lookups, products, views
 from sparkmart.reports.catalog import BUSINESS_REPORTS, REPORTING_VIEWS
 from sparkmart.schema import CUSTOMER, FACT, FEED, INSERTS, KPI_REQUESTS
@@ -35,6 +35,12 @@ def plan(rows, mode: str = "formatted") -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
+def shuffled_columns(rows) -> list[set[str]]:
+    """The names of the columns that each shuffle of a plan carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan(rows))
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Nothing is small enough to broadcast, and shuffles stay split."""
@@ -222,3 +228,24 @@ def test_no_view_broadcasts_a_dimension_that_is_small_only_on_disk(
             text = plan(view.query(spark, folder).selectExpr(f"sum({view.sales})"), "simple")
             assert "BroadcastHashJoin [customer_key" not in text, name
             assert "BroadcastHashJoin [location_key" in text, name
+
+
+def test_comparing_versions_shuffles_lines_only_for_keys_that_moved(spark, tmp_path, as_if_large):
+    def version(name: str, keys: list[int], members: dict[int, int]):
+        fact = [fact_row(line, customer_key=key) for line, key in enumerate(keys)]
+        known = [customer_row(member, customer_key=key) for key, member in members.items()]
+        tables = star_around(fact) | {CUSTOMER: known}
+        return open_warehouse(spark, write_tables(tmp_path / name, tables))
+
+    def changed_lines(found) -> list:
+        lines = found.where("table_name = 'fact_sales'")
+        return sorted(values(lines, "natural_key", "changed_columns"))
+
+    old = version("old", [7, 8, 9], {7: 1, 8: 2, 9: 3})
+    found = differences.compare_warehouses(old, version("new", [1, 2, 9], {1: 1, 2: 2, 9: 4}))
+    assert sum("ship_mode" in columns for columns in shuffled_columns(found)) == 1
+    assert changed_lines(found) == [("2", "customer_key")]
+
+    doubled_and_orphaned = version("odd", [5, 8, 9], {1: 1, 5: 1, 9: 3})
+    found = differences.compare_warehouses(old, doubled_and_orphaned)
+    assert changed_lines(found) == [("1", "customer_key")]
