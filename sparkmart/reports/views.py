@@ -46,7 +46,7 @@ DETAIL_COLUMNS = (
 
 def sales_detail(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """One readable row per fact line, with all dimensions and both date roles."""
-    return open_warehouse(spark, source).lines().selectExpr(*DETAIL_COLUMNS)
+    return open_warehouse(spark, source).wide_lines().selectExpr(*DETAIL_COLUMNS)
 
 
 def _orders(spark: SparkSession, source: WarehouseSource) -> DataFrame:

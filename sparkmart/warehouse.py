@@ -14,6 +14,8 @@ from sparkmart.sources.publishing import Snapshot, StoredTable
 
 # Dimensions of fixed size come first, so their filters thin the lines before any shuffle.
 JOIN_ORDER = ("order_date", "ship_date", "location", "product", "customer")
+# Where all attributes are kept, those that need no shuffle come last, and the longest just before.
+_WIDENING_ORDER = ("customer", "product", "location", "order_date", "ship_date")
 
 _DATE_ROLE_COLUMNS = {
     "order_date": (
@@ -111,6 +113,10 @@ class Warehouse:
         """The fact lines whose keys are found for these roles (default: all), with attributes."""
         return reduce(self.resolve, sorted(roles or ROLES, key=JOIN_ORDER.index), self.fact)
 
+    def wide_lines(self) -> DataFrame:
+        """The rows of ``lines()`` for readers of every column, shuffled while they are narrow."""
+        return reduce(self.resolve, _WIDENING_ORDER, self.fact)
+
     def flat_feed(self) -> DataFrame:
         """The fully resolved lines in the feed's shape, led by their ``sales_key``."""
         lines = self.lines().withColumnRenamed("source_row_id", "row_id")

@@ -249,3 +249,14 @@ def test_comparing_versions_shuffles_lines_only_for_keys_that_moved(spark, tmp_p
     doubled_and_orphaned = version("odd", [5, 8, 9], {1: 1, 5: 1, 9: 3})
     found = differences.compare_warehouses(old, doubled_and_orphaned)
     assert changed_lines(found) == [("1", "customer_key")]
+
+
+def assert_lines_are_shuffled_narrow(rows) -> None:
+    of_lines = [columns for columns in shuffled_columns(rows) if "sales" in columns]
+    by_customer, by_product, *_ = of_lines
+    assert not (by_customer | by_product) & {"product_name", "city", "order_date", "ship_date"}
+    assert "SortMergeJoin" not in plan(rows)
+
+
+def test_the_detail_view_widens_lines_after_their_shuffles(spark, odd, as_if_large):
+    assert_lines_are_shuffled_narrow(views.sales_detail(spark, odd))
