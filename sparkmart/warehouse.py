@@ -119,7 +119,7 @@ class Warehouse:
 
     def flat_feed(self) -> DataFrame:
         """The fully resolved lines in the feed's shape, led by their ``sales_key``."""
-        lines = self.lines().withColumnRenamed("source_row_id", "row_id")
+        lines = self.wide_lines().withColumnRenamed("source_row_id", "row_id")
         return lines.select(FACT.key, *FEED.columns)
 
 

@@ -260,3 +260,7 @@ def assert_lines_are_shuffled_narrow(rows) -> None:
 
 def test_the_detail_view_widens_lines_after_their_shuffles(spark, odd, as_if_large):
     assert_lines_are_shuffled_narrow(views.sales_detail(spark, odd))
+
+
+def test_the_export_widens_lines_after_their_shuffles(spark, odd, as_if_large):
+    assert_lines_are_shuffled_narrow(audit.export_flat_feed(spark, odd))
