@@ -10,14 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.models.loss_lines import loss_line_model
-from sparkmart.operators import salting, sizing
+from sparkmart.operators import cleaning, salting, sizing
 from sparkmart.operators.inserts import with_insert_status
 from sparkmart.operators.salting import MemberJoins
 from sparkmart.operators.sizing import fits_broadcast, spread, with_known_size
 from sparkmart.plain_sql import plain_sql
 from sparkmart.plans import audit, customer_history, feed, load, maintenance, repair, star
 from sparkmart.plans.workloads import WORKLOADS
-from sparkmart.quality import aliases, constraints, differences, profile
+from sparkmart.quality import aliases, constraints, differences, profile, reconciliation
 from sparkmart.reports import baskets, customers, kpis, lookups, products, views
 from sparkmart.reports.catalog import BUSINESS_REPORTS, REPORTING_VIEWS
 from sparkmart.schema import CUSTOMER, FACT, FEED, INSERTS, KPI_REQUESTS
@@ -264,3 +264,12 @@ def test_the_detail_view_widens_lines_after_their_shuffles(spark, odd, as_if_lar
 
 def test_the_export_widens_lines_after_their_shuffles(spark, odd, as_if_large):
     assert_lines_are_shuffled_narrow(audit.export_flat_feed(spark, odd))
+
+
+def test_reconciling_shuffles_no_line_with_stored_attributes(spark, odd, as_if_large):
+    lines = cleaning.source_lines(cleaning.screen_feed(open_feed(spark, odd))).localCheckpoint()
+    compared = reconciliation.compare_lines(lines, open_warehouse(spark, odd))
+    of_lines = [found for found in shuffled_columns(compared) if "row_id" in found]
+    assert of_lines and not set().union(*of_lines) & {"city", "product_name", "customer_name"}
+    wanted = duckdb_over(odd).sql(plain_sql(audit.reconcile_all_rows))
+    assert_same_rows(compared.where("status != 'match'"), wanted)
