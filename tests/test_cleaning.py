@@ -192,3 +192,12 @@ def test_a_csv_feed_reads_like_a_parquet_one(spark, tmp_path):
     path.write_text(f"{','.join(FEED.columns)}\n{quoted}\n")
     assert_same_rows(clean_feed(spark, str(path)), clean_feed(spark, frame(spark, FEED, [row])))
     assert values(clean_feed(spark, str(path)), "order_date") == [date(2015, 2, 27)]
+
+
+def test_plain_texts_are_told_by_their_ends(spark):
+    ends = ["", *map(chr, (*range(1, 0x100), *cells.WHITE_SPACE, 0x1F600))]
+    texts = [None, "", *(f"{end}a b" for end in ends), *(f"a b{end}" for end in ends)]
+    rows = frame(spark, FEED, [feed_row(1, city=text) for text in texts])
+    found = rows.selectExpr("city", f"{cells.all_plain_text(['state', 'city'])} AS plain")
+    padding = "".join(map(chr, cells.WHITE_SPACE))
+    assert values(found) == [(text, bool(text) and text == text.strip(padding)) for text in texts]

@@ -20,13 +20,13 @@ from sparkmart.plans.workloads import WORKLOADS
 from sparkmart.quality import aliases, constraints, differences, profile, reconciliation
 from sparkmart.reports import baskets, customers, kpis, lookups, products, views
 from sparkmart.reports.catalog import BUSINESS_REPORTS, REPORTING_VIEWS
-from sparkmart.schema import CUSTOMER, FACT, FEED, INSERTS, KPI_REQUESTS
+from sparkmart.schema import CUSTOMER, FACT, FEED, INSERTS, KPI_REQUESTS, MEASURES
 from sparkmart.session import session_settings
 from sparkmart.sources.tables import open_feed, open_table
 from sparkmart.streaming.monthly_kpis import stream_monthly_kpis
 from sparkmart.warehouse import open_warehouse
 from tests.comparing import assert_same_rows, duckdb_over, side_by_side
-from tests.rows import customer_row, fact_row, frame, star_around, values, write_tables
+from tests.rows import customer_row, fact_row, feed_row, frame, star_around, values, write_tables
 
 JIT_LIMIT_BYTES = 8000
 
@@ -273,3 +273,12 @@ def test_reconciling_shuffles_no_line_with_stored_attributes(spark, odd, as_if_l
     assert of_lines and not set().union(*of_lines) & {"city", "product_name", "customer_name"}
     wanted = duckdb_over(odd).sql(plain_sql(audit.reconcile_all_rows))
     assert_same_rows(compared.where("status != 'match'"), wanted)
+
+
+def test_the_summary_parses_only_numbers_that_may_be_suspect(spark, tmp_path):
+    numbers = ["0", "-0", "0.0", "0.5", "00.5", "1", "01", "1.0000000000000000001", "-3", "9x"]
+    rows = [feed_row(n, **dict.fromkeys(MEASURES, text)) for n, text in enumerate(numbers)]
+    summary = profile.feed_summary(spark, write_tables(tmp_path, {FEED: rows}))
+    suspects = ("invalid_quantities", "nonpositive_sales", "invalid_discounts", "loss_rows")
+    assert values(summary, *suspects) == [(8, 4, 2, 1)]
+    assert not re.search(r"cast\(sales#\d+ as decimal\(38", plan(summary))
