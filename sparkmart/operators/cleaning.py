@@ -55,14 +55,17 @@ def _exact(measure: str) -> str:
 def screen_rows(rows: DataFrame) -> DataFrame:
     """Type the feed's dates and measures, and mark the faults that show within a single row.
 
-    Unreadable cells become null, and text stays as sent. Added are ``faults``, ``plain``, the typed
-    cells as sent (``raw_*``), and for rows that are not plain the unrounded measures (``exact``).
+    Unreadable cells become null, and text stays as sent. Added are ``faults``, ``plain``, the
+    number of ``padded_texts``, the typed cells as sent (``raw_*``), and for rows that are not plain
+    the unrounded measures (``exact``).
     """
+    trims = (f"int({c} != {cells.stripped(c)})" for c in _TEXTS if c != "postal_code")
     blank = " OR ".join(f"{c} IS NULL OR {cells.stripped(c)} = ''" for c in FEED_CELLS)
     numbers = f"transform(array({', '.join(MEASURES)}), cell -> {cells.as_decimal('cell')})"
     parsed = derive(
         derive(rows, plain=PLAIN_ROW),
         incomplete=f"row_id IS NULL OR NOT plain AND ({blank})",
+        padded_texts=f"if(plain, 0, {' + '.join(trims)})",
         exact=f"if(plain, NULL, {numbers})",
         **{f"raw_{column}": column for column in _PARSED},
         **{c: f"if(plain, try_cast({c} AS date), {cells.as_date(c)})" for c in DATES},
@@ -108,6 +111,12 @@ def _as_written(measure: str, places: int) -> str:
     return f"if(plain, raw_{measure}::{kind}, {_exact(measure)}::{kind})"
 
 
+def _was_rounded(measure: str) -> str:
+    """A plain number needs seven characters to have a fifth decimal place."""
+    short = f"plain AND octet_length(raw_{measure}) < 7"
+    return f"if({short}, false, {measure} != {_as_written(measure, 20)})"
+
+
 def kept_lines(screened: DataFrame, *extra: str) -> DataFrame:
     """The faultless rows as trimmed, typed order lines."""
     cleaned = (f"{_cleaned(column)} AS {column}" for column in FEED.columns)
@@ -130,11 +139,10 @@ def rejected_rows(screened: DataFrame, *extra: str) -> DataFrame:
 
 def conversion_log(screened: DataFrame) -> DataFrame:
     """Per conversion, how many kept rows and values it handled and how many values it changed."""
-    trims = (f"int({c} != {cells.stripped(c)})" for c in _TEXTS if c != "postal_code")
     changed_cells = {
-        "texts": f"if(plain, 0, {' + '.join(trims)})",
+        "texts": "padded_texts",
         "postal_code": f"int(postal_code != {_cleaned('postal_code')})",
-        **{measure: f"int({measure} != {_as_written(measure, 20)})" for measure in MEASURES},
+        **{measure: f"int({_was_rounded(measure)})" for measure in MEASURES},
     }
     changes = screened.where("faults = 0").select(*named(**changed_cells))
     counts = changes.selectExpr(

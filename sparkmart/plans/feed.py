@@ -28,6 +28,12 @@ PROFILES = {
     "numbers": profile.number_profile,
     "edge_rows": profile.edge_rows,
 }
+# Readers of the screened feed select rows by their faults, so other columns need no statistics.
+_FAULT_STATISTICS_ONLY = {
+    "parquet.column.statistics.enabled": "false",
+    "parquet.column.statistics.enabled#faults": "true",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 def feed_signature(spark: SparkSession, source: TableSource) -> str:
@@ -38,9 +44,7 @@ def feed_signature(spark: SparkSession, source: TableSource) -> str:
 class StagedFeed:
     """A feed that is parsed at most once, into scratch space, for all steps of a job."""
 
-    def __init__(
-        self, spark: SparkSession, source: TableSource, stage: Callable[[DataFrame], DataFrame]
-    ):
+    def __init__(self, spark: SparkSession, source: TableSource, stage: Callable[..., DataFrame]):
         self._sign = partial(feed_signature, spark, source)
         self._stage = stage
         self._figures: Figures = {}
@@ -53,7 +57,7 @@ class StagedFeed:
 
     @cached_property
     def screened(self) -> DataFrame:
-        return self._stage(cleaning.screen_feed(self.raw))
+        return self._stage(cleaning.screen_feed(self.raw), **_FAULT_STATISTICS_ONLY)
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -54,16 +54,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, parent: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, parent: str | None = None, **options: str) -> DataFrame:
     """Compute rows once into Parquet: readers get column pruning and the planner a true size."""
     spark = rows.sparkSession
     path = OwnFolder(spark, parent or _application_folder(spark), "stage-").path
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """A ``stage`` function whose tables are removed when the block ends."""
     folder = OwnFolder(spark, _application_folder(spark), "job-")
     try:

@@ -282,3 +282,10 @@ def test_the_summary_parses_only_numbers_that_may_be_suspect(spark, tmp_path):
     suspects = ("invalid_quantities", "nonpositive_sales", "invalid_discounts", "loss_rows")
     assert values(summary, *suspects) == [(8, 4, 2, 1)]
     assert not re.search(r"cast\(sales#\d+ as decimal\(38", plan(summary))
+
+
+def test_the_cleaning_log_of_a_load_does_not_read_the_texts_again(spark, odd):
+    with feed.staged_feed(spark, odd) as staged:
+        log = cleaning.conversion_log(staged.screened)
+        assert "product_name" not in plan(log)
+        assert_same_rows(log, duckdb_over(odd).sql(plain_sql(feed.cleaning_log)))
