@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from sparkmart.models.loss_lines import loss_line_model
 from sparkmart.operators import cleaning, salting, sizing
+from sparkmart.operators.facts import with_surrogate_keys
 from sparkmart.operators.inserts import with_insert_status
 from sparkmart.operators.salting import MemberJoins
 from sparkmart.operators.sizing import fits_broadcast, spread, with_known_size
 from sparkmart.plain_sql import plain_sql
-from sparkmart.plans import audit, customer_history, feed, load, maintenance, repair, star
+from sparkmart.plans import audit, customer_history, feed, load, maintenance, repair, sharing, star
 from sparkmart.plans.workloads import WORKLOADS
 from sparkmart.quality import aliases, constraints, differences, profile, reconciliation
 from sparkmart.reports import baskets, customers, kpis, lookups, products, views
@@ -289,3 +290,20 @@ def test_the_cleaning_log_of_a_load_does_not_read_the_texts_again(spark, odd):
         log = cleaning.conversion_log(staged.screened)
         assert "product_name" not in plan(log)
         assert_same_rows(log, duckdb_over(odd).sql(plain_sql(feed.cleaning_log)))
+
+
+def test_lines_are_not_sorted_by_natural_keys_unless_a_dimension_is_huge(
+    spark, odd, as_if_large, monkeypatch
+):
+    lines = feed.clean_feed(spark, odd)
+    members = {CUSTOMER: open_warehouse(spark, odd).table(CUSTOMER)}
+    assert "Sort [customer_id" not in plan(with_surrogate_keys(lines, members), "simple")
+    monkeypatch.setattr(sizing, "_HASHED_TASK_BYTES", 0)
+    assert "Sort [customer_id" in plan(with_surrogate_keys(lines, members), "simple")
+
+
+def test_totals_of_the_shared_customer_view_read_no_names(spark, odd, target):
+    load.copy_warehouse(spark, odd, target)
+    sharing.share_warehouse(spark, target, "narrow_mart")
+    totals = spark.sql("SELECT count(*), sum(total_sales) FROM narrow_mart.view_customer_kpis")
+    assert not re.search("customer_name|SortAggregate", plan(totals))
