@@ -307,3 +307,8 @@ def test_totals_of_the_shared_customer_view_read_no_names(spark, odd, target):
     sharing.share_warehouse(spark, target, "narrow_mart")
     totals = spark.sql("SELECT count(*), sum(total_sales) FROM narrow_mart.view_customer_kpis")
     assert not re.search("customer_name|SortAggregate", plan(totals))
+
+
+def test_edge_rows_are_fetched_by_their_ids(spark, odd):
+    filters = re.findall(r"PushedFilters: (.*)", plan(profile.edge_rows(spark, odd)))
+    assert filters and all(re.search(r"(In|EqualTo)\(row_id", pushed) for pushed in filters)
