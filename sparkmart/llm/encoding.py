@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +28,19 @@ _WORDWISE_NORMALISERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_SPACE_DROPPING_SPLITS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
+_LETTER_RUN_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_SPACE_DROPPING_SPLITS = ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, _LETTER_RUN_SPLIT)
+
+# A plain word is a stem of small letters, perhaps with an ASCII capital and closing punctuation.
+_CLOSING = ".,;:!?"
+_STEM = r"^\p{Ll}+$"
+_PLAIN_WORD = rf"^[A-Z]?\p{{Ll}}+[{_CLOSING}]*$"
+_END_OF_WORD = "</w>"
 
 
 def vocabulary_file(name: str) -> str:
@@ -70,11 +74,41 @@ def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     )
 
 
+def encodes_stem_by_stem(tokenizer: Tokenizer) -> bool:
+    """Whether they also prove that a plain word's ids are those of its stem and its punctuation.
+
+    The model then gets each stem as one piece, and marks its last id.
+    """
+    splits = _steps(tokenizer.pre_tokenizer, "pretokenizers")
+    normalisers = {step["type"] for step in _steps(tokenizer.normalizer, "normalizers")}
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return (
+        encodes_word_by_word(tokenizer)
+        and splits[0] == _LETTER_RUN_SPLIT
+        and all(step["type"] == "ByteLevel" and not step["use_regex"] for step in splits[1:])
+        and "Lowercase" in normalisers
+        and "NFD" not in normalisers
+        and getattr(tokenizer.model, "end_of_word_suffix", None) == _END_OF_WORD
+        and all(re.search(r"[<>\[\]]", content) for content in added)
+    )
+
+
+def _stems_and_endings(words: pa.Array) -> pa.Array:
+    """Two texts per word: its stem and punctuation if it is plain, else itself and nothing."""
+    plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    words = pc.if_else(plain, pc.ascii_lower(words), words)
+    stems = pc.if_else(plain, pc.ascii_rtrim(words, _CLOSING), words)
+    whole, first = (pc.binary_length(each).to_numpy() for each in (words, stems))
+    offsets = bounds(np.column_stack([first, whole - first]).ravel()).astype(np.int32)
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), words.buffers()[2])
+
+
 class BatchEncoder:
     """The library's ids for texts, with no special tokens added. One encoder serves one task.
 
     Where ``encodes_word_by_word`` holds, the library sees each distinct word once and the ids are
-    put together from a memory of bounded size, which is several times faster.
+    put together from a memory of bounded size, which is several times faster. Where
+    ``encodes_stem_by_stem`` holds too, "Word", "word," and "word." share the ids of one stem.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -83,6 +117,11 @@ class BatchEncoder:
         self._tokenizer = tokenizer
         self._divider_ids = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
         self._by_word = encodes_word_by_word(tokenizer) and len(self._divider_ids) == 1
+        self._by_stem = encodes_stem_by_stem(tokenizer)
+        if self._by_stem:
+            vocabulary = tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[*vocabulary.values()]] = [t.endswith(_END_OF_WORD) for t in vocabulary]
         self._forget()
 
     def _forget(self) -> None:
@@ -108,20 +147,42 @@ class BatchEncoder:
         offsets = bounds(np.diff(dividers, prepend=-1) - 1).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.delete(ids, dividers))
 
+    def _ask_for_stems(self, stems: pa.Array) -> pa.ListArray:
+        """Encode stems as one text without dividers, unless the end of one is not marked."""
+        text = " ".join(stems.to_pylist())
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoded.ids, np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(stems):
+            return self._ask_together(stems)
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        starts = range(0, len(new_words), _WORDS_PER_CALL)
-        new_ids = (self._ask_together(new_words[at : at + _WORDS_PER_CALL]) for at in starts)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        new = np.flatnonzero(places < 0)
+        stems = np.zeros(len(new), bool)
+        if self._by_stem:
+            stems = np.array(pc.match_substring_regex(words.take(new), _STEM), bool)
+        known, ids = [self._words], [self._word_ids]
+        for chosen, ask in ((new[stems], self._ask_for_stems), (new[~stems], self._ask_together)):
+            places[chosen] = sum(map(len, known)) + np.arange(len(chosen))
+            known.append(words.take(chosen))
+            starts = range(0, len(chosen), _WORDS_PER_CALL)
+            ids += [ask(known[-1][at : at + _WORDS_PER_CALL]) for at in starts]
+        self._words, self._word_ids = pa.concat_arrays(known), pa.concat_arrays(ids)
         return self._word_ids.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        if not self._by_stem or not len(words):
+            return self._recall(words)
+        parts = _stems_and_endings(words).dictionary_encode()
+        ids = self._recall(parts.dictionary).take(parts.indices)
+        return pa.ListArray.from_arrays(list_bounds(ids)[::2].astype(np.int32), ids.flatten())
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
         if not self._by_word:
@@ -130,5 +191,5 @@ class BatchEncoder:
         release_memory()
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        ids = self._recall(words.dictionary).take(words.indices)
+        ids = self._encode_words(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), list_bounds(ids)[list_bounds(split)]

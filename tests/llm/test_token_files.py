@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import sys
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from tokenizers import Tokenizer
 
 from sparkmart.errors import PublishConflict
 from sparkmart.llm import encoding
@@ -72,6 +77,46 @@ def test_forgetting_words_changes_no_ids(word_tokenizer, monkeypatch):
         assert encoder.encode(pa.array([text]))[0].tolist() == word_tokenizer.encode(text).ids
 
 
+def assert_library_ids(encoder: BatchEncoder, tokenizer: Tokenizer, texts: list[str]) -> None:
+    ids, ends = encoder.encode(pa.array(texts))
+    wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, ends[1:-1])] == wanted
+
+
+def test_a_stem_is_encoded_once_whatever_its_capital_and_punctuation(word_tokenizer):
+    encoder = BatchEncoder(word_tokenizer)
+    encoder._tokenizer = watched = Mock(wraps=word_tokenizer)
+    for text in ("Quokka wombat, quokka. Wombat", "Quokka?! wombat; quokka"):
+        assert_library_ids(encoder, word_tokenizer, [text])
+    asked = [text for call in watched.encode_batch_fast.call_args_list for text in call.args[0]]
+    assert [text for text in asked if any(map(str.isalpha, text))] == ["quokka wombat"]
+
+
+def test_stems_of_every_small_letter_get_the_ids_of_the_library(word_tokenizer):
+    characters = pa.array(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    letters = characters.filter(pc.match_substring_regex(characters, r"\p{Ll}")).to_pylist()
+    texts = [f"{own} J{own}. a{own}{own}b, İ{own}İ. {own}'s ({own})!" for own in letters]
+    assert_library_ids(BatchEncoder(word_tokenizer), word_tokenizer, texts)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda own: own["normalizer"]["normalizers"].pop(),
+        lambda own: own["normalizer"]["normalizers"][0].update(type="NFD"),
+        lambda own: own["pre_tokenizer"]["pretokenizers"].pop(),
+        lambda own: own["added_tokens"][0].update(content="Word."),
+    ],
+    ids=["cased", "decomposing", "unknown letters", "added word"],
+)
+def test_other_settings_keep_their_ids(word_tokenizer, change):
+    own = json.loads(word_tokenizer.to_str())
+    own["model"]["vocab"]["\x01</w>"] = word_tokenizer.get_vocab_size()
+    change(own)
+    tokenizer = Tokenizer.from_str(json.dumps(own))
+    assert_library_ids(BatchEncoder(tokenizer), tokenizer, ["Word. да café, été", "word aя"])
+
+
 def test_only_a_tokenizer_that_drops_white_space_goes_word_by_word():
     assert [encodes_word_by_word(load_tokenizer(name)) for name in TOKENIZERS] == [True, False]
 
