@@ -1,26 +1,29 @@
 """Removing repeated and nearly repeated lines from a corpus by MinHash.
 
-A line's signature takes one hash per character shingle: the hash picks a bin, and each bin keeps
-its minimum (Li, Owen and Zhang, "One permutation hashing", NIPS 2012). Equal lines collapse into
-one node. Nodes that agree in a band of bins are verified on their exact shingle sets, links are
-united into components, and each component keeps its first line. With the default bands, a link
-exactly at the threshold is found 99 times in 100, and one at 0.9 all but twice in 100,000 times.
+Equal lines collapse into one node. Its signature takes one hash per character shingle: each bin
+permutes the hashes by an odd factor of its own, and keeps the minimum. Nodes that agree in a band
+of bins are verified on their full shingle sets, links are united into components, and each
+component keeps its first line. With the default bands, a link exactly at the threshold is found 99
+times in 100, and one at 0.9 all but twice in 100,000 times. No step runs Python in tasks.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 from functools import partial
+from itertools import batched
+from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.expressions import derive, named
 from sparkmart.llm import linking
-from sparkmart.llm.arrays import bounds, byte_slices, mixed, window_hashes, window_sets
+from sparkmart.llm.arrays import window_sets
 from sparkmart.llm.frames import column, row_key, spare_name, working_tables
+from sparkmart.llm.sql_similarity import SqlSimilarity
 from sparkmart.operators.components import relabel
 from sparkmart.operators.salting import MemberJoins, counted_shares
 from sparkmart.session import session_settings
@@ -29,21 +32,37 @@ from sparkmart.sources.scratch import stage as stage_result
 _LINE_KEY = {"hash_1": "xxhash64(line)", "hash_2": "xxhash64(1, line)"}
 # The working tables hold hashes, for which Parquet would build dictionaries only to drop them.
 _PLAIN_COLUMNS = {"parquet.enable.dictionary": "false"}
-_EMPTY_BIN = np.iinfo(np.uint64).max
-# Few enough lines at a time for their hashes to stay in the processor's cache.
-_SIGNED_BYTES = 64 << 10
+# In UTF-32 a shingle is cut out at once, where UTF-8 would be walked from the start of the line.
+_CHAR_BYTES = 4
+# A run of shingles shares one row, and so one update of its line's bins.
+_RUN = [f"shingle_{place}" for place in range(32)]
+# Products that are declared under this setting wrap around, whenever they are computed.
+_WRAPPING_PRODUCTS = {"spark.sql.ansi.enabled": "false"}
 
 
-def _characters(lines: list[str], chars: int) -> tuple[np.ndarray, np.ndarray]:
-    """All code points and each line's length. Line feeds fill a short line up to one shingle."""
+def _shingles(lines: list[str], chars: int) -> list[np.ndarray]:
+    """The numbered shingles of lines in memory, which ``_shingle_set`` restates in SQL."""
     padded = [line.ljust(chars, "\n") for line in lines]
-    lengths = np.fromiter(map(len, padded), np.int64, len(padded))
-    return np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32), lengths
+    characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    return window_sets(pa.array(characters), np.array(list(map(len, padded))), chars)
 
 
-def _shingles(lines: list[str], chars: int) -> list[np.ndarray]:
-    characters, lengths = _characters(lines, chars)
-    return window_sets(pa.array(characters), lengths, chars)
+def _characters(line: str, chars: int) -> str:
+    """SQL for a line in UTF-32. Line feeds fill a short line up to one shingle."""
+    missing = f"{chars} - length(left({line}, {chars}))"
+    return rf"encode(concat({line}, repeat('\n', {missing})), 'UTF-32')"
+
+
+def _last_start(characters: str, chars: int) -> str:
+    return f"greatest(length({characters}) - {chars * _CHAR_BYTES - 1}, 1)"
+
+
+def _shingle_set(line: str, chars: int) -> str:
+    """SQL for the distinct 64-bit hashes of a line's shingles. As ``own``, it is encoded once."""
+    shingle = f"xxhash64(substring(own, start, {chars * _CHAR_BYTES}))"
+    starts = f"sequence(1, {_last_start('own', chars)}, {_CHAR_BYTES})"
+    shingles = f"transform({starts}, start -> {shingle})"
+    return f"array_distinct(transform(array({_characters(line, chars)}), own -> {shingles})[0])"
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -55,55 +74,29 @@ def _lines(texts: DataFrame) -> DataFrame:
     return derive(lines, **_LINE_KEY)
 
 
-def _minima(lines: list[str], chars: int, bins: int) -> np.ndarray:
-    """A row of bins per line. Windows that run over the end of a line lower no bin."""
-    characters, lengths = _characters(lines, chars)
-    hashes = window_hashes(characters, chars)
-    hashes[bounds(lengths)[1:-1, None] - np.arange(1, chars)] = _EMPTY_BIN
-    cells = np.repeat(np.arange(len(lines)) * bins, lengths)[: len(hashes)]
-    cells += hashes.astype(np.uint16).astype(np.uint32) * np.uint32(bins) >> 16
-    minima = np.full((len(lines), bins), _EMPTY_BIN, np.uint64)
-    np.minimum.at(minima.ravel(), cells, hashes)
-    return minima
-
-
-def _signatures(lines: pa.Array, chars: int, lenders: np.ndarray) -> np.ndarray:
-    """Each line's minima. An empty bin borrows from the first of its ``lenders`` that can."""
-    minima = np.empty((len(lines), len(lenders)), np.uint64)
-    for part in byte_slices(lines, _SIGNED_BYTES):
-        minima[part] = _minima(lines[part].to_pylist(), chars, len(lenders))
-    filled = minima != _EMPTY_BIN
-    rows, empty = np.nonzero(~filled)
-    for next_in_line in lenders.T:
-        if not len(rows):
-            break
-        minima[rows, empty] = minima[rows, next_in_line[empty]]
-        unable = ~filled[rows, next_in_line[empty]]
-        rows, empty = rows[unable], empty[unable]
-    return minima
-
-
-def _buckets(chars: int, bands: int, band_bins: int) -> Column:
-    """A struct with the bucket of each ``line`` in every band."""
-    names, bins = [f"band_{number}" for number in range(bands)], bands * band_bins
-    lenders = mixed(np.arange(bins * bins, dtype=np.uint64)).reshape(bins, bins).argsort(axis=1)
-
-    @F.arrow_udf(f"struct<{', '.join(f'{name}: bigint' for name in names)}>")
-    def buckets(lines: pa.Array) -> pa.Array:
-        found = np.tile(np.arange(bands, dtype=np.uint64), (len(lines), 1))
-        for one_per_band in np.hsplit(_signatures(lines, chars, lenders), band_bins):
-            found = mixed(found ^ one_per_band)
-        return pa.StructArray.from_arrays(list(found.view(np.int64).T), names)
-
-    return buckets("line")
-
-
-def _nodes(lines: DataFrame, buckets: Column) -> DataFrame:
+def _hashed_runs(lines: DataFrame, chars: int) -> DataFrame:
+    """Replace each ``line`` by rows of its shingles' hashes. Its last one fills up the last row."""
+    encoded, last = derive(lines, line=_characters("line", chars)), _last_start("line", chars)
+    # Unless the generator itself reads the line, Spark encodes it anew for every run.
+    runs = encoded.selectExpr("*", f"explode(sequence(1, {last}, {len(_RUN) * _CHAR_BYTES})) AS at")
+    starts = (f"least(at + {place * _CHAR_BYTES}, last)" for place in range(len(_RUN)))
+    hashes = (f"hash(substring(line, {start}, {chars * _CHAR_BYTES}))" for start in starts)
+    return derive(derive(runs, last=last), **dict(zip(_RUN, hashes))).drop("line", "last", "at")
+
+
+def _nodes(lines: DataFrame, chars: int, bands: int, band_bins: int) -> DataFrame:
     """A numbered ``node`` per distinct line, with its ``count`` and its struct of ``buckets``."""
-    signed = lines.select(*_LINE_KEY, buckets.alias("own"))
-    bands = ", ".join(f"min(own.{name}) AS {name}" for name in signed.schema["own"].dataType.names)
-    distinct = signed.groupBy(*_LINE_KEY).agg(*named(buckets=f"struct({bands})", count="count(*)"))
-    return derive(distinct, node=linking.NEW_NODE)
+    factors = (Random(seed).getrandbits(31) | 1 for seed in range(bands * band_bins))
+    products = (", ".join(f"{name} * {factor}" for name in _RUN) for factor in factors)
+    minima = {f"bin_{number}": f"min(least({own}))" for number, own in enumerate(products)}
+    buckets = ", ".join(
+        f"xxhash64({band}, {', '.join(bins)}) AS band_{band}"
+        for band, bins in enumerate(batched(minima, band_bins))
+    )
+    distinct = lines.groupBy(*_LINE_KEY).agg(*named(count="count(*)", line="first(line)"))
+    with session_settings(lines.sparkSession, _WRAPPING_PRODUCTS):
+        signed = _hashed_runs(distinct, chars).groupBy(*_LINE_KEY, "count").agg(*named(**minima))
+    return derive(signed, buckets=f"struct({buckets})", node=linking.NEW_NODE).drop(*minima)
 
 
 def find_duplicate_lines(
@@ -127,7 +120,7 @@ def find_duplicate_lines(
     lines = _lines(texts.toDF("doc_id", "key", "text"))
     spark, line_key = docs.sparkSession, list(_LINE_KEY)
     with working_tables(spark) as stage, session_settings(spark, _PLAIN_COLUMNS):
-        nodes = stage(_nodes(lines, _buckets(shingle_chars, bands, band_bins)))
+        nodes = stage(_nodes(lines, shingle_chars, bands, band_bins))
         banded = nodes.selectExpr("node", "explode(array(buckets.*)) AS bucket")
         shared = linking.shared_buckets(banded, stage)
 
@@ -139,7 +132,7 @@ def find_duplicate_lines(
         found = stage(found.selectExpr("node", "place", "if(collides, line, NULL) AS content"))
         spelled = stage(found.where("content IS NOT NULL").select("node", "content").distinct())
 
-        similarity = linking.Similarity(partial(_shingles, chars=shingle_chars), threshold)
+        similarity = SqlSimilarity(partial(_shingle_set, chars=shingle_chars), threshold)
         labels = linking.linked_components(shared, spelled, similarity, stage)
         placed = stage(relabel(found.selectExpr("place", "node AS component"), labels, "component"))
         keepers = placed.groupBy("component").agg(*named(keeper="min(place)"))

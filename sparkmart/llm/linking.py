@@ -15,6 +15,7 @@ from fractions import Fraction
 from functools import cached_property
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,16 @@ _MANY_STRAYS = 2000
 _PIVOT_PASSES = 5
 
 
+class Verifier(Protocol):
+    """Decides which candidates are linked, given a table of each ``node`` and its ``content``."""
+
+    def similar_pairs(self, pairs: DataFrame, contents: DataFrame) -> DataFrame:
+        """The pairs of nodes ``a`` and ``b`` that are linked."""
+
+    def links_in_tiles(self, tiles: DataFrame, contents: DataFrame, stage: Step) -> DataFrame:
+        """Components ``a`` and ``b`` that a member who ``asks`` links within its ``tile``."""
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Two contents are linked if their non-empty sets reach a Jaccard threshold.
@@ -94,6 +105,25 @@ class Similarity:
                 components[components == other] = own
                 yield own, other
 
+    def similar_pairs(self, pairs: DataFrame, contents: DataFrame) -> DataFrame:
+        @F.arrow_udf("boolean")
+        def is_similar(pivots: pa.Array, others: pa.Array) -> pa.Array:
+            return pa.array(self.judge(pivots, others), pa.bool_())
+
+        return with_both_ends(pairs, contents).where(is_similar("of_a.content", "of_b.content"))
+
+    def links_in_tiles(self, tiles: DataFrame, contents: DataFrame, stage: Step) -> DataFrame:
+        def search(batches) -> Iterator[pa.RecordBatch]:
+            parts = (b[part].to_pylist() for b in batches for part in byte_slices(b["content"]))
+            for _, tile in groupby(chain.from_iterable(parts), itemgetter("tile")):
+                if links := list(self.links_in(list(tile))):
+                    yield pa.record_batch(list(np.array(links).T), ["a", "b"])
+
+        # Which links span a component depends on the members' order, and a repeated task must give
+        # the same ones: its readers may already hold part of the first attempt's.
+        filled = tiles.join(contents, "node").repartition("tile")
+        return filled.sortWithinPartitions("tile", "node").mapInArrow(search, "a bigint, b bigint")
+
 
 def shared_buckets(members: DataFrame, stage: Step) -> DataFrame:
     """The rows of ``bucket`` and ``node`` whose bucket holds more than one."""
@@ -130,14 +160,6 @@ def _bucket_pivots(members: DataFrame, draw: int) -> DataFrame:
     return parts.groupBy("bucket").agg(*figures)
 
 
-def _similar_pairs(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    @F.arrow_udf("boolean")
-    def is_similar(pivots: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(similarity.judge(pivots, others), pa.bool_())
-
-    return with_both_ends(pairs, contents).where(is_similar("of_a.content", "of_b.content"))
-
-
 def _tiles(members: DataFrame, stage: Step) -> DataFrame:
     """Each member in the tiles of its column, and a stray also in those of its row, which it asks.
 
@@ -170,23 +192,10 @@ def _tiles(members: DataFrame, stage: Step) -> DataFrame:
     )
 
 
-def _links_in_tiles(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    def search(batches) -> Iterator[pa.RecordBatch]:
-        parts = (b[part].to_pylist() for b in batches for part in byte_slices(b["content"]))
-        for _, tile in groupby(chain.from_iterable(parts), itemgetter("tile")):
-            if links := list(similarity.links_in(list(tile))):
-                yield pa.record_batch(list(np.array(links).T), ["a", "b"])
-
-    # Which links span a component depends on the members' order, and a repeated task must give the
-    # same ones: its readers may already hold part of the first attempt's.
-    filled = tiles.join(contents, "node").repartition("tile").sortWithinPartitions("tile", "node")
-    return filled.mapInArrow(search, "a bigint, b bigint")
-
-
 def linked_components(
     shared: DataFrame,
     contents: DataFrame,
-    similarity: Similarity,
+    similarity: Verifier,
     stage: Step,
     screen: Step | None = None,
 ) -> DataFrame:
@@ -210,8 +219,8 @@ def linked_components(
             "pivot AS a", "node AS b", "pivot_component", "component"
         )
         pairs = stage(pairs.distinct())
-        similar = _similar_pairs(stage(screen(pairs)) if screen else pairs, contents, similarity)
+        similar = similarity.similar_pairs(stage(screen(pairs)) if screen else pairs, contents)
         labels = united(similar.selectExpr("pivot_component AS a", "component AS b"))
         remaining = marked.where("nvl(node != pivot AND size > 2, true)").select("bucket", "node")
         members = stage(remaining.join(labels, "node"))
-    return united(_links_in_tiles(_tiles(members, stage), contents, similarity)).drop("bytes")
+    return united(similarity.links_in_tiles(_tiles(members, stage), contents, stage)).drop("bytes")
