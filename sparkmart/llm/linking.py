@@ -15,18 +15,18 @@ from fractions import Fraction
 from functools import cached_property
 from itertools import chain, groupby
 from operator import itemgetter
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.expressions import derive, named
 from sparkmart.llm.arrays import bounds, byte_slices, size_slices
 from sparkmart.operators.components import connected_components, relabel
-from sparkmart.operators.salting import MemberJoins, counted_shares
+from sparkmart.operators.salting import MemberJoins
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -39,11 +39,21 @@ _JUDGED_BYTES = 64 << 10
 # A bucket with more strays had an unlucky pivot, and tries a few others before it is tiled.
 _MANY_STRAYS = 2000
 _PIVOT_PASSES = 5
+# The size of the first groups that a crowded bucket is dealt into, and the factor to the next ones.
+_FIRST_GROUP = 4
+_GROUP_GROWTH = 32
+# A bucket is hot if a sample shows it this often. One outside the 200 hottest has few of the rows.
+_SAMPLED_SHARE = 0.01
+_HOT_IN_SAMPLE = 10
+_HOTTEST = 200
 
 
 class Verifier(Protocol):
     """Decides which candidates are linked, given a table of each ``node`` and its ``content``."""
 
+    # Whether a tile costs a row per close pair, even between members that it has linked already.
+    forms_close_pairs: ClassVar[bool]
+
     def similar_pairs(self, pairs: DataFrame, contents: DataFrame) -> DataFrame:
         """The pairs of nodes ``a`` and ``b`` that are linked."""
 
@@ -61,6 +71,7 @@ class Similarity:
 
     sets: Callable[[list], list[np.ndarray]]
     threshold: Fraction | float
+    forms_close_pairs: ClassVar[bool] = False
 
     @cached_property
     def _ratio(self) -> tuple[int, int]:
@@ -126,10 +137,17 @@ class Similarity:
 
 
 def shared_buckets(members: DataFrame, stage: Step) -> DataFrame:
-    """The rows of ``bucket`` and ``node`` whose bucket holds more than one."""
-    crowded = stage(members.groupBy("bucket").count().where("count > 1"))
-    joins = MemberJoins(members, "node", counted_shares(crowded, ["bucket"]))
-    return stage(joins.join(members, crowded.drop("count").hint("shuffle_hash"), ["bucket"]))
+    """The rows of ``bucket`` and ``node`` whose bucket holds more than one, in a single shuffle.
+
+    A hot bucket needs no counting, so its rows are spread over all tasks. The sample only steers
+    that spreading: whatever it finds, the result is the same.
+    """
+    seen = members.sample(_SAMPLED_SHARE, seed=0).groupBy("bucket").count()
+    hottest = seen.where(f"count >= {_HOT_IN_SAMPLE}").orderBy(F.desc("count")).take(_HOTTEST)
+    hot = F.col("bucket").isin([row.bucket for row in hottest])
+    spread = F.when(hot, F.xxhash64("bucket", "node")).otherwise(F.col("bucket"))
+    counted = members.withColumn("size", F.count("*").over(Window.partitionBy(spread)))
+    return stage(counted.where((F.col("size") > 1) | hot).select("bucket", "node"))
 
 
 def with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -192,6 +210,21 @@ def _tiles(members: DataFrame, stage: Step) -> DataFrame:
     )
 
 
+def _groups(members: DataFrame, size: int, stage: Step) -> DataFrame | None:
+    """The members of open buckets far larger than ``size``, dealt into ones of about that size.
+
+    They are dealt twice, so that groups overlap and the links in them form chains.
+    """
+    crowded = _bucket_pivots(members, 0).where(f"strays > 0 AND size > {size * _GROUP_GROWTH}")
+    crowded = stage(crowded.selectExpr("bucket", f"size div {size} AS parts"))
+    if crowded.isEmpty():
+        return None
+    marked = MemberJoins(members, "node").join(members, crowded, ["bucket"])
+    twice = marked.selectExpr("*", "explode(array(1, 2)) AS deal")
+    group = "xxhash64(bucket, deal, pmod(xxhash64(bucket, deal, node), parts))"
+    return stage(derive(twice, bucket=group).drop("parts", "deal"))
+
+
 def linked_components(
     shared: DataFrame,
     contents: DataFrame,
@@ -202,6 +235,10 @@ def linked_components(
     """``node`` and ``component`` for the nodes of the shared buckets, given their ``content``.
 
     ``screen`` may discard pairs of nodes ``a`` and ``b`` before their contents are fetched.
+
+    If the verifier forms every close pair of a tile, crowded buckets are first searched in small
+    random groups, and then in ever larger ones. A stray with many partners meets one early and is
+    united, so only those with few are left to be held against all others.
     """
 
     def united(links: DataFrame) -> DataFrame:
@@ -223,4 +260,9 @@ def linked_components(
         labels = united(similar.selectExpr("pivot_component AS a", "component AS b"))
         remaining = marked.where("nvl(node != pivot AND size > 2, true)").select("bucket", "node")
         members = stage(remaining.join(labels, "node"))
+    size = _FIRST_GROUP
+    while similarity.forms_close_pairs and (groups := _groups(members, size, stage)) is not None:
+        labels = united(similarity.links_in_tiles(_tiles(groups, stage), contents, stage))
+        members = stage(members.select("bucket", "node").join(labels, "node"))
+        size *= _GROUP_GROWTH
     return united(similarity.links_in_tiles(_tiles(members, stage), contents, stage)).drop("bytes")

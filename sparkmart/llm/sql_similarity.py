@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,7 @@ class SqlSimilarity:
 
     elements: Callable[[str], str]
     threshold: Fraction | float
+    forms_close_pairs: ClassVar[bool] = True
 
     def _reached(self, differing: str, sizes: str) -> str:
         """Whether few enough elements are in only one of two sets, of ``sizes`` together."""
@@ -39,10 +41,10 @@ class SqlSimilarity:
         )
         counted = sets.select(
             *pairs.columns,
-            *named(sizes="size(set_a) + size(set_b)", shared="size(array_intersect(set_a, set_b))"),
+            *named(sizes="size(set_a) + size(set_b)", either="size(array_union(set_a, set_b))"),
         )
         # A plain filter would be pushed into the join, and build each set once per mention.
-        return keep_if(counted, self._reached("sizes - 2 * shared", "sizes")).select(*pairs.columns)
+        return keep_if(counted, self._reached("2 * either - sizes", "sizes")).select(*pairs.columns)
 
     def _parities(self, contents: DataFrame) -> DataFrame:
         """Each node's set ``size``, and bits of which every element has flipped one.
@@ -53,11 +55,14 @@ class SqlSimilarity:
             "node", f"explode({self.elements('content')}) AS element"
         )
         bits = derive(elements, bit=f"pmod(hash(element), {64 * len(_PARITY_WORDS)})")
+        flipped = bits.groupBy("node", *named(word="shiftright(bit, 6)")).agg(
+            *named(size="count(*)", bits="bit_xor(shiftleft(1L, bit & 63))")
+        )
         words = {
-            name: f"bit_xor(if(shiftright(bit, 6) = {number}, shiftleft(1L, bit & 63), 0L))"
+            name: f"coalesce(max(bits) FILTER (WHERE word = {number}), 0L)"
             for number, name in enumerate(_PARITY_WORDS)
         }
-        return bits.groupBy("node").agg(*named(size="count(*)", **words))
+        return flipped.groupBy("node").agg(*named(size="sum(size)", **words))
 
     def links_in_tiles(self, tiles: DataFrame, contents: DataFrame, stage: Step) -> DataFrame:
         """Links between components, from each member that ``asks`` to any other of its tile.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from fractions import Fraction
 from functools import partial
 from itertools import combinations
@@ -14,6 +15,7 @@ from sparkmart.llm import line_dedup, linking
 from sparkmart.llm.frames import working_tables
 from sparkmart.llm.line_dedup import drop_duplicate_lines, find_duplicate_lines
 from sparkmart.llm.sql_similarity import SqlSimilarity
+from sparkmart.session import session_settings
 from sparkmart.sources.tables import small_frame
 from tests.llm.samples import documents, in_order, odd_rows, prose, runs_python, tuples
 from tests.llm.test_linking import components
@@ -98,3 +100,44 @@ def test_pairs_and_tiles_are_verified_like_sets_in_memory(spark):
     tile = contents.selectExpr("array(0L) AS tile", "node", "node AS component", "true AS asks")
     with working_tables(spark) as stage:
         assert tuples(similarity.links_in_tiles(tile, contents, stage)) == wanted
+
+
+def test_a_crowd_behind_a_stranger_is_linked_without_forming_all_its_pairs(spark, monkeypatch):
+    verified, verify = [], SqlSimilarity.similar_pairs
+
+    def counted(similarity, pairs, contents):
+        verified.append(pairs.count())
+        return verify(similarity, pairs, contents)
+
+    monkeypatch.setattr(SqlSimilarity, "similar_pairs", counted)
+    # The last two have one partner in the crowd, and none.
+    texts = ["stranger", *(f"a b c {n}" for n in range(500)), "a b 7 z", "a b x y"]
+    contents = small_frame(spark, enumerate(texts), "node bigint, content string")
+    similarity = SqlSimilarity(lambda text: f"split({text}, ' ')", Fraction(1, 2))
+    with working_tables(spark) as stage:
+        shared = contents.selectExpr("0L AS bucket", "node")
+        labels = dict(linking.linked_components(shared, contents, similarity, stage).collect())
+    assert {node for node in labels if labels[node] == labels[1]} == set(range(1, 502))
+    assert len(set(labels.values())) == 3
+    assert sum(verified) < 30 * len(texts)
+
+
+def test_each_shingle_counts_for_one_bin_which_keeps_the_smallest(spark):
+    texts = ["ok", "=" * 300, *(prose(words, words, "ru") for words in (1, 5, 20, 400))]
+    lines = small_frame(spark, enumerate(texts), "number int, line string")
+    with working_tables(spark) as stage:
+        runs, wanted = stage(line_dedup._hashed_runs(lines, 8)), [{} for _ in texts]
+        for number, *hashes in runs.collect():
+            for hashed in hashes:
+                own = (hashed + 2**31) * 60 // 2**32
+                wanted[number][own] = min(hashed, wanted[number].get(own, hashed))
+        found = tuples(line_dedup._bin_minima(runs, 60))
+    assert found == [(number, *map(own.get, range(60))) for number, own in enumerate(wanted)]
+
+
+def test_signing_generates_no_method_too_long_to_be_compiled(spark, capsys):
+    texts = small_frame(spark, [(0, 0, "a line")], "doc_id int, key int, text string")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        line_dedup._nodes(line_dedup._lines(texts), 8, 12, 5).explain("codegen")
+    sizes = list(map(int, re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)))
+    assert 0 < min(sizes) and max(sizes) <= 8000
