Pass over the lines fewer times in a load

Symptom: Every load, of which load_rollback_and_restart runs four, scanned the feed or the fact for things that an earlier pass had found.
Evidence: On a feed of 1.4M rows a load by year read 45.1M rows. The row count, the calendar, each member count, each hot-key sample and each search for orphans had a scan of its own.
Fix: Reuse the fingerprint's row count, the measured date span and the staged member variants. Sample all hot keys together, and where a dimension has the keys 1 to n, look for orphans only outside that range.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3457 -> 1771 s, shuffle 7.22 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 20.75 -> 12.60 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 16554 -> 8891 s, shuffle 72.07 -> 60.70 GB, spill 0.00 -> 0.00 GB, read 131.52 -> 78.39 GB, longest task 48 -> 46 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3366 -> 1927 s, shuffle 7.64 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 20.66 -> 12.68 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -10,13 +10,21 @@ from sparkmart.operators.ranking import with_position
 from sparkmart.schema import CALENDAR, Table
 
 
-def distinct_members(lines: DataFrame, dimension: Table) -> DataFrame:
+def member_variants(lines: DataFrame, dimension: Table) -> DataFrame:
+    """The distinct forms in which lines describe members, each with its smallest ``row_id``."""
+    return lines.groupBy(*dimension.columns[1:]).agg(*named(row_id="min(row_id)"))
+
+
+def distinct_members(
+    lines: DataFrame, dimension: Table, variants: DataFrame | None = None
+) -> DataFrame:
     """One row per natural key, with the attributes of its line with the smallest ``row_id``.
 
     ``has_conflict`` marks keys whose lines disagree. Lines are first reduced to their distinct
-    variants by a hash aggregation, so that picking among texts sorts only those.
+    ``variants``, unless those are at hand, so that picking among texts sorts only those.
     """
-    variants = lines.groupBy(*dimension.columns[1:]).agg(*named(row_id="min(row_id)"))
+    if variants is None:
+        variants = member_variants(lines, dimension)
     members = variants.groupBy(*dimension.natural_key).agg(
         *named(
             earliest=f"min_by(struct({', '.join(dimension.attributes)}), row_id)",
@@ -57,8 +65,11 @@ def covering_calendar(lines: DataFrame) -> DataFrame:
     return calendar_rows(steps.selectExpr("date_add(first_date, n) AS full_date"))
 
 
-def build_dimension(lines: DataFrame, dimension: Table) -> DataFrame:
+def build_dimension(
+    lines: DataFrame, dimension: Table, variants: DataFrame | None = None
+) -> DataFrame:
     """Any of the four dimensions, with exactly its declared columns."""
     if dimension is CALENDAR:
         return covering_calendar(lines)
-    return keyed_members(distinct_members(lines, dimension), dimension).drop("has_conflict")
+    members = distinct_members(lines, dimension, variants)
+    return keyed_members(members, dimension).drop("has_conflict")

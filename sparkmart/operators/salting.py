@@ -9,7 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.expressions import derive, named
+from sparkmart.functions.expressions import derive
 from sparkmart.operators.sizing import (
     estimated_bytes,
     fits_broadcast,
@@ -31,13 +31,18 @@ def _key_hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})"
 
 
-def _frequent_keys(lines: DataFrame, key_hash: str) -> list[tuple[int, float]]:
+def _frequent_keys(lines: DataFrame, key_hashes: Sequence[str]) -> KeyShares:
     """The sample only steers the spreading: whatever it finds, every line joins the same row."""
     sample = lines.sample(min(1.0, _SAMPLE_BYTES / max(estimated_bytes(lines), 1)), seed=0)
-    counts = sample.select(*named(key=key_hash)).rollup("key").count()
-    frequent = dict(counts.orderBy(F.desc("count"), "key").take(1 + _MOST_FREQUENT))
-    sampled = frequent.pop(None, 0)
-    return [(key, count / sampled) for key, count in frequent.items()]
+    keys = sample.selectExpr(f"posexplode(array({', '.join(key_hashes)})) AS (place, key)")
+    counts = keys.groupingSets([["place", "key"], ["place"]], "place", "key").count()
+    top = counts.orderBy(F.desc("count"), "key").take((1 + _MOST_FREQUENT) * len(key_hashes))
+    shares = {}
+    for place, key_hash in enumerate(key_hashes):
+        frequent = {row.key: row["count"] for row in top if row.place == place}
+        sampled = frequent.pop(None, 0)
+        shares[key_hash] = [(key, count / sampled) for key, count in frequent.items()]
+    return shares
 
 
 def counted_shares(counts: DataFrame, key: Sequence[str]) -> KeyShares:
@@ -61,13 +66,16 @@ class MemberJoins:
         self._shares = dict(known or {})
         self._sampling = Lock()
 
-    def shares(self, key: Sequence[str]) -> KeyShares:
-        """Each key is sampled once, also when several queries are built side by side."""
-        key_hash = _key_hash(key)
+    def shares(self, *keys: Sequence[str]) -> KeyShares:
+        """Each key is sampled once, also when several queries are built side by side.
+
+        Keys that are asked for together share one scan.
+        """
+        key_hashes = [_key_hash(key) for key in keys]
         with self._sampling:
-            if key_hash not in self._shares:
-                self._shares[key_hash] = _frequent_keys(self._lines, key_hash)
-            return {key_hash: self._shares[key_hash]}
+            if unknown := [key_hash for key_hash in key_hashes if key_hash not in self._shares]:
+                self._shares |= _frequent_keys(self._lines, unknown)
+            return {key_hash: self._shares[key_hash] for key_hash in key_hashes}
 
     def _salts(self, key: Sequence[str]) -> dict[int, int]:
         """How many ways to split each key that would fill half a shuffle partition or more."""

@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.errors import InputRefused
 from sparkmart.operators import cleaning
+from sparkmart.operators.dimensions import member_variants
 from sparkmart.operators.fingerprint import fingerprint
+from sparkmart.operators.ranking import IdNumbering
+from sparkmart.operators.salting import MemberJoins
 from sparkmart.quality import profile
 from sparkmart.quality.figures import Figures, feed_figures
+from sparkmart.schema import MEMBER_DIMENSIONS, Table
+from sparkmart.session import run_together
 from sparkmart.sources.publishing import Publication
 from sparkmart.sources.scratch import staging
 from sparkmart.sources.tables import TableSource, open_feed
@@ -48,12 +53,9 @@ class StagedFeed:
         self._sign = partial(feed_signature, spark, source)
         self._stage = stage
         self._figures: Figures = {}
-        self.signature = self._sign()
+        self._variants: dict[Table, DataFrame] = {}
         self.raw = open_feed(spark, source)
-
-    @cached_property
-    def row_count(self) -> int:
-        return self.raw.count()
+        self.row_count, self.signature = fingerprint(self.raw).first()
 
     @cached_property
     def screened(self) -> DataFrame:
@@ -63,9 +65,26 @@ class StagedFeed:
     def lines(self) -> DataFrame:
         return cleaning.source_lines(self.screened)
 
+    @cached_property
+    def numbering(self) -> IdNumbering:
+        return IdNumbering(self.lines, "row_id")
+
+    @cached_property
+    def joins(self) -> MemberJoins:
+        return MemberJoins(self.lines, "row_id")
+
+    def variants(self) -> dict[Table, DataFrame]:
+        """The distinct forms of each dimension's members. Later figures count these, not lines."""
+        if not self._variants:
+            grouped = {table: member_variants(self.lines, table) for table in MEMBER_DIMENSIONS}
+            steps = {table: partial(self._stage, rows) for table, rows in grouped.items()}
+            self._variants = run_together(self.raw.sparkSession, steps)
+        return self._variants
+
     def figures(self, wanted: Collection[str]) -> Figures:
         """Counts and totals of the kept lines; each is measured once, whichever step asks first."""
-        self._figures |= feed_figures(self.lines, set(wanted) - self._figures.keys())
+        missing = set(wanted) - self._figures.keys()
+        self._figures |= feed_figures(self.lines, missing, self._variants)
         return {name: self._figures[name] for name in wanted}
 
     def require_rows(self, expected: int | None) -> None:
