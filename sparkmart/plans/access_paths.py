@@ -6,13 +6,13 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.errors import CheckFailed
 from sparkmart.functions.money import money_sum
 from sparkmart.operators.selection import only_days, only_lines_of, within
-from sparkmart.operators.sizing import estimated_bytes, rows_scanned
+from sparkmart.operators.sizing import estimated_bytes, rows_scanned, with_known_size
 from sparkmart.plans.refresh import refresh_end_to_end
 from sparkmart.reports import lookups
 from sparkmart.schema import DATES, ROLES
@@ -42,14 +42,30 @@ def _condition(role: str, value) -> Column:
     return within(role, *value) if role in DATES else F.col(_SOUGHT_BY[role]) == value
 
 
-def _check(warehouse: Warehouse, role: str, value) -> tuple:
+def _whole_fact(warehouse: Warehouse, sought: Sought) -> DataFrame:
+    """One row from one scan that skips nothing: ``fact_rows``, and per role what must be found.
+
+    A line counts once for each sought member with its key, as it would in a join of its own.
+    """
+    lines, figures = warehouse.fact, ["count(*) AS fact_rows"]
+    for role in ROLES:
+        key, matches = f"{role}_key", f"{role}_matches"
+        members = warehouse.dimension(role).where(_condition(role, getattr(sought, role)))
+        keys = with_known_size(members.groupBy(key).agg(F.count("*").alias(matches)))
+        lines = warehouse.joins.join(lines, keys, [key], "left")
+        amounts = ", ".join(money_sum(f"{amount} * {matches}") for amount in ("sales", "profit"))
+        figures.append(f"struct(coalesce(sum({matches}), 0), {amounts}) AS {role}")
+    return lines.selectExpr(*figures)
+
+
+def _check(warehouse: Warehouse, role: str, value, whole: Row) -> tuple:
     path, condition = warehouse.sorted_by(role), _condition(role, value)
     found = only_days(path, role, *value) if role in DATES else only_lines_of(path, role, condition)
     figures = found.fact.selectExpr(*_FIGURES).first()
-    if figures != warehouse.lines(role).where(condition).selectExpr(*_FIGURES).first():
+    if figures != whole[role]:
         raise CheckFailed(f"the lookup by {role} differs from a reading of the whole fact")
     extra_bytes = 0 if path is warehouse else estimated_bytes(path.fact)
-    return role, *figures, rows_scanned(found.fact), warehouse.fact.count(), extra_bytes
+    return role, *figures, rows_scanned(found.fact), whole.fact_rows, extra_bytes
 
 
 def check_access_paths(
@@ -63,7 +79,8 @@ def check_access_paths(
     ``rows_read`` is null for a lookup of too many keys to list, which reads its key column whole.
     """
     warehouse = open_warehouse(spark, source)
-    steps = {role: partial(_check, warehouse, role, getattr(sought, role)) for role in ROLES}
+    whole = _whole_fact(warehouse, sought).first()
+    steps = {role: partial(_check, warehouse, role, getattr(sought, role), whole) for role in ROLES}
     checks = small_frame(spark, run_together(spark, steps).values(), _REPORT_DDL)
     with Publication(spark, target) as publication:
         return publication.write("access_paths", checks)
